@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions. Each may use the new columns before it."""
+    """Add or replace columns, given as SQL expressions.
+
+    An expression may use a column added before it. The name of a replaced column means its old value.
+    """
     return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 

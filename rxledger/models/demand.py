@@ -18,7 +18,7 @@ from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import lookup
 from rxledger.functions.periods import date_literal, months_apart
 from rxledger.functions.scratch import materialise
-from rxledger.operators.revenue import PAIR
+from rxledger.sources.schemas import PAIR
 
 # The regressors, as functions of the months from the first forecast month.
 TERMS = {"trend": "{} / 12", "wave_a": "sin({} * pi() / 6)", "wave_b": "cos({} * pi() / 6)"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.frames import derive, project, summarise
 from rxledger.functions.joins import lookup
 from rxledger.functions.scratch import materialise
-from rxledger.operators.revenue import PAIR
+from rxledger.sources.schemas import PAIR
 
 # The equations form a square matrix with a row per listed country, which has to stay small.
 MAX_COUNTRIES = 1_000

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.functions.scratch import materialise
-from rxledger.operators.revenue import CELL
+from rxledger.sources.schemas import CELL
 
 SIGMAS = 3.0
 # Keeps floating-point noise from singling out rows of a brand whose rates are all equal.

@@ -16,8 +16,8 @@ from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import attach_totals, lookup
 from rxledger.functions.periods import date_literal
 from rxledger.functions.scratch import materialise
-from rxledger.operators.revenue import PAIR
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import PAIR
 
 # How many past sales it takes for experience to count as much as what was assumed without it.
 COUNTRY_CLAIMS_CREDIBILITY = 5
@@ -122,8 +122,8 @@ def predict_returns(ledgers: Ledgers, cutoff: date) -> DataFrame:
         ),
         **RETURN_FEATURES,
     )
-    log_odds = _fit_log_odds(described.where("is_past"))
-    return project(described.where("NOT is_past"), "sale_id", "returned", return_probability=f"1 / (1 + exp(-({log_odds})))")
+    probability = f"1 / (1 + exp(-({_fit_log_odds(described.where('is_past'))})))"
+    return project(described.where("NOT is_past"), "sale_id", "returned", return_probability=probability)
 
 
 def _identifiable_sales(ledgers: Ledgers, *entries: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from rxledger.functions.exact import exceeds, money, money_or_zero
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.operators.market import SUB_CLASS_MARKET, sub_class_totals, with_market_size
-from rxledger.operators.revenue import CELL, PAIR
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import ENTRY_COLUMNS
+from rxledger.sources.schemas import CELL, ENTRY_COLUMNS, PAIR
 
 MONEY_LEDGERS = (
     "raw_rebates_govt",
@@ -78,7 +77,7 @@ def stray_entries(ledgers: Ledgers) -> DataFrame:
         for ledger in LEDGERS_ABOUT_SALES
     )
     placed = summarise(ledgers.sales, ["sale_id", *PAIR], same_place="true", first_sold_there="min(sale_month)")
-    suspects = lookup(entries, placed, ["sale_id", *PAIR]).where("same_place IS NULL OR booked_in < first_sold_there")
+    suspects = lookup(entries, placed, ["sale_id", *PAIR]).where("(booked_in >= first_sold_there) IS NOT TRUE")
 
     known = summarise(ledgers.sales, ["sale_id"], is_known="true", first_sold="min(sale_month)")
     judged = project(

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.operators.reconciliation import TOLERANCE, find_breaks
-from rxledger.operators.revenue import CELL
+from rxledger.operators.revenue import SALE_IDENTITY
 
-SALE_IDENTITY = ("sale_id", *CELL)
 REQUIRED_IN_FACT = (*SALE_IDENTITY, "gross_revenue", "net_revenue", "units_sold", "market_share_pct_sub_class")
 REQUIRED_IN_SALES = (*SALE_IDENTITY, "paid_units_shipped", "gross_revenue")
 

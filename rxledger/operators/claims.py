@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.exact import exceeds
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.periods import GRAINS, at_each_grain
-from rxledger.operators.revenue import PAIR
+from rxledger.sources.schemas import PAIR
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14

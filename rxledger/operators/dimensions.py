@@ -14,10 +14,12 @@ from rxledger.functions.periods import date_literal
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
 
+BRAND_COLUMNS = ("brand_name", "therapeutic_class", "sub_class")
+
 
 def brand_dimension(sales: DataFrame, brands: DataFrame) -> DataFrame:
     """Every brand id that has sales, described. An unlisted id stays, undescribed, so that it gets noticed."""
-    described = brands.select("brand_id", "brand_name", "therapeutic_class", "sub_class", "molecule")
+    described = brands.select("brand_id", *BRAND_COLUMNS, "molecule")
     return sales.select("brand_id").distinct().join(described, "brand_id", "left")
 
 
@@ -49,7 +51,7 @@ def with_brands(rows: DataFrame, brands: DataFrame) -> DataFrame:
 
     The brand list grows with the business, so whether to broadcast it is left to Spark's size check.
     """
-    return lookup(rows, brands.select("brand_id", "brand_name", "therapeutic_class", "sub_class"), ["brand_id"])
+    return lookup(rows, brands.select("brand_id", *BRAND_COLUMNS), ["brand_id"])
 
 
 def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import attach_totals
 from rxledger.functions.windows import over
-from rxledger.operators.market import CLASS_MARKET, class_totals, with_market_share, with_market_size
-from rxledger.operators.revenue import CELL, PAIR, brand_revenue, branded_sale_lines, with_net_revenue, with_sellthrough
+from rxledger.operators.market import CLASS_MARKET, class_totals, with_market_size
+from rxledger.operators.revenue import MONEY_COLUMNS, SALE_IDENTITY, brand_revenue
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import CELL, PAIR
 
 
 class Scenario(NamedTuple):
@@ -187,20 +188,24 @@ def all_scenarios(ledgers: Ledgers) -> DataFrame:
     return divergence_report(brand_revenue(ledgers), ledgers.receipts, ledgers.returns, ledgers.market)
 
 
-def one_scenario(ledgers: Ledgers, scenario: str) -> DataFrame:
-    """Every sale with its brand and the report columns of one scenario, from only the ledgers that those need."""
-    sales = branded_sale_lines(ledgers)
+def one_scenario(ledgers: Ledgers, scenario: str, *fact_columns: str) -> DataFrame:
+    """Every sale with one scenario's report columns and any ``fact_columns``, from only the ledgers needed."""
+
+    def fact(*needed: str) -> DataFrame:
+        return brand_revenue(ledgers, [*SALE_IDENTITY, *needed, *fact_columns])
+
     match require_scenario(scenario):
         case "rebate_netting":
-            return rebate_netting(with_net_revenue(sales, ledgers))
+            return rebate_netting(fact(*MONEY_COLUMNS))
         case "chargeback_timing":
-            return chargeback_timing(with_net_revenue(with_arrivals(sales, receipts=ledgers.receipts), ledgers))
+            return chargeback_timing(with_arrivals(fact(*MONEY_COLUMNS), receipts=ledgers.receipts))
         case "sellthrough_vs_shipin":
-            return sellthrough_vs_shipin(with_sellthrough(sales, ledgers))
+            return sellthrough_vs_shipin(fact("units_sold", "units_sellthrough"))
         case "returns_allocation":
-            return returns_allocation(with_net_revenue(with_arrivals(sales, returns=ledgers.returns), ledgers))
+            return returns_allocation(with_arrivals(fact(*MONEY_COLUMNS), returns=ledgers.returns))
         case _:
-            return market_share_denominator(with_market_share(sales, ledgers.market), ledgers.market)
+            shares = fact("therapeutic_class", "units_sold", "market_share_pct_sub_class")
+            return market_share_denominator(shares, ledgers.market)
 
 
 def most_divergent(report: DataFrame, count: int = 10) -> DataFrame:
@@ -210,7 +215,7 @@ def most_divergent(report: DataFrame, count: int = 10) -> DataFrame:
     """
     gaps = ", ".join(f"'{name}', {scenario.gap}" for name, scenario in SCENARIOS.items())
     by_scenario = filled(report, "country_id").selectExpr(
-        "sale_id", *CELL, f"stack({len(SCENARIOS)}, {gaps}) AS (scenario, variance)"
+        *SALE_IDENTITY, f"stack({len(SCENARIOS)}, {gaps}) AS (scenario, variance)"
     )
     widest_first = "abs(variance) DESC, sale_id NULLS LAST, brand_id NULLS LAST, sale_month NULLS LAST, variance"
     placed = derive(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.periods import months_apart
 from rxledger.functions.windows import SO_FAR, over
-from rxledger.operators.revenue import PAIR
+from rxledger.sources.schemas import PAIR
 
 
 def monthly_movements(sellthrough: DataFrame) -> DataFrame:

@@ -19,6 +19,14 @@ from rxledger.operators.dimensions import with_brands
 SUB_CLASS_MARKET = ("therapeutic_class", "sub_class", "country_id", "month")
 CLASS_MARKET = ("therapeutic_class", "country_id", "month")
 
+# The fact's market columns, in terms of a sale's units and the totals of its sub-class.
+SHARE_COLUMNS = {
+    "sub_class_total_units": "coalesce(sub_class_units, 0)",
+    "branded_only_total_units": "coalesce(branded_sub_class_units, 0)",
+    "market_share_pct_sub_class": percent("units_sold", "sub_class_units", 2),
+    "market_share_pct_branded_only": percent("units_sold", "branded_sub_class_units", 2),
+}
+
 _ALL_UNITS = "coalesce(sum(total_units), 0)"
 _BRANDED_UNITS = "coalesce(sum(IF(is_branded, total_units, 0)), 0)"
 
@@ -53,14 +61,8 @@ def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
 
     The panel is independent of the sales ledger, so a share can pass 100.
     """
-    shared = derive(
-        with_market_size(sales, sub_class_totals(market), SUB_CLASS_MARKET),
-        sub_class_total_units="coalesce(sub_class_units, 0)",
-        branded_only_total_units="coalesce(branded_sub_class_units, 0)",
-        market_share_pct_sub_class=percent("units_sold", "sub_class_units", 2),
-        market_share_pct_branded_only=percent("units_sold", "branded_sub_class_units", 2),
-    )
-    return shared.drop("sub_class_units", "branded_sub_class_units")
+    sized = with_market_size(sales, sub_class_totals(market), SUB_CLASS_MARKET)
+    return derive(sized, **SHARE_COLUMNS).drop("sub_class_units", "branded_sub_class_units")
 
 
 def portfolio_penetration(sales: DataFrame, brands: DataFrame, market: DataFrame) -> DataFrame:

@@ -73,9 +73,7 @@ def query_metrics(
     months roll up to ``grain`` and are shown as ``period_start``. A list of grains is answered from
     one pass over the fact, with a leading ``grain`` column to tell them apart.
     """
-    keys = list(dict.fromkeys(ENTITIES.get(name, name) for name in by))
-    _require_known("dimension", keys, DIMENSIONS)
-    sums = _sums_behind(metrics)
+    keys, sums = _dimension_columns(by), _sums_behind(metrics)
     if grain != "month" and TIME_DIMENSION not in keys:
         raise ValueError(f"A grain needs {TIME_DIMENSION} among the dimensions")
 
@@ -90,6 +88,11 @@ def query_metrics(
     return project(totals, *shown, **_presented(metrics))
 
 
+def fact_columns(metrics: Sequence[str], dimensions: Iterable[str]) -> list[str]:
+    """The fact columns that it takes to compute these metrics by, or filtered on, these dimensions."""
+    return [*_dimension_columns(dimensions), *(METRICS[name].column for name in _sums_behind(metrics))]
+
+
 def rollup(fact: DataFrame, brands: DataFrame, countries: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Named metrics at every pairing of a product level with a geography level.
 
@@ -120,6 +123,12 @@ def _require_known(kind: str, names: Iterable[str], known: Iterable[str]) -> Non
         raise ValueError(f"Unknown {kind} {', '.join(map(repr, unknown))}; choose from {', '.join(known)}")
 
 
+def _dimension_columns(names: Iterable[str]) -> list[str]:
+    columns = list(dict.fromkeys(ENTITIES.get(name, name) for name in names))
+    _require_known("dimension", columns, DIMENSIONS)
+    return columns
+
+
 def _sums_behind(metrics: Sequence[str]) -> list[str]:
     _require_known("metric", metrics, METRICS)
     if not metrics:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from rxledger.functions.exact import exceeds, money
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import lookup, totals_by
-from rxledger.operators.revenue import CELL, DEDUCTION_COLUMNS, DEDUCTIONS, PAIR
+from rxledger.operators.revenue import DEDUCTIONS, DEDUCTION_COLUMNS
+from rxledger.sources.schemas import CELL, PAIR
 
 # How far governed net revenue may be from the ledger's, as a fraction of the ledger's.
 TOLERANCE = Decimal("0.02")

@@ -12,28 +12,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.exact import money, quotient, whole_money
-from rxledger.functions.frames import filled, project, summarise
+from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.operators.dimensions import with_countries
 from rxledger.operators.divergence import SCENARIOS, require_scenario
+from rxledger.operators.revenue import DEDUCTIONS, MONEY_COLUMNS, brand_revenue
+from rxledger.sources.ledgers import Ledgers
 
 Selection = Collection[str] | None
 
-# The report's revenue and share columns, in terms of the fact's. Each amount is rounded on its own.
-REVENUE_FIGURES = {
-    "gross_revenue": whole_money("gross_revenue"),
-    "govt_rebate_deduction": whole_money("govt_rebate_amount"),
-    "commercial_rebate_deduction": whole_money("commercial_rebate_amount"),
-    "chargeback_deduction": whole_money("chargeback_accrued"),
-    "returns_deduction": whole_money("returns_on_booking_month"),
-    "total_deductions": whole_money("total_deductions"),
-    "net_revenue": whole_money("net_revenue"),
-    "net_revenue_margin_pct": f"double(round({money('net_revenue_margin_pct')}, 1))",
-}
-SHARE_FIGURES = {
+# Each column of the governed report, and the column of the fact or the country lookup that it shows.
+GOVERNED_COLUMNS = {
+    "sale_id": "sale_id",
+    "brand_id": "brand_id",
+    "brand_name": "brand_name",
+    "therapeutic_class": "therapeutic_class",
+    "sub_class": "sub_class",
+    "country_id": "country_id",
+    "country_name": "country_name",
+    "region": "region",
+    "sale_month": "sale_month",
+    "gross_revenue": "gross_revenue",
+    "govt_rebate_deduction": "govt_rebate_amount",
+    "commercial_rebate_deduction": "commercial_rebate_amount",
+    "chargeback_deduction": "chargeback_accrued",
+    "returns_deduction": "returns_on_booking_month",
+    "total_deductions": "total_deductions",
+    "net_revenue": "net_revenue",
+    "net_revenue_margin_pct": "net_revenue_margin_pct",
+    "units_sold_ship_in": "units_sold",
+    "free_sample_units": "free_sample_units",
+    "units_sold_sellthrough": "units_sellthrough",
+    "return_units": "return_units",
     "market_denominator_units": "sub_class_total_units",
     "market_share_pct": "market_share_pct_sub_class",
     "market_share_pct_branded_only": "market_share_pct_branded_only",
 }
+# Each amount is rounded on its own, so the report's deductions need not add up to its total.
+_ROUNDED = {
+    **{column: whole_money(column) for column in MONEY_COLUMNS},
+    "net_revenue_margin_pct": f"double(round({money('net_revenue_margin_pct')}, 1))",
+}
+
+# The columns of the governed report that each of its views reads.
+_HEADING = ("brand_name", "country_id", "sale_month")
+SHARE_DETAIL_COLUMNS = (*_HEADING, "units_sold_ship_in", "market_denominator_units", "market_share_pct")
+REVENUE_DETAIL_COLUMNS = (
+    *_HEADING,
+    "gross_revenue",
+    *(f"{deduction.name}_deduction" for deduction in DEDUCTIONS),
+    "net_revenue",
+    "net_revenue_margin_pct",
+)
+SUMMARY_COLUMNS = (*REVENUE_DETAIL_COLUMNS, "units_sold_ship_in", "market_share_pct")
 
 # What each detail view shows after brand, country and month, in terms of its report's columns.
 SCENARIO_DETAILS = {
@@ -75,29 +105,17 @@ SCENARIO_DETAILS = {
 
 def governed_report(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """The fact as reporting tools get it: with countries described and money in whole units, ready to sum."""
-    return project(
-        with_countries(fact, countries),
-        "sale_id",
-        "brand_id",
-        "brand_name",
-        "therapeutic_class",
-        "sub_class",
-        "country_id",
-        "country_name",
-        "region",
-        "sale_month",
-        **REVENUE_FIGURES,
-        units_sold_ship_in="units_sold",
-        free_sample_units="free_sample_units",
-        units_sold_sellthrough="units_sellthrough",
-        return_units="return_units",
-        **SHARE_FIGURES,
-    )
+    return _as_reported(with_countries(fact, countries), GOVERNED_COLUMNS)
+
+
+def governed_figures(ledgers: Ledgers, columns: Collection[str]) -> DataFrame:
+    """Those ``columns`` of the governed report that come from the fact, from only the ledgers needed."""
+    return _as_reported(brand_revenue(ledgers, [GOVERNED_COLUMNS[column] for column in columns]), columns)
 
 
 def in_reading_order(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort ascending with nulls last. Ties go by a hash of the row, so a large tie can span several tasks."""
-    return rows.orderBy(*map(F.asc_nulls_last, columns), F.expr(f"xxhash64({', '.join(rows.columns)})"))
+    """Sort ascending with nulls last. Ties go by the partition they come from, so a huge tie can span many tasks."""
+    return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
 
 
 def brand_names(rows: DataFrame) -> DataFrame:
@@ -142,17 +160,17 @@ def scenario_kpis(
 
 def scenario_detail(divergence: DataFrame, scenario: str, names: Selection = None) -> DataFrame:
     """One scenario sale by sale: the competing figures, the governed one and the gap."""
-    return _detail(divergence, names, **SCENARIO_DETAILS[require_scenario(scenario)])
+    return _detail(project(divergence, *_HEADING, **SCENARIO_DETAILS[require_scenario(scenario)]), names)
 
 
 def share_detail(report: DataFrame, names: Selection = None) -> DataFrame:
     """The governed market share sale by sale, with the two numbers that it divides."""
-    return _detail(report, names, "units_sold_ship_in AS units_sold", "market_denominator_units", "market_share_pct")
+    return _detail(report.select(*SHARE_DETAIL_COLUMNS).withColumnRenamed("units_sold_ship_in", "units_sold"), names)
 
 
 def revenue_detail(report: DataFrame, names: Selection = None) -> DataFrame:
     """The governed way from gross to net revenue and margin, sale by sale."""
-    return _detail(report, names, *(column for column in REVENUE_FIGURES if column != "total_deductions"))
+    return _detail(report.select(*REVENUE_DETAIL_COLUMNS), names)
 
 
 def brand_summary(report: DataFrame, names: Selection = None) -> DataFrame:
@@ -177,7 +195,11 @@ def brand_summary(report: DataFrame, names: Selection = None) -> DataFrame:
     return summary.orderBy("brand_name")
 
 
-def _detail(report: DataFrame, names: Selection, /, *kept: str, **figures: str) -> DataFrame:
-    heading = ("brand_name", "country_id", "date_format(sale_month, 'yyyy-MM') AS month")
-    rows = project(select_brands(report, names), *heading, *kept, **figures)
-    return in_reading_order(rows, "month", "brand_name", "country_id")
+def _as_reported(fact: DataFrame, columns: Collection[str]) -> DataFrame:
+    sources = {column: GOVERNED_COLUMNS[column] for column in columns}
+    return project(fact, **{column: _ROUNDED.get(source, source) for column, source in sources.items()})
+
+
+def _detail(figures: DataFrame, names: Selection) -> DataFrame:
+    rows = derive(select_brands(figures, names), sale_month="date_format(sale_month, 'yyyy-MM')")
+    return in_reading_order(rows.withColumnRenamed("sale_month", "month"), "month", "brand_name", "country_id")

@@ -1,16 +1,15 @@
 """The governed fact: the one agreed definition of net revenue, units and market share.
 
 * Net revenue is gross revenue less government rebates, commercial rebates, chargebacks as
-  accrued and returns. Every deduction belongs to its sale, whenever it was booked.
-* Units sold are paid units shipped. Free samples and distributors' sell-through are shown apart.
+  accrued and returns, without a floor. Every deduction belongs to its sale, whenever it was booked.
+* Units sold are paid units shipped. Free samples are shown apart, and so are the units that
+  distributors sold on, which are taken to equal the paid units until they report.
 * Market share is measured against the brand's sub-class, generics included.
-
-The fact has exactly one row per row of the sales ledger. Its parts are separate functions, so
-that a job which needs only some of them reads only the ledgers behind those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,13 +17,10 @@ from pyspark.sql import DataFrame
 from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, project, stack
 from rxledger.functions.joins import attach_totals, lookup
-from rxledger.operators.dimensions import with_brands
-from rxledger.operators.market import with_market_share
+from rxledger.operators.dimensions import BRAND_COLUMNS, with_brands
+from rxledger.operators.market import SHARE_COLUMNS, with_market_share
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import ENTRY_COLUMNS
-
-PAIR = ("brand_id", "country_id")
-CELL = (*PAIR, "sale_month")
+from rxledger.sources.schemas import CELL, ENTRY_COLUMNS
 
 
 class Deduction(NamedTuple):
@@ -42,10 +38,11 @@ DEDUCTIONS = (
     Deduction("returns", "raw_returns", "returns_on_booking_month"),
 )
 DEDUCTION_COLUMNS = tuple(deduction.column for deduction in DEDUCTIONS)
+MONEY_COLUMNS = ("gross_revenue", *DEDUCTION_COLUMNS, "total_deductions", "net_revenue")
 
+SALE_IDENTITY = ("sale_id", *CELL)
 FACT_COLUMNS = (
-    "sale_id",
-    *CELL,
+    *SALE_IDENTITY,
     "units_sold",
     "free_sample_units",
     "units_sellthrough",
@@ -55,30 +52,53 @@ FACT_COLUMNS = (
     "return_units",
     "net_revenue",
     "total_deductions",
-    "brand_name",
-    "therapeutic_class",
-    "sub_class",
-    "sub_class_total_units",
-    "branded_only_total_units",
-    "market_share_pct_sub_class",
-    "market_share_pct_branded_only",
+    *BRAND_COLUMNS,
+    *SHARE_COLUMNS,
     "net_revenue_margin_pct",
 )
 
 NET_REVENUE = money("gross_revenue - total_deductions")
 NET_MARGIN = percent("net_revenue", "gross_revenue", 2)
 
-
-def sale_lines(ledgers: Ledgers) -> DataFrame:
-    """The sales ledger under the fact's column names."""
-    return ledgers.sales.withColumnsRenamed(
-        {"paid_units_shipped": "units_sold", "free_sample_units_shipped": "free_sample_units"}
-    )
+# What a sale's ledger totals become in the fact, and what follows from those.
+_DEDUCTED = {
+    **{column: money_or_zero(column) for column in (*DEDUCTION_COLUMNS, "total_deductions")},
+    "return_units": "coalesce(return_units, 0)",
+}
+_SOLD_ON = {"units_sellthrough": "coalesce(units_sellthrough, units_sold)"}
+_NET = {"net_revenue": NET_REVENUE, "net_revenue_margin_pct": NET_MARGIN}
+
+
+def brand_revenue(ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS) -> DataFrame:
+    """The fact, or some of its ``columns``, with exactly one row per row of the sales ledger.
+
+    Only the ledgers behind those columns are read. All that refer to a sale share one aggregation and one join.
+    """
+    wanted = dict.fromkeys(columns).keys()
+    renamed = {"paid_units_shipped": "units_sold", "free_sample_units_shipped": "free_sample_units"}
+    fact = ledgers.sales.withColumnsRenamed(renamed)
+    if wanted & {*BRAND_COLUMNS, *SHARE_COLUMNS}:
+        fact = with_brands(fact, ledgers.brands)
+    if wanted & SHARE_COLUMNS:
+        fact = with_market_share(fact, ledgers.market)
+
+    entries, steps = [], []
+    if wanted & {*_DEDUCTED, *_NET}:
+        entries += [_deduction_figures(ledgers, deduction) for deduction in DEDUCTIONS]
+        steps += [_DEDUCTED, _NET]
+    if wanted & _SOLD_ON:
+        entries += [project(ledgers.sellthrough, "sale_id", units_sellthrough="units_sold_to_pharmacy")]
+        steps += [_SOLD_ON]
+    if entries:
+        fact = attach_totals(fact, ["sale_id"], *entries)
+    for step in steps:
+        fact = derive(fact, **step)
+    return fact.selectExpr(*wanted)
 
 
-def branded_sale_lines(ledgers: Ledgers) -> DataFrame:
-    """:func:`sale_lines` with the name and classes of each brand."""
-    return with_brands(sale_lines(ledgers), ledgers.brands)
+def gross_to_net(ledgers: Ledgers) -> DataFrame:
+    """The money columns of the fact."""
+    return brand_revenue(ledgers, (*SALE_IDENTITY, *MONEY_COLUMNS))
 
 
 def deduction_entries(ledgers: Ledgers) -> DataFrame:
@@ -95,64 +115,27 @@ def deduction_entries(ledgers: Ledgers) -> DataFrame:
     )
 
 
-def with_net_revenue(sales: DataFrame, ledgers: Ledgers) -> DataFrame:
-    """Add each deduction, their total, returned units, net revenue and margin. Net revenue has no floor."""
-    return _settle_deductions(attach_totals(sales, ["sale_id"], *_deduction_figures(ledgers)))
-
-
-def with_sellthrough(sales: DataFrame, ledgers: Ledgers) -> DataFrame:
-    """Add the units that distributors sold on. Until they report, these are taken to equal the paid units."""
-    return _settle_sellthrough(attach_totals(sales, ["sale_id"], _sellthrough_figures(ledgers)))
-
-
-def gross_to_net(ledgers: Ledgers) -> DataFrame:
-    """The revenue side of the fact alone."""
-    return with_net_revenue(sale_lines(ledgers), ledgers)
-
-
-def revenue_and_share(ledgers: Ledgers) -> DataFrame:
-    """The fact without sell-through, which no named metric or data test uses."""
-    return with_net_revenue(with_market_share(branded_sale_lines(ledgers), ledgers.market), ledgers)
-
-
-def brand_revenue(ledgers: Ledgers) -> DataFrame:
-    """The whole fact. The five ledgers that refer to a sale share one aggregation and one join."""
-    sales = with_market_share(branded_sale_lines(ledgers), ledgers.market)
-    sales = attach_totals(sales, ["sale_id"], *_deduction_figures(ledgers), _sellthrough_figures(ledgers))
-    return _settle_sellthrough(_settle_deductions(sales)).selectExpr(*FACT_COLUMNS)
-
-
-def value_at_standard_price(entries: DataFrame, brands: DataFrame) -> DataFrame:
-    """Value each entry's ``units`` at its brand's standard price, and compare that with its ``booked_amount``."""
-    return derive(
+def value_at_standard_price(sales: DataFrame, returns: DataFrame, brands: DataFrame) -> DataFrame:
+    """Value paid and returned units at their brand's standard price, and compare that with what was booked."""
+    columns = ("source", "entry_id", "brand_id", "units", "booked_amount")
+    sold = sales.selectExpr("'sale'", "sale_id", "brand_id", "paid_units_shipped", "gross_revenue")
+    returned = returns.selectExpr("'return'", "return_id", "brand_id", "return_units", "return_value")
+    entries = stack([sold.toDF(*columns), returned.toDF(*columns)])
+    return project(
         lookup(entries, brands.select("brand_id", "net_price"), ["brand_id"]),
+        "source",
+        "entry_id",
+        "brand_id",
+        "units",
+        "net_price",
         valued_amount=money("units * net_price"),
-        difference=money("booked_amount - valued_amount"),
+        booked_amount="booked_amount",
+        difference="booked_amount - valued_amount",
     )
 
 
-def _deduction_figures(ledgers: Ledgers) -> list[DataFrame]:
+def _deduction_figures(ledgers: Ledgers, deduction: Deduction) -> DataFrame:
     # The total is summed in its own right, so a job that needs only net revenue shuffles one amount, not four.
-    return [
-        ledgers[ledger].selectExpr(
-            "sale_id",
-            f"{ENTRY_COLUMNS[ledger].amount} AS {column}",
-            f"{ENTRY_COLUMNS[ledger].amount} AS total_deductions",
-            *(["return_units"] if ledger == "raw_returns" else []),
-        )
-        for _, ledger, column in DEDUCTIONS
-    ]
-
-
-def _settle_deductions(sales: DataFrame) -> DataFrame:
-    amounts = {column: money_or_zero(column) for column in (*DEDUCTION_COLUMNS, "total_deductions")}
-    deducted = derive(sales, **amounts, return_units="coalesce(return_units, 0)")
-    return derive(deducted, net_revenue=NET_REVENUE, net_revenue_margin_pct=NET_MARGIN)
-
-
-def _sellthrough_figures(ledgers: Ledgers) -> DataFrame:
-    return project(ledgers.sellthrough, "sale_id", units_sellthrough="units_sold_to_pharmacy")
-
-
-def _settle_sellthrough(sales: DataFrame) -> DataFrame:
-    return derive(sales, units_sellthrough="coalesce(units_sellthrough, units_sold)")
+    amounts = dict.fromkeys([deduction.column, "total_deductions"], ENTRY_COLUMNS[deduction.ledger].amount)
+    units = ["return_units"] if deduction.name == "returns" else []
+    return project(ledgers[deduction.ledger], "sale_id", *units, **amounts)

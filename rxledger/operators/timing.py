@@ -12,7 +12,7 @@ from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup, totals_by
 from rxledger.functions.periods import date_literal, months_apart
 from rxledger.functions.windows import SO_FAR, over
-from rxledger.operators.revenue import CELL, PAIR
+from rxledger.sources.schemas import CELL, PAIR
 
 
 def returns_by_sale(returns: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.periods import date_literal, month_number, period_start
 from rxledger.functions.windows import SO_FAR, over, rank_descending
 from rxledger.operators.dimensions import CALENDAR_END, CALENDAR_START, with_countries
-from rxledger.operators.revenue import CELL, DEDUCTION_COLUMNS, DEDUCTIONS, PAIR
+from rxledger.operators.revenue import DEDUCTIONS, DEDUCTION_COLUMNS
+from rxledger.sources.schemas import CELL, PAIR
 
 
 def _months_earlier(column: str, series: tuple[str, ...], months: int) -> str:

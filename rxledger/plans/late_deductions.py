@@ -9,8 +9,9 @@ from rxledger.functions.exact import money, money_or_zero
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.functions.periods import months_present
-from rxledger.operators.revenue import CELL, NET_REVENUE, deduction_entries
+from rxledger.operators.revenue import NET_REVENUE, deduction_entries
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import CELL
 from rxledger.sources.tables import Warehouse
 
 _SALE = ("sale_id", *CELL, "gross_revenue")

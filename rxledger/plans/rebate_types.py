@@ -8,6 +8,7 @@ deductions. Published tables refuse to lose or retype a column, so existing quer
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,25 +23,37 @@ from rxledger.sources.tables import Table, Warehouse
 REBATE_COLUMNS = {"rebate_id": "string", "sale_id": "string", "rebate_type": "string", "rebate_amount": MONEY}
 # The ledger columns whose values become fact columns, and how those are named.
 BREAKDOWNS = {"rebate_type": "{}_rebate_amount", "payer_category": "rebates_to_{}"}
-# A delivery with more types or categories than this is taken to be garbled.
-MAX_LABELS = 50
 
 
-def record_rebates(warehouse: Warehouse, delivery: str, entries: DataFrame) -> None:
-    """Add a named delivery of rebate entries to the ledger, unless it is there already."""
+def record_rebates(
+    warehouse: Warehouse,
+    delivery: str,
+    entries: DataFrame,
+    new_types: Sequence[str] = (),
+    new_payer_categories: Sequence[str] = (),
+) -> None:
+    """Add a named delivery of rebate entries to the ledger, unless it is there already.
+
+    A type or category must be declared with the first delivery that uses it, so that a typing error
+    in the data cannot change the fact's schema. A delivery with an undeclared one fails as a whole.
+    """
     ledger = _ledger(warehouse)
     current = ledger.version()
     deliveries = current.notes.get("deliveries", [])
     if delivery in deliveries:
         return
     require_columns(delivery, dict(entries.dtypes), REBATE_COLUMNS)
-    labels = {
-        column: list(dict.fromkeys(current.notes.get(column, []) + _labels(entries, column)))
-        for column in BREAKDOWNS
-        if column in entries.columns
+    for label in (*new_types, *new_payer_categories):
+        if not re.fullmatch("[a-z][a-z0-9_]*", label):
+            raise ValueError(f"{label!r} cannot be part of a column name; use lower-case words joined by _")
+
+    declared = {
+        column: list(dict.fromkeys([*current.notes.get(column, []), *new]))
+        for column, new in zip(BREAKDOWNS, (new_types, new_payer_categories))
     }
+    enforced = {column: _declared_only(column, declared[column]) for column in BREAKDOWNS if column in entries.columns}
     lacking = {name: f"CAST(NULL AS {kind})" for name, kind in current.columns.items() if name not in entries.columns}
-    ledger.append(derive(entries, **lacking), deliveries=[*deliveries, delivery], **labels)
+    ledger.append(derive(entries, **enforced, **lacking), deliveries=[*deliveries, delivery], **declared)
 
 
 def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -82,12 +95,9 @@ def _ledger(warehouse: Warehouse) -> Table:
     return warehouse.table("intake", "rebates")
 
 
-def _labels(entries: DataFrame, column: str) -> list[str]:
-    found = [label for (label,) in entries.select(column).distinct().head(MAX_LABELS + 1)]
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"The delivery has more than {MAX_LABELS} values of {column}")
-    labels = [label for label in found if label is not None or column in REBATE_COLUMNS]
-    for label in labels:
-        if not re.fullmatch("[a-z][a-z0-9_]*", label or ""):
-            raise ValueError(f"The {column} {label!r} cannot name a column; use lower-case words joined by _")
-    return sorted(labels)
+def _declared_only(column: str, labels: Sequence[str]) -> str:
+    allowed = [f"{column} = '{label}'" for label in labels]
+    if column not in REBATE_COLUMNS:
+        allowed.append(f"{column} IS NULL")
+    refusal = f"raise_error(concat('Undeclared {column}: ', coalesce({column}, 'null')))"
+    return f"IF({' OR '.join(allowed) or 'false'}, {column}, {refusal})"

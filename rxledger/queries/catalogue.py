@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,11 +37,11 @@ TOPICS = (
 )
 
 
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all topics."""
+def catalogue(topics: Iterable[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the given modules."""
     return {
         name: query
-        for topic in TOPICS
+        for topic in topics
         for name, query in vars(topic).items()
         if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
     }

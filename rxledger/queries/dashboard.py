@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.frames import derive
-from rxledger.operators import reports, revenue
+from rxledger.operators import reports
 from rxledger.operators.dimensions import brand_dimension
 from rxledger.operators.divergence import SCENARIOS, all_scenarios, one_scenario
-from rxledger.operators.market import with_market_share
-from rxledger.operators.reports import REVENUE_FIGURES, SHARE_FIGURES, Selection
+from rxledger.operators.reports import Selection
+from rxledger.operators.revenue import brand_revenue
 from rxledger.sources.ledgers import Ledgers
 
 # A selection as a reader might type it: with a quote, a name in the wrong case and a repeat.
@@ -28,7 +27,7 @@ def brand_list(spark: SparkSession, source: str) -> DataFrame:
 def filter_brands(spark: SparkSession, source: str, brands: Selection = EXAMPLE_SELECTION) -> DataFrame:
     """Give the governed report's rows for the selected brands."""
     ledgers = Ledgers.in_folder(spark, source)
-    return reports.select_brands(reports.governed_report(revenue.brand_revenue(ledgers), ledgers.countries), brands)
+    return reports.select_brands(reports.governed_report(brand_revenue(ledgers), ledgers.countries), brands)
 
 
 def divergence_kpis(
@@ -38,7 +37,7 @@ def divergence_kpis(
     ledgers = Ledgers.in_folder(spark, source)
     if scenario is None:
         return reports.scenario_kpis(all_scenarios(ledgers), list(SCENARIOS), brands)
-    return reports.scenario_kpis(one_scenario(ledgers, scenario), [scenario], brands)
+    return reports.scenario_kpis(one_scenario(ledgers, scenario, "brand_name"), [scenario], brands)
 
 
 def detail_rebate_netting(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
@@ -68,24 +67,22 @@ def detail_market_denominator(spark: SparkSession, source: str, brands: Selectio
 
 def governed_share_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Show each sale's governed market share, with its units and the size of its market."""
-    ledgers = Ledgers.in_folder(spark, source)
-    sales = with_market_share(revenue.branded_sale_lines(ledgers), ledgers.market)
-    return reports.share_detail(derive(sales, units_sold_ship_in="units_sold", **SHARE_FIGURES), brands)
+    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.SHARE_DETAIL_COLUMNS)
+    return reports.share_detail(report, brands)
 
 
 def governed_revenue_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Show each sale's governed gross revenue, deductions, net revenue and margin."""
-    ledgers = Ledgers.in_folder(spark, source)
-    sales = revenue.with_net_revenue(revenue.branded_sale_lines(ledgers), ledgers)
-    return reports.revenue_detail(derive(sales, **REVENUE_FIGURES), brands)
+    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.REVENUE_DETAIL_COLUMNS)
+    return reports.revenue_detail(report, brands)
 
 
 def brand_summary(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Sum up the governed report in one line per brand name."""
-    sales = revenue.revenue_and_share(Ledgers.in_folder(spark, source))
-    report = derive(sales, units_sold_ship_in="units_sold", **REVENUE_FIGURES, **SHARE_FIGURES)
+    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.SUMMARY_COLUMNS)
     return reports.brand_summary(report, brands)
 
 
 def _scenario_detail(spark: SparkSession, source: str, scenario: str, brands: Selection) -> DataFrame:
-    return reports.scenario_detail(one_scenario(Ledgers.in_folder(spark, source), scenario), scenario, brands)
+    report = one_scenario(Ledgers.in_folder(spark, source), scenario, "brand_name")
+    return reports.scenario_detail(report, scenario, brands)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import divergence
 from rxledger.operators.divergence import SCENARIOS
-from rxledger.operators.revenue import CELL
+from rxledger.operators.revenue import SALE_IDENTITY
 from rxledger.sources.ledgers import Ledgers
 
 
@@ -47,4 +47,4 @@ def approx_divergence_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def _exact_figures(spark: SparkSession, source: str, scenario: str) -> DataFrame:
     figures, gap = SCENARIOS[scenario]
-    return divergence.one_scenario(Ledgers.in_folder(spark, source), scenario).select("sale_id", *CELL, *figures, gap)
+    return divergence.one_scenario(Ledgers.in_folder(spark, source), scenario).select(*SALE_IDENTITY, *figures, gap)

@@ -11,7 +11,7 @@ from rxledger.operators import reconciliation
 from rxledger.operators.reconciliation import TOLERANCE
 from rxledger.operators.revenue import gross_to_net
 from rxledger.plans.general_ledger import record_history, store_changes
-from rxledger.sources.gl_records import GL_COLUMNS, read_gl_csv, write_gl_csv
+from rxledger.sources.gl_records import GL_COLUMNS, GlExport
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 
@@ -35,10 +35,9 @@ def explain_gl_breaks(spark: SparkSession, source: str, tolerance: Decimal | flo
 
 
 def gl_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write governed revenue to ``exports/gl_extract`` as CSV that Finance can load, and read it back."""
-    folder = f"{Warehouse(spark, target).root}/exports/gl_extract"
-    write_gl_csv(reconciliation.in_ledger_layout(gross_to_net(Ledgers.in_folder(spark, source))), folder)
-    return read_gl_csv(spark, folder, precision=38, quoted_line_breaks=True)
+    """Publish governed revenue as CSV that Finance can load, in place of the last extract, and read it back."""
+    export = GlExport(spark, Warehouse(spark, target).path("exports", "gl_extract"))
+    return export.replace(reconciliation.in_ledger_layout(gross_to_net(Ledgers.in_folder(spark, source))))
 
 
 def parse_gl_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators import inventory, revenue, trends
+from rxledger.operators import inventory, trends
+from rxledger.operators.revenue import brand_revenue
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import CELL
 
 
 def inventory_rollforward(spark: SparkSession, source: str) -> DataFrame:
@@ -20,5 +22,5 @@ def distributor_stock_ageing(spark: SparkSession, source: str) -> DataFrame:
 
 def opposite_unit_trends(spark: SparkSession, source: str) -> DataFrame:
     """List the months in which shipments and pharmacy demand tell opposite stories."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return trends.opposite_unit_trends(revenue.with_sellthrough(revenue.sale_lines(ledgers), ledgers))
+    fact = brand_revenue(Ledgers.in_folder(spark, source), [*CELL, "units_sold", "units_sellthrough"])
+    return trends.opposite_unit_trends(fact)

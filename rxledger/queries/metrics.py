@@ -27,10 +27,15 @@ def query_metrics(
     grain: str | Sequence[str] | None = None,
     where: Column | str | None = None,
 ) -> DataFrame:
-    """Answer any request for named metrics. One by ``sale_month`` without a grain is answered at every grain."""
+    """Answer any request for named metrics, optionally with a filter on their dimensions.
+
+    A request by ``sale_month`` that names no grain is answered at every grain.
+    """
     if grain is None:
         grain = GRAINS if named.TIME_DIMENSION in by else "month"
-    return named.query_metrics(revenue.revenue_and_share(Ledgers.in_folder(spark, source)), metrics, by, grain, where)
+    columns = named.fact_columns(metrics, by if where is None else named.DIMENSIONS)
+    fact = revenue.brand_revenue(Ledgers.in_folder(spark, source), columns)
+    return named.query_metrics(fact, metrics, by, grain, where)
 
 
 def metric_revenue_gross(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
@@ -100,7 +105,8 @@ def metrics_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Give revenue, units and margin with subtotals at every level of product and geography."""
     ledgers = Ledgers.in_folder(spark, source)
     metrics = ["revenue_gross", "net_revenue", "units_sold", "margin_pct"]
-    return named.rollup(revenue.gross_to_net(ledgers), ledgers.brands, ledgers.countries, metrics)
+    fact = revenue.brand_revenue(ledgers, named.fact_columns(metrics, ["brand_id", "country_id"]))
+    return named.rollup(fact, ledgers.brands, ledgers.countries, metrics)
 
 
 def metrics_on_time_spine(

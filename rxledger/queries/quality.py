@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import stack
-from rxledger.operators import audits, checks, revenue
+from rxledger.operators import audits, checks
+from rxledger.operators.revenue import SALE_IDENTITY, brand_revenue
 from rxledger.plans.build import FACT, fact_rows, model_table, publish
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
@@ -23,13 +24,13 @@ def check_summary(spark: SparkSession, source: str, target: str | None = None) -
 
 def check_unique(spark: SparkSession, source: str, column: str = "sale_id") -> DataFrame:
     """List the sale ids on more than one fact row. Each such row is charged all of the id's deductions."""
-    return checks.repeated_values(revenue.sale_lines(Ledgers.in_folder(spark, source)), column)
+    return checks.repeated_values(brand_revenue(Ledgers.in_folder(spark, source), [column]), column)
 
 
 def check_not_null(spark: SparkSession, source: str, columns: Sequence[str] = checks.REQUIRED_IN_FACT) -> DataFrame:
     """List each missing value in the fact's required columns, with the sale that lacks it."""
-    fact = revenue.revenue_and_share(Ledgers.in_folder(spark, source))
-    return checks.missing_values(fact, columns, checks.SALE_IDENTITY)
+    fact = brand_revenue(Ledgers.in_folder(spark, source), [*SALE_IDENTITY, *columns])
+    return checks.missing_values(fact, columns, SALE_IDENTITY)
 
 
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
@@ -62,4 +63,5 @@ def check_rebate_rates(spark: SparkSession, source: str) -> DataFrame:
 def check_market_coverage(spark: SparkSession, source: str) -> DataFrame:
     """List the sales without a believable market share, each with the cause."""
     ledgers = Ledgers.in_folder(spark, source)
-    return audits.market_gaps(revenue.branded_sale_lines(ledgers), ledgers.market)
+    sales = brand_revenue(ledgers, [*SALE_IDENTITY, "therapeutic_class", "sub_class", "units_sold"])
+    return audits.market_gaps(sales, ledgers.market)

@@ -4,43 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.frames import stack
 from rxledger.operators import market, revenue
-from rxledger.operators.revenue import CELL, DEDUCTION_COLUMNS
+from rxledger.operators.revenue import SALE_IDENTITY, brand_revenue
 from rxledger.sources.ledgers import Ledgers
 
 
 def gross_to_net(spark: SparkSession, source: str) -> DataFrame:
     """Take each sale from gross revenue through its four deductions to net revenue, to the cent."""
-    sales = revenue.gross_to_net(Ledgers.in_folder(spark, source))
-    return sales.select("sale_id", *CELL, "gross_revenue", *DEDUCTION_COLUMNS, "total_deductions", "net_revenue")
+    return revenue.gross_to_net(Ledgers.in_folder(spark, source))
 
 
 def net_margin(spark: SparkSession, source: str) -> DataFrame:
     """Give the percentage of each sale's gross revenue that is left after deductions."""
-    sales = revenue.gross_to_net(Ledgers.in_folder(spark, source))
-    return sales.select("sale_id", *CELL, "gross_revenue", "net_revenue", "net_revenue_margin_pct")
+    columns = [*SALE_IDENTITY, "gross_revenue", "net_revenue", "net_revenue_margin_pct"]
+    return brand_revenue(Ledgers.in_folder(spark, source), columns)
 
 
 def governed_units(spark: SparkSession, source: str) -> DataFrame:
     """Give each sale's paid units, free samples and units sold on, kept apart."""
-    ledgers = Ledgers.in_folder(spark, source)
-    sales = revenue.with_sellthrough(revenue.sale_lines(ledgers), ledgers)
-    return sales.select("sale_id", *CELL, "units_sold", "free_sample_units", "units_sellthrough")
+    columns = [*SALE_IDENTITY, "units_sold", "free_sample_units", "units_sellthrough"]
+    return brand_revenue(Ledgers.in_folder(spark, source), columns)
 
 
 def market_share(spark: SparkSession, source: str) -> DataFrame:
     """Give each sale's share of its sub-class, with and without generics."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return market.with_market_share(revenue.branded_sale_lines(ledgers), ledgers.market).select(
-        "sale_id",
-        *CELL,
-        "units_sold",
-        "sub_class_total_units",
-        "branded_only_total_units",
-        "market_share_pct_sub_class",
-        "market_share_pct_branded_only",
-    )
+    return brand_revenue(Ledgers.in_folder(spark, source), [*SALE_IDENTITY, "units_sold", *market.SHARE_COLUMNS])
 
 
 def market_sub_class_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -67,10 +55,4 @@ def portfolio_market_penetration(spark: SparkSession, source: str) -> DataFrame:
 def value_units(spark: SparkSession, source: str) -> DataFrame:
     """Show how far each sale and return was booked from its units at the brand's standard price."""
     ledgers = Ledgers.in_folder(spark, source)
-    columns = ("source", "entry_id", "brand_id", "units", "booked_amount")
-    sales = ledgers.sales.selectExpr("'sale'", "sale_id", "brand_id", "paid_units_shipped", "gross_revenue")
-    returns = ledgers.returns.selectExpr("'return'", "return_id", "brand_id", "return_units", "return_value")
-    valued = revenue.value_at_standard_price(stack([sales.toDF(*columns), returns.toDF(*columns)]), ledgers.brands)
-    return valued.select(
-        "source", "entry_id", "brand_id", "units", "net_price", "valued_amount", "booked_amount", "difference"
-    )
+    return revenue.value_at_standard_price(ledgers.sales, ledgers.returns, ledgers.brands)

@@ -10,11 +10,14 @@ SELECT * FROM (
     FROM (
         SELECT 'raw_rebates_govt', rebate_id, sale_id, brand_id, country_id, rebate_month FROM raw_rebates_govt
         UNION ALL
-        SELECT 'raw_rebates_commercial', rebate_id, sale_id, brand_id, country_id, rebate_month FROM raw_rebates_commercial
+        SELECT 'raw_rebates_commercial', rebate_id, sale_id, brand_id, country_id, rebate_month
+        FROM raw_rebates_commercial
         UNION ALL
-        SELECT 'raw_chargebacks_accrual', accrual_id, sale_id, brand_id, country_id, sale_month FROM raw_chargebacks_accrual
+        SELECT 'raw_chargebacks_accrual', accrual_id, sale_id, brand_id, country_id, sale_month
+        FROM raw_chargebacks_accrual
         UNION ALL
-        SELECT 'raw_chargebacks_actual', receipt_id, sale_id, brand_id, country_id, receipt_month FROM raw_chargebacks_actual
+        SELECT 'raw_chargebacks_actual', receipt_id, sale_id, brand_id, country_id, receipt_month
+        FROM raw_chargebacks_actual
         UNION ALL
         SELECT 'raw_distributor_sellthrough', sellthrough_id, sale_id, brand_id, country_id, month
         FROM raw_distributor_sellthrough

@@ -48,7 +48,8 @@ def dim_market_class(spark: SparkSession, source: str, target: str | None = None
 
 def time_spine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish a daily calendar that spans all months with sales, or the standard one if no sale is dated."""
-    first, last = Ledgers.in_folder(spark, source).sales.selectExpr("min(sale_month)", "last_day(max(sale_month))").first()
+    sales = Ledgers.in_folder(spark, source).sales
+    first, last = sales.selectExpr("min(sale_month)", "last_day(max(sale_month))").first()
     days = dimensions.time_spine(spark, first or dimensions.CALENDAR_START, last or dimensions.CALENDAR_END)
     return publish(Warehouse(spark, target), "time_spine", days)
 

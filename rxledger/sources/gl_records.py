@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import derive, project
 from rxledger.sources.schemas import MONEY, SCHEMAS, ddl
+from rxledger.sources.tables import Table, Version
 
 GL_COLUMNS = tuple(SCHEMAS["finance_gl"])
 GL_CELL = ("brand_id", "country_id", "gl_month")
@@ -29,15 +30,16 @@ _CSV_DIALECT = {
 
 
 def write_gl_csv(ledger: DataFrame, folder: str) -> None:
-    """Write ledger rows as CSV files with a header, in place of an earlier export to the same folder.
+    """Write ledger rows to a new folder, as CSV files with a header.
 
     A null is written as nothing and empty text as ``""``, so the two can be told apart again.
     """
-    writer = ledger.select(*GL_COLUMNS).write.options(**_CSV_DIALECT, dateFormat="yyyy-MM-dd")
-    writer.mode("overwrite").csv(folder)
+    ledger.select(*GL_COLUMNS).write.options(**_CSV_DIALECT, dateFormat="yyyy-MM-dd").csv(folder)
 
 
-def read_gl_csv(spark: SparkSession, path: str, precision: int = 18, quoted_line_breaks: bool = False) -> DataFrame:
+def read_gl_csv(
+    spark: SparkSession, path: str | list[str], precision: int = 18, quoted_line_breaks: bool = False
+) -> DataFrame:
     """Read ledger CSV files into typed rows. A wrong header or a malformed record fails the job.
 
     Fields are checked as text before they are typed, because Spark's own parser would read ``1,5``
@@ -46,10 +48,9 @@ def read_gl_csv(spark: SparkSession, path: str, precision: int = 18, quoted_line
     """
 
     def typed(column: str, pattern: str, kind: str) -> str:
-        return (
-            f"CASE WHEN {column} RLIKE r'{pattern}' THEN CAST({column} AS {kind})"
-            f" WHEN {column} != '' THEN raise_error(concat('Malformed {column} in the ledger: ', {column})) END"
-        )
+        value = f"IF({column} RLIKE r'{pattern}', try_cast({column} AS {kind}), NULL)"
+        refusal = f"raise_error(concat('Malformed {column} in the ledger: ', {column}))"
+        return f"IF({column} != '', coalesce({value}, {refusal}), NULL)"
 
     fields = spark.read.options(
         **_CSV_DIALECT,
@@ -65,6 +66,16 @@ def read_gl_csv(spark: SparkSession, path: str, precision: int = 18, quoted_line
     return derive(fields, gl_month=typed("gl_month", _DATE, "date"), **amounts)
 
 
+class GlExport(Table):
+    """A published table in the ledger's layout whose files are CSV. Finance collects them from :meth:`folders`."""
+
+    def _write(self, rows: DataFrame, folder: str, month_column: str | None) -> None:
+        write_gl_csv(rows, folder)
+
+    def _scan(self, version: Version) -> DataFrame:
+        return read_gl_csv(self.spark, self.folders(version), precision=38, quoted_line_breaks=True)
+
+
 def parse_changes(feed: DataFrame) -> DataFrame:
     """Type the ledger record in each feed row, without ever failing on a bad one.
 

@@ -8,6 +8,10 @@ from typing import NamedTuple
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,4)"
 
+# A brand in one country, and one month of that: the grain at which revenue is reported and booked.
+PAIR = ("brand_id", "country_id")
+CELL = (*PAIR, "sale_month")
+
 _SALE_KEYS = {"sale_id": "string", "brand_id": "string", "country_id": "string"}
 
 SCHEMAS: dict[str, dict[str, str]] = {

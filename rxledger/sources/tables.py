@@ -68,6 +68,10 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return self._scan(version)
 
+    def folders(self, version: Version | None = None) -> list[str]:
+        """The data folders of a version, by default the current one. A retention job must spare these."""
+        return [f"{self.path}/_part={part}" for part in (version or self.version()).parts]
+
     def replace(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, partitioned by ``month_column`` if given, and read it back."""
         return self._publish(rows, self.version(), {}, month_column, notes)
@@ -113,7 +117,7 @@ class Table:
 
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(ddl({**version.columns, "_part": "string"})).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/_part={part}" for part in version.parts))
+        rows = reader.parquet(*self.folders(version))
         for part, replaced in version.parts.items():
             if replaced:
                 months = [month and date.fromisoformat(month) for month in replaced]
@@ -134,5 +138,8 @@ class Warehouse:
         self.spark = spark
         self.root = root or new_folder(spark, "warehouse")
 
+    def path(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"
+
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, self.path(layer, name))

@@ -9,8 +9,8 @@ from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.functions.periods import date_literal, months_apart
 from rxledger.operators.dimensions import with_brands, with_countries
-from rxledger.operators.revenue import PAIR
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import PAIR
 from rxledger.sources.tables import Warehouse
 from rxledger.streaming.live_table import BatchSink, LiveTable
 
@@ -99,7 +99,8 @@ class MatchedChargebacks(LiveTable):
         def within_reach(of_accruals: bool) -> str:
             lags = range(CLAIM_WINDOW + 1) if of_accruals else range(-CLAIM_WINDOW, 1)
             starts = [date_literal(month) for is_accrual, month in new_months if is_accrual == of_accruals]
-            return f"month IN ({', '.join(f'add_months({start}, {lag})' for start in starts for lag in lags) or 'NULL'})"
+            months = [f"add_months({start}, {lag})" for start in starts for lag in lags]
+            return f"month IN ({', '.join(months) or 'NULL'})"
 
         for_new_receipts = _match(entries.where(within_reach(of_accruals=False)), new)
         for_earlier_receipts = _match(new, entries.where(f"batch < {batch} AND {within_reach(of_accruals=True)}"))

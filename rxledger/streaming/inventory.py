@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.operators.revenue import PAIR
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import PAIR
 from rxledger.streaming.live_table import BatchSink, LiveTable
 
 

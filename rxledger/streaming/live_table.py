@@ -1,7 +1,8 @@
 """What all live tables share: reading an inbox, running the stream, and storing each batch exactly once.
 
 There are no watermarks. In accounting no entry is too late, and a copy is a copy however long
-after the original it comes. State is therefore kept for good, on disk in RocksDB.
+after the original it comes. What a stream must remember is therefore kept for good and never in
+memory alone: in RocksDB, or in the stored table itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -116,7 +118,7 @@ class LiveTable(ABC):
         writer = (
             self.changes(arriving)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", self.warehouse.path("_checkpoints", self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )

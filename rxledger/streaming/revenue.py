@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -56,9 +57,13 @@ class OpenBreaks(LiveTable):
     def __init__(self, warehouse: Warehouse, fact: DataFrame, tolerance: Decimal | float = TOLERANCE):
         super().__init__(warehouse)
         self.quarantine = BatchSink.keyed(warehouse.table("quarantine", "live_gl_changes"), ["change_id"])
-        self._governed = materialise(governed_cells(fact).withColumnRenamed("sale_month", "gl_month"))
+        self._fact = fact
         self._tolerance = tolerance
 
+    @cached_property
+    def _governed(self) -> DataFrame:
+        return materialise(governed_cells(self._fact).withColumnRenamed("sale_month", "gl_month"))
+
     @property
     def sink(self) -> BatchSink:
         return BatchSink.keyed(self.table, GL_CELL, sequence="change_id")
