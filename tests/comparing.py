@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -55,3 +57,10 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     rows = result.select(key, *columns).collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text. Once the result has been computed, only the plan that finally ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rxledger import Warehouse, open_session
+from rxledger import Ledgers, Warehouse, open_session
 from tests.samples import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -59,3 +59,9 @@ def source(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def ledgers_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Ledgers]:
+    """Makes ledgers from records given by table name."""
+    return lambda **tables: Ledgers.in_folder(spark, write_tables(tmp_path_factory.mktemp("ledgers"), **tables))

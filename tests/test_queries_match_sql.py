@@ -1,12 +1,14 @@
-"""Every query whose result can be stated exactly gives what its SQL statement gives."""
+"""Every query whose result can be stated exactly gives what its SQL statement gives, using only built-in Spark."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rxledger.queries.catalogue import catalogue
 from rxledger.queries.sql import statements
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = catalogue()
 STATEMENTS = statements()
@@ -14,4 +16,6 @@ STATEMENTS = statements()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
 def test_query_matches_its_statement(spark, source, name):
-    assert_matches_sql(QUERIES[name](spark, source), STATEMENTS[name], source)
+    result = QUERIES[name](spark, source)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], source)
