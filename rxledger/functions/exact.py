@@ -37,27 +37,16 @@ def exceeds(amount: str, base: str, fraction: Decimal | float) -> str:
 def quotient(dividend: str, divisor: str, places: int) -> str:
     """The true quotient of two amounts or counts, rounded half away from zero; null for a zero divisor.
 
-    Spark's decimal division keeps as few as six places, and rounding that again would turn 0.00499999
-    into 0.01. Taking the remainder off first makes the division exact: it cuts the quotient one digit
-    past ``places``, and that digit alone decides the rounding.
+    Spark rounds the quotient of two wide decimals to six places, and rounding that again would turn
+    0.00499999 into 0.01. So the divisor is scaled up until Spark's sixth place is the last one wanted.
     """
-    shifted = f"({money(dividend)} * {10 ** (places + 1)})"
-    cut = f"try_divide({shifted} - try_mod({shifted}, {divisor}), {divisor})"
-    return f"round({cut} / {10 ** (places + 1)}, {places})"
+    shift = 10 ** (6 - places)
+    return f"round(try_divide({money(dividend)}, {money(divisor)} * {shift}) * {shift}, {places})"
 
 
 def percent(part: str, whole: str, places: int) -> str:
-    """``part`` as a percentage of ``whole``, rounded like :func:`quotient`, as a double.
-
-    Decimal division is some twenty times slower than a double's, so it is kept for the few
-    rows that lie too close to a half for floating point to tell on which side they fall.
-    """
-    steps = f"try_divide(double({part}) * {10 ** (places + 2)}, double({whole}))"
-    return (
-        f"IF(abs({steps} - rint({steps})) + abs({steps}) * 1e-13 < 0.5,"
-        f" bigint(rint({steps})) / {10**places},"
-        f" double({quotient(f'{money(part)} * 100', whole, places)}))"
-    )
+    """``part`` as a percentage of ``whole``, rounded like :func:`quotient` and only then made a double."""
+    return f"double({quotient(part, whole, places + 2)} * 100)"
 
 
 def repeatable_sum(value: str) -> str:

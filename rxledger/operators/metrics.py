@@ -74,12 +74,13 @@ def query_metrics(
     one pass over the fact, with a leading ``grain`` column to tell them apart.
     """
     keys, sums = _dimension_columns(by), _sums_behind(metrics)
-    if grain != "month" and TIME_DIMENSION not in keys:
-        raise ValueError(f"A grain needs {TIME_DIMENSION} among the dimensions")
-
     rows = fact if where is None else fact.where(where)
     shown = ["period_start" if key == TIME_DIMENSION else key for key in keys]
-    if isinstance(grain, str):
+    if TIME_DIMENSION not in keys:
+        if grain != "month":
+            raise ValueError(f"A grain needs {TIME_DIMENSION} among the dimensions")
+        totals = summarise(rows, keys, **_from_fact(sums))
+    elif isinstance(grain, str):
         totals = summarise(derive(rows, period_start=period_start(TIME_DIMENSION, grain)), shown, **_from_fact(sums))
     else:
         monthly = summarise(rows, keys, **_from_fact(sums))

@@ -85,9 +85,10 @@ def parse_changes(feed: DataFrame) -> DataFrame:
     ended = "concat(line, ',')"
     well_formed = rf"{ended} RLIKE r'\A(?:(?:{_FIELD}),){{{len(GL_COLUMNS)}}}\z'"
     split = f"IF({well_formed}, regexp_extract_all({ended}, r'({_FIELD}),', 1), NULL)"
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     # A later filter would repeat the split at every mention of a field. It cannot be pushed past explode.
-    fields = derive(feed, fields=f"explode(array({split}))")
-    texts = derive(fields, **{name: _unquoted(f"fields[{place}]") for place, name in enumerate(GL_COLUMNS)})
+    fields = derive(feed, fields=f"explode(array(transform({split}, field -> {unquoted})))")
+    texts = derive(fields, **{name: f"fields[{place}]" for place, name in enumerate(GL_COLUMNS)})
 
     bad_amount = " OR ".join(f"({name} != '' AND {name} NOT RLIKE r'{_AMOUNT % 16}')" for name in GL_AMOUNTS)
     judged = derive(
@@ -125,7 +126,3 @@ def valid_changes(parsed: DataFrame) -> DataFrame:
 def invalid_changes(parsed: DataFrame) -> DataFrame:
     """The other rows of :func:`parse_changes`, as they were delivered and with their ``reason``."""
     return parsed.where("NOT is_valid").select(*SCHEMAS["finance_gl_feed"], "reason")
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
