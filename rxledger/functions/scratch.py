@@ -33,3 +33,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialise`, for when the partitions and the order of their rows must stay as they are."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
+    return rows.checkpoint()

@@ -15,7 +15,7 @@ from rxledger.functions.exact import money, money_or_zero, repeatable_sum
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import attach_totals, lookup
 from rxledger.functions.periods import date_literal
-from rxledger.functions.scratch import materialise
+from rxledger.functions.scratch import checkpointed, materialise
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import PAIR
 
@@ -23,6 +23,8 @@ from rxledger.sources.schemas import PAIR
 COUNTRY_CLAIMS_CREDIBILITY = 5
 BRAND_CLAIMS_CREDIBILITY = 0.5
 BRAND_RETURNS_CREDIBILITY = 6
+# How much a brand's accrual rates must have varied, in squared percentage points, to be half believed.
+ACCRUAL_SIGNAL_CREDIBILITY = 2
 
 # The inputs of the return model. Each is bounded and rounded, so that they have few combinations.
 RETURN_FEATURES = {
@@ -35,8 +37,9 @@ RETURN_FEATURES = {
 def predict_chargebacks(ledgers: Ledgers, cutoff: date) -> DataFrame:
     """Estimate each new sale's final chargebacks as gross revenue times a brand rate and a country factor.
 
-    Both are credibility-weighted. A country with little history has a factor near 1, and a brand with
-    little or none leans on the sale's booked accrual or, failing that, on its country's average.
+    The rate follows the sale's own accrual as far as the brand's claims have followed its accruals
+    before. A country with little history has a factor near 1. A brand with little or none leans on
+    the booked accrual or, failing that, on its country's average.
     """
     sales = _identifiable_sales(
         ledgers,
@@ -52,37 +55,19 @@ def predict_chargebacks(ledgers: Ledgers, cutoff: date) -> DataFrame:
             chargeback_accrued=money_or_zero("chargeback_accrued"),
             actual_chargeback=money("chargeback_actual"),
             is_past=f"sale_month < {date_literal(cutoff)}",
+            booked_pct=f"IF(chargeback_accrued > 0, {_percent_of_gross('chargeback_accrued')}, NULL)",
         )
     )
-    rate = "greatest(least(double(actual_chargeback) / double(gross_revenue), 1), 0)"
     settled = filled(sales.where("is_past"), "actual_chargeback")
-    pairs = materialise(summarise(settled, PAIR, sales="count(*)", rates=repeatable_sum(rate)))
-
-    def brand_rates(experience: DataFrame, rates: str) -> DataFrame:
-        return summarise(
-            experience,
-            ["brand_id"],
-            brand_rate=f"{repeatable_sum(rates)} / sum(sales)",
-            credibility=f"sum(sales) / (sum(sales) + {BRAND_CLAIMS_CREDIBILITY}D)",
-        )
-
-    # Countries are compared at equal brand mix, and brands then at equal country mix.
-    experience = f"coalesce(try_divide({repeatable_sum('rates')}, {repeatable_sum('sales * brand_rate')}), 1)"
-    countries = summarise(
-        lookup(pairs, brand_rates(pairs, "rates"), ["brand_id"], "inner"),
-        ["country_id"],
-        country_rate=f"{repeatable_sum('rates')} / sum(sales)",
-        factor=f"1 + ({experience} - 1) * sum(sales) / (sum(sales) + {COUNTRY_CLAIMS_CREDIBILITY})",
-    )
-    countries = materialise(countries)
-    brands = brand_rates(lookup(pairs, countries, ["country_id"]), "rates / coalesce(factor, 1)")
+    settled = derive(settled, claimed_pct=_percent_of_gross("actual_chargeback"))
+    countries = materialise(_country_experience(settled))
+    brands = _brand_experience(lookup(settled, countries, ["country_id"]))
 
     scored = derive(
         lookup(lookup(sales.where("NOT is_past"), countries, ["country_id"]), brands, ["brand_id"]),
-        learned="double(gross_revenue) * brand_rate * coalesce(factor, 1)",
-        booked="IF(chargeback_accrued > 0, double(chargeback_accrued), NULL)",
-        assumed="coalesce(booked, learned, double(gross_revenue) * country_rate, 0)",
-        predicted_chargeback="assumed + coalesce(credibility * (learned - assumed), 0)",
+        learned="greatest(brand_pct + coalesce(slope * (booked_pct - usual_booking), 0), 0) * coalesce(factor, 1)",
+        assumed="coalesce(booked_pct, brand_pct, country_pct, 0)",
+        predicted_chargeback="double(gross_revenue) * (assumed + coalesce(credibility * (learned - assumed), 0)) / 100",
     )
     return scored.select("sale_id", "gross_revenue", "chargeback_accrued", "actual_chargeback", "predicted_chargeback")
 
@@ -133,6 +118,41 @@ def _identifiable_sales(ledgers: Ledgers, *entries: DataFrame) -> DataFrame:
     return attach_totals(invoiced, ["sale_id"], ids, *entries).where("id_rows = 1")
 
 
+def _percent_of_gross(amount: str) -> str:
+    return f"greatest(least(double({amount}) * 100 / double(gross_revenue), 100), 0)"
+
+
+def _country_experience(settled: DataFrame) -> DataFrame:
+    """Each country's average claim rate, and the factor by which it exceeds that of the brands sold there."""
+    pairs = summarise(settled, PAIR, sales="count(*)", claimed=repeatable_sum("claimed_pct"))
+    average = f"{repeatable_sum('claimed')} / sum(sales)"
+    excess = f"coalesce(try_divide({repeatable_sum('claimed')}, {repeatable_sum('sales * brand_pct')}) - 1, 0)"
+    return summarise(
+        lookup(pairs, summarise(pairs, ["brand_id"], brand_pct=average), ["brand_id"], "inner"),
+        ["country_id"],
+        country_pct=average,
+        factor=f"1 + {excess} * sum(sales) / (sum(sales) + {COUNTRY_CLAIMS_CREDIBILITY})",
+    )
+
+
+def _brand_experience(settled: DataFrame) -> DataFrame:
+    """Each brand's claim rate in an average country, and the ``slope`` of that rate against the booked one."""
+    sums = summarise(
+        derive(settled, claimed_pct="claimed_pct / coalesce(factor, 1)"),
+        ["brand_id"],
+        brand_pct=f"{repeatable_sum('claimed_pct')} / count(*)",
+        credibility=f"count(*) / (count(*) + {BRAND_CLAIMS_CREDIBILITY}D)",
+        bookings="count(booked_pct)",
+        booked=repeatable_sum("booked_pct"),
+        claimed=repeatable_sum("IF(booked_pct IS NULL, NULL, claimed_pct)"),
+        squares=repeatable_sum("booked_pct * booked_pct"),
+        products=repeatable_sum("booked_pct * claimed_pct"),
+    )
+    variation = f"greatest(squares - usual_booking * booked, 0) + {ACCRUAL_SIGNAL_CREDIBILITY}"
+    slope = f"(products - usual_booking * claimed) / ({variation})"
+    return derive(sums, usual_booking="try_divide(booked, bookings)", slope=slope)
+
+
 def _fit_log_odds(past: DataFrame) -> str:
     """Fit the return model to all past sales, and give its log-odds as an expression.
 
@@ -145,8 +165,7 @@ def _fit_log_odds(past: DataFrame) -> str:
     neutral = f"array_repeat(0D, {len(RETURN_FEATURES)})"
     prior = project(past.sparkSession.range(2, numPartitions=1), inputs=neutral, label="double(id)", weight="1L")
     ordered = stack([cases, prior]).repartition(1).sortWithinPartitions("inputs", "label", "weight")
-    model = LogisticRegression(weightCol="weight", regParam=1e-3).fit(
-        ordered.withColumn("features", array_to_vector("inputs"))
-    )
+    training = checkpointed(ordered.withColumn("features", array_to_vector("inputs")))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3).fit(training)
     terms = [f"{weight}D * {name}" for name, weight in zip(RETURN_FEATURES, model.coefficients.toArray().tolist())]
     return " + ".join([f"{model.intercept}D", *terms])

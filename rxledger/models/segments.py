@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.concurrency import side_by_side
 from rxledger.functions.frames import derive, summarise
-from rxledger.functions.scratch import materialise
+from rxledger.functions.scratch import checkpointed, materialise
 from rxledger.operators.revenue import DEDUCTION_COLUMNS
 
 RATES = ("govt_rate", "commercial_rate", "chargeback_rate", "return_rate")
@@ -38,7 +38,7 @@ def segment_brands(profiles: DataFrame, segments: int = 4, attempts: int = 4) ->
         return derive(profiles, segment="0")
 
     arranged = profiles.repartition(brands // BRANDS_PER_TASK + 1, "brand_id").sortWithinPartitions("brand_id")
-    points = arranged.select(array_to_vector(F.array(*RATES)).alias("features"))
+    points = checkpointed(arranged.select(array_to_vector(F.array(*RATES)).alias("features")))
     fits = side_by_side(profiles.sparkSession, *(partial(_fit, points, segments, seed) for seed in range(attempts)))
     _, centres = min(fits)
 

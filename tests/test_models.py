@@ -208,6 +208,25 @@ def test_learned_chargebacks_beat_the_accrual_without_seeing_the_claims(spark, r
     assert by_key(blind, "sale_id", "predicted_chargeback") == by_key(predicted, "sale_id", "predicted_chargeback")
 
 
+def test_chargebacks_follow_the_accrual_where_it_has_been_telling(ledgers_of):
+    sales = [
+        {"sale_id": f"{name}{n}", "brand_id": name, "sale_month": month(n // 2), "gross_revenue": 100, "booked": booked}
+        for name in ("telling", "noisy")
+        for n, booked in enumerate([2, 8] * 20)
+    ]
+
+    def claimed(sale):
+        return sale["booked"] if sale["brand_id"] == "telling" else 5
+
+    ledgers = ledgers_of(
+        raw_sales=sales,
+        raw_chargebacks_accrual=[{**sale, "accrual_id": "e", "chargeback_accrued": sale["booked"]} for sale in sales],
+        raw_chargebacks_actual=[{**sale, "receipt_id": "r", "chargeback_actual": claimed(sale)} for sale in sales],
+    )
+    predicted = by_key(predict_chargebacks(ledgers, LAST_HALF_YEAR), "sale_id", "predicted_chargeback")
+    assert predicted == pytest.approx({"telling38": 2, "telling39": 8, "noisy38": 5, "noisy39": 5}, abs=0.05)
+
+
 def test_return_risk_ranks_sales_without_seeing_the_returns(spark, realistic):
     ledgers = Ledgers.in_folder(spark, realistic)
     scored = predict_returns(ledgers, LAST_HALF_YEAR).toPandas()
