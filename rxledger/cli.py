@@ -16,6 +16,7 @@ from rxledger.plans import build, daily, general_ledger, late_deductions
 from rxledger.plans.dashboard import scenario_page
 from rxledger.queries.catalogue import catalogue
 from rxledger.session import open_session
+from rxledger.sources.gl_records import read_gl_csv
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 from rxledger.streaming.chargebacks import CashChargebacks, DistinctReceipts, MatchedChargebacks
@@ -43,7 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(options: Namespace) -> None:
     """Publish all tables from the raw ledgers."""
-    written = build.build(_ledgers(options), _warehouse(options), options.resume)
+    ledgers, warehouse = _ledgers(options), _warehouse(options)
+    if options.gl_csv:
+        ledgers = ledgers.replacing(finance_gl=read_gl_csv(warehouse.spark, options.gl_csv))
+    written = build.build(ledgers, warehouse, options.resume)
     print(f"Published {', '.join(written) or 'nothing'}")
 
 
@@ -139,7 +143,10 @@ def _parser() -> ArgumentParser:
         return own
 
     both = ("--source", "--target")
-    command("build", _build, *both).add_argument("--resume", action="store_true", help="finish a stopped build")
+    full_build = command("build", _build, *both)
+    full_build.add_argument("--resume", action="store_true", help="finish a stopped build")
+    full_build.add_argument("--gl-csv", help="take the general ledger from these CSV files")
+
     command("seed", _seed, "--target").add_argument("csv", help="a CSV file or a folder of them")
     command("test", _test, *both)
     command("refresh", _refresh, *both)

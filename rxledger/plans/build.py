@@ -45,8 +45,12 @@ def model_table(warehouse: Warehouse, model: str) -> Table:
 
 
 def publish(warehouse: Warehouse, model: str, rows: DataFrame, **notes: Any) -> DataFrame:
-    """Replace one of the build's tables and read it back. The fact is stored month by month."""
-    return model_table(warehouse, model).replace(rows, "sale_month" if model == FACT else None, **notes)
+    """Replace one of the build's tables and read it back. The fact is stored month by month.
+
+    The table stays part of the build that it belonged to, so resuming that build does not undo this.
+    """
+    table = model_table(warehouse, model)
+    return table.replace(rows, "sale_month" if model == FACT else None, **(table.version().notes | notes))
 
 
 def fact_rows(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:

@@ -42,7 +42,10 @@ def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
     ledger = tmp_path / "gl.csv"
     ledger.write_text("brand_id,country_id,gl_month,gl_gross_revenue,gl_net_revenue\nA,XA,2024-01-01,100,90\n")
     assert "Loaded 1 " in output_of("seed", str(ledger), *target)
+    assert "Published nothing" in output_of("build", "--resume", *both)
     assert "1 failures" in output_of("test", *both, status=1)
+    output_of("build", "--gl-csv", str(ledger), *both)
+    assert "|90.00" in output_of("sql", "SELECT gl_net_revenue FROM seed_finance_gl", *target)
 
 
 def test_refresh_and_incremental_updates(faultless, warehouse, tmp_path):
