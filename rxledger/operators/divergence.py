@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.functions.joins import attach_totals
+from rxledger.functions.joins import attach_totals, totals_by
+from rxledger.functions.periods import period_start
 from rxledger.functions.windows import over
 from rxledger.operators.market import CLASS_MARKET, class_totals, with_market_size
 from rxledger.operators.revenue import MONEY_COLUMNS, SALE_IDENTITY, brand_revenue
@@ -208,6 +209,55 @@ def one_scenario(ledgers: Ledgers, scenario: str, *fact_columns: str) -> DataFra
             return market_share_denominator(shares, ledgers.market)
 
 
+def rebate_timing(fact: DataFrame, govt_rebates: DataFrame, commercial_rebates: DataFrame) -> DataFrame:
+    """Each cell's net revenue with rebates charged to their sale, as governed, or to the month they were booked in.
+
+    Cells without a sale are included, so that every booked rebate shows somewhere.
+    """
+    earned = "IF(net_revenue IS NULL, NULL, govt_rebate_amount + commercial_rebate_amount)"
+    cells = totals_by(
+        CELL,
+        project(fact, *CELL, "net_revenue", earned=earned),
+        project(govt_rebates, *PAIR, sale_month="rebate_month", booked="govt_rebate_amount"),
+        project(commercial_rebates, *PAIR, sale_month="rebate_month", booked="commercial_rebate_amount"),
+    )
+    return project(
+        filled(cells, *CELL),
+        *PAIR,
+        month="sale_month",
+        sale_month_net=money_or_zero("net_revenue"),
+        booking_month_net="sale_month_net + coalesce(earned, 0) - coalesce(booked, 0)",
+        variance_pct=_gap("sale_month_net", "booking_month_net"),
+    )
+
+
+def yearly_persistence(report: DataFrame) -> DataFrame:
+    """How much of a brand's sale-by-sale disagreement is still there in its yearly total, per scenario.
+
+    A matter of timing mostly cancels out within the year, while a difference in definition stays.
+    Each scenario's first and last figure are compared. Shares do not add up and are left out.
+    """
+    differences = {
+        name: f"{figures[-1]} - {figures[0]}"
+        for name, (figures, _) in SCENARIOS.items()
+        if name != "market_share_denominator"
+    }
+    sums = {
+        name: f"struct({money(f'sum(abs({difference}))')} AS by_sale, {money(f'sum({difference})')} AS by_year)"
+        for name, difference in differences.items()
+    }
+    keys = ["brand_id", "year_start"]
+    yearly = summarise(filled(derive(report, year_start=period_start("sale_month", "year")), *keys), keys, **sums)
+    return project(
+        yearly.unpivot(keys, list(sums), "scenario", "gap"),
+        "scenario",
+        *keys,
+        gap_by_sale="gap.by_sale",
+        gap_by_year="gap.by_year",
+        persisting_pct=percent("abs(gap.by_year)", "gap.by_sale", 1),
+    )
+
+
 def most_divergent(report: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` sales with the widest gap, of either sign, per scenario and country.
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rxledger.functions.exact import money, money_or_zero, percent
+from rxledger.functions.exact import money, money_or_zero, percent, quotient
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.periods import date_literal, month_number, period_start
 from rxledger.functions.windows import SO_FAR, over, rank_descending
@@ -105,6 +105,27 @@ def waterfall(fact: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(fact: DataFrame) -> DataFrame:
+    """Split each brand's change in monthly net revenue since the year before into its causes, to the cent.
+
+    Only countries with paid units in both months are compared. The volume effect values the change in
+    units at last year's gross price, the price effect is the rest of the change in gross revenue.
+    """
+    figures = {"units": "units_sold", "gross": "gross_revenue", "net": "net_revenue"}
+    complete = filled(fact, *CELL, *figures.values())
+    cells = summarise(complete, CELL, **{name: f"sum({column})" for name, column in figures.items()})
+    compared = derive(cells.where("units > 0"), **{f"{name}_then": _months_earlier(name, PAIR, 12) for name in figures})
+    return summarise(
+        filled(compared, "units_then"),
+        ["brand_id", "sale_month"],
+        prior_year_net="sum(net_then)",
+        volume_effect=money(f"sum({quotient('gross_then * (units - units_then)', 'units_then', 2)})"),
+        price_effect="sum(gross - gross_then) - volume_effect",
+        deduction_effect="sum(net - gross - net_then + gross_then)",
+        net_revenue="sum(net)",
+    )
+
+
 def rank_brands(fact: DataFrame) -> DataFrame:
     """Each brand's place in its country and year by gross and by net revenue, and how many places it gains.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import divergence
 from rxledger.operators.divergence import SCENARIOS
-from rxledger.operators.revenue import SALE_IDENTITY
+from rxledger.operators.revenue import SALE_IDENTITY, gross_to_net
 from rxledger.sources.ledgers import Ledgers
 
 
@@ -35,6 +35,17 @@ def divergence_market_denominator(spark: SparkSession, source: str) -> DataFrame
     return _exact_figures(spark, source, "market_share_denominator")
 
 
+def divergence_rebate_timing(spark: SparkSession, source: str) -> DataFrame:
+    """Show how far off each cell would be for a team that deducts rebates in the month they are booked."""
+    ledgers = Ledgers.in_folder(spark, source)
+    return divergence.rebate_timing(gross_to_net(ledgers), ledgers.govt_rebates, ledgers.commercial_rebates)
+
+
+def divergence_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Show which disagreements cancel out over a brand's year, and which reach its annual figures."""
+    return divergence.yearly_persistence(divergence.all_scenarios(Ledgers.in_folder(spark, source)))
+
+
 def top_divergent_sales(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
     """List the sales on which the definitions disagree most, per scenario and country."""
     return divergence.most_divergent(divergence.all_scenarios(Ledgers.in_folder(spark, source)), count)

@@ -12,6 +12,7 @@ from rxledger.operators import metrics as named
 from rxledger.operators import revenue, trends
 from rxledger.operators.dimensions import CALENDAR_END, CALENDAR_START
 from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import CELL
 
 SUMMED_METRICS = tuple(name for name, metric in named.METRICS.items() if isinstance(metric, named.SumMetric))
 BY_BRAND_AND_MONTH = ("brand_id", "sale_month")
@@ -127,6 +128,12 @@ def gross_to_net_waterfall(spark: SparkSession, source: str) -> DataFrame:
     return trends.waterfall(revenue.gross_to_net(ledgers), ledgers.countries)
 
 
+def net_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Show whether volume, price or deductions moved each brand's net revenue since the year before."""
+    columns = [*CELL, "units_sold", "gross_revenue", "net_revenue"]
+    return trends.revenue_bridge(revenue.brand_revenue(Ledgers.in_folder(spark, source), columns))
+
+
 def brand_rank_by_definition(spark: SparkSession, source: str) -> DataFrame:
     """Rank the brands of each country and year by gross and by net revenue, to show whom deductions move."""
     return trends.rank_brands(revenue.gross_to_net(Ledgers.in_folder(spark, source)))
