@@ -24,14 +24,14 @@ def whole_money(amount: str) -> str:
     return f"CAST({amount} AS decimal(38,0))"
 
 
-def exceeds(amount: str, base: str, fraction: Decimal | float) -> str:
+def exceeds(amount: str, base: str, fraction: Decimal | float, or_equals: bool = False) -> str:
     """Whether ``amount`` is more than ``fraction`` of ``base``, exactly.
 
     Both sides are scaled by whole numbers. Multiplying by the fraction instead would add decimal
     places, which Spark rounds away again when it compares two very wide decimals.
     """
     numerator, denominator = Decimal(str(fraction)).as_integer_ratio()
-    return f"({amount}) * {denominator} > ({base}) * {numerator}"
+    return f"({amount}) * {denominator} {'>=' if or_equals else '>'} ({base}) * {numerator}"
 
 
 def quotient(dividend: str, divisor: str, places: int) -> str:

@@ -30,5 +30,8 @@ def totals_by(keys: Sequence[str], *entries: DataFrame) -> DataFrame:
 
 
 def attach_totals(rows: DataFrame, keys: Sequence[str], *entries: DataFrame) -> DataFrame:
-    """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied."""
-    return lookup(rows, totals_by(keys, *entries), keys)
+    """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
+
+    The totals grow with the ledgers, so they are never broadcast, however small their compressed files look.
+    """
+    return lookup(rows, totals_by(keys, *entries).hint("merge"), keys)

@@ -45,24 +45,24 @@ def fit_margins(fact: DataFrame, brands: DataFrame, countries: DataFrame) -> Dat
     )
     per_brand = materialise(lookup(per_brand, brands.select("brand_id"), ["brand_id"], "left_semi"))
 
-    effects = F.lit(_country_effects(per_brand, len(listed))).cast("array<double>")
-    fitted = derive(
-        per_brand.withColumn("effects", effects),
-        brand_effect=(
-            "brand_margin - aggregate(markets, 0D,"
-            " (total, market) -> total + market.sale_rows * element_at(effects, market.country)) / brand_rows"
-        ),
-    )
+    effects = f"array({', '.join(f'{effect}D' for effect in _country_effects(per_brand, len(listed)))})"
+    weighted = f"(total, market) -> total + market.sale_rows * element_at({effects}, market.country)"
+    fitted = derive(per_brand, brand_effect=f"brand_margin - aggregate(markets, 0D, {weighted}) / brand_rows")
     return project(
-        fitted.selectExpr("brand_id", "brand_effect", "inline(markets)").withColumn("effects", effects),
+        fitted.selectExpr("brand_id", "brand_effect", "inline(markets)"),
         *PAIR,
         "sale_rows",
         "margin_pct",
-        expected_margin_pct="brand_effect + element_at(effects, country)",
+        expected_margin_pct=f"brand_effect + element_at({effects}, country)",
     )
 
 
 def _country_effects(per_brand: DataFrame, size: int) -> list[float]:
+    """Solve for the effects of countries 1 to ``size``.
+
+    A country's ``excess`` is how far its margins lie above their brands' means. That must equal how far
+    its effect lies above those of the other countries, each weighted by the ``links`` of shared brands.
+    """
     numbers = range(1, size + 1)
     spread = derive(
         per_brand,

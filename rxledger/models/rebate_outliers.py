@@ -21,6 +21,8 @@ from rxledger.sources.schemas import CELL
 SIGMAS = 3.0
 # Keeps floating-point noise from singling out rows of a brand whose rates are all equal.
 SLACK = 1e-9
+# Spreads even a small input over the available cores.
+MIN_BUNDLES = 32
 
 
 def clip_govt_rebates(fact: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
@@ -35,7 +37,7 @@ def clip_govt_rebates(fact: DataFrame, rows_per_task: int = 500_000) -> DataFram
     )
     sizes = summarise(rates, ["brand_id"], size="count(*)")
     total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    bundles = total // rows_per_task + 1
+    bundles = total // rows_per_task + MIN_BUNDLES
     if largest <= rows_per_task:
         return _clip_within_tasks(rates, bundles)
 

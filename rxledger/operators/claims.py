@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxledger.functions.exact import exceeds
 from rxledger.functions.frames import derive, filled, project, summarise
@@ -52,5 +51,5 @@ def heavy_claim_markets(receipts: DataFrame, share: Decimal | float = Decimal("0
         counted="collect_list(struct(brand_id, country_id, estimated_receipts))",
         total_receipts="sum(estimated_receipts)",
     )
-    too_few = exceeds("-estimated_receipts", "-total_receipts", share)
-    return filled(tally.select(F.inline("counted"), "total_receipts"), *PAIR).where(f"NOT ({too_few})")
+    is_heavy = exceeds("estimated_receipts", "total_receipts", share, or_equals=True)
+    return filled(tally.selectExpr("inline(counted)", "total_receipts"), *PAIR).where(is_heavy)

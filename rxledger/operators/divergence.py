@@ -128,8 +128,7 @@ def market_share_denominator(fact: DataFrame, market: DataFrame) -> DataFrame:
     The gap is the spread of the rounded shares in percentage points, 0 if there is no share at all.
     """
     shares = ", ".join(SCENARIOS["market_share_denominator"].figures)
-    # Counted in whole hundredths, the difference is free of binary error and a half can be rounded up.
-    hundredths = f"rint(greatest({shares}) * 100) - rint(least({shares}) * 100)"
+    spread = f"{money(f'greatest({shares})')} - {money(f'least({shares})')}"
     compared = derive(
         with_market_size(fact, class_totals(market), CLASS_MARKET),
         branded_only_market_units="coalesce(branded_class_units, 0)",
@@ -138,7 +137,7 @@ def market_share_denominator(fact: DataFrame, market: DataFrame) -> DataFrame:
         s5_market_share_branded_only=percent("units_sold", "branded_class_units", 2),
         s5_market_share_total_class=percent("units_sold", "total_class_units", 2),
         governed_market_share_pct="market_share_pct_sub_class",
-        s5_market_share_spread_pp=f"coalesce(rint(({hundredths} + 0.5D) / 10) / 10, 0)",
+        s5_market_share_spread_pp=f"coalesce(double(round({spread}, 1)), 0)",
     )
     return compared.drop("branded_class_units", "total_class_units")
 

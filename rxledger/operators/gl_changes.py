@@ -21,7 +21,7 @@ _NET_AFTERWARDS = f"IF({_IS_UPSERT}, gl_net_revenue, NULL)"
 
 
 def opening_state(gl: DataFrame) -> DataFrame:
-    """A ledger that no change has touched yet, in the form that :func:`apply_changes` works on."""
+    """A ledger that no change has touched yet, in the form that :func:`latest_states` works on."""
     return project(gl, *GL_COLUMNS, last_change_id="bigint(NULL)", is_deleted="false")
 
 
@@ -31,14 +31,13 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return newest(states, GL_CELL, "last_change_id")
 
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after valid ``changes``, where a changed cell has one row however many it had.
+def latest_states(states: DataFrame) -> DataFrame:
+    """Merge opening rows and :func:`deciding_changes`. A changed cell has one row, however many it opened with.
 
     A deleted cell stays as a row marked ``is_deleted``, so that an older upsert arriving later cannot revive it.
     """
-    incoming = deciding_changes(changes)
-    changed = newest(stack([filled(state, "last_change_id"), incoming]), GL_CELL, "last_change_id")
-    untouched = lookup(state.where("last_change_id IS NULL"), incoming.select(*GL_CELL), GL_CELL, "left_anti")
+    changed = newest(filled(states, "last_change_id"), GL_CELL, "last_change_id")
+    untouched = lookup(states.where("last_change_id IS NULL"), changed.select(*GL_CELL), GL_CELL, "left_anti")
     return stack([changed, untouched])
 
 

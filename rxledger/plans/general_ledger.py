@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
-from rxledger.operators.gl_changes import apply_changes, opening_state, version_history
+from rxledger.functions.frames import derive, newest
+from rxledger.functions.joins import lookup
+from rxledger.operators.gl_changes import deciding_changes, latest_states, opening_state, version_history
 from rxledger.plans.build import GL_SEED, publish
-from rxledger.sources.gl_records import GL_COLUMNS, invalid_changes, parse_changes, read_gl_csv, valid_changes
-from rxledger.sources.tables import Table, Warehouse
+from rxledger.sources.gl_records import GL_CELL, GL_COLUMNS, invalid_changes, parse_changes, read_gl_csv, valid_changes
+from rxledger.sources.tables import Table, UpsertTable, Warehouse
 
 
 def load_csv(warehouse: Warehouse, path: str, quoted_line_breaks: bool = False) -> DataFrame:
@@ -31,16 +33,24 @@ def store_changes(warehouse: Warehouse, feed: DataFrame) -> tuple[DataFrame, Dat
 
 
 def record_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Take in a feed load, publish every version of every cell known so far and read that back."""
-    typed, _ = store_changes(warehouse, feed)
-    return warehouse.table("audit", "gl_history").replace(version_history(typed))
+    """Take in a feed load, bring the stored versions of the cells it changes up to date and read all back.
+
+    A late change renumbers the versions after it, so those cells are worked out again from all their changes.
+    """
+    changes, _ = store_changes(warehouse, feed)
+    history = warehouse.upsert_table("audit", "gl_history", lambda rows: newest(rows, ["change_id"], "load"))
+    load = history.version().number
+    if load:
+        changed_cells = valid_changes(parse_changes(feed)).select(*GL_CELL).distinct()
+        changes = lookup(changes, changed_cells, GL_CELL, "left_semi")
+    return history.upsert(derive(version_history(changes), load=str(load))).drop("load")
 
 
 def open_ledger(warehouse: Warehouse, gl: DataFrame) -> None:
     """Start the live ledger from ``gl``, unless it has been started before."""
     table = _live_ledger(warehouse)
-    if not table.exists():
-        table.replace(opening_state(gl))
+    if not table.version().notes.get("opened"):
+        table.upsert(opening_state(gl), opened=True)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -48,17 +58,22 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     Loads may come in any order, and more than once.
     """
-    table, parsed = _live_ledger(warehouse), parse_changes(feed)
-    state, _ = side_by_side(
+    parsed = parse_changes(feed)
+    side_by_side(
         warehouse.spark,
-        lambda: table.replace(apply_changes(table.read(), valid_changes(parsed))),
+        lambda: _live_ledger(warehouse).upsert(deciding_changes(valid_changes(parsed))),
         lambda: _quarantine(warehouse, parsed),
     )
-    return state.where("NOT is_deleted").select(*GL_COLUMNS, "last_change_id")
+    return current_ledger(warehouse)
+
+
+def current_ledger(warehouse: Warehouse) -> DataFrame:
+    """The live ledger's rows, each with the change that last set it, if any."""
+    return _live_ledger(warehouse).read().where("NOT is_deleted").select(*GL_COLUMNS, "last_change_id")
 
 
-def _live_ledger(warehouse: Warehouse) -> Table:
-    return warehouse.table("intake", "general_ledger")
+def _live_ledger(warehouse: Warehouse) -> UpsertTable:
+    return warehouse.upsert_table("intake", "general_ledger", latest_states)
 
 
 def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:

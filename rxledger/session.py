@@ -11,6 +11,8 @@ SETTINGS = {
     # Hot join keys are split, and small sides broadcast, from sizes measured while a job runs.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress so well that the default of 256 MB would be tens of millions of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # One warehouse build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs milliseconds per column.

@@ -11,13 +11,14 @@ folders make up the table::
         _part=a91d.../sale_month=2025-10-01/part-....parquet
 
 Readers follow the highest number, so a job that stops halfway leaves the previous table readable.
-Nothing is ever deleted. A table takes one writer at a time.
+Nothing is ever deleted. A table takes one writer at a time, and can gain columns but never lose or
+retype one: a change that would break its readers needs a new name.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -30,6 +31,8 @@ from rxledger.functions.scratch import new_folder
 from rxledger.sources.files import Location
 from rxledger.sources.schemas import ddl, require_columns
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -128,6 +131,30 @@ class Table:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")
 
 
+class UpsertTable(Table):
+    """A table that takes changed rows at the cost of those rows, not of the whole table.
+
+    ``merge`` says how rows with the same key combine, for instance that the newest wins. An upsert only
+    adds its rows and reading merges them, until ``compact_every`` have piled up and the result is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_every: int = 16):
+        super().__init__(spark, path)
+        self._merge = merge
+        self._compact_every = compact_every
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Merge in ``rows``, which must need no merging among themselves, and read the table back."""
+        current = self.version()
+        if len(current.parts) < self._compact_every:
+            return self.append(rows, **notes)
+        return self.replace(self._merge(super()._scan(current).unionByName(rows)), **(current.notes | notes))
+
+    def _scan(self, version: Version) -> DataFrame:
+        rows = super()._scan(version)
+        return self._merge(rows) if len(version.parts) > 1 else rows
+
+
 class Warehouse:
     """The published tables below one root folder, grouped into layers.
 
@@ -143,3 +170,6 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, self.path(layer, name))
+
+    def upsert_table(self, layer: str, name: str, merge: Merge) -> UpsertTable:
+        return UpsertTable(self.spark, self.path(layer, name), merge)

@@ -11,8 +11,8 @@ from rxledger.functions.periods import date_literal, months_apart
 from rxledger.operators.dimensions import with_brands, with_countries
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import PAIR
-from rxledger.sources.tables import Warehouse
-from rxledger.streaming.live_table import BatchSink, LiveTable
+from rxledger.sources.tables import Table, Warehouse
+from rxledger.streaming.live_table import LiveTable, store_once
 
 # Distributors usually claim within this many months of a sale.
 CLAIM_WINDOW = 2
@@ -41,10 +41,6 @@ class CashChargebacks(LiveTable):
         self._brands = brands
         self._countries = countries
 
-    @property
-    def sink(self) -> BatchSink:
-        return BatchSink(self.table, self._totals)
-
     def changes(self, arriving: Ledgers) -> DataFrame:
         return arriving.receipts.select(*PAIR, "receipt_month", "chargeback_actual")
 
@@ -57,10 +53,9 @@ class CashChargebacks(LiveTable):
             chargeback_cash="sum(chargeback_actual)",
             largest_receipt="max(chargeback_actual)",
         )
-        self.sink.add(self._totals(with_countries(with_brands(per_pair, self._brands), self._countries)), batch)
+        super().store(self.merge(with_countries(with_brands(per_pair, self._brands), self._countries)), batch)
 
-    @staticmethod
-    def _totals(subtotals: DataFrame) -> DataFrame:
+    def merge(self, subtotals: DataFrame) -> DataFrame:
         return summarise(
             subtotals,
             ["therapeutic_class", "region", "receipt_month"],
@@ -80,8 +75,8 @@ class MatchedChargebacks(LiveTable):
     name = "matched_chargebacks"
 
     @property
-    def _entries(self) -> BatchSink:
-        return BatchSink(self.warehouse.table("live", "chargeback_entries"))
+    def _entries(self) -> Table:
+        return self.warehouse.table("live", "chargeback_entries")
 
     def changes(self, arriving: Ledgers) -> DataFrame:
         columns = ("is_accrual", "entry_id", "sale_id", "month", "amount")
@@ -91,8 +86,8 @@ class MatchedChargebacks(LiveTable):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Sorted, so that Parquet's statistics let a later batch skip the months that it cannot match.
-        self._entries.add(rows.sortWithinPartitions("is_accrual", "month"), batch)
-        entries = self._entries.table.read()
+        store_once(self._entries, derive(rows, batch=f"{batch}L").sortWithinPartitions("is_accrual", "month"), batch)
+        entries = self._entries.read()
         new = entries.where(f"batch = {batch}")
         new_months = new.select("is_accrual", "month").distinct().collect()
 
@@ -104,13 +99,13 @@ class MatchedChargebacks(LiveTable):
 
         for_new_receipts = _match(entries.where(within_reach(of_accruals=False)), new)
         for_earlier_receipts = _match(new, entries.where(f"batch < {batch} AND {within_reach(of_accruals=True)}"))
-        self.sink.add(stack([for_new_receipts, for_earlier_receipts]), batch)
+        super().store(stack([for_new_receipts, for_earlier_receipts]), batch)
 
     def read(self) -> DataFrame:
         """The matches, and the accruals that have none so far. A later receipt may still give them one."""
         current = self.table.version()
-        matches = self.table.read(current.number).drop("batch")
-        accruals = _accruals(self._entries.table.read().where(f"batch <= {current.notes['batch']}"))
+        matches = self.table.read(current.number)
+        accruals = _accruals(self._entries.read().where(f"batch <= {current.notes['batch']}"))
         keys = ["sale_id", "sale_month"]
         return stack([matches, lookup(accruals, matches.select(*keys).distinct(), keys, "left_anti")])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import PAIR
-from rxledger.streaming.live_table import BatchSink, LiveTable
+from rxledger.streaming.live_table import LiveTable
 
 
 class InventoryPosition(LiveTable):
@@ -19,10 +19,6 @@ class InventoryPosition(LiveTable):
 
     name = "inventory_position"
 
-    @property
-    def sink(self) -> BatchSink:
-        return BatchSink(self.table, _merge_positions)
-
     def changes(self, arriving: Ledgers) -> DataFrame:
         return project(
             filled(arriving.sellthrough, *PAIR, "month"),
@@ -33,19 +29,18 @@ class InventoryPosition(LiveTable):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.sink.add(_merge_positions(rows), batch)
+        super().store(self.merge(rows), batch)
+
+    def merge(self, positions: DataFrame) -> DataFrame:
+        monthly = summarise(positions, [*PAIR, "latest_month"], stock="sum(stock_units)", sold="sum(latest_units_sold)")
+        return summarise(
+            monthly,
+            PAIR,
+            latest_month="max(latest_month)",
+            stock_units="sum(stock)",
+            latest_units_sold="max_by(sold, latest_month)",
+        )
 
     def read(self) -> DataFrame:
         cover = "IF(latest_units_sold > 0, stock_units / latest_units_sold, NULL)"
         return derive(super().read(), months_of_cover=cover)
-
-
-def _merge_positions(positions: DataFrame) -> DataFrame:
-    monthly = summarise(positions, [*PAIR, "latest_month"], stock="sum(stock_units)", sold="sum(latest_units_sold)")
-    return summarise(
-        monthly,
-        PAIR,
-        latest_month="max(latest_month)",
-        stock_units="sum(stock)",
-        latest_units_sold="max_by(sold, latest_month)",
-    )

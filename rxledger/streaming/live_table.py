@@ -8,17 +8,16 @@ memory alone: in RocksDB, or in the stored table itself.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxledger.functions.frames import derive, newest, stack
 from rxledger.sources.files import Location
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import SCHEMAS, ddl
-from rxledger.sources.tables import Table, Warehouse
+from rxledger.sources.tables import Merge, Table, UpsertTable, Warehouse
 
 # Used unless the session has settings of its own.
 STATE_SETTINGS = {
@@ -42,69 +41,46 @@ def arriving_in(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return Ledgers(watch)
 
 
-class BatchSink:
-    """A table that takes each micro-batch once, its rows stamped with their ``batch``.
-
-    With ``merge``, which reduces rows to one per key, adding a batch is an upsert. A batch then writes
-    only its own rows, reading merges them, and every ``compact_every`` batches the merged rows are stored.
-    """
-
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 16):
-        self.table = table
-        self._merge = merge
-        self._compact_every = compact_every
-
-    @classmethod
-    def keyed(cls, table: Table, keys: Sequence[str], sequence: str = "batch") -> BatchSink:
-        """A sink in which the row with the highest ``sequence`` stands for its key."""
-        return cls(table, lambda rows: newest(rows, keys, sequence))
-
-    def add(self, rows: DataFrame, batch: int) -> None:
-        current = self.table.version()
-        stored = current.notes.get("batch", batch - 1)
-        if batch < stored:
-            raise RuntimeError(f"{self.table.path} holds batch {stored}, but the stream's checkpoint is at {batch}")
-        rows = derive(rows, batch=f"{batch}L")
-        if batch == stored:
-            # Replayed after a stop. Its rows are stored, but it must run again for Spark to commit its state.
-            rows.write.format("noop").mode("append").save()
-        elif self._merge and len(current.parts) >= self._compact_every:
-            self.table.replace(derive(self._merge(stack([self.table.read(), rows])), batch=f"{batch}L"), batch=batch)
-        else:
-            self.table.append(rows, batch=batch)
-
-    def read(self) -> DataFrame:
-        rows = self.table.read()
-        return (self._merge(rows) if self._merge else rows).drop("batch")
+def store_once(table: Table, rows: DataFrame, batch: int) -> None:
+    """Add a micro-batch to a table, which records its number in the same step and so knows a replay."""
+    stored = table.version().notes.get("batch", batch - 1)
+    if batch < stored:
+        raise RuntimeError(f"{table.path} holds batch {stored}, but the stream's checkpoint is at {batch}")
+    if batch == stored:
+        # Its rows are stored, but it must run again for Spark to commit its state.
+        rows.write.format("noop").mode("append").save()
+    elif isinstance(table, UpsertTable):
+        table.upsert(rows, batch=batch)
+    else:
+        table.append(rows, batch=batch)
 
 
 class LiveTable(ABC):
     """A table in the warehouse's ``live`` layer, and the stream that keeps it current.
 
-    The stream's checkpoint lies in the warehouse too, so a new instance resumes where the last one stopped.
+    Batches are appended, or upserted if the subclass says how rows ``merge``. The stream's checkpoint
+    lies in the warehouse too, so a new instance resumes where the last one stopped.
     """
 
     name: str
+    merge: Merge | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("live", self.name)
+        place = ("live", self.name)
+        self.table = warehouse.upsert_table(*place, self.merge) if self.merge else warehouse.table(*place)
 
     @abstractmethod
     def changes(self, arriving: Ledgers) -> DataFrame:
         """The stream of rows to hand to :meth:`store`."""
 
-    @property
-    def sink(self) -> BatchSink:
-        return BatchSink(self.table)
-
     def store(self, rows: DataFrame, batch: int) -> None:
         """Store one micro-batch. After a stop, the last one may come again."""
-        self.sink.add(rows, batch)
+        store_once(self.table, rows, batch)
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        return self.sink.read()
+        return self.table.read()
 
     def start(self, arriving: Ledgers, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start the stream, to look for files ``every`` so often or else to stop once it has caught up.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
 from rxledger.functions.exact import money, money_or_zero
-from rxledger.functions.frames import derive, filled, project, stack, summarise
+from rxledger.functions.frames import derive, filled, newest, project, stack, summarise
 from rxledger.functions.scratch import materialise
 from rxledger.operators.gl_changes import deciding_changes
 from rxledger.operators.reconciliation import TOLERANCE, VARIANCE, governed_cells, is_break
@@ -17,7 +17,7 @@ from rxledger.operators.revenue import NET_REVENUE, deduction_entries
 from rxledger.sources.gl_records import GL_CELL, invalid_changes, parse_changes, valid_changes
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
-from rxledger.streaming.live_table import BatchSink, LiveTable
+from rxledger.streaming.live_table import LiveTable, store_once
 
 
 class NetRevenue(LiveTable):
@@ -29,10 +29,6 @@ class NetRevenue(LiveTable):
 
     name = "net_revenue"
 
-    @property
-    def sink(self) -> BatchSink:
-        return BatchSink.keyed(self.table, ["sale_id"])
-
     def changes(self, arriving: Ledgers) -> DataFrame:
         sales = project(arriving.sales, "sale_id", "gross_revenue", is_sale="true")
         totals = summarise(
@@ -44,6 +40,15 @@ class NetRevenue(LiveTable):
         )
         return derive(totals, net_revenue=NET_REVENUE)
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        super().store(derive(rows, batch=f"{batch}L"), batch)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, ["sale_id"], "batch")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("batch")
+
 
 class OpenBreaks(LiveTable):
     """The cells whose latest change in the general ledger feed disagrees with the governed fact.
@@ -56,7 +61,7 @@ class OpenBreaks(LiveTable):
 
     def __init__(self, warehouse: Warehouse, fact: DataFrame, tolerance: Decimal | float = TOLERANCE):
         super().__init__(warehouse)
-        self.quarantine = BatchSink.keyed(warehouse.table("quarantine", "live_gl_changes"), ["change_id"])
+        self.quarantine = warehouse.upsert_table("quarantine", "live_gl_changes", lambda rows: rows.distinct())
         self._fact = fact
         self._tolerance = tolerance
 
@@ -64,10 +69,6 @@ class OpenBreaks(LiveTable):
     def _governed(self) -> DataFrame:
         return materialise(governed_cells(self._fact).withColumnRenamed("sale_month", "gl_month"))
 
-    @property
-    def sink(self) -> BatchSink:
-        return BatchSink.keyed(self.table, GL_CELL, sequence="change_id")
-
     def changes(self, arriving: Ledgers) -> DataFrame:
         return parse_changes(arriving.gl_feed)
 
@@ -82,9 +83,12 @@ class OpenBreaks(LiveTable):
         )
         side_by_side(
             rows.sparkSession,
-            lambda: self.sink.add(judged, batch),
-            lambda: self.quarantine.add(invalid_changes(rows), batch),
+            lambda: store_once(self.table, judged, batch),
+            lambda: store_once(self.quarantine, invalid_changes(rows).distinct(), batch),
         )
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, GL_CELL, "change_id")
+
     def read(self) -> DataFrame:
         return derive(super().read().where("is_open").drop("is_open"), variance_pct=VARIANCE)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from rxledger.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+_PRINTING = Lock()
+
 
 def database(source: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which the input tables of a folder are views."""
@@ -61,6 +64,6 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text. Once the result has been computed, only the plan that finally ran."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]

@@ -22,12 +22,7 @@ from rxledger.queries.sql import statements
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, database
 from tests.samples import brand, country, month
 
-FACT = f"({statements()['fct_brand_revenue']})"
-SCORED_SALES = f"""
-    FROM {FACT} AS sale
-    WHERE gross_revenue > 0 AND sale_month >= DATE '{LAST_HALF_YEAR}'
-      AND (SELECT count(*) FROM raw_sales WHERE sale_id = sale.sale_id) = 1
-"""
+EXPECTED = statements()
 
 
 def clipped_one_by_one(rows):
@@ -46,10 +41,7 @@ def clipped_one_by_one(rows):
 
 
 def test_rebate_outliers_match_brute_force(spark, source):
-    rates = database(source).sql(
-        f"""SELECT sale_id, brand_id, country_id, sale_month, govt_rebate_amount::DOUBLE / gross_revenue::DOUBLE
-            FROM {FACT} WHERE brand_id IS NOT NULL AND gross_revenue > 0 AND govt_rebate_amount != 0"""
-    )
+    rates = database(source).sql(EXPECTED["govt_rebate_rates"])
     assert_same_rows(estimates.clip_rebate_outliers(spark, source).collect(), clipped_one_by_one(rates.fetchall()))
 
 
@@ -82,12 +74,7 @@ def assert_least_squares_fit(fitted):
 
 def test_margin_effects_match_dense_least_squares(spark, source):
     fitted = estimates.margin_brand_country_effects(spark, source)
-    margins = f"""
-        SELECT brand_id, country_id, count(*) AS sale_rows, 100 * sum(net_revenue) / sum(gross_revenue) AS margin_pct
-        FROM {FACT} SEMI JOIN brand_lookup USING (brand_id) SEMI JOIN country_lookup USING (country_id)
-        WHERE gross_revenue > 0 GROUP BY ALL
-    """
-    assert_matches_sql(fitted.drop("expected_margin_pct"), margins, source)
+    assert_matches_sql(fitted.drop("expected_margin_pct"), EXPECTED["listed_pair_margins"], source)
     assert_least_squares_fit(fitted)
 
 
@@ -108,15 +95,7 @@ def test_margin_effects_with_countries_that_share_no_brand(ledgers_of):
 
 def test_every_listed_brand_gets_a_profile_and_a_segment(spark, source):
     segmented = estimates.cluster_deduction_profiles(spark, source)
-    profiles = f"""
-        SELECT brand_id,
-               sum(govt_rebate_amount) / sum(gross_revenue) AS govt_rate,
-               sum(commercial_rebate_amount) / sum(gross_revenue) AS commercial_rate,
-               sum(chargeback_accrued) / sum(gross_revenue) AS chargeback_rate,
-               sum(returns_on_booking_month) / sum(gross_revenue) AS return_rate
-        FROM {FACT} SEMI JOIN brand_lookup USING (brand_id) WHERE gross_revenue > 0 GROUP BY ALL
-    """
-    assert_matches_sql(segmented.drop("segment"), profiles, source)
+    assert_matches_sql(segmented.drop("segment"), EXPECTED["deduction_profiles"], source)
     assert {row.segment for row in segmented.collect()} <= {0, 1, 2, 3}
 
 
@@ -134,19 +113,7 @@ def test_segments_are_tight_and_repeatable(spark, realistic):
 
 def test_every_long_series_gets_three_usable_forecasts(spark, source):
     forecasts = estimates.forecast_sellthrough(spark, source)
-    months = f"""
-        WITH monthly AS (
-            SELECT brand_id, country_id, month, sum(units_sold_to_pharmacy)::BIGINT AS actual_units
-            FROM raw_distributor_sellthrough WHERE brand_id IS NOT NULL AND country_id IS NOT NULL GROUP BY ALL
-        ), series AS (
-            SELECT brand_id, country_id, (DATE '{LAST_QUARTER}' + to_months(unnest([0, 1, 2])))::DATE AS month,
-                   avg(actual_units) AS baseline_units
-            FROM monthly WHERE monthly.month < DATE '{LAST_QUARTER}'
-            GROUP BY brand_id, country_id HAVING count(actual_units) >= 12
-        )
-        SELECT * FROM series NATURAL LEFT JOIN monthly
-    """
-    assert_matches_sql(forecasts.drop("forecast_units"), months, source)
+    assert_matches_sql(forecasts.drop("forecast_units"), EXPECTED["forecast_baselines"], source)
     assert all(0 <= row.forecast_units < math.inf for row in forecasts.collect())
 
 
@@ -178,16 +145,13 @@ def test_forecast_of_odd_series(ledgers_of):
 
 def test_every_new_sale_gets_a_finite_chargeback(spark, source):
     predicted = estimates.learn_chargeback_accrual(spark, source)
-    claimed = "(SELECT sum(chargeback_actual) FROM raw_chargebacks_actual WHERE sale_id = sale.sale_id)"
-    known = f"SELECT sale_id, gross_revenue, chargeback_accrued, {claimed} AS actual_chargeback {SCORED_SALES}"
-    assert_matches_sql(predicted.drop("predicted_chargeback"), known, source)
+    assert_matches_sql(predicted.drop("predicted_chargeback"), EXPECTED["new_sale_chargebacks"], source)
     assert all(math.isfinite(row.predicted_chargeback) for row in predicted.collect())
 
 
 def test_every_new_sale_gets_a_return_probability(spark, source):
     scored = estimates.predict_return_risk(spark, source)
-    known = f"SELECT sale_id, EXISTS (FROM raw_returns WHERE sale_id = sale.sale_id) AS returned {SCORED_SALES}"
-    assert_matches_sql(scored.drop("return_probability"), known, source)
+    assert_matches_sql(scored.drop("return_probability"), EXPECTED["new_sale_returns"], source)
     assert all(0 <= row.return_probability <= 1 for row in scored.collect())
 
 

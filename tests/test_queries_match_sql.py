@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,10 +13,23 @@ from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = catalogue()
 STATEMENTS = statements()
+NAMES = [name for name in QUERIES if name in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, source, name):
+def compare(spark, source, name):
     result = QUERIES[name](spark, source)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert_matches_sql(result, STATEMENTS[name], source)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, source):
+    """One small query leaves most cores idle, so the selected ones are compared a few at a time."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, source, name) for name in NAMES if name in selected}
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

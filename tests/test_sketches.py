@@ -15,10 +15,7 @@ from tests.comparing import by_key, database
 
 
 def test_gap_quantiles_are_close_in_rank(spark, source):
-    exact = database(source).sql(
-        f"""SELECT scenario, country_id, list(variance ORDER BY variance) FROM ({statements()["scenario_gaps"]})
-            WHERE variance IS NOT NULL AND country_id IS NOT NULL GROUP BY ALL"""
-    )
+    exact = database(source).sql(statements()["sorted_scenario_gaps"])
     gaps = {(scenario, country): values for scenario, country, values in exact.fetchall()}
     estimated = approx_divergence_quantiles(spark, source).collect()
     assert sorted(row[:3] for row in estimated) == sorted((*key, len(values)) for key, values in gaps.items())
@@ -36,11 +33,7 @@ def test_gap_quantiles_hold_when_many_sketches_are_merged(spark):
 
 
 def test_claimed_sales_are_close_to_the_distinct_count(spark, source):
-    exact = database(source).sql(
-        """SELECT grain, date_trunc(grain, receipt_month)::DATE, country_id, count(*), count(DISTINCT sale_id)
-           FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM raw_chargebacks_actual)
-           WHERE sale_id IS NOT NULL AND country_id IS NOT NULL AND receipt_month IS NOT NULL GROUP BY ALL"""
-    )
+    exact = database(source).sql(statements()["exact_claimed_sales"])
     estimated = {row[:4]: row[4] for row in approx_claimed_sales(spark, source).collect()}
     assert estimated == pytest.approx({row[:4]: row[4] for row in exact.fetchall()}, rel=0.03)
 

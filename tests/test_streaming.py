@@ -11,15 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxledger import Ledgers
-from rxledger.functions.frames import newest
 from rxledger.operators.revenue import DEDUCTIONS, gross_to_net
 from rxledger.queries.sql import statements
 from rxledger.sources.schemas import ENTRY_COLUMNS
 from rxledger.streaming.chargebacks import CashChargebacks, DistinctReceipts, MatchedChargebacks
 from rxledger.streaming.inventory import InventoryPosition
-from rxledger.streaming.live_table import BatchSink, arriving_in
+from rxledger.streaming.live_table import arriving_in, store_once
 from rxledger.streaming.revenue import NetRevenue, OpenBreaks
-from tests.comparing import assert_same_rows, by_key, database
+from tests.comparing import assert_same_rows, database
 from tests.samples import arrow_table, awkward_tables, change, month
 from tests.stopping import Stop, stop_before_publishing
 
@@ -166,12 +165,8 @@ def test_stream_can_start_before_the_first_delivery_and_leaves_settings_alone(sp
     assert spark.conf.getAll == settings
 
 
-def test_sink_compacts_and_refuses_a_lost_checkpoint(spark, warehouse):
-    table = warehouse.table("live", "latest")
-    sink = BatchSink(table, lambda rows: newest(rows, ["id"], "batch"), compact_every=2)
-    for batch in range(4):
-        sink.add(spark.range(batch, 4).selectExpr("id", f"{batch} AS written_by"), batch)
-    assert by_key(sink.read(), "id", "written_by") == {0: 0, 1: 1, 2: 2, 3: 3}
-    assert len(table.folders()) == 2
+def test_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):
+    table = warehouse.table("live", "numbers")
+    store_once(table, spark.range(1), batch=3)
     with pytest.raises(RuntimeError, match="checkpoint"):
-        sink.add(sink.read(), 0)
+        store_once(table, spark.range(1), batch=0)

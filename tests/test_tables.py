@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from rxledger.functions.frames import newest
 from rxledger.functions.scratch import materialise, new_folder
 from rxledger.sources.schemas import SchemaError
+from rxledger.sources.tables import UpsertTable
 from tests.comparing import by_key
 from tests.samples import month
 
@@ -78,6 +80,17 @@ def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
             table.replace(breaking)
 
 
+def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), lambda rows: newest(rows, ["id"], "load"), compact_every=2)
+    folders = []
+    for load in range(4):
+        rows = table.upsert(spark.range(load, 4).selectExpr("id", f"{load} AS load"), **{f"load_{load}": True})
+        assert by_key(rows, "id", "load") == {key: min(key, load) for key in range(4)}
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 1, 2]
+    assert len(table.version().notes) == 4
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in materialise(spark.range(3)).inputFiles())
