@@ -24,6 +24,9 @@ from rxledger.streaming.inventory import InventoryPosition
 from rxledger.streaming.live_table import arriving_in
 from rxledger.streaming.revenue import NetRevenue, OpenBreaks
 
+# Lets a scheduler tell bad data from a crash, which exits with 1, and a refused request, which exits with 2.
+DATA_TESTS_FAILED = 3
+
 LIVE_TABLES = {
     table.name: table
     for table in (DistinctReceipts, NetRevenue, CashChargebacks, MatchedChargebacks, OpenBreaks, InventoryPosition)
@@ -37,9 +40,13 @@ SHARED_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data tests failed, so that a scheduler can raise the alarm."""
-    options = _parser().parse_args(arguments)
-    return int(options.action(options) or 0)
+    """Run one command and return its exit status."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        return DATA_TESTS_FAILED if options.action(options) else 0
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
 
 
 def _build(options: Namespace) -> None:

@@ -51,6 +51,7 @@ def segment_brands(profiles: DataFrame, segments: int = 4, attempts: int = 4) ->
 
 def _fit(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
     """The cost and the centres of one attempt, without the last digits, which depend on the order of summing."""
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(points)
+    # Each far outlier can use up one seeding step, and only the row solver copes with fewer profiles than segments.
+    model = KMeans(k=segments, seed=seed, initSteps=segments, solver="row", maxIter=100, tol=1e-6).fit(points)
     centres = [centre.round(10).tolist() for centre in model.clusterCenters()]
     return float(f"{model.summary.trainingCost:.9g}"), sorted(centres, key=lambda centre: (sum(centre), centre))

@@ -7,8 +7,8 @@ folders make up the table::
     facts/fct_brand_revenue/
         _versions/1.json
         _versions/2.json
-        _part=3f0c.../sale_month=2024-01-01/part-....parquet
-        _part=a91d.../sale_month=2025-10-01/part-....parquet
+        write_id=3f0c.../sale_month=2024-01-01/part-....parquet
+        write_id=a91d.../sale_month=2025-10-01/part-....parquet
 
 Readers follow the highest number, so a job that stops halfway leaves the previous table readable.
 Nothing is ever deleted. A table takes one writer at a time, and can gain columns but never lose or
@@ -73,7 +73,7 @@ class Table:
 
     def folders(self, version: Version | None = None) -> list[str]:
         """The data folders of a version, by default the current one. A retention job must spare these."""
-        return [f"{self.path}/_part={part}" for part in (version or self.version()).parts]
+        return [f"{self.path}/write_id={part}" for part in (version or self.version()).parts]
 
     def replace(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, partitioned by ``month_column`` if given, and read it back."""
@@ -107,7 +107,7 @@ class Table:
         require_columns(self.path, dict(rows.dtypes), current.columns)
         columns = current.columns | dict(rows.dtypes)
         part = uuid4().hex
-        self._write(rows, f"{self.path}/_part={part}", month_column)
+        self._write(rows, f"{self.path}/write_id={part}", month_column)
         version = Version(current.number + 1, columns, month_column, {**kept, part: []}, notes)
         self._version_file(version.number).create(json.dumps(asdict(version)))
         return self._scan(version)
@@ -119,12 +119,12 @@ class Table:
         rows.write.parquet(folder, partitionBy=month_column)
 
     def _scan(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**version.columns, "_part": "string"})).option("basePath", self.path)
+        reader = self.spark.read.schema(ddl({**version.columns, "write_id": "string"})).option("basePath", self.path)
         rows = reader.parquet(*self.folders(version))
         for part, replaced in version.parts.items():
             if replaced:
                 months = [month and date.fromisoformat(month) for month in replaced]
-                rows = rows.where(f"NOT (_part = '{part}' AND {in_months(version.month_column, months)})")
+                rows = rows.where(f"NOT (write_id = '{part}' AND {in_months(version.month_column, months)})")
         return rows.selectExpr(*version.columns)
 
     def _version_file(self, number: int) -> Location:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from rxledger.cli import main
+from rxledger.cli import DATA_TESTS_FAILED, main
 from rxledger.queries.catalogue import catalogue
 from tests.samples import arrow_table, brand, change, country, month, write_tables
 
@@ -43,7 +43,7 @@ def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
     ledger.write_text("brand_id,country_id,gl_month,gl_gross_revenue,gl_net_revenue\nA,XA,2024-01-01,100,90\n")
     assert "Loaded 1 " in output_of("seed", str(ledger), *target)
     assert "Published nothing" in output_of("build", "--resume", *both)
-    assert "1 failures" in output_of("test", *both, status=1)
+    assert "1 failures" in output_of("test", *both, status=DATA_TESTS_FAILED)
     output_of("build", "--gl-csv", str(ledger), *both)
     assert "|90.00" in output_of("sql", "SELECT gl_net_revenue FROM seed_finance_gl", *target)
 
@@ -63,6 +63,12 @@ def test_refresh_and_incremental_updates(faultless, warehouse, tmp_path):
     assert warehouse.table("live", "gl_breaks").read().first().is_open
 
 
+def test_refused_request_is_explained(warehouse, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["metrics", "net_revenue", "--target", warehouse.root])
+    assert "No table has been published" in capsys.readouterr().err
+
+
 def test_ready_made_queries_are_listed_and_run(spark, faultless, tmp_path, capsys):
     main(["list"])
     assert set(catalogue()) <= set(capsys.readouterr().out.split())

@@ -111,6 +111,19 @@ def test_segments_are_tight_and_repeatable(spark, realistic):
     assert again == dict(zip(brands.brand_id, brands.segment))
 
 
+@pytest.mark.parametrize(
+    ("govt_rate", "sizes"),
+    [
+        ("id % 2 + 0.1", [30, 30]),
+        ("CASE id WHEN 0 THEN 1e12 WHEN 1 THEN 1e6 ELSE id % 2 + id / 1e4 END", [29, 29, 1, 1]),
+    ],
+)
+def test_segments_of_repeated_and_far_off_profiles(spark, govt_rate, sizes):
+    others = [f"0.1D AS {rate}" for rate in RATES[1:]]
+    profiles = spark.range(60).selectExpr("string(id) AS brand_id", f"double({govt_rate}) AS govt_rate", *others)
+    assert by_key(segment_brands(profiles).groupBy("segment").count(), "segment", "count") == dict(enumerate(sizes))
+
+
 def test_every_long_series_gets_three_usable_forecasts(spark, source):
     forecasts = estimates.forecast_sellthrough(spark, source)
     assert_matches_sql(forecasts.drop("forecast_units"), EXPECTED["forecast_baselines"], source)
