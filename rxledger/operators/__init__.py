@@ -1 +1 @@
-"""The business rules, as lazy functions from DataFrames to DataFrames."""
+"""The business rules, as functions from DataFrames to DataFrames. None of them publishes anything."""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.exact import money, quotient, whole_money
 from rxledger.functions.frames import derive, filled, project, summarise
+from rxledger.functions.joins import lookup
+from rxledger.functions.scratch import materialise
 from rxledger.operators.dimensions import with_countries
 from rxledger.operators.divergence import SCENARIOS, require_scenario
 from rxledger.operators.revenue import DEDUCTIONS, MONEY_COLUMNS, brand_revenue
@@ -130,6 +132,33 @@ def select_brands(report: DataFrame, names: Selection = None) -> DataFrame:
     return filled(report, "brand_name") if names is None else report.where(F.col("brand_name").isin(list(names)))
 
 
+def ledgers_behind(ledgers: Ledgers, names: Selection) -> Ledgers:
+    """The ledgers cut down to the rows that the selected brands' figures depend on.
+
+    The selected brands and their sales are stored first, which gives Spark their true size. If it is
+    small they are broadcast, and the other ledgers are filtered as they are scanned instead of shuffled whole.
+    """
+    if names is None:
+        return ledgers
+    brands = materialise(select_brands(ledgers.brands, names))
+
+    def related(rows: DataFrame, selected: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, selected.select(key).distinct(), [key], "left_semi")
+
+    sales = materialise(related(ledgers.sales, brands, "brand_id"))
+    # Returns count both for their sale and for the cell they come back in, so they are left whole.
+    links = {
+        "raw_rebates_govt": (sales, "sale_id"),
+        "raw_rebates_commercial": (sales, "sale_id"),
+        "raw_chargebacks_accrual": (sales, "sale_id"),
+        "raw_distributor_sellthrough": (sales, "sale_id"),
+        "raw_chargebacks_actual": (brands, "brand_id"),
+        "raw_market_units": (brands, "therapeutic_class"),
+    }
+    narrowed = Ledgers(lambda name: related(ledgers[name], *links[name]) if name in links else ledgers[name])
+    return narrowed.replacing(raw_sales=sales, brand_lookup=brands)
+
+
 def scenario_kpis(
     divergence: DataFrame, scenarios: Sequence[str] = tuple(SCENARIOS), names: Selection = None
 ) -> DataFrame:

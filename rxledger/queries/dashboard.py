@@ -26,7 +26,7 @@ def brand_list(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_brands(spark: SparkSession, source: str, brands: Selection = EXAMPLE_SELECTION) -> DataFrame:
     """Give the governed report's rows for the selected brands."""
-    ledgers = Ledgers.in_folder(spark, source)
+    ledgers = _ledgers(spark, source, brands)
     return reports.select_brands(reports.governed_report(brand_revenue(ledgers), ledgers.countries), brands)
 
 
@@ -34,7 +34,7 @@ def divergence_kpis(
     spark: SparkSession, source: str, scenario: str | None = None, brands: Selection = None
 ) -> DataFrame:
     """Give the mean and largest gap, and the brands and countries covered, for one scenario or for each."""
-    ledgers = Ledgers.in_folder(spark, source)
+    ledgers = _ledgers(spark, source, brands)
     if scenario is None:
         return reports.scenario_kpis(all_scenarios(ledgers), list(SCENARIOS), brands)
     return reports.scenario_kpis(one_scenario(ledgers, scenario, "brand_name"), [scenario], brands)
@@ -67,22 +67,26 @@ def detail_market_denominator(spark: SparkSession, source: str, brands: Selectio
 
 def governed_share_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Show each sale's governed market share, with its units and the size of its market."""
-    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.SHARE_DETAIL_COLUMNS)
+    report = reports.governed_figures(_ledgers(spark, source, brands), reports.SHARE_DETAIL_COLUMNS)
     return reports.share_detail(report, brands)
 
 
 def governed_revenue_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Show each sale's governed gross revenue, deductions, net revenue and margin."""
-    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.REVENUE_DETAIL_COLUMNS)
+    report = reports.governed_figures(_ledgers(spark, source, brands), reports.REVENUE_DETAIL_COLUMNS)
     return reports.revenue_detail(report, brands)
 
 
 def brand_summary(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
     """Sum up the governed report in one line per brand name."""
-    report = reports.governed_figures(Ledgers.in_folder(spark, source), reports.SUMMARY_COLUMNS)
+    report = reports.governed_figures(_ledgers(spark, source, brands), reports.SUMMARY_COLUMNS)
     return reports.brand_summary(report, brands)
 
 
 def _scenario_detail(spark: SparkSession, source: str, scenario: str, brands: Selection) -> DataFrame:
-    report = one_scenario(Ledgers.in_folder(spark, source), scenario, "brand_name")
+    report = one_scenario(_ledgers(spark, source, brands), scenario, "brand_name")
     return reports.scenario_detail(report, scenario, brands)
+
+
+def _ledgers(spark: SparkSession, source: str, brands: Selection) -> Ledgers:
+    return reports.ledgers_behind(Ledgers.in_folder(spark, source), brands)

@@ -98,7 +98,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, small):
     plan = plan_of(metrics.metrics_filtered(spark, small), "formatted")
     assert "In(country_id, [XA,XB,XC])" in plan
     assert "ReadSchema: struct<sale_id:string,govt_rebate_amount:decimal(18,2)>" in plan
-    assert "In(brand_name, [" in plan_of(dashboard.filter_brands(spark, small), "formatted")
+
+
+def test_small_selection_filters_the_ledgers_before_they_are_summed(spark, small):
+    plan = plan_of(dashboard.filter_brands(spark, small))
+    assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
 
 
 def test_stored_fact_is_pruned_by_month_and_brand(spark, awkward, warehouse):

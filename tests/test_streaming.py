@@ -163,6 +163,7 @@ def test_stream_can_start_before_the_first_delivery_and_leaves_settings_alone(sp
     live.catch_up(arriving, state_partitions=2)
     assert live.read().count() == 1
     assert spark.conf.getAll == settings
+    assert list(Path(warehouse.root).rglob("*.changelog")), "state should be kept in RocksDB"
 
 
 def test_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):
