@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """Any column name as it must be written inside a SQL expression."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions.
 
@@ -34,7 +39,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return rows.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
 
 
 def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.frames import derive, filled, project, stack, summarise
+from rxledger.functions.frames import derive, filled, project, quoted, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.operators.reconciliation import TOLERANCE, find_breaks
 from rxledger.operators.revenue import SALE_IDENTITY
@@ -24,9 +24,10 @@ def repeated_values(table: DataFrame, column: str) -> DataFrame:
 
 def missing_values(table: DataFrame, columns: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """One row per null in ``columns``: its ``column_name``, and the ``shown`` columns of the row that has it."""
-    incomplete = table.where(" OR ".join(f"{column} IS NULL" for column in columns))
-    gaps = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in columns)
-    return filled(incomplete.selectExpr(f"explode(array({gaps})) AS column_name", *shown), "column_name")
+    is_null = {column: f"{quoted(column)} IS NULL" for column in columns}
+    gaps = F.array(*(F.when(F.expr(test), column) for column, test in is_null.items()))
+    incomplete = table.where(" OR ".join(is_null.values()))
+    return filled(incomplete.select(F.explode(gaps).alias("column_name"), *shown), "column_name")
 
 
 def unaccepted_values(table: DataFrame, column: str, accepted: DataFrame | Collection[object]) -> DataFrame:
@@ -36,7 +37,9 @@ def unaccepted_values(table: DataFrame, column: str, accepted: DataFrame | Colle
         values = values.join(accepted, column, "left_anti")
     else:
         values = values.where(~F.col(column).isin([value for value in accepted if value is not None]))
-    return project(values, column_name=f"'{column}'", value_field=f"string({column})", n_records="n_records")
+    return values.select(
+        F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value_field"), "n_records"
+    )
 
 
 def run_fact_tests(

@@ -262,16 +262,16 @@ def most_divergent(report: DataFrame, count: int = 10) -> DataFrame:
 
     Spark applies the limit inside each task first, so only the leaders of a large country are shuffled.
     """
-    gaps = ", ".join(f"'{name}', {scenario.gap}" for name, scenario in SCENARIOS.items())
+    gaps = ", ".join(scenario.gap for scenario in SCENARIOS.values())
+    # Scenarios are numbered while the rows are sorted, and named only once few are left.
     by_scenario = filled(report, "country_id").selectExpr(
-        *SALE_IDENTITY, f"stack({len(SCENARIOS)}, {gaps}) AS (scenario, variance)"
+        *SALE_IDENTITY, f"posexplode(array({gaps})) AS (number, variance)"
     )
     widest_first = "abs(variance) DESC, sale_id NULLS LAST, brand_id NULLS LAST, sale_month NULLS LAST, variance"
-    placed = derive(
-        filled(by_scenario, "variance"), position=f"row_number() {over(['scenario', 'country_id'], widest_first)}"
-    )
-    leaders = placed.where(f"position <= {count:d}")
-    return leaders.select("scenario", "country_id", "position", "sale_id", "brand_id", "sale_month", "variance")
+    position = f"row_number() {over(['country_id', 'number'], widest_first)}"
+    leaders = derive(filled(by_scenario, "variance"), position=position).where(f"position <= {count:d}")
+    scenario = f"array({', '.join(map(repr, SCENARIOS))})[number] AS scenario"
+    return leaders.selectExpr(scenario, "country_id", "position", "sale_id", "brand_id", "sale_month", "variance")
 
 
 def gap_quantiles(report: DataFrame, rank_error: float = 0.001) -> DataFrame:

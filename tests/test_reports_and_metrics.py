@@ -159,3 +159,11 @@ def test_every_data_test_can_fail(fact, ledgers):
 def test_accepted_values_can_be_a_list(spark, accepted, failing):
     table = spark.sql("VALUES ('x'), ('X'), ('X'), (''), (NULL) AS t (code)")
     assert by_key(checks.unaccepted_values(table, "code", accepted), "value_field", "n_records") == failing
+
+
+def test_data_tests_take_any_table_and_column(spark):
+    column = "payer's code"
+    table = spark.sql("VALUES (1, 7), (2, 7), (3, NULL)").toDF("id", column)
+    assert checks.repeated_values(table, column).collect() == [(7, 2)]
+    assert checks.missing_values(table, ["id", column], ["id"]).collect() == [(column, 3)]
+    assert checks.unaccepted_values(table, column, [8]).collect() == [(column, "7", 2)]
