@@ -92,7 +92,7 @@ def _merge_load(options: Namespace) -> None:
 
 
 def _stream(options: Namespace) -> None:
-    """Keep a live table current from the files that arrive in an inbox."""
+    """Bring a live table up to date with the files in an inbox and show it, or keep it current."""
     warehouse, table = _warehouse(options), LIVE_TABLES[options.table]
     if table is CashChargebacks:
         live = table(warehouse, _ledgers(options).brands, _ledgers(options).countries)
@@ -100,7 +100,12 @@ def _stream(options: Namespace) -> None:
         live = table(warehouse, _published(options, build.FACT))
     else:
         live = table(warehouse)
-    live.start(arriving_in(warehouse.spark, options.inbox), options.every).awaitTermination()
+    arriving = arriving_in(warehouse.spark, options.inbox, options.files_per_batch)
+    if options.every:
+        live.start(arriving, options.every).awaitTermination()
+    else:
+        live.catch_up(arriving)
+        _deliver(live.read(), options)
 
 
 def _metrics(options: Namespace) -> None:
@@ -160,10 +165,11 @@ def _parser() -> ArgumentParser:
     command("rebuild-months", _rebuild_months, *both).add_argument("months", nargs="+", type=_month, metavar="yyyy-MM")
     command("merge-load", _merge_load, *both).add_argument("number", type=int, help="the load's number")
 
-    stream = command("stream", _stream, *both)
+    stream = command("stream", _stream, *both, "--output")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder of Parquet files per ledger")
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work through a backlog this many files at a time")
 
     metrics = command("metrics", _metrics, "--target", "--output")
     metrics.add_argument("metrics", nargs="+", choices=METRICS, metavar="metric")

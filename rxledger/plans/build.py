@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import Any
@@ -49,8 +49,7 @@ def publish(warehouse: Warehouse, model: str, rows: DataFrame, **notes: Any) ->
 
     The table stays part of the build that it belonged to, so resuming that build does not undo this.
     """
-    table = model_table(warehouse, model)
-    return table.replace(rows, "sale_month" if model == FACT else None, **(table.version().notes | notes))
+    return model_table(warehouse, model).replace(rows, "sale_month" if model == FACT else None, **notes)
 
 
 def fact_rows(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
@@ -58,40 +57,45 @@ def fact_rows(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
     return with_recorded_rebates(brand_revenue(ledgers), warehouse)
 
 
-def build(ledgers: Ledgers, warehouse: Warehouse, resume: bool = False) -> list[str]:
+def build(
+    ledgers: Ledgers,
+    warehouse: Warehouse,
+    resume: bool = False,
+    calendar: tuple[date, date] = (dimensions.CALENDAR_START, dimensions.CALENDAR_END),
+) -> list[str]:
     """Publish the staging views and all tables, and return the names of the tables written.
 
     Each table records the build that it belongs to and the call that wrote it. With ``resume``, the
     latest build is finished instead of a new one begun: tables that it completed are left alone,
-    except for reports whose fact has changed since. Every input is checked before anything is written.
+    except for reports whose fact has changed since. A new build checks every input before it writes.
     """
     versions = {model: model_table(warehouse, model).version() for model in LAYERS}
     last_build, last_call = (max(v.notes.get(note, 0) for v in versions.values()) for note in ("build", "call"))
     this_build = max(last_build, 1) if resume else last_build + 1
 
-    def publish_missing(models: dict[str, DataFrame], **stamp: int) -> list[str]:
-        missing = [model for model in models if not stamp.items() <= versions[model].notes.items()]
-        steps = [partial(publish, warehouse, model, models[model], call=last_call + 1, **stamp) for model in missing]
+    def publish_missing(models: dict[str, Callable[[], DataFrame]], **stamp: int) -> list[str]:
+        missing = {model: rows() for model, rows in models.items() if stamp.items() - versions[model].notes.items()}
+        steps = [partial(publish, warehouse, *table, call=last_call + 1, **stamp) for table in missing.items()]
         side_by_side(warehouse.spark, *steps)
-        return missing
+        return list(missing)
 
     for view in STAGING_VIEWS:
         publish_view(ledgers, view)
     foundations = {
-        FACT: fact_rows(ledgers, warehouse),
-        GL_SEED: ledgers.gl,
-        "dim_brands": dimensions.brand_dimension(ledgers.sales, ledgers.brands),
-        "dim_countries": dimensions.country_dimension(ledgers.sales, ledgers.countries),
-        "dim_market_class": dimensions.market_dimension(ledgers.market),
-        "time_spine": dimensions.time_spine(warehouse.spark),
+        FACT: lambda: fact_rows(ledgers, warehouse),
+        GL_SEED: lambda: ledgers.gl,
+        "dim_brands": lambda: dimensions.brand_dimension(ledgers.sales, ledgers.brands),
+        "dim_countries": lambda: dimensions.country_dimension(ledgers.sales, ledgers.countries),
+        "dim_market_class": lambda: dimensions.market_dimension(ledgers.market),
+        "time_spine": lambda: dimensions.time_spine(warehouse.spark, *calendar),
     }
     written = publish_missing(foundations, build=this_build)
 
     fact_version = model_table(warehouse, FACT).version().number
     fact = model_table(warehouse, FACT).read(fact_version)
     reports = {
-        "rpt_metric_divergence": divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market),
-        "rpt_governed_revenue": governed_report(fact, ledgers.countries),
+        "rpt_metric_divergence": lambda: divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market),
+        "rpt_governed_revenue": lambda: governed_report(fact, ledgers.countries),
     }
     return written + publish_missing(reports, build=this_build, fact_version=fact_version)
 

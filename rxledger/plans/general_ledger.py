@@ -13,7 +13,7 @@ from rxledger.functions.joins import lookup
 from rxledger.operators.gl_changes import deciding_changes, latest_states, opening_state, version_history
 from rxledger.plans.build import GL_SEED, publish
 from rxledger.sources.gl_records import GL_CELL, GL_COLUMNS, invalid_changes, parse_changes, read_gl_csv, valid_changes
-from rxledger.sources.tables import Table, UpsertTable, Warehouse
+from rxledger.sources.tables import Table, Warehouse
 
 
 def load_csv(warehouse: Warehouse, path: str, quoted_line_breaks: bool = False) -> DataFrame:
@@ -38,12 +38,13 @@ def record_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     A late change renumbers the versions after it, so those cells are worked out again from all their changes.
     """
     changes, _ = store_changes(warehouse, feed)
-    history = warehouse.upsert_table("audit", "gl_history", lambda rows: newest(rows, ["change_id"], "load"))
+    history = warehouse.table("audit", "gl_history", lambda rows: newest(rows, ["change_id"], "load"))
     load = history.version().number
     if load:
         changed_cells = valid_changes(parse_changes(feed)).select(*GL_CELL).distinct()
         changes = lookup(changes, changed_cells, GL_CELL, "left_semi")
-    return history.upsert(derive(version_history(changes), load=str(load))).drop("load")
+    history.upsert(derive(version_history(changes), load=str(load)))
+    return history.read().drop("load")
 
 
 def open_ledger(warehouse: Warehouse, gl: DataFrame) -> None:
@@ -72,8 +73,8 @@ def current_ledger(warehouse: Warehouse) -> DataFrame:
     return _live_ledger(warehouse).read().where("NOT is_deleted").select(*GL_COLUMNS, "last_change_id")
 
 
-def _live_ledger(warehouse: Warehouse) -> UpsertTable:
-    return warehouse.upsert_table("intake", "general_ledger", latest_states)
+def _live_ledger(warehouse: Warehouse) -> Table:
+    return warehouse.table("intake", "general_ledger", latest_states)
 
 
 def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -84,4 +85,5 @@ def _add_unseen(table: Table, changes: DataFrame) -> DataFrame:
     unseen = changes.distinct()
     if table.exists():
         unseen = unseen.join(table.read(), "change_id", "left_anti")
-    return table.append(unseen)
+    table.append(unseen)
+    return table.read()

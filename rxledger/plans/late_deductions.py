@@ -46,11 +46,11 @@ def _record_deductions(warehouse: Warehouse, load: int, ledgers: Ledgers) -> Dat
     """Keep the load's total per sale id, whether or not that sale is known, and return those of all loads."""
     table = warehouse.table("intake", "deductions_by_load")
     recorded = table.version().notes.get("loads", [])
-    if load in recorded:
-        return table.read()
-    entries = filled(deduction_entries(ledgers), "sale_id")
-    totals = summarise(entries, ["sale_id"], amount=money_or_zero("sum(amount)"), load=f"{load:d}")
-    return table.append(totals, loads=[*recorded, load])
+    if load not in recorded:
+        entries = filled(deduction_entries(ledgers), "sale_id")
+        totals = summarise(entries, ["sale_id"], amount=money_or_zero("sum(amount)"), load=f"{load:d}")
+        table.append(totals, loads=[*recorded, load])
+    return table.read()
 
 
 def _deduct(sales: DataFrame, totals: DataFrame) -> DataFrame:

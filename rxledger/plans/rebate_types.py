@@ -87,8 +87,7 @@ def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def migrate_fact(fact: Table, warehouse: Warehouse) -> DataFrame:
     """Publish a stored fact anew with the recorded rebates, and read it back. Its earlier versions stay readable."""
-    current = fact.version()
-    return fact.replace(with_recorded_rebates(fact.read(), warehouse), current.month_column, **current.notes)
+    return fact.replace(with_recorded_rebates(fact.read(), warehouse), fact.version().month_column)
 
 
 def _ledger(warehouse: Warehouse) -> Table:

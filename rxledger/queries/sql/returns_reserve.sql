@@ -19,8 +19,8 @@ WITH known AS (
 SELECT *, known_value::DOUBLE * development_factor AS ultimate_value
 FROM (
     SELECT country_id, original_sale_month, cumulative AS known_value,
-           (SELECT coalesce(product(factor), 1) FROM factors WHERE country_id = latest.country_id AND step >= latest.age)
-               AS development_factor
+           (SELECT coalesce(product(factor ORDER BY step DESC), 1) FROM factors
+            WHERE country_id = latest.country_id AND step >= latest.age) AS development_factor
     FROM triangle AS latest
     WHERE step = age
 )

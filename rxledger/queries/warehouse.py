@@ -9,7 +9,7 @@ from rxledger.operators import dimensions
 from rxledger.operators.divergence import divergence_report
 from rxledger.operators.reports import governed_report, in_reading_order
 from rxledger.plans import daily
-from rxledger.plans.build import FACT, build, contents, fact_rows, publish
+from rxledger.plans.build import FACT, GL_SEED, build, contents, fact_rows, publish
 from rxledger.plans.sales_intake import load_sales
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
@@ -27,6 +27,11 @@ def daily_refresh(spark: SparkSession, source: str, target: str | None = None) -
     return daily.refresh(Ledgers.in_folder(spark, source), Warehouse(spark, target))
 
 
+def seed_finance_gl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the general ledger as delivered, for the data tests to reconcile against."""
+    return publish(Warehouse(spark, target), GL_SEED, Ledgers.in_folder(spark, source).gl)
+
+
 def dim_brands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the brands that have sales, with name, classes and molecule."""
     ledgers = Ledgers.in_folder(spark, source)

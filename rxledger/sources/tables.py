@@ -31,28 +31,34 @@ from rxledger.functions.scratch import new_folder
 from rxledger.sources.files import Location
 from rxledger.sources.schemas import ddl, require_columns
 
+# Says how a table's rows with the same key combine, for instance that the newest wins.
 Merge = Callable[[DataFrame], DataFrame]
 
+# How many folders upserts may pile up before the next one stores the merged rows.
+COMPACT_AFTER = 16
 
-@dataclass(frozen=True)
+
+@dataclass
 class Version:
     """One published state of a table. Number 0 is the state before the first write."""
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     month_column: str | None = None
-    # Each data folder, with those of its months that a later write has replaced.
-    parts: dict[str, list[str | None]] = field(default_factory=dict)
-    # What the writing job recorded along with the rows, such as the loads applied so far.
+    # Each write that is part of the table, with those of its months that a later one has replaced.
+    writes: dict[str, list[str | None]] = field(default_factory=dict)
+    needs_merge: bool = False
+    # What the writing jobs recorded along with the rows, such as the loads applied so far.
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A published table. Keyword arguments of a write are stored in the same step, as the version's notes."""
+    """A published table. The keyword arguments of a write update its notes, in the same step as its rows."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
         self.spark = spark
         self.path = path
+        self.merge = merge
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
@@ -64,54 +70,62 @@ class Table:
         """Whether any write has been completed."""
         return self._version_file(1).exists()
 
+    def folders(self, version: Version | None = None) -> list[str]:
+        """The data folders of a version, by default the current one. A retention job must spare these."""
+        return [f"{self.path}/write_id={write}" for write in (version or self.version()).writes]
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes do not change the result."""
         version = self.version(number)
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._scan(version)
-
-    def folders(self, version: Version | None = None) -> list[str]:
-        """The data folders of a version, by default the current one. A retention job must spare these."""
-        return [f"{self.path}/write_id={part}" for part in (version or self.version()).parts]
+        rows = self._scan(version)
+        return self._merged(rows) if version.needs_merge else rows
 
     def replace(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, partitioned by ``month_column`` if given, and read it back."""
-        return self._publish(rows, self.version(), {}, month_column, notes)
-
-    def append(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> DataFrame:
-        """Add ``rows`` and read the table back. Columns that are new read as null in the earlier rows."""
-        current = self.version()
-        month_column = current.month_column if current.number else month_column
-        return self._publish(rows, current, current.parts, month_column, current.notes | notes)
+        version = self.version()
+        version.writes, version.month_column, version.needs_merge = {}, month_column, False
+        self._publish(rows, version, notes)
+        return self._scan(version)
 
     def replace_months(self, rows: DataFrame, months: Collection[date | None], **notes: Any) -> DataFrame:
         """Swap the listed months for those in ``rows`` and read the table back. Other months' files stay."""
-        current = self.version()
-        if not current.month_column:
+        version = self.version()
+        if not version.month_column:
             raise ValueError(f"No table partitioned by month has been published at {self.path}")
         replaced = [month and month.isoformat() for month in months]
-        kept = {part: list(dict.fromkeys(earlier + replaced)) for part, earlier in current.parts.items()}
-        rows = rows.where(in_months(current.month_column, months))
-        return self._publish(rows, current, kept, current.month_column, current.notes | notes)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        current: Version,
-        kept: dict[str, list[str | None]],
-        month_column: str | None,
-        notes: dict[str, Any],
-    ) -> DataFrame:
-        # Readers keep working as long as columns are only ever added, and added at the end.
-        require_columns(self.path, dict(rows.dtypes), current.columns)
-        columns = current.columns | dict(rows.dtypes)
-        part = uuid4().hex
-        self._write(rows, f"{self.path}/write_id={part}", month_column)
-        version = Version(current.number + 1, columns, month_column, {**kept, part: []}, notes)
-        self._version_file(version.number).create(json.dumps(asdict(version)))
+        version.writes = {write: list(dict.fromkeys(earlier + replaced)) for write, earlier in version.writes.items()}
+        self._publish(rows.where(in_months(version.month_column, months)), version, notes)
         return self._scan(version)
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``. Columns that are new read as null in the earlier rows."""
+        self._publish(rows, self.version(), notes)
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Merge in ``rows``, which must need no merging among themselves.
+
+        This costs what writing those rows costs, not what the table does, as reading does the merge.
+        """
+        version = self.version()
+        if len(version.writes) >= COMPACT_AFTER:
+            self.replace(self._merged(self._scan(version).unionByName(rows)), **notes)
+        else:
+            version.needs_merge = bool(version.writes)
+            self._publish(rows, version, notes)
+
+    def _publish(self, rows: DataFrame, version: Version, notes: dict[str, Any]) -> None:
+        """Write ``rows``, then turn ``version`` into the next one, which includes them."""
+        require_columns(self.path, dict(rows.dtypes), version.columns)
+        write = uuid4().hex
+        self._write(rows, f"{self.path}/write_id={write}", version.month_column)
+        version.number += 1
+        version.columns |= dict(rows.dtypes)
+        version.writes[write] = []
+        version.notes |= notes
+        self._version_file(version.number).create(json.dumps(asdict(version)))
+
     def _write(self, rows: DataFrame, folder: str, month_column: str | None) -> None:
         if month_column:
             # Rebalancing gives full-sized files, and spreads a large month over as many tasks as it needs.
@@ -121,40 +135,21 @@ class Table:
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(ddl({**version.columns, "write_id": "string"})).option("basePath", self.path)
         rows = reader.parquet(*self.folders(version))
-        for part, replaced in version.parts.items():
+        for write, replaced in version.writes.items():
             if replaced:
                 months = [month and date.fromisoformat(month) for month in replaced]
-                rows = rows.where(f"NOT (write_id = '{part}' AND {in_months(version.month_column, months)})")
+                rows = rows.where(f"NOT (write_id = '{write}' AND {in_months(version.month_column, months)})")
         return rows.selectExpr(*version.columns)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.merge:
+            raise ValueError(f"{self.path} holds upserts; read it through the job that knows how they merge")
+        return self.merge(rows)
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")
 
 
-class UpsertTable(Table):
-    """A table that takes changed rows at the cost of those rows, not of the whole table.
-
-    ``merge`` says how rows with the same key combine, for instance that the newest wins. An upsert only
-    adds its rows and reading merges them, until ``compact_every`` have piled up and the result is stored.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_every: int = 16):
-        super().__init__(spark, path)
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Merge in ``rows``, which must need no merging among themselves, and read the table back."""
-        current = self.version()
-        if len(current.parts) < self._compact_every:
-            return self.append(rows, **notes)
-        return self.replace(self._merge(super()._scan(current).unionByName(rows)), **(current.notes | notes))
-
-    def _scan(self, version: Version) -> DataFrame:
-        rows = super()._scan(version)
-        return self._merge(rows) if len(version.parts) > 1 else rows
-
-
 class Warehouse:
     """The published tables below one root folder, grouped into layers.
 
@@ -168,8 +163,5 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(layer, name))
-
-    def upsert_table(self, layer: str, name: str, merge: Merge) -> UpsertTable:
-        return UpsertTable(self.spark, self.path(layer, name), merge)
+    def table(self, layer: str, name: str, merge: Merge | None = None) -> Table:
+        return Table(self.spark, self.path(layer, name), merge)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxledger.sources.files import Location
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import SCHEMAS, ddl
-from rxledger.sources.tables import Merge, Table, UpsertTable, Warehouse
+from rxledger.sources.tables import Merge, Table, Warehouse
 
 # Used unless the session has settings of its own.
 STATE_SETTINGS = {
@@ -49,7 +49,7 @@ def store_once(table: Table, rows: DataFrame, batch: int) -> None:
     if batch == stored:
         # Its rows are stored, but it must run again for Spark to commit its state.
         rows.write.format("noop").mode("append").save()
-    elif isinstance(table, UpsertTable):
+    elif table.merge:
         table.upsert(rows, batch=batch)
     else:
         table.append(rows, batch=batch)
@@ -67,8 +67,7 @@ class LiveTable(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        place = ("live", self.name)
-        self.table = warehouse.upsert_table(*place, self.merge) if self.merge else warehouse.table(*place)
+        self.table = warehouse.table("live", self.name, self.merge)
 
     @abstractmethod
     def changes(self, arriving: Ledgers) -> DataFrame:

@@ -61,7 +61,7 @@ class OpenBreaks(LiveTable):
 
     def __init__(self, warehouse: Warehouse, fact: DataFrame, tolerance: Decimal | float = TOLERANCE):
         super().__init__(warehouse)
-        self.quarantine = warehouse.upsert_table("quarantine", "live_gl_changes", lambda rows: rows.distinct())
+        self.quarantine = warehouse.table("quarantine", "live_gl_changes", lambda rows: rows.distinct())
         self._fact = fact
         self._tolerance = tolerance
 

@@ -9,7 +9,6 @@ import pytest
 from rxledger.functions.frames import newest
 from rxledger.functions.scratch import materialise, new_folder
 from rxledger.sources.schemas import SchemaError
-from rxledger.sources.tables import UpsertTable
 from tests.comparing import by_key
 from tests.samples import month
 
@@ -31,7 +30,8 @@ def test_unpublished_table_cannot_be_read(table):
 
 def test_replace_and_append_leave_earlier_readers_alone(spark, table):
     first = table.replace(spark.range(2), load=1)
-    assert ids(table.append(spark.range(5, 6), source="late")) == [0, 1, 5]
+    table.append(spark.range(5, 6), source="late")
+    assert ids(table.read()) == [0, 1, 5]
     assert table.version().notes == {"load": 1, "source": "late"}
     assert ids(table.replace(table.read().where("id > 0"))) == [1, 5]
     assert ids(first) == ids(table.read(1)) == [0, 1]
@@ -72,7 +72,8 @@ def test_months_of_an_unpartitioned_table_cannot_be_replaced(spark, table):
 
 def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
     table.replace(spark.range(1))
-    widened = table.append(spark.range(1, 2).selectExpr("'new' AS label", "id"))
+    table.append(spark.range(1, 2).selectExpr("'new' AS label", "id"))
+    widened = table.read()
     assert widened.columns == ["id", "label"]
     assert by_key(widened, "id", "label") == {0: None, 1: "new"}
     for breaking in (widened.drop("label"), widened.selectExpr("string(id) AS id", "label")):
@@ -80,15 +81,18 @@ def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
             table.replace(breaking)
 
 
-def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), lambda rows: newest(rows, ["id"], "load"), compact_every=2)
+def test_upserts_give_the_same_rows_before_and_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", 2)
+    table = warehouse.table("live", "latest", lambda rows: newest(rows, ["id"], "load"))
     folders = []
     for load in range(4):
-        rows = table.upsert(spark.range(load, 4).selectExpr("id", f"{load} AS load"), **{f"load_{load}": True})
-        assert by_key(rows, "id", "load") == {key: min(key, load) for key in range(4)}
+        table.upsert(spark.range(load, 4).selectExpr("id", f"{load} AS load"), **{f"load_{load}": True})
+        assert by_key(table.read(), "id", "load") == {key: min(key, load) for key in range(4)}
         folders.append(len(table.folders()))
     assert folders == [1, 2, 1, 2]
     assert len(table.version().notes) == 4
+    with pytest.raises(ValueError, match="holds upserts"):
+        warehouse.table("live", "latest").read()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
