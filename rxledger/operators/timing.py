@@ -115,14 +115,15 @@ def restatements(sales: DataFrame, deductions: DataFrame) -> DataFrame:
     # With one row per sale id and month, the calendar bounds how often the join repeats a sale.
     bookings = summarise(dated, ["sale_id", "booked_in"], amount="sum(amount)")
     closed = filled(sales, *CELL, "gross_revenue")
+    counted = summarise(closed, ["sale_id", *CELL], copies="count(*)")
     movements = totals_by(
         [*CELL, "restated_in"],
         closed.select(*CELL, "gross_revenue"),
         project(
-            lookup(closed, bookings, ["sale_id"], "inner"),
+            lookup(counted, bookings, ["sale_id"], "inner"),
             *CELL,
             restated_in="IF(booked_in > sale_month, booked_in, NULL)",
-            deducted="amount",
+            deducted="amount * copies",
         ),
     )
     movements = derive(movements, late_deductions=money_or_zero("deducted"))
