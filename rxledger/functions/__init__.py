@@ -1 +1 @@
-"""Building blocks shared by the operators: exact arithmetic, and joins and windows that withstand hot keys."""
+"""Shared building blocks: exact arithmetic, joins and windows that withstand hot keys, and scratch space."""

@@ -9,7 +9,7 @@ sums of products, which Spark aggregates; no series is ever gathered.
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations_with_replacement, permutations
+from itertools import combinations, combinations_with_replacement, permutations
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ from rxledger.functions.periods import date_literal, months_apart
 from rxledger.functions.scratch import materialise
 from rxledger.sources.schemas import PAIR
 
-# The regressors, as functions of the months from the first forecast month.
+# The regressors, as functions of the months from the first forecast month. Their names are in sorted order.
 TERMS = {"trend": "{} / 12", "wave_a": "sin({} * pi() / 6)", "wave_b": "cos({} * pi() / 6)"}
 # Pulls the coefficients of a brand with little history towards a flat forecast.
 RIDGE = 0.5
@@ -86,8 +86,11 @@ def _brand_coefficients(series: DataFrame) -> DataFrame:
         def entry(row: str, column: str) -> str:
             return f"{row}_level" if column == replaced else "_".join(sorted([row, column]))
 
-        products = [" * ".join(map(entry, TERMS, columns)) for columns in permutations(TERMS)]
-        return "({} - {} - {} + {} + {} - {})".format(*products)
+        def signed_product(columns: tuple[str, ...]) -> str:
+            swaps = sum(first > second for first, second in combinations(columns, 2))
+            return " * ".join([str((-1) ** swaps), *map(entry, TERMS, columns)])
+
+        return " + ".join(map(signed_product, permutations(TERMS)))
 
     weights = {f"{term}_weight": f"try_divide({determinant(term)}, {determinant()})" for term in TERMS}
     return project(pooled, "brand_id", **weights)

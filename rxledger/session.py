@@ -27,7 +27,8 @@ def open_session(local_cores: int | None = None, settings: Mapping[str, str] | N
     """Return the running session, or start one.
 
     With ``local_cores`` Spark runs on this machine, with as many shuffle partitions as cores
-    (0 takes every core). Without it, master and sizing are left to ``spark-submit``.
+    (0 takes every core). Without it, master and sizing are left to ``spark-submit``. Any ``settings``
+    take precedence over the ones above.
     """
     options = dict(SETTINGS)
     if local_cores is not None:
