@@ -9,7 +9,7 @@ from rxledger.operators import dimensions
 from rxledger.operators.divergence import divergence_report
 from rxledger.operators.reports import governed_report, in_reading_order
 from rxledger.plans import daily
-from rxledger.plans.build import FACT, GL_SEED, build, contents, fact_rows, publish
+from rxledger.plans.build import FACT, GL_SEED, build, contents, fact_rows, model_table, publish
 from rxledger.plans.sales_intake import load_sales
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
@@ -68,17 +68,23 @@ def fct_brand_revenue(spark: SparkSession, source: str, target: str | None = Non
 def rpt_governed_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the report that all reporting tools share, and return it by month, brand and country."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
-    report = governed_report(fact_rows(ledgers, warehouse), ledgers.countries)
+    report = governed_report(_governed_fact(ledgers, warehouse), ledgers.countries)
     return in_reading_order(publish(warehouse, "rpt_governed_revenue", report), "sale_month", "brand_id", "country_id")
 
 
 def rpt_metric_divergence(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish every sale's figures under the competing definitions, with the gap in each of five scenarios."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
-    report = divergence_report(fact_rows(ledgers, warehouse), ledgers.receipts, ledgers.returns, ledgers.market)
+    report = divergence_report(_governed_fact(ledgers, warehouse), ledgers.receipts, ledgers.returns, ledgers.market)
     return publish(warehouse, "rpt_metric_divergence", report)
 
 
 def quarantine_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split sales into an accepted and a quarantined table, and return both, the latter with a reason."""
     return stack(load_sales(Ledgers.in_folder(spark, source), Warehouse(spark, target)))
+
+
+def _governed_fact(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
+    """The published fact, with which a report must agree. If there is none, it is computed on the way."""
+    table = model_table(warehouse, FACT)
+    return table.read() if table.exists() else fact_rows(ledgers, warehouse)

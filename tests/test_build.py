@@ -12,6 +12,7 @@ from rxledger.plans import daily
 from rxledger.plans.build import FACT, LAYERS, build, contents, model_table, refresh_fact_months
 from rxledger.plans.sales_intake import load_sales
 from rxledger.queries.sql import statements
+from rxledger.queries.warehouse import fct_brand_revenue, rpt_governed_revenue, rpt_metric_divergence
 from rxledger.sources.schemas import SchemaError
 from tests.comparing import assert_matches_sql
 from tests.samples import arrow_table, month, write_tables
@@ -49,7 +50,8 @@ def test_stopped_build_resumes_with_what_is_missing(ledgers, warehouse, awkward)
 
 
 def test_tables_of_an_earlier_build_do_not_count_as_done(spark, small, ledgers, warehouse, awkward):
-    build(Ledgers.in_folder(spark, small), warehouse)
+    build(Ledgers.in_folder(spark, small), warehouse, calendar=(month(2), month(3)))
+    assert model_table(warehouse, "time_spine").read().count() == 30
     with stop_before_publishing(FACT), pytest.raises(Stop):
         build(ledgers, warehouse)
     assert_matches_sql(model_table(warehouse, FACT).read(), EXPECTED[FACT], small)
@@ -86,6 +88,12 @@ def test_late_market_data_rebuilds_only_its_months(ledgers, warehouse, awkward):
     assert_matches_sql(model_table(warehouse, "rpt_governed_revenue").read(), EXPECTED["rpt_governed_revenue"], awkward)
 
 
+def test_report_published_on_its_own_follows_the_stored_fact(spark, warehouse, awkward, empty):
+    fact = fct_brand_revenue(spark, awkward, warehouse.root)
+    for report in (rpt_governed_revenue, rpt_metric_divergence):
+        assert report(spark, empty, warehouse.root).count() == fact.count() > 0
+
+
 def test_daily_refresh_repeats_nothing_when_run_again(ledgers, warehouse, awkward):
     daily.refresh(ledgers, warehouse)
     quarantined = warehouse.table("quarantine", "gl_changes").read().count()

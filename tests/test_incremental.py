@@ -42,7 +42,10 @@ def test_feed_loads_commute(spark, loads, warehouse, awkward, order):
     assert_matches_sql(merged, EXPECTED["current_general_ledger"], awkward)
 
 
-def test_older_upsert_does_not_revive_a_deleted_cell(ledgers_of, warehouse):
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_older_upsert_does_not_revive_a_deleted_cell(ledgers_of, warehouse, monkeypatch, compact_after):
+    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", compact_after)
+
     def merge(*feed):
         return general_ledger.merge_feed(warehouse, ledgers_of(finance_gl_feed=feed).gl_feed).collect()
 

@@ -18,7 +18,7 @@ from rxledger.streaming.chargebacks import CashChargebacks, DistinctReceipts, Ma
 from rxledger.streaming.inventory import InventoryPosition
 from rxledger.streaming.live_table import arriving_in, store_once
 from rxledger.streaming.revenue import NetRevenue, OpenBreaks
-from tests.comparing import assert_same_rows, database
+from tests.comparing import assert_same_rows, by_key, database
 from tests.samples import arrow_table, awkward_tables, change, month
 from tests.stopping import Stop, stop_before_publishing
 
@@ -166,6 +166,21 @@ def test_stream_can_start_before_the_first_delivery_and_leaves_settings_alone(sp
     assert list(Path(warehouse.root).rglob("*.changelog")), "state should be kept in RocksDB"
 
 
+def test_running_stream_takes_in_files_one_by_one_across_a_compaction(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", 2)
+    live = NetRevenue(warehouse)
+    arriving = arriving_in(spark, str(tmp_path), files_per_batch=1)
+    for number in range(4):
+        deliver(tmp_path, number, raw_returns=[{"return_id": "r", "sale_id": f"s{number % 3}", "return_value": 5}])
+    stream = live.start(arriving, every="100 milliseconds", state_partitions=2)
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert live.table.version().notes["batch"] == 3
+    assert by_key(live.read(), "sale_id", "total_deductions") == {"s0": 10, "s1": 5, "s2": 5}
+
+
 def test_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):
     table = warehouse.table("live", "numbers")
     store_once(table, spark.range(1), batch=3)
