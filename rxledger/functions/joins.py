@@ -3,11 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rxledger.functions.frames import stack, summarise
 
+# A sieve has at most 2^20 words of 64 bits, however many keys go into it.
+SIEVE_ADDRESS_BITS = 20
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. No wanted row is lost.
+
+    Put it before an exact join, which then shuffles little more than the rows that match. The keys
+    are folded into a Bloom filter of fixed size, the only thing broadcast. Beyond some tens of
+    millions of keys it fills up and lets more and more rows through. Null counts as a key.
+    """
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        one = F.lit(1).cast("long")
+        first, second = (F.call_function("shiftleft", one, F.pmod(hashed, size).cast("int")) for size in (64, 61))
+        return F.shiftrightunsigned(hashed, 64 - SIEVE_ADDRESS_BITS), first.bitwiseOR(second)
+
+    word, bits = f"word_{uuid4().hex}", f"bits_{uuid4().hex}"
+    address, mask = place(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)))
+    sieve = wanted.groupBy(address.alias(word)).agg(F.bit_or(mask).alias(bits))
+    address, mask = place(F.xxhash64(*keys))
+    return rows.join(F.broadcast(sieve), (address == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.

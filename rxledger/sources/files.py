@@ -34,11 +34,11 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
