@@ -8,18 +8,19 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.frames import stack, summarise
+from rxledger.functions.frames import quoted, stack, summarise
 
 # A sieve has at most 2^20 words of 64 bits, however many keys go into it.
 SIEVE_ADDRESS_BITS = 20
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. No wanted row is lost.
 
     Put it before an exact join, which then shuffles little more than the rows that match. The keys
     are folded into a Bloom filter of fixed size, the only thing broadcast. Beyond some tens of
-    millions of keys it fills up and lets more and more rows through. Null counts as a key.
+    millions of keys it fills up and lets more and more rows through. With ``how="left_anti"`` the
+    result is the rows that would be dropped.
     """
 
     def place(hashed: Column) -> tuple[Column, Column]:
@@ -28,10 +29,22 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.shiftrightunsigned(hashed, 64 - SIEVE_ADDRESS_BITS), first.bitwiseOR(second)
 
     word, bits = f"word_{uuid4().hex}", f"bits_{uuid4().hex}"
-    address, mask = place(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)))
+    types = dict(rows.dtypes)
+    address, mask = place(F.xxhash64(*(F.col(key).cast(types[key]) for key in keys)))
     sieve = wanted.groupBy(address.alias(word)).agg(F.bit_or(mask).alias(bits))
     address, mask = place(F.xxhash64(*keys))
-    return rows.join(F.broadcast(sieve), (address == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")
+    return rows.join(F.broadcast(sieve), (address == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask), how)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``. The others are mostly dropped before the shuffle."""
+    return sift(rows, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi").select(*map(quoted, rows.columns))
+
+
+def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``unwanted``. They are read twice, so that most of them need no shuffle."""
+    doubtful = sift(rows, unwanted, keys).join(unwanted.select(*keys), list(keys), "left_anti")
+    return sift(rows, unwanted, keys, "left_anti").union(doubtful.select(*map(quoted, rows.columns)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -17,6 +17,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
