@@ -44,6 +44,13 @@ def sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None) -> n
     return totals
 
 
+def digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """A 128-bit digest of each sequence of hashes, whatever their order."""
+    halves = np.stack([sums(hashes.view(np.uint64), bounds), sums(mix(hashes), bounds)], axis=1)
+    offsets = np.arange(len(bounds), dtype=np.int32) * 16
+    return pa.Array.from_buffers(pa.binary(), len(halves), [None, pa.py_buffer(offsets), pa.py_buffer(halves.tobytes())])
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Marks each element that differs from the one before it."""
     starts = np.ones(len(values), bool)
@@ -51,6 +58,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value would stand in a sorted array, and whether it is there."""
+    places = known.searchsorted(values)
+    return places, known.take(places, mode="clip") == values if len(known) else np.zeros(len(values), bool)
+
+
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Sequences as an Arrow list column. Spark has no unsigned type, so hashes keep their bits as signed longs."""
     signed = values.view(np.int64) if values.dtype == np.uint64 else values

@@ -7,8 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import html_text
+from rxledger.functions.frames import project
+from rxledger.functions.joins import lookup
+from rxledger.functions.scratch import materialise, new_folder
+from rxledger.llm import html_text, web_archives
 from rxledger.llm.byte_pairs import Tokenizer, Vocabulary
+from rxledger.llm.decontamination import Decontamination
+from rxledger.llm.jaccard import JaccardJoin
+from rxledger.llm.language_id import LanguageIdentifier
+from rxledger.llm.line_dedup import LineDedup
+from rxledger.llm.pivot_search import PivotIndex, quantise
+from rxledger.llm.sharding import plan_shards
+from rxledger.llm.toxicity import ClassifierChain
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -22,6 +32,11 @@ def open_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer(spark, Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ClassifierChain:
+    """The chain for labels of ``quality`` and ``toxic``. It judges first whether a text is junk, then whether it is toxic."""
+    return ClassifierChain.fit(documents, project(labels, "doc_id", "toxic", junk="1 - quality"), ["junk", "toxic"])
+
+
 def token_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give the token count and a digest of each form."""
     tokenizer = open_tokenizer(spark, tokenizer_folder)
@@ -38,3 +53,69 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_table(spark, source, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin().groups(read_table(spark, source, "documents"))
+
+
+def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
+    """Place every document in one of the shards of nearly equal bytes, by language, source and length."""
+    plan = plan_shards(read_table(spark, source, "documents"), ["lang", "source", "n_chars"], shards=shards)
+    return plan.selectExpr(
+        "doc_id", "size", "checksum AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def best_matching_vectors(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """For every hundredth embedding, find among all the others those of the highest inner product."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", quantise("embedding", 1024).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k)
+
+
+def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Cut from every document the lines that repeat an earlier line of the corpus, give or take one word."""
+    return LineDedup().clean(read_table(spark, source, "documents").select("doc_id", "text"), count_as="lines_removed")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Say of every document whether it holds half or more of a benchmark item, in any order."""
+    return Decontamination().verdicts(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them so that the rest can check it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, source, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    identifier = LanguageIdentifier.fit(documents.where("NOT held_out"))
+    judged = documents.select("doc_id", "held_out", identifier.identify("text").alias("verdict"))
+    rejected = "verdict.language != verdict.nearest"
+    return project(judged, "doc_id", "held_out", lang_pred="verdict.nearest", score="verdict.score", rejected=rejected)
+
+
+def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive every page, each large payload only once, and account for each page from what the packages hold."""
+    folder = target or new_folder(spark, "archives")
+    web_archives.write_packages(read_table(spark, source, "pages"), folder)
+    records = web_archives.read_records(web_archives.read_indexes(web_archives.list_packages(spark, folder)))
+    held = "struct(bigint(page_id) AS page_id, bigint(length(payload)) AS bytes, sha1(payload) AS digest)"
+    records = materialise(project(records, "record_id", "record_type", "refers_to", held=held))
+    responses = project(records.where("record_type = 'response'"), refers_to="record_id", original="held").distinct()
+    revisits = lookup(records.where("record_type = 'revisit'"), responses, ["refers_to"])
+    return project(
+        records.where("record_type = 'response'").unionByName(revisits, allowMissingColumns=True),
+        "held.page_id",
+        payload_bytes="coalesce(original, held).bytes",
+        payload_digest="coalesce(original, held).digest",
+        record_type="record_type",
+        refers_to="original.page_id",
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn toxicity from the labelled documents, and judge every document."""
+    documents = read_table(spark, source, "documents")
+    chain = fit_toxicity(documents, read_table(spark, source, "labels"))
+    scored = documents.select("doc_id", chain.probabilities("text").alias("chance"))
+    return project(scored, "doc_id", toxic="chance.toxic > 0.5", p_toxic="chance.toxic", p_junk="chance.junk")

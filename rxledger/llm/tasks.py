@@ -44,7 +44,7 @@ def map_stream(
 ) -> DataFrame:
     """Pass each partition through ``work`` as a stream of batches."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: work(batches), schema)
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
