@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -34,6 +35,7 @@ CONTAINERS = frozenset("article body center div html main section td".split())
 PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
 GROUPS = frozenset("address details dl fieldset figure hgroup hr ol table tbody tfoot thead tr ul".split())
 BLOCKS = FURNITURE | CONTAINERS | PROSE | GROUPS
+WHOLE_PAGE = frozenset("html body".split())
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Words in a class, id or ARIA role that name something other than the article.
@@ -51,6 +53,8 @@ QUALIFIERS = frozenset("and category has no tag with without".split())
 OUTSIDE_ARTICLE = 0.05
 # A region is content if its dense text is at least this share of the richest region's.
 REGION_SHARE = 0.3
+# How many wrappers may lie between a part of an article and the whole.
+WRAPPER_DEPTH = 4
 
 
 @dataclass(slots=True, eq=False)
@@ -58,6 +62,7 @@ class Element:
     """An open or closed element, with what it inherits from those around it."""
 
     tag: str
+    style: str = ""
     # The nearest block element, which may be this one, and the nearest container around that block.
     block: str = ""
     container: Element | None = None
@@ -69,6 +74,10 @@ class Element:
     first_line: int = 0
     end_line: int | None = None
 
+    @property
+    def lines(self) -> slice:
+        return slice(self.first_line, self.end_line)
+
 
 @dataclass(slots=True)
 class Line:
@@ -145,14 +154,15 @@ class LineReader(HTMLParser):
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
         words, hidden = {tag} & FURNITURE - {"form"}, False
-        if attributes and tag not in ("html", "body", "main"):
+        if attributes and tag not in WHOLE_PAGE and tag != "main":
             words |= _furniture_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
             hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         if parent.article or tag in PROSE:
             # An article's own header holds its title.
             words -= {"header"}
 
-        child = Element(tag, parent.block, parent.container, parent.article, first_line=len(self.lines))
+        child = Element(tag, attributes.get("class") or "", parent.block, parent.container, parent.article)
+        child.first_line = len(self.lines)
         child.unseen = parent.unseen or hidden or tag in UNSEEN
         child.furniture = bool(words) or (parent.furniture and tag != "main")
         # Some sites wrap the whole page in a form.
@@ -222,17 +232,47 @@ def content_lines(lines: list[Line], sigma: float) -> list[Line]:
     weights = {region: dense[numbers].sum() for region, numbers in regions.items()}
     least = REGION_SHARE * max(weights.values(), default=0)
 
-    selected = np.zeros(len(lines), bool)
+    selected, whole_of = np.zeros(len(lines), bool), _widener(lines)
     for region, numbers in regions.items():
         if weights[region] < least:
             continue
-        if region is None or region.tag in ("html", "body"):
+        if region is None or region.tag in WHOLE_PAGE:
             selected[_with_adjoining_prose(lines, numbers[0], numbers[-1] + 1)] = True
         else:
-            selected[region.first_line : region.end_line] = True
+            selected[whole_of(region).lines] = True
     return [line for line, chosen in zip(lines, selected) if chosen and _belongs(line)]
 
 
+def _widener(lines: list[Line]) -> Callable[[Element], Element]:
+    """Finds the whole article that a region without a title is part of.
+
+    That is the element around it, as long as this adds only prose of its own and parts that look alike.
+    """
+
+    @cache
+    def holds_only(whole: Element, tag: str, style: str) -> bool:
+        return all(line.is_furniture or is_part(line, whole, tag, style) for line in lines[whole.lines])
+
+    def is_part(line: Line, whole: Element, tag: str, style: str) -> bool:
+        part = line.element.container
+        for _ in range(WRAPPER_DEPTH):
+            if part is None or part is whole:
+                return line.element.block in PROSE and _belongs(line)
+            if part.container is whole:
+                return (part.tag, part.style) == (tag, style) and _belongs(line)
+            part = part.container
+        return False
+
+    @cache
+    def whole_of(region: Element, depth: int = WRAPPER_DEPTH) -> Element:
+        around, has_title = region.container, any(line.element.block == "h1" for line in lines[region.lines])
+        if has_title or not depth or not around or around.tag in WHOLE_PAGE:
+            return region
+        return whole_of(around, depth - 1) if holds_only(around, region.tag, region.style) else region
+
+    return whole_of
+
+
 def _belongs(line: Line) -> bool:
     """Within a region, only furniture and rows of links are left out. A linked paragraph or heading is no such row."""
     element = line.element
