@@ -18,11 +18,13 @@ import gzip
 import hashlib
 import json
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import chain, groupby
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
@@ -125,7 +127,7 @@ def write_packages(
     Each attempt of a task writes under new names, and Spark commits only the successful attempt's part of
     the manifest. What a lost executor leaves behind is therefore never read.
     """
-    root = Location(pages.sparkSession, folder).uri()
+    root = Location(pages.sparkSession, folder).absolute()
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = project(pages, "page_id", url="make_valid_utf8(url)", payload="CAST(coalesce(html, '') AS binary)")
     payloads = payloads.withColumn("digest", F.sha1("payload"))
@@ -231,9 +233,9 @@ def _capture_record(capture: dict, uri: str, date: str) -> bytes:
     return format_record(fields, head)
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's scheme for S3 has another name in Arrow."""
-    return FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow wants escaped what Spark leaves as it is, and has another name for the scheme of S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", re.sub("^/", "file:/", path)), safe="/:@"))
 
 
 @contextmanager
