@@ -14,6 +14,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as it must be written inside a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions.
 

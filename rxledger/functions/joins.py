@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that shuffle little when few rows match, and stay balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,22 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.frames import quoted, stack, summarise
+from rxledger.functions.frames import derive, project, quoted, stack, summarise
 
 # A sieve has at most 2^20 words of 64 bits, however many keys go into it.
 SIEVE_ADDRESS_BITS = 20
 
+# A key is hot from about this many rows, which a sample of one row in 256 shows reliably.
+HOT_KEY_ROWS = 4096
+SAMPLE_ONE_IN = 256
+ROWS_PER_PIECE = 1024
+# Only the hottest keys are salted. Any further one holds under 1 / 128 of the rows, and is left to adaptive execution.
+SALTED_KEYS = 128
+REMEMBERED_SAMPLES = 512
+
+# The hot keys by application and plan. They only balance a join, so an outdated sample changes no result.
+_samples: dict[tuple[str, int], dict[int, int]] = {}
+
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. No wanted row is lost.
@@ -47,18 +58,31 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
     return sift(rows, unwanted, keys, "left_anti").union(doubtful.select(*map(quoted, rows.columns)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
 
-    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution can split
-    a hot key of ``rows`` over many tasks, but only if both sides come straight from a shuffle and
-    no later step counts on the join's partitioning. That fails for a table that was just grouped by
-    the same keys. Joining on a hash of the keys as well gives the join shuffles of its own. It also
-    lets the sort compare one integer instead of ids that share a long prefix.
+    The rows of each hot key, null included, are salted over many tasks, and the table's row for it is
+    repeated in each. Hot keys are found by a small job that samples the key columns at once. Where ``rows``
+    is costly to compute, pass as ``like`` a cheaper DataFrame with about the same keys. Without
+    a hot key this is a plain join, and a table that was just grouped by the keys is not shuffled again.
     """
-    hashed = f"xxhash64({', '.join(keys)}) AS key_hash"
-    joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    if not (pieces := _pieces(rows if like is None else like, keys)):
+        return rows.join(table, list(keys), how)
+    return _scattered(rows, pieces, "salt").join(_repeated(table, pieces, "salt"), [*keys, "salt"], how).drop("salt")
+
+
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. Its pairs are cut into a grid of tasks."""
+    salts, by_left, by_right = [], _pieces(left, keys), _pieces(right, keys)
+    if by_left:
+        salts.append("left_salt")
+        left, right = _scattered(left, by_left, "left_salt"), _repeated(right, by_left, "left_salt")
+    if by_right:
+        salts.append("right_salt")
+        left, right = _repeated(left, by_right, "right_salt"), _scattered(right, by_right, "right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def totals_by(keys: Sequence[str], *entries: DataFrame) -> DataFrame:
@@ -67,9 +91,42 @@ def totals_by(keys: Sequence[str], *entries: DataFrame) -> DataFrame:
     return summarise(stacked, keys, **{name: f"sum({name})" for name in stacked.columns if name not in keys})
 
 
-def attach_totals(rows: DataFrame, keys: Sequence[str], *entries: DataFrame) -> DataFrame:
+def attach_totals(rows: DataFrame, keys: Sequence[str], *entries: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
 
-    The totals grow with the ledgers, so they are never broadcast, however small their compressed files look.
+    The totals grow with the ledgers, so they are never broadcast, however small their compressed files
+    look. A hash leads the keys, so that sorting compares one integer and not ids that share a long prefix.
     """
-    return lookup(rows, totals_by(keys, *entries).hint("merge"), keys)
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        return derive(frame, key_hash=f"xxhash64({', '.join(keys)})")
+
+    led = ["key_hash", *keys]
+    totals = totals_by(led, hashed(stack(entries))).hint("merge")
+    return lookup(hashed(rows), totals, led, like=None if like is None else hashed(like)).drop("key_hash")
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of tasks over which a row's key should be spread, or None if no key is hot."""
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    hashes = project(rows, key_hash=hashed)
+    plan = spark.sparkContext.applicationId, hashes.semanticHash()
+    if (hot := _samples.get(plan)) is None:
+        sample = hashes.sample(1 / SAMPLE_ONE_IN, seed=0)
+        sizes = summarise(sample, ["key_hash"], size=f"count(*) * {SAMPLE_ONE_IN}").where(f"size >= {HOT_KEY_ROWS}")
+        if len(_samples) >= REMEMBERED_SAMPLES:
+            _samples.clear()
+        hot = _samples[plan] = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS))
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = ", ".join(f"{key_hash}L, {min(size // ROWS_PER_PIECE, most)}" for key_hash, size in hot.items())
+    return f"coalesce(try_element_at(map({entries}), {hashed}), 1)" if hot else None
+
+
+def _scattered(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
+    """A salt does not depend on the order of the rows, so a task that is run again deals them out alike."""
+    return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {pieces}) AS {salt}")
+
+
+def _repeated(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}")

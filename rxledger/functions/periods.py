@@ -15,6 +15,12 @@ def date_literal(day: date) -> str:
     return f"DATE'{day.isoformat()}'"
 
 
+def add_months(month: date, count: int) -> date:
+    """The first day of a later or earlier month, kept within the years that Python can hold."""
+    years, months = divmod(min(max(12 * month.year + month.month - 1 + count, 12), 12 * 9999 + 11), 12)
+    return date(years, months + 1, 1)
+
+
 def month_number(day: str) -> str:
     """A running count of months, in which neighbouring months differ by one across year ends."""
     return f"(year({day}) * 12 + month({day}))"

@@ -81,7 +81,7 @@ def stray_entries(ledgers: Ledgers) -> DataFrame:
 
     known = summarise(ledgers.sales, ["sale_id"], is_known="true", first_sold="min(sale_month)")
     judged = project(
-        lookup(suspects, known, ["sale_id"]),
+        lookup(suspects, known, ["sale_id"], like=entries),
         "ledger",
         "entry_id",
         "sale_id",
