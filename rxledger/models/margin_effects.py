@@ -2,83 +2,64 @@
 
 This is weighted least squares with one unknown per brand and one per country. For given country
 effects, a brand's best effect is just its weighted mean residual. Substituting that leaves one
-equation per country, however many brands there are. Spark sums up those equations, and solving
-them gives the exact fit without iterating.
+equation per country with sales, however many brands there are. Spark sums up those equations, and
+solving them gives the exact fit without iterating.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxledger.functions.frames import derive, project, summarise
-from rxledger.functions.joins import lookup
 from rxledger.functions.scratch import materialise
+from rxledger.functions.windows import over
 from rxledger.sources.schemas import PAIR
 
-# The equations form a square matrix with a row per listed country, which has to stay small.
-MAX_COUNTRIES = 1_000
-
 
 def fit_margins(fact: DataFrame, brands: DataFrame, countries: DataFrame) -> DataFrame:
     """The margin of each listed brand in each listed country, beside the one that the two effects predict."""
-    listed = [country for (country,) in countries.select("country_id").head(MAX_COUNTRIES + 1)]
-    if len(listed) > MAX_COUNTRIES:
-        raise ValueError(f"The country lookup has more than {MAX_COUNTRIES} rows")
-
     pairs = summarise(
         fact.where("gross_revenue > 0"),
         PAIR,
         sale_rows="count(*)",
         margin_pct="double(sum(net_revenue)) * 100 / double(sum(gross_revenue))",
     )
-    numbered = pairs.withColumn(
-        "country", F.array_position(F.lit(sorted(listed)).cast("array<string>"), F.col("country_id")).cast("int")
-    )
-    per_brand = summarise(
-        numbered.where("country > 0"),
-        ["brand_id"],
-        markets="collect_list(struct(country, country_id, sale_rows, margin_pct))",
-        brand_rows="sum(sale_rows)",
-        brand_margin="sum(sale_rows * margin_pct) / sum(sale_rows)",
-    )
-    per_brand = materialise(lookup(per_brand, brands.select("brand_id"), ["brand_id"], "left_semi"))
-
-    effects = f"array({', '.join(f'{effect}D' for effect in _country_effects(per_brand, len(listed)))})"
-    weighted = f"(total, market) -> total + market.sale_rows * element_at({effects}, market.country)"
-    fitted = derive(per_brand, brand_effect=f"brand_margin - aggregate(markets, 0D, {weighted}) / brand_rows")
+    listed = pairs.join(countries, "country_id", "left_semi").join(brands, "brand_id", "left_semi")
+    # A brand is at most one row per listed country by now.
+    in_brand = over(["brand_id"])
+    weighted = derive(listed, share=f"sale_rows / sum(sale_rows) {in_brand}")
+    weighted = materialise(derive(weighted, brand_margin=f"sum(share * margin_pct) {in_brand}"))
     return project(
-        fitted.selectExpr("brand_id", "brand_effect", "inline(markets)"),
+        weighted.join(_country_effects(weighted), "country_id"),
         *PAIR,
         "sale_rows",
         "margin_pct",
-        expected_margin_pct=f"brand_effect + element_at({effects}, country)",
+        expected_margin_pct=f"brand_margin + effect - sum(share * effect) {in_brand}",
     )
 
 
-def _country_effects(per_brand: DataFrame, size: int) -> list[float]:
-    """Solve for the effects of countries 1 to ``size``.
+def _country_effects(weighted: DataFrame) -> DataFrame:
+    """The ``effect`` of each country.
 
     A country's ``excess`` is how far its margins lie above their brands' means. That must equal how far
-    its effect lies above those of the other countries, each weighted by the ``links`` of shared brands.
+    its effect lies above those of the other countries, each weighted by the ``link`` of their shared brands.
     """
-    numbers = range(1, size + 1)
-    spread = derive(
-        per_brand,
-        rows_by_country="map_from_arrays(markets.country, markets.sale_rows)",
-        mix=f"transform(sequence(1, {size}), country -> coalesce(rows_by_country[country], 0) / brand_rows)",
-    )
-    equations = summarise(
-        spread.selectExpr("brand_margin", "mix", "inline(markets)"),
-        ["country"],
+    others = project(weighted, "brand_id", other="country_id", other_share="share")
+    terms = summarise(
+        weighted.join(others, "brand_id"),
+        ["country_id", "other"],
+        link="sum(sale_rows * other_share)",
         excess="sum(sale_rows * (margin_pct - brand_margin))",
-        links=f"array({', '.join(f'sum(sale_rows * element_at(mix, {number}))' for number in numbers)})",
-    )
-    links, excess = np.zeros((size, size)), np.zeros(size)
-    for country, its_excess, its_links in equations.collect():
-        excess[country - 1], links[country - 1] = its_excess, its_links
+    ).toArrow()
+    countries = pc.unique(terms["country_id"]).sort()
+    rows, columns = (pc.index_in(terms[name], countries).to_numpy() for name in ("country_id", "other"))
+    links, excess = np.zeros((2, len(countries), len(countries)))
+    links[rows, columns], excess[rows, columns] = terms["link"], terms["excess"]
 
     # Only differences between linked countries are determined, and any least-squares solution fits alike.
     np.fill_diagonal(links, 0)
-    return np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, excess, rcond=1e-13)[0].tolist()
+    effects = np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, excess.diagonal(), rcond=1e-13)[0]
+    return weighted.sparkSession.createDataFrame(pa.table({"country_id": countries, "effect": effects}))

@@ -8,10 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from rxledger.functions.frames import derive, filled, project, stack, summarise
 from rxledger.functions.joins import lookup
@@ -21,75 +18,30 @@ from rxledger.sources.schemas import CELL
 SIGMAS = 3.0
 # Keeps floating-point noise from singling out rows of a brand whose rates are all equal.
 SLACK = 1e-9
-# Spreads even a small input over the available cores.
-MIN_BUNDLES = 32
 
 
-def clip_govt_rebates(fact: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+def clip_govt_rebates(fact: DataFrame) -> DataFrame:
     """The sales whose government rebate rate is clipped within their brand, and in which pass.
 
-    Brands of ordinary size are bundled and finished inside one task each, in a single shuffle. A
-    brand with more than ``rows_per_task`` sales is clipped by distributed aggregation, one scan per pass.
+    Each pass is an aggregation and a join over all brands at once, so no brand has to fit in one task.
+    A brand that loses nothing is settled and leaves, which makes every pass smaller than the last.
     """
     rebated = filled(fact, "brand_id").where("gross_revenue > 0 AND govt_rebate_amount != 0")
     rates = materialise(
         project(rebated, "sale_id", *CELL, rebate_rate="double(govt_rebate_amount) / double(gross_revenue)")
     )
-    sizes = summarise(rates, ["brand_id"], size="count(*)")
-    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    bundles = total // rows_per_task + MIN_BUNDLES
-    if largest <= rows_per_task:
-        return _clip_within_tasks(rates, bundles)
-
-    large = materialise(sizes.where(f"size > {rows_per_task}").select("brand_id"))
-    ordinary = lookup(rates, large, ["brand_id"], "left_anti")
-    clipped = stack([_clip_within_tasks(ordinary, bundles), _clip_across_tasks(rates, large)])
-    return clipped.select(*rates.columns, "removed_in_round")
-
-
-def _clip_within_tasks(rates: DataFrame, bundles: int) -> DataFrame:
-    def clip(sales: pa.Table) -> pa.Table:
-        brands = sales["brand_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        values = sales["rebate_rate"].to_numpy()
-        removed_in = np.zeros(len(values), np.int32)
-        unsettled, number = np.arange(len(values)), 1
-        while len(unsettled):
-            brand, rate = brands[unsettled], values[unsettled]
-            size = np.bincount(brand)[brand]
-            distance = np.abs(rate - np.bincount(brand, rate)[brand] / size)
-            outlying = distance > SIGMAS * np.sqrt(np.bincount(brand, distance**2)[brand] / size) + SLACK
-            removed_in[unsettled[outlying]] = number
-            brand_changed = np.bincount(brand, outlying)[brand] > 0
-            unsettled, number = unsettled[brand_changed & ~outlying], number + 1
-        marked = sales.drop_columns("bundle").append_column("removed_in_round", pa.array(removed_in))
-        return marked.filter(removed_in > 0)
-
-    schema = StructType(list(rates.schema)).add("removed_in_round", "integer")
-    return derive(rates, bundle=f"pmod(xxhash64(brand_id), {bundles})").groupBy("bundle").applyInArrow(clip, schema)
-
-
-def _clip_across_tasks(rates: DataFrame, brands: DataFrame) -> DataFrame:
-    """A brand's remaining rates always form an interval, so only its two ends are kept from pass to pass."""
-    fences = derive(brands, low="double('-inf')", high="double('inf')")
-    passes = []
+    remaining, removed = rates, []
     for number in count(1):
-        remaining = lookup(rates, fences, ["brand_id"], "inner").where("rebate_rate BETWEEN low AND high")
-        reach = f"({SIGMAS} * stddev_pop(rebate_rate) + {SLACK})"
-        narrowed = summarise(
+        spreads = summarise(
             remaining,
             ["brand_id"],
-            low=f"greatest(max(low), avg(rebate_rate) - {reach})",
-            high=f"least(max(high), avg(rebate_rate) + {reach})",
-            lowest="min(rebate_rate)",
-            highest="max(rebate_rate)",
+            mean="avg(rebate_rate)",
+            reach=f"{SIGMAS} * stddev_pop(rebate_rate) + {SLACK}",
+            furthest="greatest(max(rebate_rate) - avg(rebate_rate), avg(rebate_rate) - min(rebate_rate))",
         )
-        cutting = narrowed.where("lowest < low OR highest > high")
-        fences = materialise(project(cutting, "brand_id", "low", "high", number=str(number)))
-        passes.append(fences)
-        if fences.isEmpty():
-            break
-
-    by_brand = summarise(stack(passes), ["brand_id"], fences="collect_list(struct(number, low, high))")
-    first_crossed = "array_min(filter(fences, fence -> rebate_rate NOT BETWEEN fence.low AND fence.high).number)"
-    judged = project(lookup(rates, by_brand, ["brand_id"], "inner"), *rates.columns, removed_in_round=first_crossed)
-    return filled(judged, "removed_in_round")
+        unsettled = lookup(remaining, spreads.where("furthest > reach"), ["brand_id"], "inner", like=rates)
+        judged = materialise(project(unsettled, *rates.columns, is_outlier="abs(rebate_rate - mean) > reach"))
+        removed.append(derive(judged.where("is_outlier").drop("is_outlier"), removed_in_round=str(number)))
+        if judged.isEmpty():
+            return stack(removed)
+        remaining = judged.where("NOT is_outlier").drop("is_outlier")

@@ -45,7 +45,7 @@ def test_rebate_outliers_match_brute_force(spark, source):
     assert_same_rows(estimates.clip_rebate_outliers(spark, source).collect(), clipped_one_by_one(rates.fetchall()))
 
 
-def test_large_brand_is_clipped_across_tasks_with_the_same_result(ledgers_of):
+def test_errors_that_mask_each_other_are_clipped_pass_by_pass(ledgers_of):
     draw = random.Random(3)
     amounts = {
         "large": [draw.randrange(190, 210) for _ in range(300)] + [1, 400, 3_000, -80_000, 9_000_000],
@@ -59,7 +59,7 @@ def test_large_brand_is_clipped_across_tasks_with_the_same_result(ledgers_of):
     )
     expected = clipped_one_by_one([(*row[:-1], row[-1] / 1000) for row in rows])
     assert max(row[-1] for row in expected) == 4
-    assert_same_rows(clip_govt_rebates(gross_to_net(ledgers), rows_per_task=100).collect(), expected)
+    assert_same_rows(clip_govt_rebates(gross_to_net(ledgers)).collect(), expected)
 
 
 def assert_least_squares_fit(fitted):
@@ -93,6 +93,19 @@ def test_margin_effects_with_countries_that_share_no_brand(ledgers_of):
     assert_least_squares_fit(fit_margins(gross_to_net(ledgers), ledgers.brands, ledgers.countries))
 
 
+def test_margin_effects_with_over_a_thousand_countries(ledgers_of):
+    places = [(brand_id, f"C{number}") for number in range(1001) for brand_id in ("AB" if number < 20 else "A")]
+    ledgers = ledgers_of(
+        raw_sales=[{"sale_id": str(n), "brand_id": b, "country_id": c, "gross_revenue": 100} for n, (b, c) in enumerate(places)],
+        raw_returns=[{"return_id": "r", "sale_id": str(n), "return_value": n * n % 37} for n in range(len(places))],
+        brand_lookup=map(brand, "AB"),
+        country_lookup=[country(f"C{number}") for number in range(1200)],
+    )
+    fitted = fit_margins(gross_to_net(ledgers), ledgers.brands, ledgers.countries)
+    assert fitted.count() == len(places)
+    assert_least_squares_fit(fitted)
+
+
 def test_every_listed_brand_gets_a_profile_and_a_segment(spark, source):
     segmented = estimates.cluster_deduction_profiles(spark, source)
     assert_matches_sql(segmented.drop("segment"), EXPECTED["deduction_profiles"], source)
