@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from rxledger.functions.periods import GRAINS
-from rxledger.operators.checks import run_fact_tests
+from rxledger.operators.checks import Check, run_fact_tests
 from rxledger.operators.divergence import SCENARIOS
 from rxledger.operators.metrics import METRICS, query_metrics
-from rxledger.plans import build, daily, general_ledger, late_deductions
-from rxledger.plans.dashboard import scenario_page
+from rxledger.operators.reports import brand_names
+from rxledger.plans import build, catalog, daily, general_ledger, late_deductions, quality
+from rxledger.plans.dashboard import scenario_page, serve
 from rxledger.queries.catalogue import catalogue
 from rxledger.session import open_session
-from rxledger.sources.gl_records import read_gl_csv
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 from rxledger.streaming.chargebacks import CashChargebacks, DistinctReceipts, MatchedChargebacks
@@ -53,7 +56,7 @@ def _build(options: Namespace) -> None:
     """Publish all tables from the raw ledgers."""
     ledgers, warehouse = _ledgers(options), _warehouse(options)
     if options.gl_csv:
-        ledgers = ledgers.replacing(finance_gl=read_gl_csv(warehouse.spark, options.gl_csv))
+        ledgers = ledgers.replacing(finance_gl=general_ledger.load_csv(warehouse, options.gl_csv))
     written = build.build(ledgers, warehouse, options.resume)
     print(f"Published {', '.join(written) or 'nothing'}")
 
@@ -65,13 +68,24 @@ def _seed(options: Namespace) -> None:
 
 def _test(options: Namespace) -> bool:
     """Run the twelve data tests on the published fact and general ledger."""
-    ledgers, gl = _ledgers(options), _published(options, build.GL_SEED)
-    results = run_fact_tests(_published(options, build.FACT), ledgers.brands, ledgers.countries, gl).collect()
+    references = _ledgers(options).replacing(finance_gl=_published(options, build.GL_SEED))
+    results = run_fact_tests(_published(options, build.FACT), references).collect()
     for name, failures, passed in sorted(results):
         print(f"{name:40} {'ok' if passed else f'{failures} failures'}")
     return not all(result.passed for result in results)
 
 
+def _check(options: Namespace) -> bool:
+    """Run declared tests on any published tables and views, and store what fails them."""
+    checks = quality.WAREHOUSE_CHECKS
+    if options.declared:
+        checks = [Check(**entry) for entry in json.loads(options.declared.read_text(encoding="utf-8"))]
+    results = quality.run_checks(_warehouse(options), checks).collect()
+    for model, kind, column, failures, _, passed in sorted(results):
+        print(f"{model:25}{kind:19}{column:28}{'ok' if passed else f'{failures} failures'}")
+    return not all(result.passed for result in results)
+
+
 def _refresh(options: Namespace) -> bool:
     """Apply the general ledger feed, rebuild, test and record alerts."""
     alerts = daily.refresh(_ledgers(options), _warehouse(options))
@@ -80,7 +94,7 @@ def _refresh(options: Namespace) -> bool:
 
 
 def _rebuild_months(options: Namespace) -> None:
-    """Rebuild some months of the fact, then the reports."""
+    """Rebuild some months of the fact, then the dimensions and the reports."""
     ledgers, warehouse = _ledgers(options), _warehouse(options)
     build.refresh_fact_months(ledgers, warehouse, options.months)
     build.build(ledgers, warehouse, resume=True)
@@ -115,22 +129,29 @@ def _metrics(options: Namespace) -> None:
 
 
 def _dashboard(options: Namespace) -> None:
-    """Show one divergence scenario from the published reports."""
-    for title, panel in scenario_page(_warehouse(options), options.scenario, options.brands)._asdict().items():
-        print(title.replace("_", " ").capitalize())
-        panel.show(truncate=False)
+    """Write the whole dashboard from the published reports, or show the first rows of its panels."""
+    warehouse, scenarios = _warehouse(options), options.scenarios or list(SCENARIOS)
+    if options.output:
+        print(f"Wrote {', '.join(serve(warehouse, options.output, scenarios, options.brands))}")
+        return
+    brand_names(_published(options, build.FACT)).show(truncate=False)
+    for scenario in scenarios:
+        for title, panel in scenario_page(warehouse, scenario, options.brands)._asdict().items():
+            print(title.replace("_", " ").capitalize())
+            panel.show(truncate=False)
 
 
 def _sql(options: Namespace) -> None:
-    """Run Spark SQL over the published tables."""
-    warehouse = _warehouse(options)
-    build.register_tables(warehouse)
-    _deliver(warehouse.spark.sql(options.statement), options)
+    """Run Spark SQL over the published tables and staging views, named as layer.model."""
+    _deliver(catalog.run_sql(_warehouse(options), options.statement), options)
 
 
 def _run(options: Namespace) -> None:
-    """Run a ready-made query straight on the raw ledgers."""
-    _deliver(catalogue()[options.query](open_session(), options.source), options)
+    """Run a ready-made query or job."""
+    query, chosen = catalogue()[options.query], {"target": options.target} if options.target else {}
+    if chosen and "target" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.query} reads only the ledgers and takes no --target")
+    _deliver(query(open_session(), options.source, **chosen), options)
 
 
 def _list(options: Namespace) -> None:
@@ -140,7 +161,7 @@ def _list(options: Namespace) -> None:
         print(f"  {name:33}{query.__doc__.splitlines()[0]}")
     print("Metrics")
     for name, metric in METRICS.items():
-        print(f"  {name:33}{metric.description}")
+        print(f"  {name:33}{metric.label}. {metric.description}")
 
 
 def _parser() -> ArgumentParser:
@@ -161,6 +182,8 @@ def _parser() -> ArgumentParser:
 
     command("seed", _seed, "--target").add_argument("csv", help="a CSV file or a folder of them")
     command("test", _test, *both)
+    check = command("check", _check, "--target")
+    check.add_argument("--declared", type=Path, help="JSON list of tests, each a model, kind, column and maybe accepted")
     command("refresh", _refresh, *both)
     command("rebuild-months", _rebuild_months, *both).add_argument("months", nargs="+", type=_month, metavar="yyyy-MM")
     command("merge-load", _merge_load, *both).add_argument("number", type=int, help="the load's number")
@@ -178,11 +201,14 @@ def _parser() -> ArgumentParser:
     metrics.add_argument("--where", help="a Spark SQL condition on the fact")
 
     dashboard = command("dashboard", _dashboard, "--target")
-    dashboard.add_argument("scenario", choices=SCENARIOS)
+    dashboard.add_argument("scenarios", nargs="*", metavar="scenario", help=f"any of {', '.join(SCENARIOS)}, or all")
+    dashboard.add_argument("--output", help="folder to write every panel to, whole, in place of earlier ones")
     dashboard.add_argument("--brands", nargs="+", metavar="name")
 
     command("sql", _sql, "--target", "--output").add_argument("statement")
-    command("run", _run, "--source", "--output").add_argument("query", choices=catalogue(), metavar="query")
+    run = command("run", _run, "--source", "--output")
+    run.add_argument("query", choices=catalogue(), metavar="query")
+    run.add_argument("--target", help="the warehouse that the query publishes to or reads from")
     command("list", _list)
     return parser
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,32 @@ from pyspark.sql import functions as F
 from rxledger.functions.frames import derive, filled, project, quoted, stack, summarise
 from rxledger.functions.joins import lookup
 from rxledger.operators.reconciliation import TOLERANCE, find_breaks
-from rxledger.operators.revenue import SALE_IDENTITY
+from rxledger.operators.revenue import FACT, SALE_IDENTITY
+from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.schemas import CELL
 
 REQUIRED_IN_FACT = (*SALE_IDENTITY, "gross_revenue", "net_revenue", "units_sold", "market_share_pct_sub_class")
 REQUIRED_IN_SALES = (*SALE_IDENTITY, "paid_units_shipped", "gross_revenue")
+# The table that lists the accepted values of each id.
+LOOKUPS = {"brand_id": "brand_lookup", "country_id": "country_lookup"}
+KINDS = ("unique", "not_null", "accepted_values", "gl_reconciliation")
+
+
+class Check(NamedTuple):
+    """A declared test of one of the :data:`KINDS`. Values are ``accepted`` by a list or by a lookup table's name."""
+
+    model: str
+    kind: str
+    column: str
+    accepted: str | Collection[object] | None = None
+
+
+FACT_CHECKS = (
+    Check(FACT, "unique", "sale_id"),
+    *(Check(FACT, "not_null", column) for column in REQUIRED_IN_FACT),
+    *(Check(FACT, "accepted_values", column, listed) for column, listed in LOOKUPS.items()),
+    Check(FACT, "gl_reconciliation", "net_revenue"),
+)
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
@@ -42,19 +65,41 @@ def unaccepted_values(table: DataFrame, column: str, accepted: DataFrame | Colle
     )
 
 
+def failures_of(check: Check, table: DataFrame, references: Ledgers, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
+    """The values or rows of ``table`` that fail a check. Lookups and the general ledger come from ``references``."""
+    _require_runnable(check, table)
+    match check.kind:
+        case "unique":
+            return repeated_values(table, check.column)
+        case "not_null":
+            return table.where(f"{quoted(check.column)} IS NULL")
+        case "accepted_values":
+            accepted = references[check.accepted] if isinstance(check.accepted, str) else check.accepted
+            return unaccepted_values(table, check.column, accepted)
+        case _:
+            return find_breaks(table, references.gl, tolerance)
+
+
 def run_fact_tests(
-    fact: DataFrame, brands: DataFrame, countries: DataFrame, gl: DataFrame, tolerance: Decimal | float = TOLERANCE
+    fact: DataFrame, references: Ledgers, checks: Sequence[Check] = FACT_CHECKS, tolerance: Decimal | float = TOLERANCE
 ) -> DataFrame:
-    """Run the twelve tests of the governed fact, whichever fail: ``check_name, failures, passed``."""
-    failing = {
-        "unique_sale_id": repeated_values(fact, "sale_id"),
-        "accepted_values_brand_id": unaccepted_values(fact, "brand_id", brands),
-        "accepted_values_country_id": unaccepted_values(fact, "country_id", countries),
-        "gl_reconciliation": find_breaks(fact, gl, tolerance),
-    }
-    counts = [project(rows, check_name=f"'{name}'", failures="count(*)") for name, rows in failing.items()]
-    nulls = project(fact, **{f"not_null_{column}": f"count_if({column} IS NULL)" for column in REQUIRED_IN_FACT})
-    return derive(stack([nulls.unpivot([], None, "check_name", "failures"), *counts]), passed="failures = 0")
+    """Count the failures of every check of the governed fact, whichever fail: ``check_name, failures, passed``.
+
+    All checks for nulls share one pass.
+    """
+    if {check.model for check in checks} != {FACT}:
+        raise ValueError(f"Declare at least one check, and all of them on {FACT}")
+    counts, nulls = [], {}
+    for check in checks:
+        name, failing = f"{check.kind}_{check.column}", failures_of(check, fact, references, tolerance)
+        if check.kind == "not_null":
+            nulls[name] = f"count_if({check.column} IS NULL)"
+        else:
+            name = check.kind if check.kind == "gl_reconciliation" else name
+            counts.append(project(failing, check_name=f"'{name}'", failures="count(*)"))
+    if nulls:
+        counts.append(project(fact, **nulls).unpivot([], None, "check_name", "failures"))
+    return derive(stack(counts), passed="failures = 0")
 
 
 def screen_sales(sales: DataFrame, brands: DataFrame, countries: DataFrame) -> DataFrame:
@@ -62,9 +107,9 @@ def screen_sales(sales: DataFrame, brands: DataFrame, countries: DataFrame) -> D
 
     All rows that share a sale id are rejected, because nothing says which of them is right.
     """
-    flagged = lookup(sales, project(countries, "country_id", country_listed="true"), ["country_id"])
-    flagged = lookup(flagged, project(brands, "brand_id", brand_listed="true"), ["brand_id"])
-    flagged = lookup(flagged, repeated_values(sales, "sale_id"), ["sale_id"])
+    flagged = sales.join(project(countries, "country_id", country_listed="true"), "country_id", "left")
+    flagged = lookup(flagged, project(brands, "brand_id", brand_listed="true"), ["brand_id"], like=sales)
+    flagged = lookup(flagged, repeated_values(sales, "sale_id"), ["sale_id"], like=sales)
     incomplete = " OR ".join(f"{column} IS NULL" for column in REQUIRED_IN_SALES)
     return project(
         flagged,
@@ -78,5 +123,17 @@ def screen_sales(sales: DataFrame, brands: DataFrame, countries: DataFrame) -> D
     )
 
 
+def _require_runnable(check: Check, table: DataFrame) -> None:
+    if check.kind not in KINDS:
+        raise ValueError(f"Unknown test kind {check.kind!r}; choose from {', '.join(KINDS)}")
+    if check.column not in table.columns:
+        raise ValueError(f"Unknown column {check.column!r} in {check.model}")
+    if check.kind == "gl_reconciliation" and (check.column != "net_revenue" or set(CELL) - set(table.columns)):
+        raise ValueError("Only net_revenue by brand, country and month can be reconciled with the general ledger")
+    is_list = check.accepted is not None and not isinstance(check.accepted, str)
+    if check.kind == "accepted_values" and not is_list and (check.column, check.accepted) not in LOOKUPS.items():
+        raise ValueError(f"Give the accepted values of {check.column} as a list, or name its lookup table")
+
+
 def _value_counts(table: DataFrame, column: str) -> DataFrame:
     return summarise(filled(table, column), [column], n_records="count(*)")

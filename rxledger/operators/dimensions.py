@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import derive
-from rxledger.functions.joins import lookup
 from rxledger.functions.periods import date_literal
 
 # The reporting calendar, both ends included.
@@ -46,14 +45,19 @@ def time_spine(spark: SparkSession, first_day: date = CALENDAR_START, last_day:
     return days.selectExpr(f"date_add({date_literal(first_day)}, int(id)) AS date_day")
 
 
-def with_brands(rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """Add the name, class and sub-class of each row's brand, null if it is unlisted.
+def brand_attributes(brands: DataFrame) -> DataFrame:
+    """The name, class and sub-class of each listed brand."""
+    return brands.select("brand_id", *BRAND_COLUMNS)
+
+
+def with_brands(subtotals: DataFrame, brands: DataFrame) -> DataFrame:
+    """Add the :func:`brand_attributes`, null for an unlisted brand, to rows so far summed that no brand has many.
 
     The brand list grows with the business, so whether to broadcast it is left to Spark's size check.
     """
-    return lookup(rows, brands.select("brand_id", *BRAND_COLUMNS), ["brand_id"])
+    return subtotals.join(brand_attributes(brands), "brand_id", "left")
 
 
 def with_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add the name and region of each row's country, null if it is unlisted."""
-    return lookup(rows, countries.select("country_id", "country_name", "region"), ["country_id"])
+    """Add the name and region of each row's country, null if unlisted. Spark's size check broadcasts the short list."""
+    return rows.join(countries.select("country_id", "country_name", "region"), "country_id", "left")

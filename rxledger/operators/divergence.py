@@ -43,7 +43,8 @@ SCENARIOS = {
 }
 
 _AFTER_REBATES = "gross_revenue - govt_rebate_amount - commercial_rebate_amount"
-_BEFORE_RETURNS = f"{_AFTER_REBATES} - chargeback_accrued"
+# Worked back from the net, so that it bears any further rebate types too.
+_BEFORE_RETURNS = "net_revenue + returns_on_booking_month"
 
 
 def require_scenario(name: str) -> str:
@@ -94,7 +95,7 @@ def chargeback_timing(fact: DataFrame) -> DataFrame:
     return derive(
         fact,
         s2_accrual_basis=_BEFORE_RETURNS,
-        s2_cash_basis=f"{_AFTER_REBATES} - chargeback_cash",
+        s2_cash_basis=f"{_BEFORE_RETURNS} + chargeback_accrued - chargeback_cash",
         governed_net_revenue="net_revenue",
         s2_variance_pct=_gap("s2_accrual_basis", "s2_cash_basis"),
     )
@@ -116,7 +117,7 @@ def returns_allocation(fact: DataFrame) -> DataFrame:
     return derive(
         fact,
         s4_returns_on_booking_month="net_revenue",
-        s4_returns_on_return_month="net_revenue + returns_on_booking_month - returns_on_return_month",
+        s4_returns_on_return_month=f"{_BEFORE_RETURNS} - returns_on_return_month",
         governed_net_revenue="net_revenue",
         s4_variance_pct=_gap("net_revenue", "s4_returns_on_return_month"),
     )
@@ -211,12 +212,13 @@ def one_scenario(ledgers: Ledgers, scenario: str, *fact_columns: str) -> DataFra
 def rebate_timing(fact: DataFrame, govt_rebates: DataFrame, commercial_rebates: DataFrame) -> DataFrame:
     """Each cell's net revenue with rebates charged to their sale, as governed, or to the month they were booked in.
 
-    Cells without a sale are included, so that every booked rebate shows somewhere.
+    Cells without a sale are included, with a governed net of 0, so that every booked rebate shows
+    somewhere. A cell whose sales all lack their gross revenue has no net on either basis.
     """
     earned = "IF(net_revenue IS NULL, NULL, govt_rebate_amount + commercial_rebate_amount)"
     cells = totals_by(
         CELL,
-        project(fact, *CELL, "net_revenue", earned=earned),
+        project(fact, *CELL, "net_revenue", earned=earned, sales="1"),
         project(govt_rebates, *PAIR, sale_month="rebate_month", booked="govt_rebate_amount"),
         project(commercial_rebates, *PAIR, sale_month="rebate_month", booked="commercial_rebate_amount"),
     )
@@ -224,7 +226,7 @@ def rebate_timing(fact: DataFrame, govt_rebates: DataFrame, commercial_rebates:
         filled(cells, *CELL),
         *PAIR,
         month="sale_month",
-        sale_month_net=money_or_zero("net_revenue"),
+        sale_month_net=money("IF(sales IS NULL, 0, net_revenue)"),
         booking_month_net="sale_month_net + coalesce(earned, 0) - coalesce(booked, 0)",
         variance_pct=_gap("sale_month_net", "booking_month_net"),
     )

@@ -26,8 +26,9 @@ def opening_state(gl: DataFrame) -> DataFrame:
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The state that the last of the valid ``changes`` leaves each cell in."""
-    states = project(changes, *GL_COLUMNS, last_change_id="change_id", is_deleted=f"NOT ({_IS_UPSERT})")
+    """The state that the last of the valid ``changes`` leaves each cell in. A deleted cell has no amounts."""
+    amounts = {name: f"IF({_IS_UPSERT}, {name}, NULL)" for name in GL_AMOUNTS}
+    states = project(changes, *GL_CELL, **amounts, last_change_id="change_id", is_deleted=f"NOT ({_IS_UPSERT})")
     return newest(states, GL_CELL, "last_change_id")
 
 

@@ -19,14 +19,16 @@ from rxledger.operators.dimensions import with_brands
 SUB_CLASS_MARKET = ("therapeutic_class", "sub_class", "country_id", "month")
 CLASS_MARKET = ("therapeutic_class", "country_id", "month")
 
-# The fact's market columns, in terms of a sale's units and the totals of its sub-class.
+# The fact's market columns, in terms of a sale's units and the ``units`` of its segment: all, then branded.
 SHARE_COLUMNS = {
-    "sub_class_total_units": "coalesce(sub_class_units, 0)",
-    "branded_only_total_units": "coalesce(branded_sub_class_units, 0)",
-    "market_share_pct_sub_class": percent("units_sold", "sub_class_units", 2),
-    "market_share_pct_branded_only": percent("units_sold", "branded_sub_class_units", 2),
+    "sub_class_total_units": "coalesce(units[0], 0)",
+    "branded_only_total_units": "coalesce(units[1], 0)",
+    "market_share_pct_sub_class": percent("units_sold", "units[0]", 2),
+    "market_share_pct_branded_only": percent("units_sold", "units[1]", 2),
 }
 
+_SEGMENT = "'=' || sub_class"
+_SEGMENT_MARKET = (*CLASS_MARKET, "segment")
 _ALL_UNITS = "coalesce(sum(total_units), 0)"
 _BRANDED_UNITS = "coalesce(sum(IF(is_branded, total_units, 0)), 0)"
 
@@ -39,13 +41,23 @@ def sub_class_totals(market: DataFrame) -> DataFrame:
 
 def class_totals(market: DataFrame) -> DataFrame:
     """All units and branded units of each class, per country and month. Rows without a sub-class count too."""
-    known = filled(market, *CLASS_MARKET)
-    return summarise(known, CLASS_MARKET, total_class_units=_ALL_UNITS, branded_class_units=_BRANDED_UNITS)
+    sums = {"total_class_units": "sum(units[0])", "branded_class_units": "sum(units[1])"}
+    return summarise(_segment_totals(market), CLASS_MARKET, **sums)
+
+
+def _segment_totals(market: DataFrame) -> DataFrame:
+    """All and branded ``units`` per sub-class, where the rows without one are a segment too.
+
+    A job that needs both levels scans and shuffles the panel once, as Spark reuses equal subplans. They
+    stay equal because the segment is never null and the two sums travel as one value.
+    """
+    known = derive(filled(market, *CLASS_MARKET), segment=f"concat_ws('', {_SEGMENT})")
+    return summarise(known, _SEGMENT_MARKET, units=f"array({_ALL_UNITS}, {_BRANDED_UNITS})")
 
 
 def denominators(market: DataFrame) -> DataFrame:
     """Each sub-class market with all four figures that a share could be measured against."""
-    return lookup(sub_class_totals(market), class_totals(market), CLASS_MARKET).select(
+    return sub_class_totals(market).join(class_totals(market), list(CLASS_MARKET)).select(
         *SUB_CLASS_MARKET, "sub_class_units", "branded_sub_class_units", "total_class_units", "branded_class_units"
     )
 
@@ -61,8 +73,8 @@ def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
 
     The panel is independent of the sales ledger, so a share can pass 100.
     """
-    sized = with_market_size(sales, sub_class_totals(market), SUB_CLASS_MARKET)
-    return derive(sized, **SHARE_COLUMNS).drop("sub_class_units", "branded_sub_class_units")
+    sized = with_market_size(derive(sales, segment=_SEGMENT), _segment_totals(market), _SEGMENT_MARKET)
+    return derive(sized, **SHARE_COLUMNS).drop("segment", "units")
 
 
 def portfolio_penetration(sales: DataFrame, brands: DataFrame, market: DataFrame) -> DataFrame:

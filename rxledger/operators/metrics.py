@@ -25,6 +25,7 @@ GEOGRAPHY_HIERARCHY = ("region", "country_id")
 class SumMetric:
     """The sum of one fact column. It adds up across every dimension and period."""
 
+    label: str
     column: str
     data_type: str
     description: str
@@ -34,6 +35,7 @@ class SumMetric:
 class RatioMetric:
     """One summed metric over another, to two places. It is divided after grouping, never averaged."""
 
+    label: str
     numerator: str
     denominator: str
     is_percentage: bool
@@ -41,22 +43,35 @@ class RatioMetric:
 
 
 METRICS: dict[str, SumMetric | RatioMetric] = {
-    "revenue_gross": SumMetric("gross_revenue", "decimal(38,2)", "Revenue as invoiced."),
-    "net_revenue": SumMetric("net_revenue", "decimal(38,2)", "What is left after rebates, chargebacks and returns."),
-    "total_deductions": SumMetric("total_deductions", "decimal(38,2)", "The step from gross to net revenue."),
-    "units_sold": SumMetric("units_sold", "bigint", "Units that distributors were billed for."),
+    "revenue_gross": SumMetric("Gross Revenue", "gross_revenue", "decimal(38,2)", "Revenue as invoiced."),
+    "net_revenue": SumMetric(
+        "Net Revenue", "net_revenue", "decimal(38,2)", "What is left after rebates, chargebacks and returns."
+    ),
+    "total_deductions": SumMetric(
+        "Total Deductions", "total_deductions", "decimal(38,2)", "The step from gross to net revenue."
+    ),
+    "units_sold": SumMetric("Units Sold (Ship-In)", "units_sold", "bigint", "Units that distributors were billed for."),
     "market_denominator_units": SumMetric(
+        "Market Denominator Units (Sub-Class)",
         "sub_class_total_units",
         "bigint",
         "The size of the sub-class market. It counts once per sale, so group by brand where brands share a market.",
     ),
-    "return_units": SumMetric("return_units", "bigint", "Units sent back, counted in the month of their sale."),
-    "free_sample_units": SumMetric("free_sample_units", "bigint", "Units given away, which earn nothing."),
+    "return_units": SumMetric(
+        "Return Units", "return_units", "bigint", "Units sent back, counted in the month of their sale."
+    ),
+    "free_sample_units": SumMetric(
+        "Free Sample Units", "free_sample_units", "bigint", "Units given away, which earn nothing."
+    ),
     "market_share_pct": RatioMetric(
-        "units_sold", "market_denominator_units", True, "Share of the sub-class, weighted by market size."
+        "Market Share", "units_sold", "market_denominator_units", True, "Share of the sub-class, weighted by its size."
+    ),
+    "margin_pct": RatioMetric(
+        "Net Margin", "net_revenue", "revenue_gross", True, "Net over gross revenue, weighted by revenue."
+    ),
+    "net_revenue_per_unit": RatioMetric(
+        "Net Revenue per Unit", "net_revenue", "units_sold", False, "The price realised per paid unit."
     ),
-    "margin_pct": RatioMetric("net_revenue", "revenue_gross", True, "Net over gross revenue, weighted by revenue."),
-    "net_revenue_per_unit": RatioMetric("net_revenue", "units_sold", False, "The price realised per paid unit."),
 }
 
 

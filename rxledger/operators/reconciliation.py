@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rxledger.functions.exact import exceeds, money
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import lookup, totals_by
-from rxledger.operators.revenue import DEDUCTIONS, DEDUCTION_COLUMNS
+from rxledger.operators.revenue import deductions_in
 from rxledger.sources.schemas import CELL, PAIR
 
 # How far governed net revenue may be from the ledger's, as a fraction of the ledger's.
@@ -67,10 +67,11 @@ def find_exceptions(fact: DataFrame, gl: DataFrame, tolerance: Decimal | float =
 
 def explain_breaks(fact: DataFrame, gl: DataFrame, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
     """Name, for each break, the one deduction whose absence from the ledger would account for the gap."""
-    breaks = _breaks(governed_cells(fact, *DEDUCTION_COLUMNS), gl, tolerance)
+    deductions = deductions_in(fact)
+    breaks = _breaks(governed_cells(fact, *deductions.values()), gl, tolerance)
     candidates = ", ".join(
         f"(abs(gap - {column}) AS distance, {place} AS place, '{name}' AS cause, gap - {column} AS residual)"
-        for place, (name, _, column) in enumerate(DEDUCTIONS)
+        for place, (name, column) in enumerate(deductions.items())
     )
     examined = derive(
         breaks,

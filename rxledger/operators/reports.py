@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.exact import money, quotient, whole_money
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.functions.joins import lookup
+from rxledger.functions.joins import sift
 from rxledger.functions.scratch import materialise
 from rxledger.operators.dimensions import with_countries
 from rxledger.operators.divergence import SCENARIOS, require_scenario
-from rxledger.operators.revenue import DEDUCTIONS, MONEY_COLUMNS, brand_revenue
+from rxledger.operators.revenue import DEDUCTIONS, MONEY_COLUMNS, brand_revenue, further_rebates
 from rxledger.sources.ledgers import Ledgers
 
 Selection = Collection[str] | None
@@ -106,8 +106,12 @@ SCENARIO_DETAILS = {
 
 
 def governed_report(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    """The fact as reporting tools get it: with countries described and money in whole units, ready to sum."""
-    return _as_reported(with_countries(fact, countries), GOVERNED_COLUMNS)
+    """The fact as reporting tools get it: with countries described and money in whole units, ready to sum.
+
+    Each further rebate type in the fact gets a deduction column after the standard ones.
+    """
+    further = {f"{name}_deduction": whole_money(column) for name, column in further_rebates(fact).items()}
+    return _as_reported(with_countries(fact, countries), GOVERNED_COLUMNS, **further)
 
 
 def governed_figures(ledgers: Ledgers, columns: Collection[str]) -> DataFrame:
@@ -135,15 +139,15 @@ def select_brands(report: DataFrame, names: Selection = None) -> DataFrame:
 def ledgers_behind(ledgers: Ledgers, names: Selection) -> Ledgers:
     """The ledgers cut down to the rows that the selected brands' figures depend on.
 
-    The selected brands and their sales are stored first, which gives Spark their true size. If it is
-    small they are broadcast, and the other ledgers are filtered as they are scanned instead of shuffled whole.
+    The selected brands and their sales are stored first, and the other ledgers are sifted by them as they
+    are scanned instead of shuffled whole. The few other brands' sales that slip through stay without a name.
     """
     if names is None:
         return ledgers
     brands = materialise(select_brands(ledgers.brands, names))
 
     def related(rows: DataFrame, selected: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, selected.select(key).distinct(), [key], "left_semi")
+        return sift(rows, selected, [key])
 
     sales = materialise(related(ledgers.sales, brands, "brand_id"))
     # Returns count both for their sale and for the cell they come back in, so they are left whole.
@@ -224,9 +228,9 @@ def brand_summary(report: DataFrame, names: Selection = None) -> DataFrame:
     return summary.orderBy("brand_name")
 
 
-def _as_reported(fact: DataFrame, columns: Collection[str]) -> DataFrame:
+def _as_reported(fact: DataFrame, columns: Collection[str], **further: str) -> DataFrame:
     sources = {column: GOVERNED_COLUMNS[column] for column in columns}
-    return project(fact, **{column: _ROUNDED.get(source, source) for column, source in sources.items()})
+    return project(fact, **{column: _ROUNDED.get(source, source) for column, source in sources.items()}, **further)
 
 
 def _detail(figures: DataFrame, names: Selection) -> DataFrame:

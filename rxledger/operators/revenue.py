@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, project, stack
-from rxledger.functions.joins import attach_totals, lookup
-from rxledger.operators.dimensions import BRAND_COLUMNS, with_brands
+from rxledger.functions.joins import attach_totals, lookup, sift
+from rxledger.operators.dimensions import BRAND_COLUMNS, brand_attributes
 from rxledger.operators.market import SHARE_COLUMNS, with_market_share
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import CELL, ENTRY_COLUMNS
@@ -40,6 +40,7 @@ DEDUCTIONS = (
 DEDUCTION_COLUMNS = tuple(deduction.column for deduction in DEDUCTIONS)
 MONEY_COLUMNS = ("gross_revenue", *DEDUCTION_COLUMNS, "total_deductions", "net_revenue")
 
+FACT = "fct_brand_revenue"
 SALE_IDENTITY = ("sale_id", *CELL)
 FACT_COLUMNS = (
     *SALE_IDENTITY,
@@ -69,18 +70,21 @@ _SOLD_ON = {"units_sellthrough": "coalesce(units_sellthrough, units_sold)"}
 _NET = {"net_revenue": NET_REVENUE, "net_revenue_margin_pct": NET_MARGIN}
 
 
-def brand_revenue(ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS) -> DataFrame:
+def brand_revenue(ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS, where: Column | str | None = None) -> DataFrame:
     """The fact, or some of its ``columns``, with exactly one row per row of the sales ledger.
 
-    Only the ledgers behind those columns are read. All that refer to a sale share one aggregation and one join.
+    Only the ledgers behind those columns are read. All that refer to a sale share one aggregation and one
+    join. ``where`` picks sales by their own or their brand's ``columns``, and the entries of other sales
+    are then dropped before the shuffle.
     """
     wanted = dict.fromkeys(columns).keys()
     renamed = {"paid_units_shipped": "units_sold", "free_sample_units_shipped": "free_sample_units"}
-    fact = ledgers.sales.withColumnsRenamed(renamed)
+    sales = ledgers.sales.withColumnsRenamed(renamed)
     if wanted & {*BRAND_COLUMNS, *SHARE_COLUMNS}:
-        fact = with_brands(fact, ledgers.brands)
-    if wanted & SHARE_COLUMNS:
-        fact = with_market_share(fact, ledgers.market)
+        sales = lookup(sales, brand_attributes(ledgers.brands), ["brand_id"])
+    if where is not None:
+        sales = sales.where(where)
+    fact = with_market_share(sales, ledgers.market) if wanted & SHARE_COLUMNS else sales
 
     entries, steps = [], []
     if wanted & {*_DEDUCTED, *_NET}:
@@ -90,12 +94,24 @@ def brand_revenue(ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS) -> Da
         entries += [project(ledgers.sellthrough, "sale_id", units_sellthrough="units_sold_to_pharmacy")]
         steps += [_SOLD_ON]
     if entries:
-        fact = attach_totals(fact, ["sale_id"], *entries)
+        entries = entries if where is None else [sift(stack(entries), sales, ["sale_id"])]
+        fact = attach_totals(fact, ["sale_id"], *entries, like=ledgers.sales)
     for step in steps:
         fact = derive(fact, **step)
     return fact.selectExpr(*wanted)
 
 
+def further_rebates(fact: DataFrame) -> dict[str, str]:
+    """The fact's columns for rebate types that its warehouse has taken in, by their names in reports."""
+    further = [column for column in fact.columns if column.endswith("_rebate_amount") and column not in FACT_COLUMNS]
+    return {column.removesuffix("_amount"): column for column in further}
+
+
+def deductions_in(fact: DataFrame) -> dict[str, str]:
+    """The columns that add up to this fact's total deductions, by their names in reports."""
+    return {name: column for name, _, column in DEDUCTIONS} | further_rebates(fact)
+
+
 def gross_to_net(ledgers: Ledgers) -> DataFrame:
     """The money columns of the fact."""
     return brand_revenue(ledgers, (*SALE_IDENTITY, *MONEY_COLUMNS))

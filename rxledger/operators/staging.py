@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import money
-from rxledger.functions.frames import derive, project, stack, summarise
+from rxledger.functions.frames import project, stack, summarise
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import ENTRY_COLUMNS
+from rxledger.sources.schemas import ENTRY_COLUMNS, SCHEMAS
 
 # Each staging view and the raw ledger behind it.
 STAGING_VIEWS = {
@@ -21,31 +21,24 @@ STAGING_VIEWS = {
 }
 
 
-def stage_sales(sales: DataFrame) -> DataFrame:
-    """Sales with the total of paid units and free samples shipped."""
-    return sales.selectExpr(
-        "sale_id",
-        "brand_id",
-        "country_id",
-        "sale_month",
-        "paid_units_shipped",
-        "free_sample_units_shipped",
-        "paid_units_shipped + free_sample_units_shipped AS total_units_shipped",
-        "gross_revenue",
-        "net_price_per_unit",
-    )
-
+def staged_columns(view: str) -> list[str]:
+    """The SQL for each column of a staging view, in terms of its ledger.
 
-def stage_sellthrough(sellthrough: DataFrame) -> DataFrame:
-    """Distributor reports with the fraction of shipments sold on. It passes 1 when stock is run down."""
-    return derive(sellthrough, sellthrough_rate="try_divide(units_sold_to_pharmacy, units_shipped_to_distributor)")
+    Sales gain the total of paid units and free samples. Distributor reports gain the fraction of
+    shipments sold on, which passes 1 when stock is run down.
+    """
+    columns = list(SCHEMAS[STAGING_VIEWS[view]])
+    if view == "stg_sales":
+        total = "paid_units_shipped + free_sample_units_shipped AS total_units_shipped"
+        columns.insert(columns.index("gross_revenue"), total)
+    elif view == "stg_sellthrough":
+        columns.append("try_divide(units_sold_to_pharmacy, units_shipped_to_distributor) AS sellthrough_rate")
+    return columns
 
 
 def staged(ledgers: Ledgers, view: str) -> DataFrame:
     """The rows of one staging view."""
-    rows = ledgers[STAGING_VIEWS[view]]
-    extend = {"stg_sales": stage_sales, "stg_sellthrough": stage_sellthrough}.get(view)
-    return extend(rows) if extend else rows
+    return ledgers[STAGING_VIEWS[view]].selectExpr(*staged_columns(view))
 
 
 def publish_view(ledgers: Ledgers, view: str) -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxledger.functions.exact import money, money_or_zero, percent, quotient
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.periods import date_literal, month_number, period_start
 from rxledger.functions.windows import SO_FAR, over, rank_descending
 from rxledger.operators.dimensions import CALENDAR_END, CALENDAR_START, with_countries
-from rxledger.operators.revenue import DEDUCTIONS, DEDUCTION_COLUMNS
+from rxledger.operators.revenue import deductions_in
 from rxledger.sources.schemas import CELL, PAIR
 
 
@@ -85,13 +86,14 @@ def opposite_unit_trends(fact: DataFrame) -> DataFrame:
 
 def waterfall(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Each region's quarterly gross revenue, then each deduction in turn, with what remains after every step."""
-    sums = {column: f"sum({column})" for column in ("gross_revenue", *DEDUCTION_COLUMNS)}
+    deductions = deductions_in(fact)
+    sums = {column: f"sum({column})" for column in ("gross_revenue", *deductions.values())}
     invoiced = derive(filled(fact, "gross_revenue"), quarter_start=period_start("sale_month", "quarter"))
     per_country = summarise(invoiced, ["country_id", "quarter_start"], **sums)
     keys = ["region", "quarter_start"]
     per_region = summarise(with_countries(per_country, countries), keys, **sums)
 
-    amounts = {"gross": "gross_revenue", **{name: f"-{column}" for name, _, column in DEDUCTIONS}}
+    amounts = {"gross": "gross_revenue", **{name: f"-{column}" for name, column in deductions.items()}}
     steps = ", ".join(f"{number}, '{name}', {money(sql)}" for number, (name, sql) in enumerate(amounts.items(), 1))
     stepped = per_region.selectExpr("*", f"stack({len(amounts)}, {steps}) AS (step_no, step, amount)")
     return project(
@@ -108,20 +110,45 @@ def waterfall(fact: DataFrame, countries: DataFrame) -> DataFrame:
 def revenue_bridge(fact: DataFrame) -> DataFrame:
     """Split each brand's change in monthly net revenue since the year before into its causes, to the cent.
 
-    Only countries with paid units in both months are compared. The volume effect values the change in
-    units at last year's gross price, the price effect is the rest of the change in gross revenue.
+    Both ends are the figures of :func:`period_growth`, and with a null end counted as 0 the six effects
+    add up to their difference. A country with paid units in both months has a volume effect, its change
+    in units at last year's gross price, a price effect, the rest of its change in gross revenue, and a
+    deduction effect. Any other country was entered, was left, or has an effect that cannot be split.
+    A month in which a brand no longer sells is included, up to the last month in which any brand does.
     """
-    figures = {"units": "units_sold", "gross": "gross_revenue", "net": "net_revenue"}
-    complete = filled(fact, *CELL, *figures.values())
-    cells = summarise(complete, CELL, **{name: f"sum({column})" for name, column in figures.items()})
-    compared = derive(cells.where("units > 0"), **{f"{name}_then": _months_earlier(name, PAIR, 12) for name in figures})
+    dated = filled(fact, "brand_id", "sale_month")
+    figures = {"sales": "1", "units": "IF(gross_revenue IS NULL, NULL, units_sold)", "gross": "gross_revenue", "net": "net_revenue"}
+    both_ends = dated.selectExpr("*", "explode(array(0, 12)) AS months_ago")
+    cells = summarise(
+        derive(both_ends, sale_month="add_months(sale_month, months_ago)"),
+        CELL,
+        **{name: f"sum({sql}) FILTER (WHERE months_ago = 0)" for name, sql in figures.items()},
+        **{f"{name}_then": f"sum({sql}) FILTER (WHERE months_ago = 12)" for name, sql in figures.items()},
+    )
+    cells = derive(
+        cells.where(F.col("sale_month") <= dated.selectExpr("max(sale_month)").scalar()),
+        change="coalesce(net, 0) - coalesce(net_then, 0)",
+        cause="""CASE
+            WHEN sales_then IS NULL THEN 'entered'
+            WHEN sales IS NULL THEN 'left'
+            WHEN units > 0 AND units_then > 0 THEN 'traded'
+            ELSE 'other'
+        END""",
+    )
+
+    def effect(cause: str, amount: str = "change") -> str:
+        return money_or_zero(f"sum({amount}) FILTER (WHERE cause = '{cause}')")
+
     return summarise(
-        filled(compared, "units_then"),
+        cells,
         ["brand_id", "sale_month"],
         prior_year_net="sum(net_then)",
-        volume_effect=money(f"sum({quotient('gross_then * (units - units_then)', 'units_then', 2)})"),
-        price_effect="sum(gross - gross_then) - volume_effect",
-        deduction_effect="sum(net - gross - net_then + gross_then)",
+        volume_effect=effect("traded", quotient("gross_then * (units - units_then)", "units_then", 2)),
+        price_effect=f"{effect('traded', 'gross - gross_then')} - volume_effect",
+        deduction_effect=effect("traded", "change - gross + gross_then"),
+        entered_effect=effect("entered"),
+        left_effect=effect("left"),
+        other_effect=effect("other"),
         net_revenue="sum(net)",
     )
 

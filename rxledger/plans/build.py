@@ -6,22 +6,22 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
-from rxledger.functions.exact import money
-from rxledger.functions.frames import project, stack, summarise
+from rxledger.functions.periods import in_months
 from rxledger.operators import dimensions
+from rxledger.operators.checks import LOOKUPS
 from rxledger.operators.divergence import divergence_report
 from rxledger.operators.reports import governed_report
-from rxledger.operators.revenue import brand_revenue
+from rxledger.operators.revenue import FACT, brand_revenue
 from rxledger.operators.staging import STAGING_VIEWS, publish_view
 from rxledger.plans.rebate_types import with_recorded_rebates
-from rxledger.sources.ledgers import Ledgers
+from rxledger.sources.ledgers import Ledgers, Origin
 from rxledger.sources.tables import Table, Warehouse
 
-FACT = "fct_brand_revenue"
 GL_SEED = "seed_finance_gl"
 
 # Every table of a build, and its layer.
@@ -36,8 +36,6 @@ LAYERS = {
     "rpt_metric_divergence": "reports",
 }
 
-_NET_COLUMNS = ("net_revenue", "governed_net_revenue", "gl_net_revenue")
-
 
 def model_table(warehouse: Warehouse, model: str) -> Table:
     """One of the build's tables, in its layer."""
@@ -52,9 +50,15 @@ def publish(warehouse: Warehouse, model: str, rows: DataFrame, **notes: Any) ->
     return model_table(warehouse, model).replace(rows, "sale_month" if model == FACT else None, **notes)
 
 
-def fact_rows(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
-    """The governed fact for this warehouse, which includes any further rebate types that it has taken in."""
-    return with_recorded_rebates(brand_revenue(ledgers), warehouse)
+def fact_rows(ledgers: Ledgers, warehouse: Warehouse, where: str | None = None) -> DataFrame:
+    """The governed fact for this warehouse, which includes any further rebates that it has taken in."""
+    return with_recorded_rebates(brand_revenue(ledgers, where=where), warehouse)
+
+
+def governed_fact(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
+    """The published fact, with which everything else must agree. If there is none, it is computed on the way."""
+    table = model_table(warehouse, FACT)
+    return table.read() if table.exists() else fact_rows(ledgers, warehouse)
 
 
 def build(
@@ -66,70 +70,72 @@ def build(
     """Publish the staging views and all tables, and return the names of the tables written.
 
     Each table records the build that it belongs to and the call that wrote it. With ``resume``, the
-    latest build is finished instead of a new one begun: tables that it completed are left alone,
-    except for reports whose fact has changed since. A new build checks every input before it writes.
+    latest build is finished instead of a new one begun: tables that it completed are left alone, except
+    for reports whose fact has changed since, and dimensions that predate a refresh of some of its months.
+    A new build checks every input before it writes.
     """
-    versions = {model: model_table(warehouse, model).version() for model in LAYERS}
-    last_build, last_call = (max(v.notes.get(note, 0) for v in versions.values()) for note in ("build", "call"))
-    this_build = max(last_build, 1) if resume else last_build + 1
-
-    def publish_missing(models: dict[str, Callable[[], DataFrame]], **stamp: int) -> list[str]:
-        missing = {model: rows() for model, rows in models.items() if stamp.items() - versions[model].notes.items()}
-        steps = [partial(publish, warehouse, *table, call=last_call + 1, **stamp) for table in missing.items()]
-        side_by_side(warehouse.spark, *steps)
-        return list(missing)
-
-    for view in STAGING_VIEWS:
-        publish_view(ledgers, view)
+    notes = {model: model_table(warehouse, model).state().notes for model in LAYERS}
+    last_build, last_call = (max(noted.get(note, 0) for noted in notes.values()) for note in ("build", "call"))
+    this_build = {"build": max(last_build, 1) if resume else last_build + 1}
+
+    def store(model: str, rows: DataFrame, stamp: dict[str, Any]) -> None:
+        sources = {"sources": _lasting_origins(ledgers, warehouse)} if model == FACT else {}
+        publish(warehouse, model, rows, call=last_call + 1, **stamp, **sources)
+
+    def publish_missing(*groups: tuple[dict[str, Callable[[], DataFrame]], dict[str, Any]]) -> list[str]:
+        steps = {
+            model: partial(store, model, rows(), stamp)
+            for models, stamp in groups
+            for model, rows in models.items()
+            if any(notes[model].get(note) != value for note, value in stamp.items())
+        }
+        side_by_side(warehouse.spark, *steps.values())
+        return list(steps)
+
+    side_by_side(warehouse.spark, *(partial(publish_view, ledgers, view) for view in STAGING_VIEWS))
     foundations = {
         FACT: lambda: fact_rows(ledgers, warehouse),
         GL_SEED: lambda: ledgers.gl,
+        "time_spine": lambda: dimensions.time_spine(warehouse.spark, *calendar),
+    }
+    described = {
         "dim_brands": lambda: dimensions.brand_dimension(ledgers.sales, ledgers.brands),
         "dim_countries": lambda: dimensions.country_dimension(ledgers.sales, ledgers.countries),
         "dim_market_class": lambda: dimensions.market_dimension(ledgers.market),
-        "time_spine": lambda: dimensions.time_spine(warehouse.spark, *calendar),
     }
-    written = publish_missing(foundations, build=this_build)
+    written = publish_missing((foundations, this_build), (described, this_build | {"refresh": notes[FACT].get("refresh")}))
 
-    fact_version = model_table(warehouse, FACT).version().number
-    fact = model_table(warehouse, FACT).read(fact_version)
+    fact = model_table(warehouse, FACT).read()
     reports = {
         "rpt_metric_divergence": lambda: divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market),
         "rpt_governed_revenue": lambda: governed_report(fact, ledgers.countries),
     }
-    return written + publish_missing(reports, build=this_build, fact_version=fact_version)
+    return written + publish_missing((reports, this_build | {"fact": model_table(warehouse, FACT).state().stamp}))
 
 
 def refresh_fact_months(ledgers: Ledgers, warehouse: Warehouse, months: Collection[date | None]) -> DataFrame:
-    """Rebuild the listed sale months of the stored fact and read it back. No other month is rewritten.
-
-    Follow it with ``build(..., resume=True)`` to bring the reports in line.
-    """
-    return model_table(warehouse, FACT).replace_months(fact_rows(ledgers, warehouse), months)
-
-
-def register_tables(warehouse: Warehouse) -> None:
-    """Make the published tables available to the session's SQL under their names, as they are now."""
-    for model in LAYERS:
-        model_table(warehouse, model).read().createOrReplaceTempView(model)
-
-
-def contents(warehouse: Warehouse, views: bool = True) -> DataFrame:
-    """Measure a built warehouse by reading it back: the size and net revenue total of each object.
+    """Rebuild the listed sale months of the stored fact and read it back.
 
-    The staging ``views`` live in the session that ran the build, so leave them out in any other.
+    No other month is rewritten, and only the entries of these months' sales are shuffled. Follow it
+    with ``build(..., resume=True)`` to bring the dimensions and the reports in line.
     """
-    spark = warehouse.spark
-    objects = [(view, "staging", "view", spark.table(view)) for view in STAGING_VIEWS if views]
-    objects += [(model, layer, "table", model_table(warehouse, model).read()) for model, layer in LAYERS.items()]
-
-    headings, readings = [], []
-    for place, (model, layer, kind, rows) in enumerate(objects):
-        headings.append(f"({place}, '{model}', '{layer}', '{kind}', {len(rows.columns)})")
-        net = next((column for column in _NET_COLUMNS if column in rows.columns), "NULL")
-        readings.append(project(rows, place=str(place), net=money(net)))
-    listed = spark.sql(f"VALUES {', '.join(headings)} AS listed (place, model, layer, kind, column_count)")
-    measured = summarise(stack(readings), ["place"], row_count="count(*)", net_total="sum(net)")
-    return listed.join(measured, "place", "left").selectExpr(
-        "model", "layer", "kind", "coalesce(row_count, 0) AS row_count", "column_count", "net_total"
-    )
+    table, rows = model_table(warehouse, FACT), fact_rows(ledgers, warehouse, in_months("sale_month", months))
+    sources = {"sources": _lasting_origins(ledgers, warehouse)} if "sources" in table.state().notes else {}
+    return table.replace_months(rows, months, refresh=uuid4().hex, **sources)
+
+
+def source_ledgers(warehouse: Warehouse) -> Ledgers:
+    """The ledgers behind a built warehouse's staging views, and its lookups, for any session to read."""
+    sources = model_table(warehouse, FACT).state().notes.get("sources")
+    if not sources:
+        raise FileNotFoundError(f"No warehouse has been built at {warehouse.root}")
+    return Ledgers.at(warehouse.spark, {name: Origin(*origin) for name, origin in sources.items()})
+
+
+def _lasting_origins(ledgers: Ledgers, warehouse: Warehouse) -> dict[str, Origin]:
+    """Where the staged ledgers and the lookups can be found later. One that exists only in this session is copied."""
+    names = [*STAGING_VIEWS.values(), *LOOKUPS.values()]
+    for name in set(names) - set(ledgers.origins):
+        warehouse.table("raw", f"{name}.parquet").replace(ledgers[name])
+    copies = Ledgers.in_folder(warehouse.spark, f"{warehouse.root}/raw").origins
+    return {name: ledgers.origins.get(name, copies[name]) for name in names}

@@ -18,11 +18,11 @@ def refresh(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
     Alerts only go to a table, for whatever tool watches it. Each run replaces them, so running again
     after a stop repeats none.
     """
-    general_ledger.open_ledger(warehouse, ledgers.gl)
+    general_ledger.follow_source(warehouse, ledgers.gl)
     current_gl = general_ledger.merge_feed(warehouse, ledgers.gl_feed)
     build(ledgers.replacing(finance_gl=current_gl), warehouse)
 
     fact, gl = model_table(warehouse, FACT).read(), model_table(warehouse, GL_SEED).read()
-    failed = run_fact_tests(fact, ledgers.brands, ledgers.countries, gl).where("NOT passed")
+    failed = run_fact_tests(fact, ledgers.replacing(finance_gl=gl)).where("NOT passed")
     alerts = project(failed, "check_name", "failures", fact_rows=f"{fact.count()}L", gl_rows=f"{gl.count()}L")
     return warehouse.table("audit", "alerts").replace(alerts)

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rxledger.functions.concurrency import side_by_side
 from rxledger.operators import reports
+from rxledger.operators.divergence import SCENARIOS
 from rxledger.operators.reports import Selection
-from rxledger.plans.build import model_table
-from rxledger.sources.tables import Warehouse
+from rxledger.plans.build import FACT, model_table
+from rxledger.sources.tables import Table, Warehouse
+
+DETAIL_PANELS = {
+    "rebate_netting": "detail_rebate_netting",
+    "chargeback_timing": "detail_chargeback_timing",
+    "sellthrough_vs_shipin": "detail_sellthrough",
+    "returns_allocation": "detail_returns_allocation",
+    "market_share_denominator": "detail_market_denominator",
+}
 
 
 class ScenarioPage(NamedTuple):
@@ -32,3 +44,28 @@ def scenario_page(warehouse: Warehouse, scenario: str, brands: Selection = None)
         governed_view(governed, brands),
         reports.brand_summary(governed, brands),
     )
+
+
+def serve(
+    warehouse: Warehouse, output: str, scenarios: Sequence[str] = tuple(SCENARIOS), brands: Selection = None
+) -> dict[str, DataFrame]:
+    """Write all ten panels, each with all its rows, to ``<output>/<panel>`` and read them back.
+
+    A rerun replaces every panel, so the detail of a scenario that was not asked for is written empty.
+    The brand list ignores the selection. The warehouse is only read.
+    """
+    divergence = model_table(warehouse, "rpt_metric_divergence").read()
+    governed = model_table(warehouse, "rpt_governed_revenue").read()
+    panels = {
+        "brand_list": reports.brand_names(model_table(warehouse, FACT).read()),
+        "divergence_kpis": reports.scenario_kpis(divergence, scenarios, brands),
+        **{
+            panel: reports.scenario_detail(divergence, scenario, brands if scenario in scenarios else [])
+            for scenario, panel in DETAIL_PANELS.items()
+        },
+        "governed_share_detail": reports.share_detail(governed, brands),
+        "governed_revenue_detail": reports.revenue_detail(governed, brands),
+        "brand_summary": reports.brand_summary(governed, brands),
+    }
+    steps = [partial(Table(warehouse.spark, f"{output}/{panel}").replace, rows) for panel, rows in panels.items()]
+    return dict(zip(panels, side_by_side(warehouse.spark, *steps)))

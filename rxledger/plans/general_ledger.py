@@ -5,20 +5,30 @@ Every step can be repeated with the same input, so a job that stopped is simply
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
-from rxledger.functions.frames import derive, newest
-from rxledger.functions.joins import lookup
+from rxledger.functions.frames import derive, filled, newest, stack
+from rxledger.functions.joins import sift
 from rxledger.operators.gl_changes import deciding_changes, latest_states, opening_state, version_history
 from rxledger.plans.build import GL_SEED, publish
 from rxledger.sources.gl_records import GL_CELL, GL_COLUMNS, invalid_changes, parse_changes, read_gl_csv, valid_changes
 from rxledger.sources.tables import Table, Warehouse
+from rxledger.sources.upserts import upsert
 
 
 def load_csv(warehouse: Warehouse, path: str, quoted_line_breaks: bool = False) -> DataFrame:
-    """Replace the ledger in the seeds layer from CSV files. If any record is bad, the old table stays."""
-    return publish(warehouse, GL_SEED, read_gl_csv(warehouse.spark, path, quoted_line_breaks=quoted_line_breaks))
+    """:func:`seed` the ledger from CSV files. If any record is bad, the old one stays."""
+    return seed(warehouse, read_gl_csv(warehouse.spark, path, quoted_line_breaks=quoted_line_breaks))
+
+
+def seed(warehouse: Warehouse, gl: DataFrame) -> DataFrame:
+    """Replace the ledger in the seeds layer and read it back. The live ledger opens with it from now on."""
+    published = publish(warehouse, GL_SEED, gl)
+    open_ledger(warehouse, published)
+    return published
 
 
 def store_changes(warehouse: Warehouse, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,20 +48,35 @@ def record_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     A late change renumbers the versions after it, so those cells are worked out again from all their changes.
     """
     changes, _ = store_changes(warehouse, feed)
-    history = warehouse.table("audit", "gl_history", lambda rows: newest(rows, ["change_id"], "load"))
-    load = history.version().number
+    history = warehouse.table("audit", "gl_history")
+    load = history.state().notes.get("load", -1) + 1
     if load:
-        changed_cells = valid_changes(parse_changes(feed)).select(*GL_CELL).distinct()
-        changes = lookup(changes, changed_cells, GL_CELL, "left_semi")
-    history.upsert(derive(version_history(changes), load=str(load)))
+        changes = sift(changes, valid_changes(parse_changes(feed)), GL_CELL)
+    versions = derive(version_history(changes), load=str(load))
+    upsert(history, versions, ["change_id"], lambda rows: newest(rows, ["change_id"], "load"), load=load)
     return history.read().drop("load")
 
 
-def open_ledger(warehouse: Warehouse, gl: DataFrame) -> None:
-    """Start the live ledger from ``gl``, unless it has been started before."""
+def open_ledger(warehouse: Warehouse, gl: DataFrame, **notes: Any) -> None:
+    """Let ``gl`` replace the live ledger's opening rows. The changes recorded so far still apply on top."""
+    table, states = _live_ledger(warehouse), opening_state(gl)
+    if table.exists():
+        states = latest_states(stack([states, filled(table.read(), "last_change_id")]))
+    table.replace(states, opened=True, **notes)
+
+
+def follow_source(warehouse: Warehouse, gl: DataFrame) -> None:
+    """Open the live ledger with the source's ``gl``, unless that would undo a later :func:`seed`.
+
+    The source's ledger counts as the later one if its content has changed since this was last called.
+    """
     table = _live_ledger(warehouse)
-    if not table.version().notes.get("opened"):
-        table.upsert(opening_state(gl), opened=True)
+    content = gl.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20))))").first()[0]
+    notes = table.state().notes
+    if not notes.get("opened") or notes.get("source", content) != content:
+        open_ledger(warehouse, gl, source=content)
+    elif "source" not in notes:
+        table.append(opening_state(gl).limit(0), source=content)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -62,7 +87,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     parsed = parse_changes(feed)
     side_by_side(
         warehouse.spark,
-        lambda: _live_ledger(warehouse).upsert(deciding_changes(valid_changes(parsed))),
+        lambda: upsert(_live_ledger(warehouse), deciding_changes(valid_changes(parsed)), GL_CELL, latest_states),
         lambda: _quarantine(warehouse, parsed),
     )
     return current_ledger(warehouse)
@@ -74,7 +99,7 @@ def current_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def _live_ledger(warehouse: Warehouse) -> Table:
-    return warehouse.table("intake", "general_ledger", latest_states)
+    return warehouse.table("intake", "general_ledger")
 
 
 def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -84,6 +109,6 @@ def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 def _add_unseen(table: Table, changes: DataFrame) -> DataFrame:
     unseen = changes.distinct()
     if table.exists():
-        unseen = unseen.join(table.read(), "change_id", "left_anti")
+        unseen = unseen.join(sift(table.read(), changes, ["change_id"]), "change_id", "left_anti")
     table.append(unseen)
     return table.read()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.exact import money, money_or_zero
 from rxledger.functions.frames import derive, filled, project, stack, summarise
-from rxledger.functions.joins import lookup
-from rxledger.functions.periods import months_present
+from rxledger.functions.joins import lookup, sift
 from rxledger.operators.revenue import NET_REVENUE, deduction_entries
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import CELL
 from rxledger.sources.tables import Warehouse
+from rxledger.sources.upserts import rewrite
 
 _SALE = ("sale_id", *CELL, "gross_revenue")
 
@@ -21,31 +21,36 @@ def merge_load(warehouse: Warehouse, load: int, ledgers: Ledgers) -> DataFrame:
     """Merge one numbered load of sales and deductions into ``fct_net_revenue`` and read the table back.
 
     New sales are charged every deduction known so far, since some come before their sale. Stored
-    sales are restated by the load's deductions, and only the months that this touches are rewritten.
-    The table records its loads in the step that publishes them, so each counts exactly once.
+    sales are restated by the load's deductions. Earlier rows are cut down to the load's sale ids as they
+    are scanned, so a load shuffles about as much however long the history, and rewrites only the files
+    it touches. The table records its loads in the step that publishes them, so each counts exactly once.
     """
     table = warehouse.table("facts", "fct_net_revenue")
-    applied = table.version().notes.get("loads", [])
+    applied = table.state().notes.get("loads", [])
     if load in applied:
         return table.read()
 
     loads = [*applied, load]
     deductions = _record_deductions(warehouse, load, ledgers)
-    known = deductions.where(F.col("load").isin(loads))
+    known = sift(deductions.where(F.col("load").isin(loads)), ledgers.sales, ["sale_id"])
     new_sales = project(ledgers.sales, *_SALE, total_deductions=money("0"), last_load=f"{load:d}")
     inserted = _deduct(new_sales, summarise(known, ["sale_id"], amount="sum(amount)", load="max(load)"))
     if not applied:
         return table.replace(inserted, "sale_month", loads=loads)
 
-    stored, late = table.read(), deductions.where(f"load = {load:d}")
-    months = months_present(stack([lookup(stored, late, ["sale_id"], "left_semi"), new_sales]), "sale_month")
-    return table.replace_months(stack([_deduct(stored, late), inserted]), months, loads=loads)
+    late = deductions.where(f"load = {load:d}")
+
+    def restate(stored: DataFrame) -> DataFrame:
+        return stack([_deduct(stored, late), inserted]).hint("rebalance", "sale_month")
+
+    rewrite(table, late, ["sale_id"], restate, loads=loads)
+    return table.read()
 
 
 def _record_deductions(warehouse: Warehouse, load: int, ledgers: Ledgers) -> DataFrame:
     """Keep the load's total per sale id, whether or not that sale is known, and return those of all loads."""
     table = warehouse.table("intake", "deductions_by_load")
-    recorded = table.version().notes.get("loads", [])
+    recorded = table.state().notes.get("loads", [])
     if load not in recorded:
         entries = filled(deduction_entries(ledgers), "sale_id")
         totals = summarise(entries, ["sale_id"], amount=money_or_zero("sum(amount)"), load=f"{load:d}")

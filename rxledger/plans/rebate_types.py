@@ -1,28 +1,30 @@
 """Taking in new rebate types and payer categories without breaking anyone who reads the fact.
 
-Deliveries go to one ledger, in which a type or a category is a value and needs no table of its
-own. The fact gains one column for each, after its existing columns, and its totals absorb the new
-deductions. Published tables refuse to lose or retype a column, so existing queries keep working.
+Deliveries go to one ledger, in which a type or a category is a value and needs no table of its own.
+They come on top of the government and commercial ledgers. The fact gains a column for each type and
+category, after its existing columns, and its totals absorb the new deductions. Published tables refuse
+to lose or retype a column, so existing queries keep working.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import money_or_zero
-from rxledger.functions.frames import derive, project
+from rxledger.functions.frames import derive, project, text_literal
 from rxledger.functions.joins import attach_totals
 from rxledger.operators.revenue import NET_MARGIN, NET_REVENUE
 from rxledger.sources.schemas import MONEY, require_columns
 from rxledger.sources.tables import Table, Warehouse
 
 # What every delivery must have. It may add ``payer_category`` or any other column.
-REBATE_COLUMNS = {"rebate_id": "string", "sale_id": "string", "rebate_type": "string", "rebate_amount": MONEY}
-# The ledger columns whose values become fact columns, and how those are named.
-BREAKDOWNS = {"rebate_type": "{}_rebate_amount", "payer_category": "rebates_to_{}"}
+REBATE_COLUMNS = {"sale_id": "string", "rebate_type": "string", "rebate_amount": MONEY}
+# The types that also have a raw ledger of their own.
+BUILT_IN_TYPES = ("govt", "commercial")
 
 
 def record_rebates(
@@ -34,69 +36,83 @@ def record_rebates(
 ) -> None:
     """Add a named delivery of rebate entries to the ledger, unless it is there already.
 
-    A type or category must be declared with the first delivery that uses it, so that a typing error
-    in the data cannot change the fact's schema. A delivery with an undeclared one fails as a whole.
+    A type must be declared with the first delivery that uses it, so that a typing error in the data
+    cannot change the fact's schema. A delivery with an undeclared one fails as a whole. Payer categories
+    move no money, so any is accepted, and the declared ones get a column.
     """
     ledger = _ledger(warehouse)
-    current = ledger.version()
+    current = ledger.state()
     deliveries = current.notes.get("deliveries", [])
     if delivery in deliveries:
         return
     require_columns(delivery, dict(entries.dtypes), REBATE_COLUMNS)
-    for label in (*new_types, *new_payer_categories):
-        if not re.fullmatch("[a-z][a-z0-9_]*", label):
-            raise ValueError(f"{label!r} cannot be part of a column name; use lower-case words joined by _")
-
     declared = {
         column: list(dict.fromkeys([*current.notes.get(column, []), *new]))
-        for column, new in zip(BREAKDOWNS, (new_types, new_payer_categories))
+        for column, new in (("rebate_type", new_types), ("payer_category", new_payer_categories))
     }
-    enforced = {column: _declared_only(column, declared[column]) for column in BREAKDOWNS if column in entries.columns}
-    lacking = {name: f"CAST(NULL AS {kind})" for name, kind in current.columns.items() if name not in entries.columns}
-    ledger.append(derive(entries, **enforced, **lacking), deliveries=[*deliveries, delivery], **declared)
+    _fact_columns(declared)
+
+    is_declared = f"rebate_type IN ({', '.join(map(text_literal, declared['rebate_type'])) or 'NULL'})"
+    refusal = "raise_error(concat('Undeclared rebate_type: ', coalesce(rebate_type, 'null')))"
+    expected = {"payer_category": "string"} | current.columns
+    lacking = {name: f"CAST(NULL AS {kind})" for name, kind in expected.items() if name not in entries.columns}
+    checked = derive(entries, rebate_type=f"IF({is_declared}, rebate_type, {refusal})", **lacking)
+    ledger.append(checked, deliveries=[*deliveries, delivery], **declared)
+
+
+def recorded_deliveries(warehouse: Warehouse) -> list[str]:
+    return _ledger(warehouse).state().notes.get("deliveries", [])
 
 
 def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring fact rows in line with the ledger. Doing so twice changes nothing more.
 
-    For each type that it holds, the ledger is the whole truth: its total takes the place of what
-    the fact had. Payer categories split the same money another way, and are not deducted again.
+    Each type has a column for what the ledger has delivered, and only the change in that column is
+    deducted. For a built-in type the change is also added to the amount from its own raw ledger. Payer
+    categories split the same money another way, and are not deducted again.
     """
     ledger = _ledger(warehouse)
-    current = ledger.version()
-    amounts = {
-        pattern.format(label): f"IF({column} = '{label}', rebate_amount, NULL)"
-        for column, pattern in BREAKDOWNS.items()
-        for label in current.notes.get(column, [])
-    }
-    if not amounts:
+    declared = ledger.state().notes
+    if not (amounts := _fact_columns(declared)):
         return fact
 
-    entries = project(ledger.read(current.number), "sale_id", **{f"new_{name}": sql for name, sql in amounts.items()})
-    deducted = [BREAKDOWNS["rebate_type"].format(label) for label in current.notes["rebate_type"]]
-    added = "".join(f" + {money_or_zero(f'new_{name}')}" for name in deducted)
-    superseded = "".join(f" - {name}" for name in deducted if name in fact.columns)
+    def change(label: str) -> str:
+        column = _type_column(label)
+        return f"({money_or_zero(f'new_{column}')} - {column if column in fact.columns else 0})"
+
+    types = declared["rebate_type"]
+    entries = project(ledger.read(), "sale_id", **{f"new_{name}": sql for name, sql in amounts.items()})
     restated = derive(
         attach_totals(fact, ["sale_id"], entries),
-        total_deductions=f"total_deductions{added}{superseded}",
+        total_deductions=" + ".join(["total_deductions", *map(change, types)]),
+        **{f"{kind}_rebate_amount": f"{kind}_rebate_amount + {change(kind)}" for kind in BUILT_IN_TYPES if kind in types},
         **{name: money_or_zero(f"new_{name}") for name in amounts},
     )
     restated = derive(derive(restated, net_revenue=NET_REVENUE), net_revenue_margin_pct=NET_MARGIN)
     return restated.selectExpr(*dict.fromkeys([*fact.columns, *amounts]))
 
 
-def migrate_fact(fact: Table, warehouse: Warehouse) -> DataFrame:
-    """Publish a stored fact anew with the recorded rebates, and read it back. Its earlier versions stay readable."""
-    return fact.replace(with_recorded_rebates(fact.read(), warehouse), fact.version().month_column)
-
-
 def _ledger(warehouse: Warehouse) -> Table:
     return warehouse.table("intake", "rebates")
 
 
-def _declared_only(column: str, labels: Sequence[str]) -> str:
-    allowed = [f"{column} = '{label}'" for label in labels]
-    if column not in REBATE_COLUMNS:
-        allowed.append(f"{column} IS NULL")
-    refusal = f"raise_error(concat('Undeclared {column}: ', coalesce({column}, 'null')))"
-    return f"IF({' OR '.join(allowed) or 'false'}, {column}, {refusal})"
+def _type_column(label: str) -> str:
+    return f"{label}_rebates_delivered" if label in BUILT_IN_TYPES else f"{label}_rebate_amount"
+
+
+def _payer_column(label: str) -> str:
+    plain = unicodedata.normalize("NFKD", label).encode("ascii", "ignore").decode().lower()
+    return "_".join(["rebates_to", *re.findall("[a-z0-9]+", plain)])
+
+
+def _fact_columns(declared: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """The fact column of each declared type and category, with the part of a ledger entry that goes into it."""
+    columns = {}
+    for breakdown, named in (("rebate_type", _type_column), ("payer_category", _payer_column)):
+        for label in declared.get(breakdown, []):
+            column = named(label)
+            passes_for_a_type = breakdown == "payer_category" and column.endswith("_rebate_amount")
+            if column in columns or passes_for_a_type or not re.fullmatch("[a-z][a-z0-9_]*", column):
+                raise ValueError(f"{label!r} gives no column name of its own; use lower-case words joined by _")
+            columns[column] = f"IF({breakdown} = {text_literal(label)}, rebate_amount, NULL)"
+    return columns

@@ -1,6 +1,7 @@
 """Ready-made queries and jobs over a folder of Parquet ledgers.
 
-Each public function takes a session and that ``source`` folder, and returns a DataFrame. Those that
-publish tables also take a ``target``, the root of the warehouse. Without one they write to a new
-warehouse in the cluster's shared scratch space.
+Each public function takes a session and that ``source`` folder, and returns a DataFrame. Many also
+take a ``target``, the root of a warehouse. Jobs publish there, or without one to a new warehouse in
+the cluster's shared scratch space. Dashboard, metric and reconciliation queries read the published
+tables there, or without one compute what they need from the ledgers.
 """

@@ -1,91 +1,141 @@
-"""What a dashboard shows, computed from the ledgers. ``brands`` selects by name; without it, all named brands.
+"""What a dashboard shows. ``brands`` selects by name; without it, all named brands.
 
-To serve the same views from a built warehouse, pass its reports to :mod:`rxledger.operators.reports`.
+With a ``target`` the panels come from that warehouse's stored reports, and otherwise from the ledgers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.functions.frames import project, stack
+from rxledger.functions.scratch import new_folder
 from rxledger.operators import reports
 from rxledger.operators.dimensions import brand_dimension
 from rxledger.operators.divergence import SCENARIOS, all_scenarios, one_scenario
+from rxledger.operators.profiles import column_profile
 from rxledger.operators.reports import Selection
 from rxledger.operators.revenue import brand_revenue
+from rxledger.plans.dashboard import serve
+from rxledger.queries import inputs
 from rxledger.sources.ledgers import Ledgers
 
 # A selection as a reader might type it: with a quote, a name in the wrong case and a repeat.
 EXAMPLE_SELECTION = ("Vorquelix", "D'Ulvaxen", "zéphrunol", "Vorquelix")
+SERVED_SELECTIONS = {"all": None, "chosen": ("Vorquelix", "D'Ulvaxen")}
+
+
+def serve_dashboard(spark: SparkSession, source: str, target: str | None = None, output: str | None = None) -> DataFrame:
+    """Write every panel from the stored warehouse, for all brands and for a choice, and measure what was written."""
+    warehouse, output = inputs.built(spark, source, target), output or new_folder(spark, "dashboard")
+    measures = {name: name for name in ("column_name", "row_count", "value_count", "total")}
+    return stack(
+        project(column_profile(rows, totals=True), selection=f"'{selection}'", panel=f"'{panel}'", **measures)
+        for selection, brands in SERVED_SELECTIONS.items()
+        for panel, rows in serve(warehouse, f"{output}/{selection}", brands=brands).items()
+    )
 
 
-def brand_list(spark: SparkSession, source: str) -> DataFrame:
+def brand_list(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the brand names that can be selected."""
+    if target:
+        return reports.brand_names(inputs.stored(spark, target, "dim_brands"))
     ledgers = Ledgers.in_folder(spark, source)
     return reports.brand_names(brand_dimension(ledgers.sales, ledgers.brands))
 
 
-def filter_brands(spark: SparkSession, source: str, brands: Selection = EXAMPLE_SELECTION) -> DataFrame:
+def filter_brands(
+    spark: SparkSession, source: str, brands: Selection = EXAMPLE_SELECTION, target: str | None = None
+) -> DataFrame:
     """Give the governed report's rows for the selected brands."""
+    if target:
+        return reports.select_brands(inputs.stored(spark, target, "rpt_governed_revenue"), brands)
     ledgers = _ledgers(spark, source, brands)
     return reports.select_brands(reports.governed_report(brand_revenue(ledgers), ledgers.countries), brands)
 
 
 def divergence_kpis(
-    spark: SparkSession, source: str, scenario: str | None = None, brands: Selection = None
+    spark: SparkSession, source: str, scenario: str | None = None, brands: Selection = None, target: str | None = None
 ) -> DataFrame:
     """Give the mean and largest gap, and the brands and countries covered, for one scenario or for each."""
-    ledgers = _ledgers(spark, source, brands)
-    if scenario is None:
-        return reports.scenario_kpis(all_scenarios(ledgers), list(SCENARIOS), brands)
-    return reports.scenario_kpis(one_scenario(ledgers, scenario, "brand_name"), [scenario], brands)
+    report = _divergence(spark, source, target, scenario, brands)
+    return reports.scenario_kpis(report, list(SCENARIOS) if scenario is None else [scenario], brands)
 
 
-def detail_rebate_netting(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def detail_rebate_netting(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show the revenue that four teams would report for each sale, beside the governed figure."""
-    return _scenario_detail(spark, source, "rebate_netting", brands)
+    return _scenario_detail(spark, source, target, "rebate_netting", brands)
 
 
-def detail_chargeback_timing(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def detail_chargeback_timing(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's revenue on an accrual and on a cash basis, beside the governed figure."""
-    return _scenario_detail(spark, source, "chargeback_timing", brands)
+    return _scenario_detail(spark, source, target, "chargeback_timing", brands)
 
 
-def detail_sellthrough(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def detail_sellthrough(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's units as shipped and as sold on, beside the governed figure."""
-    return _scenario_detail(spark, source, "sellthrough_vs_shipin", brands)
+    return _scenario_detail(spark, source, target, "sellthrough_vs_shipin", brands)
 
 
-def detail_returns_allocation(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def detail_returns_allocation(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's net revenue under both ways of dating returns, beside the governed figure."""
-    return _scenario_detail(spark, source, "returns_allocation", brands)
+    return _scenario_detail(spark, source, target, "returns_allocation", brands)
 
 
-def detail_market_denominator(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def detail_market_denominator(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's share of three differently drawn markets, beside the governed figure."""
-    return _scenario_detail(spark, source, "market_share_denominator", brands)
+    return _scenario_detail(spark, source, target, "market_share_denominator", brands)
 
 
-def governed_share_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def governed_share_detail(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's governed market share, with its units and the size of its market."""
-    report = reports.governed_figures(_ledgers(spark, source, brands), reports.SHARE_DETAIL_COLUMNS)
-    return reports.share_detail(report, brands)
+    return reports.share_detail(_governed(spark, source, target, reports.SHARE_DETAIL_COLUMNS, brands), brands)
 
 
-def governed_revenue_detail(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def governed_revenue_detail(
+    spark: SparkSession, source: str, brands: Selection = None, target: str | None = None
+) -> DataFrame:
     """Show each sale's governed gross revenue, deductions, net revenue and margin."""
-    report = reports.governed_figures(_ledgers(spark, source, brands), reports.REVENUE_DETAIL_COLUMNS)
-    return reports.revenue_detail(report, brands)
+    return reports.revenue_detail(_governed(spark, source, target, reports.REVENUE_DETAIL_COLUMNS, brands), brands)
 
 
-def brand_summary(spark: SparkSession, source: str, brands: Selection = None) -> DataFrame:
+def brand_summary(spark: SparkSession, source: str, brands: Selection = None, target: str | None = None) -> DataFrame:
     """Sum up the governed report in one line per brand name."""
-    report = reports.governed_figures(_ledgers(spark, source, brands), reports.SUMMARY_COLUMNS)
-    return reports.brand_summary(report, brands)
+    return reports.brand_summary(_governed(spark, source, target, reports.SUMMARY_COLUMNS, brands), brands)
+
 
+def _scenario_detail(spark: SparkSession, source: str, target: str | None, scenario: str, brands: Selection) -> DataFrame:
+    return reports.scenario_detail(_divergence(spark, source, target, scenario, brands), scenario, brands)
 
-def _scenario_detail(spark: SparkSession, source: str, scenario: str, brands: Selection) -> DataFrame:
-    report = one_scenario(_ledgers(spark, source, brands), scenario, "brand_name")
-    return reports.scenario_detail(report, scenario, brands)
+
+def _divergence(
+    spark: SparkSession, source: str, target: str | None, scenario: str | None, brands: Selection
+) -> DataFrame:
+    if target:
+        return inputs.stored(spark, target, "rpt_metric_divergence")
+    ledgers = _ledgers(spark, source, brands)
+    return all_scenarios(ledgers) if scenario is None else one_scenario(ledgers, scenario, "brand_name")
+
+
+def _governed(
+    spark: SparkSession, source: str, target: str | None, columns: Collection[str], brands: Selection
+) -> DataFrame:
+    if target:
+        return inputs.stored(spark, target, "rpt_governed_revenue")
+    return reports.governed_figures(_ledgers(spark, source, brands), columns)
 
 
 def _ledgers(spark: SparkSession, source: str, brands: Selection) -> Ledgers:

@@ -9,35 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.functions.frames import stack
 from rxledger.operators import reconciliation
 from rxledger.operators.reconciliation import TOLERANCE
-from rxledger.operators.revenue import gross_to_net
 from rxledger.plans.general_ledger import record_history, store_changes
+from rxledger.queries import inputs
 from rxledger.sources.gl_records import GL_COLUMNS, GlExport
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 
 
-def reconcile_with_gl(spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
+def reconcile_with_gl(
+    spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE, target: str | None = None
+) -> DataFrame:
     """List the ledger rows from which governed net revenue differs by more than the tolerance."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return reconciliation.find_breaks(gross_to_net(ledgers), ledgers.gl, tolerance)
+    fact, gl = inputs.fact(spark, source, target), inputs.general_ledger(spark, source, target)
+    return reconciliation.find_breaks(fact, gl, tolerance)
 
 
-def reconcile_with_gl_strict(spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
+def reconcile_with_gl_strict(
+    spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE, target: str | None = None
+) -> DataFrame:
     """List every cell that does not tie out, including those that the plain reconciliation cannot compare."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return reconciliation.find_exceptions(gross_to_net(ledgers), ledgers.gl, tolerance)
+    fact, gl = inputs.fact(spark, source, target), inputs.general_ledger(spark, source, target)
+    return reconciliation.find_exceptions(fact, gl, tolerance)
 
 
-def explain_gl_breaks(spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
+def explain_gl_breaks(
+    spark: SparkSession, source: str, tolerance: Decimal | float = TOLERANCE, target: str | None = None
+) -> DataFrame:
     """Point out, for each break, the deduction that Finance most likely did not book."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return reconciliation.explain_breaks(gross_to_net(ledgers), ledgers.gl, tolerance)
+    fact, gl = inputs.fact(spark, source, target), inputs.general_ledger(spark, source, target)
+    return reconciliation.explain_breaks(fact, gl, tolerance)
 
 
 def gl_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish governed revenue as CSV that Finance can load, in place of the last extract, and read it back."""
     export = GlExport(spark, Warehouse(spark, target).path("exports", "gl_extract"))
-    return export.replace(reconciliation.in_ledger_layout(gross_to_net(Ledgers.in_folder(spark, source))))
+    return export.replace(reconciliation.in_ledger_layout(inputs.fact(spark, source, target)))
 
 
 def parse_gl_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

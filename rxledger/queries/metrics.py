@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rxledger.functions.periods import GRAINS
 from rxledger.operators import metrics as named
-from rxledger.operators import revenue, trends
+from rxledger.operators import trends
 from rxledger.operators.dimensions import CALENDAR_END, CALENDAR_START
+from rxledger.queries import inputs
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import CELL
 
@@ -27,6 +28,7 @@ def query_metrics(
     by: Sequence[str] = ("sale_month", "therapeutic_class", "country_id"),
     grain: str | Sequence[str] | None = None,
     where: Column | str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Answer any request for named metrics, optionally with a filter on their dimensions.
 
@@ -35,105 +37,122 @@ def query_metrics(
     if grain is None:
         grain = GRAINS if named.TIME_DIMENSION in by else "month"
     columns = named.fact_columns(metrics, by if where is None else named.DIMENSIONS)
-    fact = revenue.brand_revenue(Ledgers.in_folder(spark, source), columns)
-    return named.query_metrics(fact, metrics, by, grain, where)
+    return named.query_metrics(inputs.fact(spark, source, target, columns, where), metrics, by, grain)
 
 
-def metric_revenue_gross(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_revenue_gross(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum revenue as invoiced."""
-    return query_metrics(spark, source, ["revenue_gross"], by, "month")
+    return query_metrics(spark, source, ["revenue_gross"], by, "month", target=target)
 
 
-def metric_net_revenue(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_net_revenue(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum governed net revenue."""
-    return query_metrics(spark, source, ["net_revenue"], by, "month")
+    return query_metrics(spark, source, ["net_revenue"], by, "month", target=target)
 
 
-def metric_total_deductions(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_total_deductions(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum rebates, accrued chargebacks and returns."""
-    return query_metrics(spark, source, ["total_deductions"], by, "month")
+    return query_metrics(spark, source, ["total_deductions"], by, "month", target=target)
 
 
-def metric_units_sold(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_units_sold(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum the paid units shipped."""
-    return query_metrics(spark, source, ["units_sold"], by, "month")
+    return query_metrics(spark, source, ["units_sold"], by, "month", target=target)
 
 
 def metric_market_denominator_units(
-    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
 ) -> DataFrame:
     """Sum the sizes of the sub-class markets sold in, once per sale."""
-    return query_metrics(spark, source, ["market_denominator_units"], by, "month")
+    return query_metrics(spark, source, ["market_denominator_units"], by, "month", target=target)
 
 
-def metric_return_units(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_return_units(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum the units returned, in the month of their sale."""
-    return query_metrics(spark, source, ["return_units"], by, "month")
+    return query_metrics(spark, source, ["return_units"], by, "month", target=target)
 
 
-def metric_free_sample_units(spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH) -> DataFrame:
+def metric_free_sample_units(
+    spark: SparkSession, source: str, by: Sequence[str] = BY_BRAND_AND_MONTH, target: str | None = None
+) -> DataFrame:
     """Sum the units given away as samples."""
-    return query_metrics(spark, source, ["free_sample_units"], by, "month")
+    return query_metrics(spark, source, ["free_sample_units"], by, "month", target=target)
 
 
-def metric_market_share_pct(spark: SparkSession, source: str) -> DataFrame:
+def metric_market_share_pct(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each brand's quarterly market share per country, in which larger months weigh more."""
     metrics = ["units_sold", "market_denominator_units", "market_share_pct"]
-    shares = query_metrics(spark, source, metrics, ["brand_id", "country_id", "sale_month"], "quarter")
+    shares = query_metrics(spark, source, metrics, ["brand_id", "country_id", "sale_month"], "quarter", target=target)
     return shares.withColumnRenamed("period_start", "quarter_start")
 
 
-def metric_net_revenue_per_unit(spark: SparkSession, source: str) -> DataFrame:
+def metric_net_revenue_per_unit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give the price that each brand realised per paid unit, after deductions, by year."""
     metrics = ["net_revenue", "units_sold", "net_revenue_per_unit"]
-    prices = query_metrics(spark, source, metrics, BY_BRAND_AND_MONTH, "year")
+    prices = query_metrics(spark, source, metrics, BY_BRAND_AND_MONTH, "year", target=target)
     return prices.withColumnRenamed("period_start", "year_start")
 
 
-def metrics_by_sale(spark: SparkSession, source: str) -> DataFrame:
+def metrics_by_sale(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Drill the revenue and unit metrics down to single sale ids."""
-    return query_metrics(spark, source, ["net_revenue", "total_deductions", "units_sold", "return_units"], ["sale"])
+    metrics = ["net_revenue", "total_deductions", "units_sold", "return_units"]
+    return query_metrics(spark, source, metrics, ["sale"], target=target)
 
 
-def metrics_filtered(spark: SparkSession, source: str, where: Column | str = EXAMPLE_FILTER) -> DataFrame:
+def metrics_filtered(
+    spark: SparkSession, source: str, where: Column | str = EXAMPLE_FILTER, target: str | None = None
+) -> DataFrame:
     """Give quarterly revenue and samples per brand name and sub-class, over the sales that pass a filter."""
     metrics = ["revenue_gross", "net_revenue", "free_sample_units"]
-    totals = query_metrics(spark, source, metrics, ["brand_name", "sub_class", "sale_month"], "quarter", where)
+    totals = query_metrics(spark, source, metrics, ["brand_name", "sub_class", "sale_month"], "quarter", where, target)
     return totals.withColumnRenamed("period_start", "quarter_start")
 
 
-def metrics_rollup(spark: SparkSession, source: str) -> DataFrame:
+def metrics_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give revenue, units and margin with subtotals at every level of product and geography."""
     ledgers = Ledgers.in_folder(spark, source)
     metrics = ["revenue_gross", "net_revenue", "units_sold", "margin_pct"]
-    fact = revenue.brand_revenue(ledgers, named.fact_columns(metrics, ["brand_id", "country_id"]))
+    fact = inputs.fact(spark, source, target, named.fact_columns(metrics, ["brand_id", "country_id"]))
     return named.rollup(fact, ledgers.brands, ledgers.countries, metrics)
 
 
 def metrics_on_time_spine(
-    spark: SparkSession, source: str, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
+    spark: SparkSession,
+    source: str,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+    target: str | None = None,
 ) -> DataFrame:
     """Give net revenue for every calendar month, with year-to-date and trailing totals for trend lines."""
-    return trends.on_calendar(revenue.gross_to_net(Ledgers.in_folder(spark, source)), first_day, last_day)
+    return trends.on_calendar(inputs.fact(spark, source, target), first_day, last_day)
 
 
-def metrics_period_growth(spark: SparkSession, source: str) -> DataFrame:
+def metrics_period_growth(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each brand's growth in net revenue, month on month and year on year."""
-    return trends.period_growth(revenue.gross_to_net(Ledgers.in_folder(spark, source)))
+    return trends.period_growth(inputs.fact(spark, source, target))
 
 
-def gross_to_net_waterfall(spark: SparkSession, source: str) -> DataFrame:
+def gross_to_net_waterfall(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give the steps of a waterfall chart from gross to net revenue, per region and quarter."""
-    ledgers = Ledgers.in_folder(spark, source)
-    return trends.waterfall(revenue.gross_to_net(ledgers), ledgers.countries)
+    return trends.waterfall(inputs.fact(spark, source, target), Ledgers.in_folder(spark, source).countries)
 
 
-def net_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Show whether volume, price or deductions moved each brand's net revenue since the year before."""
+def net_revenue_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Show whether volume, price, deductions or a change of markets moved each brand's net revenue in a year."""
     columns = [*CELL, "units_sold", "gross_revenue", "net_revenue"]
-    return trends.revenue_bridge(revenue.brand_revenue(Ledgers.in_folder(spark, source), columns))
+    return trends.revenue_bridge(inputs.fact(spark, source, target, columns))
 
 
-def brand_rank_by_definition(spark: SparkSession, source: str) -> DataFrame:
+def brand_rank_by_definition(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rank the brands of each country and year by gross and by net revenue, to show whom deductions move."""
-    return trends.rank_brands(revenue.gross_to_net(Ledgers.in_folder(spark, source)))
+    return trends.rank_brands(inputs.fact(spark, source, target))

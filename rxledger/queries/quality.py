@@ -8,18 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import stack
 from rxledger.operators import audits, checks
+from rxledger.operators.checks import Check
 from rxledger.operators.revenue import SALE_IDENTITY, brand_revenue
 from rxledger.plans.build import FACT, fact_rows, model_table, publish
+from rxledger.plans.quality import WAREHOUSE_CHECKS, run_checks
+from rxledger.queries import inputs
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 
 
-def check_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run all twelve tests on the published fact, publishing it first if the warehouse has none."""
+def check_summary(
+    spark: SparkSession, source: str, target: str | None = None, declared: Sequence[Check] = checks.FACT_CHECKS
+) -> DataFrame:
+    """Run the twelve tests, or other declared ones, on the published fact, publishing it first if there is none."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
     table = model_table(warehouse, FACT)
     fact = table.read() if table.exists() else publish(warehouse, FACT, fact_rows(ledgers, warehouse))
-    return checks.run_fact_tests(fact, ledgers.brands, ledgers.countries, ledgers.gl)
+    references = ledgers.replacing(finance_gl=inputs.general_ledger(spark, source, target))
+    return checks.run_fact_tests(fact, references, declared)
+
+
+def run_declared_checks(
+    spark: SparkSession, source: str, target: str | None = None, declared: Sequence[Check] = WAREHOUSE_CHECKS
+) -> DataFrame:
+    """Run declared tests on any published tables and views, store what fails them, and give each one's verdict."""
+    return run_checks(inputs.built(spark, source, target), declared)
 
 
 def check_unique(spark: SparkSession, source: str, column: str = "sale_id") -> DataFrame:

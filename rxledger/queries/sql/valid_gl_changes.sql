@@ -3,7 +3,7 @@ WITH matched AS (
     SELECT DISTINCT change_id, changed_at, op,
            regexp_extract(
                line,
-               '\A(?:"((?:[^"]|"")+)"|([^",]+)),(?:"((?:[^"]|"")+)"|([^",]+)),'
+               '\A(?:"((?:[^"]|"")+)"|([^",\r\n]+)),(?:"((?:[^"]|"")+)"|([^",\r\n]+)),'
                || '("\d{4}-\d\d-01"|\d{4}-\d\d-01),'
                || '("(?:-?\d{1,16}(?:\.\d\d?)?)?"|(?:-?\d{1,16}(?:\.\d\d?)?)?),'
                || '("(?:-?\d{1,16}(?:\.\d\d?)?)?"|(?:-?\d{1,16}(?:\.\d\d?)?)?)\z',

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import stack
 from rxledger.operators import dimensions
 from rxledger.operators.divergence import divergence_report
 from rxledger.operators.reports import governed_report, in_reading_order
-from rxledger.plans import daily
-from rxledger.plans.build import FACT, GL_SEED, build, contents, fact_rows, model_table, publish
+from rxledger.plans import daily, general_ledger, migration
+from rxledger.plans.build import FACT, build, fact_rows, governed_fact, publish
+from rxledger.plans.catalog import contents, publish_dictionary
 from rxledger.plans.sales_intake import load_sales
+from rxledger.queries import inputs
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 
+# What the typed rebate ledger is known to hold.
+REBATE_TYPES = ("govt", "commercial", "copay", "outcomes", "listing_fee")
+PAYER_CATEGORIES = ("private insurer", "public plan", "hospital group", "employer fund", "établissement mutuel")
+
 
 def build_warehouse(spark: SparkSession, source: str, target: str | None = None, resume: bool = False) -> DataFrame:
     """Publish every view and table, or with ``resume`` only the missing ones, and list them with their sizes."""
@@ -22,6 +30,11 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
     return contents(warehouse)
 
 
+def describe_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the data dictionary: what each object holds, and each column's type, completeness and metric."""
+    return publish_dictionary(inputs.built(spark, source, target))
+
+
 def daily_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the general ledger feed, rebuild and test the warehouse, and record an alert per failing test."""
     return daily.refresh(Ledgers.in_folder(spark, source), Warehouse(spark, target))
@@ -29,7 +42,7 @@ def daily_refresh(spark: SparkSession, source: str, target: str | None = None) -
 
 def seed_finance_gl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the general ledger as delivered, for the data tests to reconcile against."""
-    return publish(Warehouse(spark, target), GL_SEED, Ledgers.in_folder(spark, source).gl)
+    return general_ledger.seed(Warehouse(spark, target), Ledgers.in_folder(spark, source).gl)
 
 
 def dim_brands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -68,14 +81,14 @@ def fct_brand_revenue(spark: SparkSession, source: str, target: str | None = Non
 def rpt_governed_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the report that all reporting tools share, and return it by month, brand and country."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
-    report = governed_report(_governed_fact(ledgers, warehouse), ledgers.countries)
+    report = governed_report(governed_fact(ledgers, warehouse), ledgers.countries)
     return in_reading_order(publish(warehouse, "rpt_governed_revenue", report), "sale_month", "brand_id", "country_id")
 
 
 def rpt_metric_divergence(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish every sale's figures under the competing definitions, with the gap in each of five scenarios."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
-    report = divergence_report(_governed_fact(ledgers, warehouse), ledgers.receipts, ledgers.returns, ledgers.market)
+    report = divergence_report(governed_fact(ledgers, warehouse), ledgers.receipts, ledgers.returns, ledgers.market)
     return publish(warehouse, "rpt_metric_divergence", report)
 
 
@@ -84,7 +97,13 @@ def quarantine_sales(spark: SparkSession, source: str, target: str | None = None
     return stack(load_sales(Ledgers.in_folder(spark, source), Warehouse(spark, target)))
 
 
-def _governed_fact(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
-    """The published fact, with which a report must agree. If there is none, it is computed on the way."""
-    table = model_table(warehouse, FACT)
-    return table.read() if table.exists() else fact_rows(ledgers, warehouse)
+def take_in_typed_rebates(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    types: Sequence[str] = REBATE_TYPES,
+    payer_categories: Sequence[str] = PAYER_CATEGORIES,
+) -> DataFrame:
+    """Deduct the newer rebate system's entries too, and publish the fact with a column per type and payer category."""
+    ledgers = Ledgers.in_folder(spark, source)
+    return migration.take_in_typed_rebates(ledgers, Warehouse(spark, target), types, payer_categories)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 from contextlib import closing
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,14 +14,24 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._text, self._path = path, self._parse(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The absolute address, with its scheme."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return self._at(posixpath.join(self._text, name))
+
+    def _at(self, path: str) -> Location:
+        other = copy(self)
+        other._text, other._path = path, self._parse(path)
+        return other
+
+    def absolute(self) -> str:
+        """The path as a session with another working folder must give it."""
+        return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -27,9 +39,8 @@ class Location:
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def count_matches(self) -> int:
-        """How many files match this path, read as a glob pattern."""
-        return len(self._system.globStatus(self._path) or ())
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
@@ -40,7 +51,7 @@ class Location:
 
     def create(self, content: str | bytes) -> None:
         """Create this file so that it appears whole or not at all."""
-        draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
+        draft = self._at(f"{self._text}.{uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
@@ -51,3 +62,11 @@ class Location:
             raise FileExistsError(target._text)
         if not (self._system.mkdirs(target._path.getParent()) and self._system.rename(self._path, target._path)):
             raise OSError(f"Could not move {self._text} to {target._text}")
+
+    def merge_into(self, target: Location) -> None:
+        """Like :meth:`move_to`, but where both are folders the content of this one joins that of the other."""
+        if not (target.exists() and self.is_folder()):
+            self.move_to(target)
+            return
+        for name in [status.getPath().getName() for status in self._system.listStatus(self._path)]:
+            (self / name).merge_into(target / name)

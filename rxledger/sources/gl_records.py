@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import derive, project
 from rxledger.sources.schemas import MONEY, SCHEMAS, ddl
-from rxledger.sources.tables import Table, Version
+from rxledger.sources.tables import Table
 
 GL_COLUMNS = tuple(SCHEMAS["finance_gl"])
 GL_CELL = ("brand_id", "country_id", "gl_month")
@@ -17,8 +17,8 @@ GL_AMOUNTS = ("gl_gross_revenue", "gl_net_revenue")
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FIRST_OF_MONTH = r"\A(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-01\z"
 _AMOUNT = r"\A-?[0-9]{1,%d}(\.[0-9]{1,2})?\z"
-# Quoted with inner quotes doubled, or free of quotes. Possessive, so a very long line cannot backtrack.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# Quoted with inner quotes doubled, or free of quotes and line breaks. Possessive, so a long line cannot backtrack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
 _CSV_DIALECT = {
     "header": True,
@@ -67,13 +67,13 @@ def read_gl_csv(
 
 
 class GlExport(Table):
-    """A published table in the ledger's layout whose files are CSV. Finance collects them from :meth:`folders`."""
+    """A published table in the ledger's layout whose files are CSV. Finance collects them from its folder."""
 
     def _write(self, rows: DataFrame, folder: str, month_column: str | None) -> None:
         write_gl_csv(rows, folder)
 
-    def _scan(self, version: Version) -> DataFrame:
-        return read_gl_csv(self.spark, self.folders(version), precision=38, quoted_line_breaks=True)
+    def _scan(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
+        return read_gl_csv(self.spark, paths, precision=38, quoted_line_breaks=True)
 
 
 def parse_changes(feed: DataFrame) -> DataFrame:

@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, lru_cache
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.functions.frames import quoted
+from rxledger.sources.file_columns import require_in_every_file
 from rxledger.sources.files import Location
-from rxledger.sources.schemas import SCHEMAS, ddl, require_columns
+from rxledger.sources.schemas import SCHEMAS, SchemaError, ddl, require_columns
+
+
+class Origin(NamedTuple):
+    """Where another session can find an input table again: in a ``folder``, or in a ``database`` of the catalog."""
+
+    folder: str | None = None
+    database: str | None = None
+
+    def open(self, spark: SparkSession, name: str) -> DataFrame:
+        if self.folder:
+            return scan_ledger(spark, self.folder, name)
+        rows = spark.table(self.in_sql(name))
+        require_columns(name, dict(rows.dtypes), SCHEMAS[name])
+        return rows.select(*SCHEMAS[name])
+
+    def in_sql(self, name: str) -> str:
+        if self.folder:
+            return f"parquet.{quoted(f'{self.folder}/{name}.parquet')}"
+        return f"{self.database}.{name}" if self.database else name
 
 
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
-    """The columns in a table's Parquet footer. Reading it takes a Spark job, so it is kept until the path changes."""
+def _file_columns(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
+    """The columns in one file's footer. Reading it takes a Spark job, so it is kept until the file changes."""
     return dict(spark.read.parquet(path).dtypes)
 
 
 def scan_ledger(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    Spark would fill a missing column with nulls, and a missing rebate column would then
-    overstate revenue without a trace, so the stored columns are checked first.
+    A column that is missing from any one file, or has another type there, raises :class:`SchemaError`.
     """
-    path = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
-    require_columns(name, _stored_columns(spark, path, Location(spark, path).modified_at()), SCHEMAS[name])
+    path, columns = f"{folder}/{name}.parquet", SCHEMAS[name]
+    rows, stored = spark.read.schema(ddl(columns)).parquet(path), Location(spark, path)
+    if not stored.is_folder():
+        require_columns(name, _file_columns(spark, path, stored.modified_at()), columns)
+        return rows
+    try:
+        require_columns(name, dict(spark.read.parquet(path, mergeSchema=True).dtypes), columns)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"{name}: its files hold a column in different types") from error
+    require_in_every_file(spark, name, path, columns)
     return rows
 
 
@@ -39,6 +70,7 @@ class Ledgers:
     sales = _input("raw_sales")
     govt_rebates = _input("raw_rebates_govt")
     commercial_rebates = _input("raw_rebates_commercial")
+    typed_rebates = _input("raw_rebates_typed")
     accruals = _input("raw_chargebacks_accrual")
     receipts = _input("raw_chargebacks_actual")
     sellthrough = _input("raw_distributor_sellthrough")
@@ -49,30 +81,34 @@ class Ledgers:
     brands = _input("brand_lookup")
     countries = _input("country_lookup")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], origins: Mapping[str, Origin] | None = None):
         self._open_table = cache(open_table)
+        # A table that was computed in this session has no origin.
+        self.origins = dict(origins or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    @classmethod
+    def at(cls, spark: SparkSession, origins: Mapping[str, Origin]) -> Ledgers:
+        """The ledgers, each from its own origin."""
+        return cls(lambda name: origins[name].open(spark, name), origins)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Ledgers:
         """The ledgers stored as Parquet in one folder."""
-        return cls(lambda name: scan_ledger(spark, folder, name))
+        return cls.at(spark, dict.fromkeys(SCHEMAS, Origin(folder=Location(spark, folder).absolute())))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str | None = None) -> Ledgers:
         """The ledgers that the session knows as tables or views, in ``database`` or the current one."""
-
-        def open_table(name: str) -> DataFrame:
-            rows = spark.table(f"{database}.{name}" if database else name)
-            require_columns(name, dict(rows.dtypes), SCHEMAS[name])
-            return rows.select(*SCHEMAS[name])
-
-        return cls(open_table)
+        origin = Origin(database=database)
+        outlasts_session = database not in (None, "global_temp")
+        return cls(lambda name: origin.open(spark, name), dict.fromkeys(SCHEMAS, origin) if outlasts_session else None)
 
     def replacing(self, **tables: DataFrame) -> Ledgers:
         """These ledgers with some tables taken from elsewhere."""
         for name, rows in tables.items():
             require_columns(name, dict(rows.dtypes), SCHEMAS[name])
-        return Ledgers(lambda name: tables[name].select(*SCHEMAS[name]) if name in tables else self[name])
+        origins = {name: origin for name, origin in self.origins.items() if name not in tables}
+        return Ledgers(lambda name: tables[name].select(*SCHEMAS[name]) if name in tables else self[name], origins)

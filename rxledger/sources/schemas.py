@@ -37,6 +37,15 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "commercial_rebate_amount": MONEY,
         "commercial_rebate_pct_applied": RATE,
     },
+    "raw_rebates_typed": {
+        "entry_id": "bigint",
+        **_SALE_KEYS,
+        "rebate_month": "date",
+        "rebate_type": "string",
+        "payer_category": "string",
+        "rebate_amount": MONEY,
+        "delivery_no": "bigint",
+    },
     "raw_chargebacks_accrual": {
         "accrual_id": "string",
         **_SALE_KEYS,

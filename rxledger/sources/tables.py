@@ -1,26 +1,26 @@
-"""Published tables: Parquet folders that change all at once or not at all.
+"""Published tables: plain Parquet folders that hold only current rows, so that any tool can read them.
 
-Overwriting a folder in place destroys the old table before the new one exists. Here every write
-goes to a new folder, and only when it has finished does a small numbered JSON file say which
-folders make up the table::
+Overwriting a folder in place destroys the old table before the new one exists. So Spark writes a draft
+outside the table, and only a finished draft is renamed into place::
 
-    facts/fct_brand_revenue/
-        _versions/1.json
-        _versions/2.json
-        write_id=3f0c.../sale_month=2024-01-01/part-....parquet
-        write_id=a91d.../sale_month=2025-10-01/part-....parquet
+    facts/fct_brand_revenue/sale_month=2024-01-01/part-....parquet
+    facts/fct_brand_revenue/_table.json              what the writing jobs noted along with the rows
+    facts/_work/fct_brand_revenue/3f0c.../new        a draft
+    facts/_work/fct_brand_revenue/3f0c.../old        what that draft replaced, as nothing is deleted
 
-Readers follow the highest number, so a job that stops halfway leaves the previous table readable.
-Nothing is ever deleted. A table takes one writer at a time, and can gain columns but never lose or
-retype one: a change that would break its readers needs a new name.
+A job that stops while writing leaves the table as it was. If it stops between renames, the next job
+to open the table completes them. A table takes one writer at a time, and can gain columns but never
+lose or retype one: a change that would break its readers needs a new name.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+import posixpath
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -31,123 +31,111 @@ from rxledger.functions.scratch import new_folder
 from rxledger.sources.files import Location
 from rxledger.sources.schemas import ddl, require_columns
 
-# Says how a table's rows with the same key combine, for instance that the newest wins.
-Merge = Callable[[DataFrame], DataFrame]
+STATE_FILE = "_table.json"
+WHOLE_TABLE = ""
 
-# How many folders upserts may pile up before the next one stores the merged rows.
-COMPACT_AFTER = 16
+_renaming = Lock()
 
 
 @dataclass
-class Version:
-    """One published state of a table. Number 0 is the state before the first write."""
+class State:
+    """What is known of a table besides its rows. Every write gives it a new ``stamp``."""
 
-    number: int = 0
+    stamp: str | None = None
     columns: dict[str, str] = field(default_factory=dict)
     month_column: str | None = None
-    # Each write that is part of the table, with those of its months that a later one has replaced.
-    writes: dict[str, list[str | None]] = field(default_factory=dict)
-    needs_merge: bool = False
-    # What the writing jobs recorded along with the rows, such as the loads applied so far.
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A published table. The keyword arguments of a write update its notes, in the same step as its rows."""
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.merge = merge
+        self._folder = Location(spark, path)
+        self._work = Location(spark, posixpath.join(posixpath.dirname(path), "_work", posixpath.basename(path)))
 
-    def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one."""
-        if number is None:
-            number = Location(self.spark, f"{self.path}/_versions/*.json").count_matches()
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+    def state(self) -> State:
+        with _renaming:
+            self._complete_renames()
+            file = self._folder / STATE_FILE
+            return State(**json.loads(file.read_text())) if file.exists() else State()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._version_file(1).exists()
+        return self.state().stamp is not None
 
-    def folders(self, version: Version | None = None) -> list[str]:
-        """The data folders of a version, by default the current one. A retention job must spare these."""
-        return [f"{self.path}/write_id={write}" for write in (version or self.version()).writes]
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one. Later writes do not change the result."""
-        version = self.version(number)
-        if not version.number:
+    def read(self, parts: Collection[str] = (WHOLE_TABLE,)) -> DataFrame:
+        """The current rows, or those in some of the table's files and folders. Use them before the next write."""
+        state = self.state()
+        if not state.stamp:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        rows = self._scan(version)
-        return self._merged(rows) if version.needs_merge else rows
+        return self._scan([posixpath.join(self.path, part) for part in parts], state.columns)
+
+    def month_folders(self, months: Collection[date | None]) -> list[str]:
+        """The folders that hold these months, where None stands for undated rows."""
+        if not (column := self.state().month_column):
+            raise ValueError(f"No table partitioned by month has been published at {self.path}")
+        folders = dict.fromkeys(f"{column}={month or '__HIVE_DEFAULT_PARTITION__'}" for month in months)
+        return [folder for folder in folders if (self._folder / folder).exists()]
 
     def replace(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the whole table, partitioned by ``month_column`` if given, and read it back."""
-        version = self.version()
-        version.writes, version.month_column, version.needs_merge = {}, month_column, False
-        self._publish(rows, version, notes)
-        return self._scan(version)
+        self._publish(_in_full_files(rows, month_column), [WHOLE_TABLE], month_column, notes)
+        return self.read()
 
     def replace_months(self, rows: DataFrame, months: Collection[date | None], **notes: Any) -> DataFrame:
         """Swap the listed months for those in ``rows`` and read the table back. Other months' files stay."""
-        version = self.version()
-        if not version.month_column:
-            raise ValueError(f"No table partitioned by month has been published at {self.path}")
-        replaced = [month and month.isoformat() for month in months]
-        version.writes = {write: list(dict.fromkeys(earlier + replaced)) for write, earlier in version.writes.items()}
-        self._publish(rows.where(in_months(version.month_column, months)), version, notes)
-        return self._scan(version)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``. Columns that are new read as null in the earlier rows."""
-        self._publish(rows, self.version(), notes)
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Merge in ``rows``, which must need no merging among themselves.
-
-        This costs what writing those rows costs, not what the table does, as reading does the merge.
-        """
-        version = self.version()
-        if len(version.writes) >= COMPACT_AFTER:
-            self.replace(self._merged(self._scan(version).unionByName(rows)), **notes)
-        else:
-            version.needs_merge = bool(version.writes)
-            self._publish(rows, version, notes)
-
-    def _publish(self, rows: DataFrame, version: Version, notes: dict[str, Any]) -> None:
-        """Write ``rows``, then turn ``version`` into the next one, which includes them."""
-        require_columns(self.path, dict(rows.dtypes), version.columns)
-        write = uuid4().hex
-        self._write(rows, f"{self.path}/write_id={write}", version.month_column)
-        version.number += 1
-        version.columns |= dict(rows.dtypes)
-        version.writes[write] = []
-        version.notes |= notes
-        self._version_file(version.number).create(json.dumps(asdict(version)))
+        folders, column = self.month_folders(months), self.state().month_column
+        self._publish(_in_full_files(rows.where(in_months(column, months)), column), folders, column, notes)
+        return self.read()
+
+    def replace_files(self, rows: DataFrame, files: Collection[str], **notes: Any) -> None:
+        """Swap some of the table's files for ``rows``, which are written without a shuffle."""
+        self._publish(rows, files, self.state().month_column, notes)
+
+    def append(self, rows: DataFrame, month_column: str | None = None, **notes: Any) -> None:
+        """Add ``rows``, without listing the earlier ones. The first write decides on a ``month_column``."""
+        column = state.month_column if (state := self.state()).stamp else month_column
+        self._publish(_in_full_files(rows, column), [], column, notes)
+
+    def _publish(self, rows: DataFrame, parts: Collection[str], month_column: str | None, notes: dict) -> None:
+        before, stamp = self.state(), uuid4().hex
+        require_columns(self.path, dict(rows.dtypes), before.columns)
+        draft = self._work / stamp / "new"
+        self._write(rows, str(draft), month_column)
+        after = State(stamp, before.columns | dict(rows.dtypes), month_column, before.notes | notes)
+        (draft / STATE_FILE).create(json.dumps(asdict(after)))
+        if self.state().stamp != before.stamp:
+            raise FileExistsError(f"Another job has written to {self.path} meanwhile")
+        parts = parts if WHOLE_TABLE in parts else [*parts, STATE_FILE, "_SUCCESS"]
+        with _renaming:
+            replaced = [part for part in parts if (self._folder / part).exists()]
+            (self._work / "pending.json").create(json.dumps([stamp, replaced]))
+            self._complete_renames()
+
+    def _complete_renames(self) -> None:
+        """Put a finished draft in place. Every step can be repeated."""
+        if (pending := self._work / "pending.json").exists():
+            stamp, replaced = json.loads(pending.read_text())
+            for part in replaced:
+                if not (aside := self._work / stamp / "old" / part).exists():
+                    (self._folder / part).move_to(aside)
+            if (draft := self._work / stamp / "new").exists():
+                draft.merge_into(self._folder)
+            pending.move_to(self._work / stamp / "done.json")
 
     def _write(self, rows: DataFrame, folder: str, month_column: str | None) -> None:
-        if month_column:
-            # Rebalancing gives full-sized files, and spreads a large month over as many tasks as it needs.
-            rows = rows.hint("rebalance", month_column)
         rows.write.parquet(folder, partitionBy=month_column)
 
-    def _scan(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**version.columns, "write_id": "string"})).option("basePath", self.path)
-        rows = reader.parquet(*self.folders(version))
-        for write, replaced in version.writes.items():
-            if replaced:
-                months = [month and date.fromisoformat(month) for month in replaced]
-                rows = rows.where(f"NOT (write_id = '{write}' AND {in_months(version.month_column, months)})")
-        return rows.selectExpr(*version.columns)
+    def _scan(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        if not self.merge:
-            raise ValueError(f"{self.path} holds upserts; read it through the job that knows how they merge")
-        return self.merge(rows)
 
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number}.json")
+def _in_full_files(rows: DataFrame, month_column: str | None) -> DataFrame:
+    """Rebalancing brings each month together, and spreads a large one over as many tasks as it needs."""
+    return rows.hint("rebalance", month_column) if month_column else rows
 
 
 class Warehouse:
@@ -163,5 +151,5 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, merge: Merge | None = None) -> Table:
-        return Table(self.spark, self.path(layer, name), merge)
+    def table(self, layer: str, name: str) -> Table:
+        return Table(self.spark, self.path(layer, name))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from rxledger.functions.concurrency import side_by_side
 from rxledger.functions.exact import money
-from rxledger.functions.frames import derive, filled, project, stack, summarise
-from rxledger.functions.joins import lookup
-from rxledger.functions.periods import date_literal, months_apart
+from rxledger.functions.frames import derive, filled, stack, summarise
+from rxledger.functions.joins import lookup, pair_up, sift
+from rxledger.functions.periods import add_months
+from rxledger.functions.scratch import materialise
 from rxledger.operators.dimensions import with_brands, with_countries
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import PAIR
@@ -16,6 +20,10 @@ from rxledger.streaming.live_table import LiveTable, store_once
 
 # Distributors usually claim within this many months of a sale.
 CLAIM_WINDOW = 2
+_LAGS = range(CLAIM_WINDOW + 1)
+_CLAIM = ("sale_id", "receipt_month")
+_ACCRUAL = ("accrual_id", "sale_id", "sale_month", "chargeback_accrued")
+_RECEIPT = ("receipt_id", "sale_id", "receipt_month", "chargeback_actual")
 
 
 class DistinctReceipts(LiveTable):
@@ -35,6 +43,7 @@ class CashChargebacks(LiveTable):
     """The number, total and largest of the receipts per therapeutic class, region and month received."""
 
     name = "cash_chargebacks"
+    keys = ("therapeutic_class", "region", "receipt_month")
 
     def __init__(self, warehouse: Warehouse, brands: DataFrame, countries: DataFrame):
         super().__init__(warehouse)
@@ -58,7 +67,7 @@ class CashChargebacks(LiveTable):
     def merge(self, subtotals: DataFrame) -> DataFrame:
         return summarise(
             subtotals,
-            ["therapeutic_class", "region", "receipt_month"],
+            self.keys,
             receipts="sum(receipts)",
             chargeback_cash=money("sum(chargeback_cash)"),
             largest_receipt="max(largest_receipt)",
@@ -68,60 +77,60 @@ class CashChargebacks(LiveTable):
 class MatchedChargebacks(LiveTable):
     """Each accrual with every receipt for its sale inside the claim window, or once without if there is none.
 
-    Either side may come first, so both are kept. They are kept in a table and not as the state of a
-    stream-to-stream join, which would pin all receipts of a heavily claimed sale to one task.
+    Either side may come first, so both are kept. They are kept in tables and not as the state of a
+    stream-to-stream join, which would pin all receipts of a heavily claimed sale to one task. A batch opens
+    only the months within reach of its entries, and shuffles only what they hold about its own sales.
     """
 
     name = "matched_chargebacks"
 
-    @property
-    def _entries(self) -> Table:
-        return self.warehouse.table("live", "chargeback_entries")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._accruals = warehouse.table("live", "accruals_to_match")
+        self._receipts = warehouse.table("live", "receipts_to_match")
 
     def changes(self, arriving: Ledgers) -> DataFrame:
         columns = ("is_accrual", "entry_id", "sale_id", "month", "amount")
-        accruals = arriving.accruals.selectExpr("true", "accrual_id", "sale_id", "sale_month", "chargeback_accrued")
-        receipts = arriving.receipts.selectExpr("false", "receipt_id", "sale_id", "receipt_month", "chargeback_actual")
-        return filled(stack([accruals.toDF(*columns), receipts.toDF(*columns)]), "sale_id", "month")
+        sides = arriving.accruals.selectExpr("true", *_ACCRUAL), arriving.receipts.selectExpr("false", *_RECEIPT)
+        return filled(stack(side.toDF(*columns) for side in sides), "sale_id", "month")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Sorted, so that Parquet's statistics let a later batch skip the months that it cannot match.
-        store_once(self._entries, derive(rows, batch=f"{batch}L").sortWithinPartitions("is_accrual", "month"), batch)
-        entries = self._entries.read()
-        new = entries.where(f"batch = {batch}")
-        new_months = new.select("is_accrual", "month").distinct().collect()
-
-        def within_reach(of_accruals: bool) -> str:
-            lags = range(CLAIM_WINDOW + 1) if of_accruals else range(-CLAIM_WINDOW, 1)
-            starts = [date_literal(month) for is_accrual, month in new_months if is_accrual == of_accruals]
-            months = [f"add_months({start}, {lag})" for start in starts for lag in lags]
-            return f"month IN ({', '.join(months) or 'NULL'})"
-
-        for_new_receipts = _match(entries.where(within_reach(of_accruals=False)), new)
-        for_earlier_receipts = _match(new, entries.where(f"batch < {batch} AND {within_reach(of_accruals=True)}"))
-        super().store(stack([for_new_receipts, for_earlier_receipts]), batch)
+        rows = materialise(rows)
+        accruals = rows.where("is_accrual").drop("is_accrual").toDF(*_ACCRUAL)
+        receipts = rows.where("NOT is_accrual").drop("is_accrual").toDF(*_RECEIPT)
+
+        def keep(table: Table, entries: DataFrame, month_column: str) -> None:
+            by_month = partial(Table.append, month_column=month_column)
+            store_once(table, derive(entries, batch=f"{batch}L"), batch, by_month)
+
+        months, _, _ = side_by_side(
+            rows.sparkSession,
+            rows.select("is_accrual", "month").distinct().collect,
+            partial(keep, self._accruals, accruals, "sale_month"),
+            partial(keep, self._receipts, receipts, "receipt_month"),
+        )
+        sold_in = [add_months(month, -lag) for is_accrual, month in months if not is_accrual for lag in _LAGS]
+        claimed_in = [add_months(month, lag) for is_accrual, month in months if is_accrual for lag in _LAGS]
+        all_accruals = _per_claim_month(self._accruals.read(self._accruals.month_folders(sold_in)))
+        earlier_receipts = self._receipts.read(self._receipts.month_folders(claimed_in)).where(f"batch < {batch}")
+
+        accruals = _per_claim_month(accruals)
+        pairs = side_by_side(
+            rows.sparkSession,
+            lambda: pair_up(sift(all_accruals, receipts, _CLAIM), receipts, _CLAIM),
+            lambda: pair_up(accruals, sift(earlier_receipts, accruals, _CLAIM), _CLAIM),
+        )
+        super().store(stack(pairs).select(*_ACCRUAL, "receipt_id", "lag_months", "chargeback_actual"), batch)
 
     def read(self) -> DataFrame:
         """The matches, and the accruals that have none so far. A later receipt may still give them one."""
-        current = self.table.version()
-        matches = self.table.read(current.number)
-        accruals = _accruals(self._entries.read().where(f"batch <= {current.notes['batch']}"))
+        last_batch, matches = self.table.state().notes.get("batch"), self.table.read()
+        accruals = self._accruals.read().where(f"batch <= {last_batch}").drop("batch")
         keys = ["sale_id", "sale_month"]
         return stack([matches, lookup(accruals, matches.select(*keys).distinct(), keys, "left_anti")])
 
 
-def _accruals(entries: DataFrame) -> DataFrame:
-    accruals = entries.where("is_accrual")
-    return project(accruals, accrual_id="entry_id", sale_id="sale_id", sale_month="month", chargeback_accrued="amount")
-
-
-def _match(with_accruals: DataFrame, with_receipts: DataFrame) -> DataFrame:
-    accruals = _accruals(with_accruals)
-    pairs = project(
-        accruals.join(with_receipts.where("NOT is_accrual"), "sale_id"),
-        *accruals.columns,
-        receipt_id="entry_id",
-        lag_months=months_apart("sale_month", "month"),
-        chargeback_actual="amount",
-    )
-    return pairs.where(f"lag_months BETWEEN 0 AND {CLAIM_WINDOW}")
+def _per_claim_month(accruals: DataFrame) -> DataFrame:
+    """Each accrual once for every month in which a receipt could match it."""
+    lagged = accruals.selectExpr(*_ACCRUAL, f"explode(sequence(0, {CLAIM_WINDOW})) AS lag_months")
+    return derive(lagged, receipt_month="add_months(sale_month, lag_months)")

@@ -18,6 +18,7 @@ class InventoryPosition(LiveTable):
     """
 
     name = "inventory_position"
+    keys = PAIR
 
     def changes(self, arriving: Ledgers) -> DataFrame:
         return project(

@@ -8,16 +8,19 @@ memory alone: in RocksDB, or in the stored table itself.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rxledger.sources.file_columns import refuse_stand_ins, with_stand_ins
 from rxledger.sources.files import Location
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import SCHEMAS, ddl
-from rxledger.sources.tables import Merge, Table, Warehouse
+from rxledger.sources.schemas import SCHEMAS
+from rxledger.sources.tables import Table, Warehouse
+from rxledger.sources.upserts import Merge, upsert
 
 # Used unless the session has settings of its own.
 STATE_SETTINGS = {
@@ -30,44 +33,47 @@ STATE_SETTINGS = {
 
 
 def arriving_in(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> Ledgers:
-    """The ledgers as streams of the Parquet files that appear anywhere below ``<inbox>/<table name>``."""
+    """The ledgers as streams of the Parquet files that appear anywhere below ``<inbox>/<table name>``.
+
+    A file that lacks a column, or holds it in another type, stops the stream before its batch is stored.
+    """
     options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
     def watch(name: str) -> DataFrame:
         # A stream cannot start on a folder that is not there, but a ledger may have had no delivery yet.
         Location(spark, f"{inbox}/{name}").make_folder()
-        return spark.readStream.load(f"{inbox}/{name}", "parquet", ddl(SCHEMAS[name]), **options)
+        rows = spark.readStream.load(f"{inbox}/{name}", "parquet", with_stand_ins(SCHEMAS[name]), **options)
+        return refuse_stand_ins(rows, name, SCHEMAS[name])
 
     return Ledgers(watch)
 
 
-def store_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Add a micro-batch to a table, which records its number in the same step and so knows a replay."""
-    stored = table.version().notes.get("batch", batch - 1)
+def store_once(table: Table, rows: DataFrame, batch: int, write: Callable[..., None] = Table.append) -> None:
+    """``write`` a micro-batch to a table, which records its number in the same step and so knows a replay."""
+    stored = table.state().notes.get("batch", batch - 1)
     if batch < stored:
         raise RuntimeError(f"{table.path} holds batch {stored}, but the stream's checkpoint is at {batch}")
     if batch == stored:
         # Its rows are stored, but it must run again for Spark to commit its state.
         rows.write.format("noop").mode("append").save()
-    elif table.merge:
-        table.upsert(rows, batch=batch)
     else:
-        table.append(rows, batch=batch)
+        write(table, rows, batch=batch)
 
 
 class LiveTable(ABC):
     """A table in the warehouse's ``live`` layer, and the stream that keeps it current.
 
-    Batches are appended, or upserted if the subclass says how rows ``merge``. The stream's checkpoint
-    lies in the warehouse too, so a new instance resumes where the last one stopped.
+    Batches are appended, or upserted if the subclass says how rows with equal ``keys`` should ``merge``.
+    The stream's checkpoint lies in the warehouse too, so a new instance resumes where the last one stopped.
     """
 
     name: str
+    keys: Sequence[str] = ()
     merge: Merge | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("live", self.name, self.merge)
+        self.table = warehouse.table("live", self.name)
 
     @abstractmethod
     def changes(self, arriving: Ledgers) -> DataFrame:
@@ -75,7 +81,8 @@ class LiveTable(ABC):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Store one micro-batch. After a stop, the last one may come again."""
-        store_once(self.table, rows, batch)
+        write = partial(upsert, keys=self.keys, merge=self.merge) if self.merge else Table.append
+        store_once(self.table, rows, batch, write)
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
 from rxledger.functions.exact import money, money_or_zero
 from rxledger.functions.frames import derive, filled, newest, project, stack, summarise
+from rxledger.functions.joins import sift
+from rxledger.functions.periods import months_present
 from rxledger.functions.scratch import materialise
 from rxledger.operators.gl_changes import deciding_changes
 from rxledger.operators.reconciliation import TOLERANCE, VARIANCE, governed_cells, is_break
 from rxledger.operators.revenue import NET_REVENUE, deduction_entries
 from rxledger.sources.gl_records import GL_CELL, invalid_changes, parse_changes, valid_changes
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.tables import Warehouse
+from rxledger.sources.tables import Table, Warehouse
+from rxledger.sources.upserts import upsert
 from rxledger.streaming.live_table import LiveTable, store_once
 
 
@@ -28,6 +31,7 @@ class NetRevenue(LiveTable):
     """
 
     name = "net_revenue"
+    keys = ("sale_id",)
 
     def changes(self, arriving: Ledgers) -> DataFrame:
         sales = project(arriving.sales, "sale_id", "gross_revenue", is_sale="true")
@@ -58,33 +62,41 @@ class OpenBreaks(LiveTable):
     """
 
     name = "gl_breaks"
+    keys = GL_CELL
 
     def __init__(self, warehouse: Warehouse, fact: DataFrame, tolerance: Decimal | float = TOLERANCE):
         super().__init__(warehouse)
-        self.quarantine = warehouse.table("quarantine", "live_gl_changes", lambda rows: rows.distinct())
+        self.quarantine = warehouse.table("quarantine", "live_gl_changes")
         self._fact = fact
         self._tolerance = tolerance
 
     @cached_property
-    def _governed(self) -> DataFrame:
-        return materialise(governed_cells(self._fact).withColumnRenamed("sale_month", "gl_month"))
+    def _governed(self) -> Table:
+        """The fact's cells, stored by month so that a batch opens only the months that it changes."""
+        cells = Warehouse(self.warehouse.spark).table("scratch", "governed_cells")
+        cells.replace(governed_cells(self._fact).withColumnRenamed("sale_month", "gl_month"), "gl_month")
+        return cells
 
     def changes(self, arriving: Ledgers) -> DataFrame:
         return parse_changes(arriving.gl_feed)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        rows = materialise(rows)
+        changes = valid_changes(rows)
+        governed = self._governed.read(self._governed.month_folders(months_present(changes, "gl_month")))
         judged = project(
-            deciding_changes(valid_changes(rows)).join(self._governed, list(GL_CELL), "left"),
+            deciding_changes(changes).join(sift(governed, changes, GL_CELL), list(GL_CELL), "left"),
             *GL_CELL,
             change_id="last_change_id",
             governed_net_revenue="governed_net_revenue",
             gl_net_revenue="gl_net_revenue",
             is_open=f"coalesce(NOT is_deleted AND {is_break(self._tolerance)}, false)",
         )
+        add_unseen = partial(upsert, keys=["change_id"], merge=lambda copies: copies.distinct())
         side_by_side(
             rows.sparkSession,
-            lambda: store_once(self.table, judged, batch),
-            lambda: store_once(self.quarantine, invalid_changes(rows).distinct(), batch),
+            partial(super().store, judged, batch),
+            lambda: store_once(self.quarantine, invalid_changes(rows).distinct(), batch, add_unseen),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

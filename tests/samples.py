@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rxledger.sources.schemas import MONEY, RATE, SCHEMAS
+from rxledger.sources.schemas import ENTRY_COLUMNS, MONEY, RATE, SCHEMAS
 
 Record = Mapping[str, object]
 
@@ -44,14 +44,22 @@ def arrow_table(name: str, records: Iterable[Record]) -> pa.Table:
     return pa.table({column_name: column(column_name, kind) for column_name, kind in SCHEMAS[name].items()})
 
 
-def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
-    """Write a whole input folder, in which the tables not given are empty."""
+def write_tables(folder: Path, **tables: Iterable[Record] | None) -> str:
+    """Write a whole input folder, in which the tables not given are empty and those given as None are left out."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        if (records := tables.get(name, [])) is not None:
+            pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_files(folder: Path, *parts: pa.Table) -> None:
+    """Write one table as several files."""
+    folder.mkdir(parents=True)
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"{number}.parquet")
+
+
 def brand(brand_id: str, name: str | None = None, therapeutic_class: str = "K", sub_class: str = "K1") -> Record:
     columns = (brand_id, name or f"Brand {brand_id}", therapeutic_class, sub_class, f"molecule {brand_id}", 10)
     return dict(zip(SCHEMAS["brand_lookup"], columns))
@@ -75,6 +83,8 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "therapeutic_class": ["K", "K", "L", "k"],
         "sub_class": ["K1", "K1", "other", ""],
         "molecule": ["m", "n"],
+        "rebate_type": ["copay", "copay", "govt", "commercial", "outcomes", "COPAY", ""],
+        "payer_category": ["public plan", "établissement mutuel", "Public Plan", ""],
     }
     by_type = {
         "bigint": [0, 0, 1, 2, 8, 16, 23, 160, 201, 20_000, -8, -160],
@@ -98,7 +108,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         quoted = ['"' + field.replace('"', '""') + '"' if draw.random() < 0.3 else field for field in fields]
         return draw.choice([","] * 20 + [";", ",,"]).join(quoted)
 
-    tables = {name: records(name, 150) for name in SCHEMAS if name.startswith("raw_")}
+    tables = {name: records(name, 150) for name in (*ENTRY_COLUMNS, "raw_market_units")}
     for name, rows in tables.items():
         if name not in ("raw_sales", "raw_market_units"):
             for row, sale in zip(rows[::2], draw.choices(tables["raw_sales"], k=len(rows))):
@@ -110,6 +120,10 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "raw_market_units": records("raw_market_units", 600),
         "finance_gl": records("finance_gl", 250),
         "finance_gl_feed": draw.sample(feed, len(feed)) + feed[:20],
+        "raw_rebates_typed": [
+            row | {"entry_id": place // 2, "delivery_no": 1 + place % 3}
+            for place, row in enumerate(records("raw_rebates_typed", 150))
+        ],
         "brand_lookup": [
             brand("A", "Vorquelix"),
             brand("B", "Vorquelix", "L", "other"),

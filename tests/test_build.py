@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxledger import Ledgers
-from rxledger.plans import daily
-from rxledger.plans.build import FACT, LAYERS, build, contents, model_table, refresh_fact_months
+from rxledger.plans import daily, general_ledger
+from rxledger.plans.build import FACT, LAYERS, build, model_table, refresh_fact_months
+from rxledger.plans.catalog import contents
 from rxledger.plans.sales_intake import load_sales
 from rxledger.queries.sql import statements
 from rxledger.queries.warehouse import fct_brand_revenue, rpt_governed_revenue, rpt_metric_divergence
 from rxledger.sources.schemas import SchemaError
 from tests.comparing import assert_matches_sql
-from tests.samples import arrow_table, month, write_tables
+from tests.samples import arrow_table, change, month, write_files, write_tables
 from tests.stopping import Stop, stop_before_publishing
 
 EXPECTED = statements()
@@ -27,8 +28,8 @@ def ledgers(spark, awkward):
     return Ledgers.in_folder(spark, awkward)
 
 
-def files_of(warehouse):
-    return {file: file.stat().st_mtime_ns for file in Path(warehouse.root).rglob("*") if file.is_file()}
+def files_of(warehouse, folder=""):
+    return {file: file.stat().st_mtime_ns for file in Path(warehouse.root, folder).rglob("*") if file.is_file()}
 
 
 def test_stopped_build_resumes_with_what_is_missing(ledgers, warehouse, awkward):
@@ -39,7 +40,7 @@ def test_stopped_build_resumes_with_what_is_missing(ledgers, warehouse, awkward)
     assert not model_table(warehouse, "rpt_governed_revenue").exists()
 
     assert build(ledgers, warehouse, resume=True) == ["rpt_governed_revenue"]
-    calls = {model: model_table(warehouse, model).version().notes["call"] for model in LAYERS}
+    calls = {model: model_table(warehouse, model).state().notes["call"] for model in LAYERS}
     assert calls == dict.fromkeys(LAYERS, 1) | {"dim_brands": 2, "rpt_metric_divergence": 2, "rpt_governed_revenue": 3}
     for model in (FACT, *REPORTS, "dim_brands"):
         assert_matches_sql(model_table(warehouse, model).read(), EXPECTED[model], awkward)
@@ -69,6 +70,15 @@ def test_bad_input_stops_the_build_before_it_writes(spark, warehouse, tmp_path,
     assert not files_of(warehouse)
 
 
+def test_one_bad_file_among_several_stops_the_build_before_it_writes(spark, warehouse, tmp_path):
+    rebate = arrow_table("raw_rebates_govt", [{"rebate_id": "g", "sale_id": "s", "govt_rebate_amount": 20}])
+    source = write_tables(tmp_path / "source", raw_rebates_govt=None)
+    write_files(tmp_path / "source" / "raw_rebates_govt.parquet", rebate, rebate.drop_columns("govt_rebate_amount"))
+    with pytest.raises(SchemaError, match="govt_rebate_amount is missing"):
+        build(Ledgers.in_folder(spark, source), warehouse)
+    assert not files_of(warehouse)
+
+
 def test_late_market_data_rebuilds_only_its_months(ledgers, warehouse, awkward):
     late = [month(13), month(14)]
     in_time = ledgers.market.where(~ledgers.market.month.isin(late))
@@ -76,16 +86,17 @@ def test_late_market_data_rebuilds_only_its_months(ledgers, warehouse, awkward):
     stale = model_table(warehouse, FACT).read()
     assert stale.where(stale.sale_month.isin(late)).where("sub_class_total_units != 0").isEmpty()
 
-    before = files_of(warehouse)
+    before = files_of(warehouse, f"facts/{FACT}")
     for _ in range(2):
         assert_matches_sql(refresh_fact_months(ledgers, warehouse, late), EXPECTED[FACT], awkward)
-    after = files_of(warehouse)
-    assert before.items() <= after.items()
-    written = {file.parent.name for file in after.keys() - before.keys() if file.suffix == ".parquet"}
-    assert written == {f"sale_month={day}" for day in late}
+    after = files_of(warehouse, f"facts/{FACT}")
+    changed = {file.parent.name for file, _ in after.items() ^ before.items() if file.suffix == ".parquet"}
+    assert changed == {f"sale_month={day}" for day in late}
 
-    assert set(build(ledgers, warehouse, resume=True)) == REPORTS
-    assert_matches_sql(model_table(warehouse, "rpt_governed_revenue").read(), EXPECTED["rpt_governed_revenue"], awkward)
+    assert set(build(ledgers, warehouse, resume=True)) == {*REPORTS, "dim_brands", "dim_countries", "dim_market_class"}
+    for model in ("rpt_governed_revenue", "dim_market_class"):
+        assert_matches_sql(model_table(warehouse, model).read(), EXPECTED[model], awkward)
+    assert build(ledgers, warehouse, resume=True) == []
 
 
 def test_report_published_on_its_own_follows_the_stored_fact(spark, warehouse, awkward, empty):
@@ -101,6 +112,23 @@ def test_daily_refresh_repeats_nothing_when_run_again(ledgers, warehouse, awkwar
     assert warehouse.table("quarantine", "gl_changes").read().count() == quarantined > 0
 
 
+def test_refresh_follows_the_ledger_that_was_delivered_last(ledgers_of, warehouse):
+    def delivered(net):
+        rows = [{"brand_id": name, "country_id": "XA", "gl_month": month(1), "gl_net_revenue": net} for name in "AB"]
+        return ledgers_of(finance_gl=rows, finance_gl_feed=[change(1, "B,XA,2024-01-01,,7")] if net == 100 else [])
+
+    def nets(ledger):
+        return dict(ledger.select("brand_id", "gl_net_revenue").collect())
+
+    general_ledger.seed(warehouse, delivered(50).gl)
+    daily.refresh(delivered(100), warehouse)
+    assert nets(model_table(warehouse, "seed_finance_gl").read()) == {"A": 50, "B": 7}
+    general_ledger.seed(warehouse, delivered(555).gl)
+    for in_source, expected in [(100, 555), (555, 555), (900, 900)]:
+        general_ledger.follow_source(warehouse, delivered(in_source).gl)
+        assert nets(general_ledger.current_ledger(warehouse)) == {"A": expected, "B": 7}
+
+
 def test_reloading_sales_replaces_both_tables(spark, small, ledgers, warehouse):
     load_sales(Ledgers.in_folder(spark, small), warehouse)
     accepted, rejected = load_sales(ledgers, warehouse)

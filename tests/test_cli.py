@@ -11,17 +11,17 @@ from tests.samples import arrow_table, brand, change, country, month, write_tabl
 
 SALE = {"sale_id": "s", "brand_id": "A", "country_id": "XA", "sale_month": month(1)}
 MARKET = {"therapeutic_class": "K", "sub_class": "K1", "country_id": "XA", "month": month(1), "total_units": 40}
+TABLES = {
+    "raw_sales": [{**SALE, "paid_units_shipped": 10, "gross_revenue": 100}],
+    "raw_market_units": [MARKET],
+    "brand_lookup": [brand("A")],
+    "country_lookup": [country("XA")],
+}
 
 
 @pytest.fixture
 def faultless(tmp_path):
-    return write_tables(
-        tmp_path / "source",
-        raw_sales=[{**SALE, "paid_units_shipped": 10, "gross_revenue": 100}],
-        raw_market_units=[MARKET],
-        brand_lookup=[brand("A")],
-        country_lookup=[country("XA")],
-    )
+    return write_tables(tmp_path / "source", **TABLES)
 
 
 def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
@@ -37,7 +37,13 @@ def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
     assert output_of("test", *both).count(" ok") == 12
     assert "|2024-01-01  |25.0" in output_of("metrics", "market_share_pct", "--by", "sale_month", *target)
     assert "|Country XA" in output_of("sql", "SELECT country_name FROM rpt_governed_revenue", *target)
-    assert output_of("dashboard", "rebate_netting", "--brands", "Brand A", *target).count("|Brand A") == 3
+    assert output_of("dashboard", "rebate_netting", "--brands", "Brand A", *target).count("|Brand A") == 4
+    assert "|100.00" in output_of("sql", "SELECT gross_revenue FROM staging.stg_sales", *target)
+    output_of("dashboard", "--output", str(tmp_path / "panels"), *target)
+    assert pq.read_table(tmp_path / "panels" / "detail_sellthrough")["ship_in_units"].to_pylist() == [10]
+    declared = tmp_path / "checks.json"
+    declared.write_text('[{"model": "dim_countries", "kind": "accepted_values", "column": "region", "accepted": ["East"]}]')
+    assert "1 failures" in output_of("check", "--declared", str(declared), *target, status=DATA_TESTS_FAILED)
 
     ledger = tmp_path / "gl.csv"
     ledger.write_text("brand_id,country_id,gl_month,gl_gross_revenue,gl_net_revenue\nA,XA,2024-01-01,100,90\n")
@@ -51,8 +57,10 @@ def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
 def test_refresh_and_incremental_updates(faultless, warehouse, tmp_path):
     both = ["--source", faultless, "--target", warehouse.root]
     assert main(["refresh", *both]) == 0
+    write_tables(tmp_path / "source", **TABLES | {"raw_market_units": [MARKET, MARKET]})
     main(["rebuild-months", "2024-01", *both])
-    assert warehouse.table("reports", "rpt_governed_revenue").version().number == 2
+    assert warehouse.table("reports", "rpt_governed_revenue").read().first().market_share_pct == 12.5
+    assert warehouse.table("dimensions", "dim_market_class").read().count() == 2
     main(["merge-load", "7", *both])
     assert warehouse.table("facts", "fct_net_revenue").read().first().last_load == 7
 
@@ -74,3 +82,7 @@ def test_ready_made_queries_are_listed_and_run(spark, faultless, tmp_path, capsy
     assert set(catalogue()) <= set(capsys.readouterr().out.split())
     main(["run", "net_margin", "--source", faultless, "--output", str(tmp_path / "margins")])
     assert pq.read_table(tmp_path / "margins")["net_revenue_margin_pct"].to_pylist() == [100]
+    main(["run", "dim_brands", "--source", faultless, "--target", str(tmp_path / "chosen")])
+    assert pq.read_table(tmp_path / "chosen" / "dimensions" / "dim_brands")["brand_id"].to_pylist() == ["A"]
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "stg_sales", "--source", faultless, "--target", str(tmp_path / "chosen")])

@@ -7,12 +7,15 @@ import pytest
 from rxledger import Ledgers
 from rxledger.operators.revenue import FACT_COLUMNS, brand_revenue
 from rxledger.plans import general_ledger, rebate_types
-from rxledger.plans.build import FACT, fact_rows, model_table, publish
+from rxledger.plans.build import FACT, build, fact_rows, model_table, publish, refresh_fact_months
 from rxledger.plans.late_deductions import merge_load
-from rxledger.queries.general_ledger import parse_gl_feed
+from rxledger.plans.migration import migrate
+from rxledger.queries import metrics
+from rxledger.queries.general_ledger import gl_extract, parse_gl_feed
 from rxledger.queries.sql import statements
+from rxledger.queries.warehouse import REBATE_TYPES, take_in_typed_rebates
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key
-from tests.samples import awkward_tables, change, month
+from tests.samples import awkward_tables, change, month, write_tables
 from tests.stopping import Stop, stop_before_publishing
 
 EXPECTED = statements()
@@ -42,10 +45,7 @@ def test_feed_loads_commute(spark, loads, warehouse, awkward, order):
     assert_matches_sql(merged, EXPECTED["current_general_ledger"], awkward)
 
 
-@pytest.mark.parametrize("compact_after", [1, 16])
-def test_older_upsert_does_not_revive_a_deleted_cell(ledgers_of, warehouse, monkeypatch, compact_after):
-    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", compact_after)
-
+def test_older_upsert_does_not_revive_a_deleted_cell(ledgers_of, warehouse):
     def merge(*feed):
         return general_ledger.merge_feed(warehouse, ledgers_of(finance_gl_feed=feed).gl_feed).collect()
 
@@ -81,11 +81,11 @@ def test_load_rewrites_only_the_months_it_touches(ledgers_of, warehouse):
         return {"return_id": "r", "sale_id": name, "return_value": value}
 
     opening = ledgers_of(raw_sales=[sale("quiet", 1), sale("reopened", 2)], raw_returns=[refund("awaited", 7)])
-    merge_load(warehouse, 0, opening)
+    first_files = merge_load(warehouse, 0, opening).inputFiles()
     merged = merge_load(warehouse, 1, ledgers_of(raw_sales=[sale("awaited", 3)], raw_returns=[refund("reopened", 30)]))
     expected = {"quiet": (100, 0), "reopened": (70, 1), "awaited": (93, 1)}
     assert by_key(merged, "sale_id", "net_revenue", "last_load") == expected
-    newest_part = warehouse.spark.read.parquet(warehouse.table("facts", "fct_net_revenue").folders()[-1])
+    newest_part = warehouse.spark.read.parquet(*set(merged.inputFiles()) - set(first_files))
     assert {row.sale_id for row in newest_part.collect()} == {"reopened", "awaited"}
 
 
@@ -99,13 +99,14 @@ def test_new_rebate_types_and_payers_extend_the_fact(spark, ledgers_of, warehous
         raw_sales=[{"sale_id": "s", "gross_revenue": 200}, {"sale_id": "other", "gross_revenue": 50}],
         raw_rebates_govt=[{"rebate_id": "g", "sale_id": "s", "govt_rebate_amount": 20}],
     )
-    original, fact = publish(warehouse, FACT, brand_revenue(ledgers)), model_table(warehouse, FACT)
+    original = publish(warehouse, FACT, brand_revenue(ledgers))
+    assert by_key(original, "sale_id", "net_revenue") == {"s": 180, "other": 50}
     rebate_types.record_rebates(warehouse, "first", rebates(spark, (10, "'copay'")), new_types=["copay"])
-    rebate_types.migrate_fact(fact, warehouse)
+    migrate(ledgers, warehouse)
     second = rebates(spark, (4, "'copay', 'hospitals'"), (6, "'outcome', NULL"), columns="rebate_type, payer_category")
     for _ in range(2):
         rebate_types.record_rebates(warehouse, "second", second, ["outcome"], ["hospitals"])
-        migrated = rebate_types.migrate_fact(fact, warehouse)
+        migrated = migrate(ledgers, warehouse)
 
     added = ["copay_rebate_amount", "outcome_rebate_amount", "rebates_to_hospitals"]
     assert migrated.dtypes[: len(FACT_COLUMNS)] == original.dtypes
@@ -114,8 +115,38 @@ def test_new_rebate_types_and_payers_extend_the_fact(spark, ledgers_of, warehous
         "s": (14, 6, 4, 40, 160, 80),
         "other": (0, 0, 0, 0, 50, 100),
     }
-    assert by_key(original, "sale_id", "net_revenue") == {"s": 180, "other": 50}
-    assert_same_rows(publish(warehouse, FACT, fact_rows(ledgers, warehouse)).collect(), migrated.collect())
+    assert_same_rows(migrated.collect(), publish(warehouse, FACT, fact_rows(ledgers, warehouse)).collect())
+
+
+def test_every_reader_has_one_net_revenue_after_a_migration(spark, warehouse, tmp_path):
+    cell = {"brand_id": "A", "country_id": "XA", "sale_month": month(1)}
+    source = write_tables(
+        tmp_path / "source",
+        raw_sales=[{"sale_id": "s", "gross_revenue": 200, **cell}, {"sale_id": "other", "gross_revenue": 50, **cell}],
+        raw_rebates_govt=[{"rebate_id": "g", "sale_id": name, "govt_rebate_amount": 20} for name in ("s", "other")],
+    )
+    ledgers, target = Ledgers.in_folder(spark, source), warehouse.root
+    build(ledgers, warehouse)
+    delivery = rebates(spark, (10, "'govt', 'public plan'"), (7, "'copay', 'other'"), columns="rebate_type, payer_category")
+    rebate_types.record_rebates(warehouse, "first", delivery, ["govt", "copay"], ["public plan"])
+
+    columns, expected = ["govt_rebate_amount", "rebates_to_public_plan", "net_revenue"], {"s": (30, 10, 163), "other": (20, 0, 30)}
+    assert by_key(migrate(ledgers, warehouse), "sale_id", *columns) == expected
+    report, divergence = (model_table(warehouse, name).read() for name in ("rpt_governed_revenue", "rpt_metric_divergence"))
+    assert by_key(report, "sale_id", "copay_rebate_deduction", "net_revenue") == {"s": (7, 163), "other": (0, 30)}
+    assert by_key(divergence, "sale_id", "s1_team_d_all_deductions", "governed_net_revenue")["s"] == (163, 163)
+    assert metrics.metric_net_revenue(spark, source, target=target).first().net_revenue == 193
+    assert by_key(metrics.gross_to_net_waterfall(spark, source, target), "step", "remaining")["copay_rebate"] == 193
+    assert gl_extract(spark, source, target).first().gl_net_revenue == 193
+    assert by_key(refresh_fact_months(ledgers, warehouse, [month(1)]), "sale_id", *columns) == expected
+    assert by_key(migrate(ledgers, warehouse), "sale_id", *columns) == expected
+
+
+def test_typed_rebates_are_taken_in_once_and_unknown_types_set_aside(spark, warehouse, awkward):
+    take_in_typed_rebates(spark, awkward, warehouse.root)
+    assert_matches_sql(take_in_typed_rebates(spark, awkward, warehouse.root), EXPECTED["take_in_typed_rebates"], awkward)
+    unknown = [row for row in awkward_tables(seed=1)["raw_rebates_typed"] if row["rebate_type"] not in REBATE_TYPES]
+    assert warehouse.table("quarantine", "rebates").read().count() == len(unknown) > 0
 
 
 def test_undeclared_or_unusable_rebate_type_is_refused(spark, warehouse):

@@ -149,7 +149,7 @@ def test_fact_reconciles_with_its_own_extract(fact, ledgers):
 
 
 def test_every_data_test_can_fail(fact, ledgers):
-    verdicts = checks.run_fact_tests(fact, ledgers.brands, ledgers.countries, ledgers.gl).collect()
+    verdicts = checks.run_fact_tests(fact, ledgers).collect()
     assert [verdict.passed for verdict in verdicts] == [False] * 12
 
 

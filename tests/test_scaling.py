@@ -8,11 +8,12 @@ import pytest
 
 from rxledger import Ledgers
 from rxledger.functions.frames import derive
+from rxledger.functions.joins import lookup, matching, pair_up, sift, without
 from rxledger.functions.windows import in_slices, rank_descending
 from rxledger.operators.gl_changes import version_history
 from rxledger.operators.metrics import query_metrics
 from rxledger.operators.reports import in_reading_order, select_brands
-from rxledger.operators.revenue import brand_revenue
+from rxledger.operators.revenue import brand_revenue, gross_to_net
 from rxledger.plans.build import FACT, publish
 from rxledger.queries import dashboard, divergence, metrics
 from rxledger.queries.sql import statements
@@ -23,14 +24,11 @@ from tests.samples import change, write_tables
 
 @pytest.fixture
 def cluster(spark):
-    """A session in which small inputs behave like large ones: nothing is broadcast, and kilobytes count as skew."""
+    """A session in which small inputs are shuffled like large ones. Skew handling and compression are Spark's defaults."""
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     return session
 
 
@@ -59,7 +57,46 @@ def test_every_join_of_the_fact_splits_a_hot_key(cluster, small):
     )
     fact = brand_revenue(Ledgers.in_folder(cluster, small).replacing(raw_sales=sales))
     assert fact.toArrow().num_rows == 60_000
-    assert re.findall(r"SortMergeJoin\S*", plan_of(fact)) == ["SortMergeJoin(skew=true)"] * 3
+    assert ["salt" in keys for keys in re.findall(r"SortMergeJoin\S* (\[.*?\])", plan_of(fact))] == [True] * 3
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_no_task_of_a_lookup_holds_a_hot_or_null_key(cluster, hot, how):
+    rows = cluster.range(0, 60_000, 1, 1).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", "id")
+    table = cluster.range(30_000).selectExpr("int(id) AS key").groupBy("key").count()
+    joined = lookup(rows, table, ["key"], how)
+    assert largest_share(joined) < 0.15
+    assert joined.toArrow().sort_by("id") == rows.join(table, "key", how).toArrow().sort_by("id")
+
+
+def test_keys_may_be_hot_on_either_side_of_a_pairing(cluster):
+    left, right = (cluster.range(30_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", f"id AS id_{hot}") for hot in (1, 2))
+    paired, order = pair_up(left, right, ["key"]), [("id_1", "ascending"), ("id_2", "ascending")]
+    assert largest_share(paired) < 0.15
+    assert paired.toArrow().sort_by(order) == left.join(right, "key").toArrow().sort_by(order)
+
+
+def test_totals_are_shuffled_once_where_no_key_is_hot(cluster, small):
+    assert plan_of(gross_to_net(Ledgers.in_folder(cluster, small))).count("Exchange hashpartitioning") == 2
+
+
+def test_sieve_loses_no_wanted_row_and_needs_no_shuffle_of_the_rest(cluster):
+    rows, wanted = cluster.range(200_000), cluster.range(0, 200_000, 20).selectExpr("int(id) AS id")
+    assert 10_000 <= sift(rows, wanted, ["id"]).count() < 10_100
+    assert (matching(rows, wanted, ["id"]).count(), without(rows, wanted, ["id"]).count()) == (10_000, 190_000)
+    assert "hashpartitioning(id" not in plan_of(sift(rows, wanted, ["id"]))
+
+
+def test_market_is_scanned_once_for_both_of_its_levels(cluster, small):
+    headlines = dashboard.divergence_kpis(cluster, small)
+    headlines.collect()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*total_units", plan_of(headlines))) == 1
+
+
+def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
+    plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
+    assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
 
 
 def test_hot_group_and_hot_tie_are_spread_over_tasks(cluster):

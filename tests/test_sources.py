@@ -15,7 +15,7 @@ from rxledger.plans.general_ledger import load_csv
 from rxledger.sources.gl_records import GL_COLUMNS, GlExport, parse_changes, write_gl_csv
 from rxledger.sources.schemas import SCHEMAS, SchemaError
 from tests.comparing import assert_same_rows, by_key
-from tests.samples import arrow_table, change, month
+from tests.samples import arrow_table, change, month, write_files
 
 HEADER = ",".join(GL_COLUMNS)
 JAN = month(1)
@@ -37,6 +37,39 @@ def test_missing_or_mistyped_column_is_refused(spark, tmp_path, damage, complain
         Ledgers.in_folder(spark, str(tmp_path))["raw_sales"]
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "place"),
+    [
+        ("raw_rebates_govt", "govt_rebate_amount", 1),
+        ("raw_rebates_govt", "govt_rebate_pct_applied", 2),
+        ("raw_sales", "sale_id", 0),
+        ("raw_sales", "sale_month", 1),
+        ("raw_market_units", "total_units", 2),
+        ("raw_market_units", "is_branded", 1),
+        ("finance_gl_feed", "changed_at", 2),
+    ],
+)
+def test_column_missing_from_any_one_file_is_refused(spark, tmp_path, name, column, place):
+    files = [arrow_table(name, [{}])] * 3
+    files[place] = files[place].drop_columns(column)
+    write_files(tmp_path / f"{name}.parquet", *files)
+    with pytest.raises(SchemaError, match=f"{column} is missing from .*/{place}.parquet"):
+        Ledgers.in_folder(spark, str(tmp_path))[name]
+
+
+def test_column_mistyped_in_one_file_is_refused(spark, tmp_path):
+    sales = arrow_table("raw_sales", [{}])
+    write_files(tmp_path / "raw_sales.parquet", sales, sales.set_column(3, "sale_month", pa.array(["2024-01"])))
+    with pytest.raises(SchemaError, match="different types"):
+        Ledgers.in_folder(spark, str(tmp_path))["raw_sales"]
+
+
+def test_complete_files_pass_with_any_nulls_and_values(spark, tmp_path):
+    rows = [{}], [], [{"is_branded": False, "total_units": -9223372036854775783}]
+    write_files(tmp_path / "raw_market_units.parquet", *(arrow_table("raw_market_units", part) for part in rows))
+    assert Ledgers.in_folder(spark, str(tmp_path)).market.count() == 2
+
+
 def test_extra_and_reordered_columns_do_no_harm(spark, tmp_path):
     sales = arrow_table("raw_sales", [{"sale_id": "s"}]).append_column("channel", pa.array(["retail"]))
     pq.write_table(sales.select(sales.column_names[::-1]), tmp_path / "raw_sales.parquet")
@@ -94,17 +127,18 @@ def test_new_export_takes_the_place_of_the_last(spark, ledgers_of, tmp_path):
     export = GlExport(spark, str(tmp_path / "export"))
     for brand_id in ("old", "new"):
         export.replace(ledgers_of(finance_gl=[{"brand_id": brand_id, "gl_month": JAN, "gl_net_revenue": 1.5}]).gl)
-    assert [line for (line,) in spark.read.text(export.folders()).collect()] == [HEADER, "new,,2024-01-01,,1.50"]
+    assert [line for (line,) in spark.read.text(export.path).collect()] == [HEADER, "new,,2024-01-01,,1.50"]
 
 
 def test_feed_records_are_typed_or_given_a_reason(ledgers_of):
     valid = {
         "A,XA,2024-01-01,10,-0.5": ("A", "XA", JAN, 10, -0.5),
         '"a ""b"", c"," ","2024-01-01","",': ('a "b", c', " ", JAN, None, None),
+        '"a\r\nb",XA,2024-01-01,,': ("a\r\nb", "XA", JAN, None, None),
         f"{'x' * 50_000},XA,2024-01-01,{'9' * 16},007": ("x" * 50_000, "XA", JAN, 10**16 - 1, 7),
         '"' + '""' * 50_000 + '",XA,2024-01-01,,': ('"' * 50_000, "XA", JAN, None, None),
     }
-    bad_amounts = ["1.", ".5", "+1", " 1", "1\n", "1.005", "١", "9" * 17]
+    bad_amounts = ["1.", ".5", "+1", " 1", '"1\n"', "1.005", "١", "9" * 17]
     invalid = {
         None: "no_record",
         "": "no_record",
@@ -114,6 +148,9 @@ def test_feed_records_are_typed_or_given_a_reason(ledgers_of):
         "A,XA,2024-01-01,1,1,": "not_five_fields",
         'A"B,XA,2024-01-01,1,1': "not_five_fields",
         '"A,XA,2024-01-01,1,1': "not_five_fields",
+        "junk\nB,XA,2024-01-01,1,1": "not_five_fields",
+        "A,X\rA,2024-01-01,1,1": "not_five_fields",
+        "A,XA,2024-01-01,1,1\n": "not_five_fields",
         '"",XA,2024-01-01,1,1': "empty_id",
         "A,XA,2024-01-02,1,1": "bad_month",
         "A,XA,2024-13-01,1,1": "bad_month",

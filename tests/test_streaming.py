@@ -6,6 +6,7 @@ from collections import defaultdict
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from rxledger.streaming.inventory import InventoryPosition
 from rxledger.streaming.live_table import arriving_in, store_once
 from rxledger.streaming.revenue import NetRevenue, OpenBreaks
 from tests.comparing import assert_same_rows, by_key, database
-from tests.samples import arrow_table, awkward_tables, change, month
+from tests.samples import arrow_table, awkward_tables, change, month, write_files
 from tests.stopping import Stop, stop_before_publishing
 
 TABLES = {name: arrow_table(name, rows).to_pylist() for name, rows in awkward_tables(seed=1).items()}
@@ -166,8 +167,7 @@ def test_stream_can_start_before_the_first_delivery_and_leaves_settings_alone(sp
     assert list(Path(warehouse.root).rglob("*.changelog")), "state should be kept in RocksDB"
 
 
-def test_running_stream_takes_in_files_one_by_one_across_a_compaction(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", 2)
+def test_running_stream_takes_in_files_one_by_one(spark, warehouse, tmp_path):
     live = NetRevenue(warehouse)
     arriving = arriving_in(spark, str(tmp_path), files_per_batch=1)
     for number in range(4):
@@ -177,8 +177,25 @@ def test_running_stream_takes_in_files_one_by_one_across_a_compaction(spark, war
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert live.table.version().notes["batch"] == 3
-    assert by_key(live.read(), "sale_id", "total_deductions") == {"s0": 10, "s1": 5, "s2": 5}
+    assert live.table.state().notes["batch"] == 3
+    for rows in (live.read(), spark.read.parquet(live.table.path)):
+        assert by_key(rows, "sale_id", "total_deductions") == {"s0": 10, "s1": 5, "s2": 5}
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda reports: reports.drop_columns("units_sold_to_pharmacy"), "units_sold_to_pharmacy is missing"),
+        (lambda reports: reports.set_column(7, "units_in_distributor_inventory", pa.array(["3"])), "TYPE_MISMATCH"),
+    ],
+)
+def test_one_bad_file_stops_a_stream_before_it_stores(spark, warehouse, tmp_path, damage, complaint):
+    reports = arrow_table("raw_distributor_sellthrough", [{"brand_id": "A", "country_id": "XA", "month": month(1)}])
+    write_files(tmp_path / "raw_distributor_sellthrough", reports, damage(reports))
+    live = InventoryPosition(warehouse)
+    with pytest.raises(StreamingQueryException, match=complaint):
+        live.catch_up(arriving_in(spark, str(tmp_path)))
+    assert not live.table.exists()
 
 
 def test_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):

@@ -1,16 +1,23 @@
-"""Published tables change all at once or not at all."""
+"""Published tables hold only current rows, for any reader, and survive a stop at any moment."""
 
 from __future__ import annotations
 
+from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from rxledger.functions.frames import newest
 from rxledger.functions.scratch import materialise, new_folder
+from rxledger.sources.files import Location
 from rxledger.sources.schemas import SchemaError
+from rxledger.sources.upserts import upsert
 from tests.comparing import by_key
 from tests.samples import month
+from tests.stopping import Stop
 
 
 @pytest.fixture
@@ -28,13 +35,35 @@ def test_unpublished_table_cannot_be_read(table):
         table.read()
 
 
-def test_replace_and_append_leave_earlier_readers_alone(spark, table):
-    first = table.replace(spark.range(2), load=1)
+def test_plain_readers_see_only_the_current_rows(spark, table):
+    table.replace(spark.range(2), load=1)
     table.append(spark.range(5, 6), source="late")
-    assert ids(table.read()) == [0, 1, 5]
-    assert table.version().notes == {"load": 1, "source": "late"}
-    assert ids(table.replace(table.read().where("id > 0"))) == [1, 5]
-    assert ids(first) == ids(table.read(1)) == [0, 1]
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [0, 1, 5]
+    assert table.state().notes == {"load": 1, "source": "late"}
+    assert ids(table.replace(table.read().where("id > 0"))) == ids(spark.read.parquet(table.path)) == [1, 5]
+    assert sorted(pq.read_table(table.path)["id"].to_pylist()) == [1, 5]
+
+
+@pytest.mark.parametrize("whole", [True, False], ids=["whole table", "two months"])
+def test_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, warehouse, whole):
+    old, new = (spark.range(first, first + 2).selectExpr("id", "make_date(2024, id % 2 + 1, 1) AS m") for first in (0, 2))
+    move = Location.move_to
+    for allowed in count():
+        table, moves = warehouse.table("facts", f"stopped_after_{allowed}"), count()
+        table.replace(old, "m", load="old")
+
+        def move_or_stop(source, target):
+            if next(moves) >= allowed:
+                raise Stop
+            move(source, target)
+
+        try:
+            with patch.object(Location, "move_to", move_or_stop):
+                table.replace(new, "m", load="new") if whole else table.replace_months(new, [month(1), month(2)], load="new")
+            break
+        except Stop:
+            assert (table.state().notes["load"], ids(table.read())) in [("old", [0, 1]), ("new", [2, 3])]
+    assert allowed > 3
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -81,18 +110,16 @@ def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
             table.replace(breaking)
 
 
-def test_upserts_give_the_same_rows_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("rxledger.sources.tables.COMPACT_AFTER", 2)
-    table = warehouse.table("live", "latest", lambda rows: newest(rows, ["id"], "load"))
-    folders = []
-    for load in range(4):
-        table.upsert(spark.range(load, 4).selectExpr("id", f"{load} AS load"), **{f"load_{load}": True})
-        assert by_key(table.read(), "id", "load") == {key: min(key, load) for key in range(4)}
-        folders.append(len(table.folders()))
-    assert folders == [1, 2, 1, 2]
-    assert len(table.version().notes) == 4
-    with pytest.raises(ValueError, match="holds upserts"):
-        warehouse.table("live", "latest").read()
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    def merge_in(*rows):
+        upsert(table, spark.createDataFrame(rows, "id long, load int"), ["id"], lambda both: newest(both, ["id"], "load"))
+
+    table.replace(spark.range(0, 8, 1, 4).selectExpr("id", "1 AS load"))
+    files = set(Path(table.path).glob("*.parquet"))
+    merge_in((0, 2), (1, 0), (8, 2), (None, 2))
+    merge_in((None, 3))
+    assert by_key(spark.read.parquet(table.path), "id", "load") == dict.fromkeys(range(8), 1) | {0: 2, 8: 2, None: 3}
+    assert sum(file.exists() for file in files) == 3
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
