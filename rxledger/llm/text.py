@@ -30,6 +30,11 @@ class Tokens:
         """Which tokens belong to which text."""
         return np.searchsorted(self.starts, self.text_bounds)
 
+    def stems(self, length: int) -> np.ndarray:
+        """A hash of each token's first bytes, at most eight, which differs from the hash of any token."""
+        kept = LOW_BYTES[np.minimum(self.ends - self.starts, length)]
+        return mix(mix(_eight_bytes_from(self.data)[self.starts] & kept) + np.uint64(length))
+
 
 def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts without nulls, each followed by a line break, and their bounds."""
@@ -74,11 +79,14 @@ def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Tokens:
     return _tokens(data, bounds, edges[0::2].copy(), edges[1::2].copy())
 
 
+def _eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each place in the data, the eight bytes that start there as one integer."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+
+
 def _tokens(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Tokens:
     """Hash the tokens eight bytes at a time, which for most of them is a single step."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=1)
-    lengths = ends - starts
+    eight_from, lengths = _eight_bytes_from(data), ends - starts
     hashes = mix(eight_from[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
 
     longer = np.flatnonzero(lengths > 8)

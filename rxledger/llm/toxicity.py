@@ -4,10 +4,10 @@ Categories are predicted one after another, and each model also sees the probabi
 it. A model is too sure of the rows it was fitted on, so in training those probabilities are made
 out of fold: each row gets them from a model that never saw its label.
 
-A text is described by how often it uses *cue words*, and by a few measures of style. No word list is
-built in. The cues are the words that the labels show to be tied to a category, in any language.
-Spark counts the words of a bounded sample, only the counts of candidate cues are collected, and the
-fitted chain, a few arrays, scores the corpus in one pass without a shuffle.
+A text is described by how often it uses *cues*, and by a few measures of style. No word list is built
+in. The cues are the words and word stems that the labels show to be tied to a category, in any
+language. Spark counts those of a bounded sample, only the counts of candidate cues are collected, and
+the fitted chain, a few arrays, scores the corpus in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from rxledger.llm.text import end_to_end, plain_words
 # the whole sample, and a model uses it if it has the second over that model's own rows.
 CANDIDATE_EVIDENCE = 6.6
 CUE_EVIDENCE = 10.8
+# The first bytes of a word stand for its other forms, which the labelled texts may not hold.
+STEM_BYTES = 5
 # A constant, the length, and the shares of capitals, digits and punctuation.
 STYLE_MEASURES = 5
 
@@ -58,8 +60,8 @@ class ClassifierChain:
 
         At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and each whole.
         A null label leaves a document out of that category's fit, and a null id out of all. Of
-        repeated labels the highest counts, and of repeated documents one. With nothing to learn from,
-        every probability is one half. Columns that are not named here may have any names.
+        repeated labels the highest counts, and equal texts with equal labels count once. If either table
+        is empty, every probability is one half. Columns that are not named here may have any names.
         """
         if not categories or folds < 2:
             raise ValueError("A chain needs at least one category and two folds")
@@ -104,15 +106,18 @@ class ClassifierChain:
         )
 
     def keep_below(self, documents: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
-        """The rows, unchanged, whose probability of ``category`` is at most the threshold."""
+        """The rows, unchanged, whose probability of ``category`` is at most the threshold, so a tie stays.
+
+        Each row is judged by itself, however long or often repeated, and an empty table stays empty.
+        """
         return documents.where(self.probabilities("text")[category] <= threshold)
 
 
 def text_features(texts: pa.Array, cues: np.ndarray) -> SparseMatrix:
     """A row for each text: the logarithm of each cue's count, then the style measures."""
-    words = plain_words(texts)
-    lengths, width = np.diff(words.bounds), max(len(cues), 1)
-    places, is_cue = find_sorted(cues, words.hashes)
+    terms, term_bounds = _terms(texts)
+    lengths, width = np.diff(term_bounds), max(len(cues), 1)
+    places, is_cue = find_sorted(cues, terms)
     cells, counts = np.unique(spread(lengths)[0][is_cue] * width + places[is_cue], return_counts=True)
 
     data, bounds = end_to_end(texts)
@@ -161,6 +166,12 @@ def evidence(positive: np.ndarray, holders: np.ndarray, all_positive: float, exa
     return 2 * (weighed(*cells, examples) - weighed(*margins)) * (positive * examples > holders * all_positive)
 
 
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word followed by its stem, and the bounds of each text's share."""
+    words = plain_words(texts)
+    return np.stack([words.hashes, words.stems(STEM_BYTES)], axis=1).ravel(), 2 * words.bounds
+
+
 def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> DataFrame:
     """At most ``size`` rows of ``doc_id``, ``text`` and an array of ``labels``."""
     flags = [F.max((F.col(quoted(category)).cast("double") > 0).cast("double")) for category in categories]
@@ -168,15 +179,16 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     usable = labels.where("exists(labels, label -> label IS NOT NULL)").join(texts, "doc_id", "left_semi")
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(size)
-    return materialise(summarise(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "labels"], text="max(text)"))
+    sample = summarise(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "labels"], text="max(text)")
+    # Otherwise every word of one much copied text would pass for a cue.
+    return materialise(summarise(sample, ["text", "labels"], doc_id="min(doc_id)"))
 
 
 def _candidate_cues(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
     """The sorted hashes of at most ``limit`` words with the most evidence for some category."""
 
     def list_words(batch: pa.RecordBatch) -> dict:
-        words = plain_words(batch["text"])
-        return {"labels": batch["labels"], "words": to_lists(words.hashes, words.bounds)}
+        return {"labels": batch["labels"], "words": to_lists(*_terms(batch["text"]))}
 
     tallies = {f"positive_{at}": f"count_if(labels[{at}] = 1)" for at in range(categories)}
     tallies |= {f"known_{at}": f"count(labels[{at}])" for at in range(categories)}

@@ -88,9 +88,8 @@ def test_held_out_precision_and_recall_on_a_whole_table(spark, data_dir):
     chain = fit_toxicity(texts, labels.where("doc_id % 4 != 0"))
     held_out = texts.join(labels.where("doc_id % 4 = 0"), "doc_id")
     flagged, toxic = np.array(held_out.select(chain.probabilities("text")["toxic"] > 0.5, "toxic").collect(), bool).T
-    # About a fifth of the texts labelled toxic have been labelled so in error.
-    assert toxic[flagged].mean() > 0.93
-    assert flagged[toxic].mean() > 0.7
+    assert toxic[flagged].mean() > 0.95
+    assert flagged[toxic].mean() > 0.85
 
 
 def test_every_document_is_scored(spark, small):
