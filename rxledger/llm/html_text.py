@@ -49,8 +49,9 @@ FURNITURE_WORDS = frozenset(
 # What follows one of these in a class name, as in "has-sidebar", describes the layout and not the element.
 QUALIFIERS = frozenset("and category has no tag with without".split())
 
-# Where a page declares an article, text outside it counts for this much.
-OUTSIDE_ARTICLE = 0.05
+# Text counts for this much outside a declared article, or, where there is none, away from the page's title.
+OUTSIDE_ARTICLE = 0.01
+AWAY_FROM_TITLE = 0.1
 # A region is content if its dense text is at least this share of the richest region's.
 REGION_SHARE = 0.3
 # How many wrappers may lie between a part of an article and the whole.
@@ -157,7 +158,7 @@ class LineReader(HTMLParser):
         if attributes and tag not in WHOLE_PAGE and tag != "main":
             words |= _furniture_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
             hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        if parent.article or tag in PROSE:
+        if parent.article or self._open_tags["main"] or tag in PROSE:
             # An article's own header holds its title.
             words -= {"header"}
 
@@ -172,9 +173,9 @@ class LineReader(HTMLParser):
             child.block = tag
             if parent.block in CONTAINERS:
                 child.container = next(element for element in reversed(self._open) if element.tag == parent.block)
-        is_article = tag == "article" and not (parent.article and parent.article.tag == "article")
-        if is_article or tag == "main" or attributes.get("role") == "main":
-            child.article = child
+        if tag == "article":
+            # By the HTML standard, an article inside an article is a comment on it or the like.
+            child.article, child.furniture = child, child.furniture or parent.article is not None
         return child
 
     def _close(self, tag: str) -> None:
@@ -215,6 +216,8 @@ def dense_text(lines: list[Line], sigma: float) -> np.ndarray:
     in_article = np.array([line.element.article is not None for line in lines], bool)
     if chars[in_article].any():
         chars[~in_article] *= OUTSIDE_ARTICLE
+    elif (titled := _under_a_title(lines, chars)).any():
+        chars[~titled] *= AWAY_FROM_TITLE
     if not chars.any():
         return chars
     # Ratios span orders of magnitude. Without the logarithm one long paragraph would be a cluster by itself.
@@ -222,6 +225,22 @@ def dense_text(lines: list[Line], sigma: float) -> np.ndarray:
     return chars * (upper_cluster(smoothed) | (smoothed == smoothed[chars > 0].max()))
 
 
+def _under_a_title(lines: list[Line], chars: np.ndarray) -> np.ndarray:
+    """Marks, for each top heading, the nearest element around it in which a paragraph follows it."""
+    titled = np.zeros(len(lines), bool)
+    paragraphs = np.cumsum((chars > 0) & [line.element.block == "p" for line in lines] if lines else [])
+    for number, line in enumerate(lines):
+        around = line.element.container if line.element.block == "h1" and chars[number] else None
+        for _ in range(WRAPPER_DEPTH):
+            if around is None or around.tag in WHOLE_PAGE:
+                break
+            if paragraphs[around.lines][-1] > paragraphs[number]:
+                titled[around.lines] = True
+                break
+            around = around.container
+    return titled
+
+
 def content_lines(lines: list[Line], sigma: float) -> list[Line]:
     """The lines of the regions that dense text selects."""
     dense = dense_text(lines, sigma)
@@ -266,7 +285,7 @@ def _widener(lines: list[Line]) -> Callable[[Element], Element]:
     @cache
     def whole_of(region: Element, depth: int = WRAPPER_DEPTH) -> Element:
         around, has_title = region.container, any(line.element.block == "h1" for line in lines[region.lines])
-        if has_title or not depth or not around or around.tag in WHOLE_PAGE:
+        if has_title or region.article or not depth or not around or around.tag in WHOLE_PAGE:
             return region
         return whole_of(around, depth - 1) if holds_only(around, region.tag, region.style) else region
 
@@ -309,10 +328,12 @@ def main_text(html: Column | str, sigma: float = 1.0) -> Column:
 
     Pages are read whole, however long or malformed. A null or empty page, or one without an article,
     gives the empty text. Each row is treated by itself and nothing is shuffled, so repeated rows get
-    equal results and other columns play no part.
+    equal results, an empty table stays empty and other columns may have any names. Regions that tie all stay.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
-    return map_column(
-        readable(html), lambda pages: pa.array([extract(page, sigma) for page in pages.to_pylist()], pa.string()), "string"
-    )
+
+    def extract_all(pages: pa.Array) -> pa.Array:
+        return pa.array([extract(page, sigma) for page in pages.to_pylist()], pa.string())
+
+    return map_column(readable(html), extract_all, "string")

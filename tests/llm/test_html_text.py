@@ -27,10 +27,12 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>{SMALL_PRINT}",
     "flat": f"<html><head><title>Tab</title></head><body>{MENU}{BODY}{MENU}{SMALL_PRINT}",
     "long comments": f'<div class="post has-sidebar">{BODY}</div><div id="userComments"><article>{CHATTER}</article></div>',
+    "unmarked comments": f"<main><div>{BODY}</div><div><h3>Readers say</h3>{CHATTER[:4000]}</div></main>",
+    "comments as articles": f"<article>{BODY}<article>{CHATTER}</article></article>",
     "page in a form": f"<form><label>Search</label>{MENU}<article>{BODY}<form>Sign up</form></article></form>",
     "unclosed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}</span></article>x",
     "own header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
-    "interrupted": "<div>" + BODY.replace("</p>", '</p><div class="ad-slot">Buy</div><p hidden>Secret</p>') + "</div>",
+    "interrupted": "<div>" + BODY.replace("</p>", '</p><div class="ad-slot">Buy</div><p hidden>Secret</p>'),
     "scripted": f"<style>p{{}}</style><div>{BODY}<script>x = '</p><p>{BLOCKS[3]}'</script><!-- {CHATTER} --></div>",
     "teasers": f"<article>{BODY}</article><article><h2><a href=/x>Next</a></h2><p>A few words on it.</p></article>",
     "paragraphs as divs": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div>{MENU}{SMALL_PRINT}",
