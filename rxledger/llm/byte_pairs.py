@@ -136,7 +136,8 @@ class Vocabulary:
 class Tokenizer:
     """Encoding and decoding as column expressions. Neither shuffles, and only the vocabulary is broadcast.
 
-    Each row is treated by itself, so repeated rows get equal results and other columns play no part.
+    Each row is treated by itself, so repeated rows get equal results, an empty table stays empty and
+    other columns may have any names. Of merges that tie in rank, the leftmost comes first.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):

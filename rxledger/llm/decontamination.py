@@ -7,7 +7,7 @@ shuffled, pulled apart or lightly edited. The share of the item under tiles is i
 Every tile starts with a *seed* of ``min_match`` words. A Bloom filter of the benchmark's seeds, of
 fixed size, cuts each document down to the stretches that could matter before anything is shuffled.
 Those are joined to the items by seed, and only pairs with enough seeds to reach the threshold are
-tiled. The benchmark itself is never collected or broadcast, so it can be of any size.
+tiled. The benchmark itself is never collected, so it can be of any size.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.frames import derive, project, summarise
-from rxledger.functions.joins import without
+from rxledger.functions.joins import lookup, without
 from rxledger.functions.scratch import materialise
 from rxledger.llm.arrays import RollingHash, bounds_of, from_lists, mix, spread, to_lists
 from rxledger.llm.tasks import map_batches, readable
@@ -42,9 +42,9 @@ class Decontamination:
 
     Words are runs of letters and digits, so case, punctuation and spacing hide nothing. Texts of any
     length are read whole. A null or empty document is clean, as is every document against an empty
-    benchmark. An item of fewer than ``min_match`` words is never found. Each row is judged by its own
-    text, also where ids are null or repeated. Only ``doc_id``, ``item_id`` and ``text`` are read, so
-    other columns may have any names.
+    benchmark, and no documents give no rows. An item of fewer than ``min_match`` words is never found.
+    Each row is judged by its own text, also where ids are null or repeated. Only ``doc_id``, ``item_id``
+    and ``text`` are read, so other columns may have any names.
     """
 
     min_match: int = 4
@@ -83,8 +83,9 @@ class Decontamination:
         item_seeds = materialise(summarise(item_seeds, ["item", "length", "seed"], places="count(*)"))
         shared = project(excerpts, "row", seed="explode(array_distinct(seeds))").join(item_seeds, "seed")
         shared = summarise(shared, ["row", "item", "length"], places="sum(places)")
-        pairs = shared.where(F.col("places") * self.min_match / F.col("length") >= self.min_coverage)
-        pairs = pairs.join(excerpts.drop("seeds"), "row").join(project(items, "item", item_words="words"), "item")
+        hopeful = materialise(shared.where(F.col("places") * self.min_match / F.col("length") >= self.min_coverage))
+        item_words = project(items, "item", item_words="words")
+        pairs = lookup(hopeful.join(excerpts.drop("seeds"), "row"), item_words, ["item"], "inner", like=hopeful)
 
         def tile(batch: pa.RecordBatch) -> dict:
             sides = zip(*(from_lists(batch[name]) for name in ("item_words", "words", "positions")))

@@ -40,9 +40,10 @@ TILE = ["shingle", "band"]
 class JaccardJoin:
     """Links documents whose shingle sets have an intersection of at least ``percent`` of their union.
 
-    Only ``doc_id`` and the whole ``text`` are read, so other columns may have any names. A null or
+    Only ``doc_id`` and ``text``, however long, are read, so other columns may have any names. A null or
     blank text links with nothing. A row without an id takes no part. Rows that share an id are one
-    document, and if their texts differ, the largest set counts. Ties go to the smallest id.
+    document, and if their texts differ, the largest set counts. A pair exactly at the threshold links,
+    ties go to the smallest id, and an empty table gives no rows.
     """
 
     shingle_words: int = 5
@@ -82,7 +83,7 @@ class JaccardJoin:
         entries = entries.join(first.toDF("doc_id", "component"), "doc_id", "left")
         missed = self._intersect(self._across_groups(derive(entries, group="coalesce(component, doc_id)"), sets), sets)
         components = connected_components(first.union(missed.select("one", "other")))
-        grouped = members.join(components.toDF("representative", "component"), "representative", "left")
+        grouped = lookup(members, components.toDF("representative", "component"), ["representative"])
         return derive(grouped, component_id="coalesce(component, representative)")
 
     def _contenders(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +133,7 @@ class JaccardJoin:
         """The pairs of a set and its tiles' anchors that the signatures allow."""
         in_reach = self._reaches("least(remaining, anchor.remaining)", "size + anchor.size")
         pairs = entries.where(f"doc_id != anchor.doc_id AND {in_reach}")
-        pairs = project(pairs, one="least(doc_id, anchor.doc_id)", other="greatest(doc_id, anchor.doc_id)").distinct()
+        pairs = project(pairs, one="anchor.doc_id", other="doc_id").distinct()
         return _with_both(pairs, sets, "struct(size, signature)").where(self._signatures_allow()).select("one", "other")
 
     def _across_groups(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
@@ -154,11 +155,9 @@ class JaccardJoin:
         entry = "struct(doc_id, `group`, at_home, size, remaining, signature)"
         entries = materialise(project(entries, *TILE, "main", "height", "width", entry=entry))
 
-        probes = entries.where("entry.group != main")
-        probes = project(probes, *TILE, y="pmod(hash(entry.doc_id), height)", x="explode(sequence(0, width - 1))", a="entry")
-        targets = project(
-            entries, *TILE, "main", y="explode(sequence(0, height - 1))", x="pmod(hash(entry.doc_id), width)", b="entry"
-        )
+        one_of, each_of = "pmod(hash(entry.doc_id), {})".format, "explode(sequence(0, {} - 1))".format
+        probes = project(entries.where("entry.group != main"), *TILE, y=one_of("height"), x=each_of("width"), a="entry")
+        targets = project(entries, *TILE, "main", y=each_of("height"), x=one_of("width"), b="entry")
         pairs = (
             probes.join(targets, [*TILE, "y", "x"])
             .where("(b.group = main OR a.group < b.group) AND (a.at_home OR b.at_home)")
@@ -190,10 +189,13 @@ class JaccardJoin:
         return f"{100 + self.percent} * ({overlap}) >= {self.percent} * ({sizes})"
 
     def _signatures_allow(self) -> str:
-        differing = " + ".join(f"bit_count(a.signature[{at}] ^ b.signature[{at}])" for at in range(self.signature_words))
+        words = range(self.signature_words)
+        differing = " + ".join(f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in words)
         return self._reaches(f"(a.size + b.size - ({differing})) div 2", "a.size + b.size")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, part: str) -> DataFrame:
-    """Add this part of the sets of ``one`` and ``other``, as ``a`` and ``b``."""
-    return pairs.join(project(sets, other="doc_id", b=part), "other").join(project(sets, one="doc_id", a=part), "one")
+    """Add this part of the sets of ``one`` and ``other``, as ``a`` and ``b``. An anchor may be in most of the pairs."""
+    pairs = materialise(pairs)
+    with_other = pairs.join(project(sets, other="doc_id", b=part), "other")
+    return lookup(with_other, project(sets, one="doc_id", a=part), ["one"], "inner", like=pairs)

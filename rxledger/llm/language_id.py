@@ -50,7 +50,8 @@ class LanguageIdentifier:
 
         ``max_grams`` bounds the n-grams of all models together. At most about ``false_rejections`` of
         a learned language's texts will be rejected. A language whose texts have no letters is not learned,
-        and one with too few texts to calibrate is never rejected. Other columns may have any names.
+        and one with too few texts to calibrate is never rejected. From an empty table nothing is learned.
+        Other columns may have any names.
         """
         if not 1 <= order <= 7:
             raise ValueError("order must lie in 1 to 7")
@@ -94,6 +95,7 @@ class LanguageIdentifier:
         first in the alphabet. ``language`` is the same unless the text is rejected, and then ``und``.
         ``score`` is the probability that the nearest language is right, or 0 after a rejection. A null
         text or one without a letter, or any text if nothing was learned, is ``und`` in both and scores 0.
+        Repeated rows get equal results, and an empty table stays empty.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         verdict = "language string, nearest string, score double, cross_entropy double"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.frames import project, summarise
-from rxledger.functions.joins import matching, sift
+from rxledger.functions.joins import lookup, sift
 from rxledger.functions.scratch import materialise
 from rxledger.llm.arrays import RollingHash, bounds_of, digests, mix, run_starts, spread, to_lists
 from rxledger.llm.parcels import Batches, Entries, Exchange, in_blocks
@@ -33,6 +33,7 @@ from rxledger.llm.text import Tokens, spaced_words
 # Where a line stands, in the order that decides which is earlier. The version tells apart texts with one id.
 PLACE = pa.struct([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int64())])
 PLACE_TYPE = "struct<doc_id: long, version: long, line: long>"
+PAIRS = f"place {PLACE_TYPE}, earlier {PLACE_TYPE}"
 VARIANTS_AT_ONCE = 1 << 18
 
 
@@ -46,7 +47,8 @@ class LineDedup:
 
     Lines of any length are compared whole. A line without units always stays. Rows with the same id and
     text are one document and are treated alike. Different texts with one id are ordered by their hash.
-    A row without an id or a text takes no part. Other columns are not read and may have any names.
+    A row without an id or a text takes no part, and an empty table stays empty. Other columns are not
+    read and may have any names.
     """
 
     max_edits: int = 1
@@ -67,9 +69,10 @@ class LineDedup:
 
         originals = summarise(lines, ["digest"], earlier="min(place)", copies="count(*)").where("copies > 1")
         originals = materialise(originals.drop("copies"))
-        copies = sift(lines, originals, ["digest"]).join(originals, "digest").where("earlier < place")
+        copies = lookup(sift(lines, originals, ["digest"]), originals, ["digest"], "inner", like=lines)
         suspects = self._with_text(self._sharing_a_segment(lines), texts)
-        return project(copies, "place", "earlier", edits="0").union(self._verified(self._join_variants(suspects), suspects))
+        edited = self._verified(materialise(self._join_variants(suspects)), suspects)
+        return project(copies.where("earlier < place"), "place", "earlier", edits="0").union(edited)
 
     def clean(self, documents: DataFrame, count_as: str | None = None, drop_emptied: bool = False) -> DataFrame:
         """The rows and columns of ``documents``, with the repeating lines cut from ``text``. Null stays null.
@@ -84,7 +87,8 @@ class LineDedup:
 
         untouched = F.col(gone).isNull()
         kept = _over_lines(f"transform(array_except(sequence(0L, size(lines) - 1L), {gone}), n -> lines[int(n)])")
-        cleaned = joined.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(F.expr(kept), "\n")))
+        shortened = F.array_join(F.expr(kept), "\n")
+        cleaned = joined.withColumn("text", F.when(untouched, F.col("text")).otherwise(shortened))
         if count_as:
             cleaned = cleaned.withColumn(count_as, F.when(untouched, 0).otherwise(F.size(gone)).cast("long"))
         if drop_emptied:
@@ -114,13 +118,15 @@ class LineDedup:
         """The first place of each line that shares a segment with a different line. A mark is half a digest."""
         segments = lines.withColumn("segment", F.explode("segments"))
         shared = summarise(segments, ["segment"], is_shared="min(mark) != max(mark)").where("is_shared")
-        suspects = matching(segments, materialise(shared.select("segment")), ["segment"])
+        shared = materialise(shared.select("segment"))
+        suspects = lookup(sift(segments, shared, ["segment"]), shared, ["segment"], "left_semi", like=segments)
         return materialise(summarise(suspects, ["digest", "length"], place="min(place)").select("place.*", "length"))
 
     def _with_text(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """These lines as ``place``, ``length`` and ``text``."""
         row = ["doc_id", "version"]
-        wanted = sift(texts, lines, row).join(summarise(lines, row, wanted="collect_list(struct(line, length))"), row)
+        by_row = summarise(lines, row, wanted="collect_list(struct(line, length))")
+        wanted = sift(texts, lines, row).dropDuplicates(row).join(by_row, row)
         line = "struct(struct(doc_id, version, w.line) AS place, w.length, lines[int(w.line)] AS text)"
         return materialise(wanted.select(F.inline(F.expr(_over_lines(f"transform(wanted, w -> {line})")))))
 
@@ -150,9 +156,10 @@ class LineDedup:
         def pair_up(batches: Batches) -> Batches:
             for keys, *places in exchange.receive(batches):
                 _, *pair = earliest_holders(keys, places)
-                yield pa.record_batch([_places(*(part[side] for part in places)) for side in pair], ["place", "earlier"])
+                later, earlier = (_places(*(part[side] for part in places)) for side in pair)
+                yield pa.record_batch({"place": later, "earlier": earlier})
 
-        return map_stream(exchange.send(lines, thinned), pair_up, f"place {PLACE_TYPE}, earlier {PLACE_TYPE}").distinct()
+        return map_stream(exchange.send(lines, thinned), pair_up, PAIRS).distinct()
 
     def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         def measure(batch: pa.RecordBatch) -> dict:
@@ -161,8 +168,9 @@ class LineDedup:
             edits = pa.array([edit_distance(one, other, self.max_edits) for one, other in both], pa.int32())
             return {"place": batch["place"], "earlier": batch["earlier"], "edits": edits}
 
-        pairs = pairs.join(lines, "place").join(project(lines, earlier="place", earlier_text="text"), "earlier")
-        measured = map_batches(pairs, measure, f"place {PLACE_TYPE}, earlier {PLACE_TYPE}, edits int")
+        earlier_lines = project(lines, earlier="place", earlier_text="text")
+        pairs = lookup(pairs.join(lines, "place"), earlier_lines, ["earlier"], "inner", like=pairs)
+        measured = map_batches(pairs, measure, f"{PAIRS}, edits int")
         close = summarise(measured.where(f"edits <= {self.max_edits}"), ["place"], first="min(struct(earlier, edits))")
         return close.select("place", "first.*")
 
@@ -199,7 +207,8 @@ def variant_keys(rolling: RollingHash, bounds: np.ndarray, gaps: int) -> Iterato
             owners, choice = spread(choices[portion])
             owners = portion[owners]
             gap = starts[owners] + choice // 2
-            yield from cut(mix(keys[owners] + rolling.of(starts[owners], gap)), lines[owners], gap + choice % 2, gaps - 1)
+            so_far = mix(keys[owners] + rolling.of(starts[owners], gap))
+            yield from cut(so_far, lines[owners], gap + choice % 2, gaps - 1)
 
     count = len(bounds) - 1
     return cut(np.zeros(count, np.uint64), np.arange(count), bounds[:-1], gaps)
