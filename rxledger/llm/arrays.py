@@ -48,7 +48,8 @@ def digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """A 128-bit digest of each sequence of hashes, whatever their order."""
     halves = np.stack([sums(hashes.view(np.uint64), bounds), sums(mix(hashes), bounds)], axis=1)
     offsets = np.arange(len(bounds), dtype=np.int32) * 16
-    return pa.Array.from_buffers(pa.binary(), len(halves), [None, pa.py_buffer(offsets), pa.py_buffer(halves.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(halves.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(halves), buffers)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

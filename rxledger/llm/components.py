@@ -43,7 +43,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     parents = materialise(summarise(roots, ["node"], parent="min(root)"))
     ties = roots.join(parents, "node").where("root != parent").select("root", "parent").distinct()
     merged = connected_components(ties, links_per_task).toDF("parent", "component")
-    return materialise(lookup(parents, merged, ["parent"]).selectExpr("node", "coalesce(component, parent) AS component"))
+    resolved = lookup(parents, merged, ["parent"])
+    return materialise(resolved.selectExpr("node", "coalesce(component, parent) AS component"))
 
 
 def smallest_connected(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,7 @@ from rxledger.llm.arrays import spread
 from rxledger.llm.parcels import Batches
 from rxledger.llm.tasks import map_batches, map_stream
 
+ENTRIES = "pivot int, distance double, squared_length double, vec_id long, vector array<long>"
 RESULT = "query_id long, rank int, vec_id long, score long"
 NO_SCORE = np.iinfo(np.int64).min
 # Below this squared length every inner product fits in 64 bits.
@@ -44,7 +45,7 @@ REFINEMENTS = 5
 
 def quantise(embedding: Column | str, scale: int) -> Column:
     """Each component as ``floor(scale * x)``. A component that is null or not finite becomes null."""
-    return F.transform(embedding, lambda x: F.when(F.abs(x.cast("double")) < math.inf, F.floor(scale * x.cast("double"))))
+    return F.transform(embedding, lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x.cast("double"))))
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class PivotIndex:
         return _best(near.drop("rank").union(far), block.k)
 
     def _scan(self, block: QueryBlock, pivots: list[int], at_home: bool) -> DataFrame:
-        """Each task's best matches around these pivots, for the queries that are at home there or those that are not."""
+        """Each task's best matches around these pivots, for the queries at home there or else for the others."""
         shared = self.entries.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Batches) -> Batches:
@@ -122,7 +123,8 @@ class PivotIndex:
                     leaders.expand(run, at_home)
             yield leaders.to_batch()
 
-        return map_stream(self.entries.where(F.col("pivot").isin(pivots)), scan, "query_id long, vec_id long, score long")
+        around_pivots = self.entries.where(F.col("pivot").isin(pivots))
+        return map_stream(around_pivots, scan, "query_id long, vec_id long, score long")
 
 
 @dataclass
@@ -161,7 +163,7 @@ class Leaders:
         self.pairs_scored = 0
 
     def expand(self, run: pa.RecordBatch, at_home: bool) -> None:
-        """Search index entries of one pivot, in ascending distance, from each query's own distance in both directions."""
+        """Search sorted entries of one pivot, from each query's own distance in both directions."""
         block, pivot = self.block, run["pivot"][0].as_py()
         ids, radii, squared_lengths = (run[name].to_numpy() for name in ("vec_id", "distance", "squared_length"))
         vectors, longest = _matrix(run["vector"], block.pivots.shape[1]), squared_lengths.max()
@@ -218,7 +220,7 @@ def _keyed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             "vector": batch["vector"],
         }
 
-    return map_batches(rows, add_keys, "pivot int, distance double, squared_length double, vec_id long, vector array<long>")
+    return map_batches(rows, add_keys, ENTRIES)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -33,7 +33,7 @@ def open_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ClassifierChain:
-    """The chain for labels of ``quality`` and ``toxic``. It judges first whether a text is junk, then whether it is toxic."""
+    """The chain for labels of ``quality`` and ``toxic``: first whether a text is junk, then whether it is toxic."""
     return ClassifierChain.fit(documents, project(labels, "doc_id", "toxic", junk="1 - quality"), ["junk", "toxic"])
 
 

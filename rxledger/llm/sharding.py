@@ -28,6 +28,8 @@ from rxledger.functions.windows import BEFORE, over
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD = 16
+# Copies of a text are kept together up to this share of a shard.
+GROUP_SHARE = 0.05
 # A position along a dimension is a coordinate followed by a hash that breaks ties.
 COORDINATE_BITS = 20
 TIE_BITS = 42
@@ -94,7 +96,8 @@ def plan_shards(
     whole = summarise(rows, [], rows="count(*)", bytes="sum(size)", largest="max(size)", **ranges).fillna(0).first()
     shards = shards or max(math.ceil(whole.bytes / target_bytes), 1)
 
-    heavy = summarise(rows, ["content"], bytes="sum(size)").where(f"bytes > {max(whole.largest, whole.bytes // shards // 20)}")
+    heaviest_unit = max(whole.largest, int(GROUP_SHARE * whole.bytes / shards))
+    heavy = summarise(rows, ["content"], bytes="sum(size)").where(f"bytes > {heaviest_unit}")
     rows = derive(lookup(rows, heavy, ["content"]), unit="IF(bytes IS NULL, content, xxhash64(content, doc_id))")
     scaled = [_scaled(axis, whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes]
     rows = materialise(rows.select("doc_id", "size", "checksum", "unit", *scaled))
@@ -108,7 +111,8 @@ def write_shards(documents: DataFrame, plan: DataFrame, folder: str) -> None:
     keyed = documents.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("document"))
     places = plan.select(F.struct("doc_id", "size", "checksum").alias("key"), "shard", "slot")
     placed = lookup(places, keyed.dropDuplicates(["key"]), ["key"]).drop("key")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(folder, partitionBy="shard")
 
 
 def _grow_tree(units: DataFrame, axes: int, shards: int) -> DataFrame:
@@ -123,8 +127,9 @@ def _grow_tree(units: DataFrame, axes: int, shards: int) -> DataFrame:
         ]
         while searching := [cut for cut in cuts if cut.boundary is None]:
             _narrow_all(units, searching)
-        halved = _along(units, cuts, "left", "boundary", "middle")
-        units = materialise(project(halved, "unit", "size", "axes", shard="IF(position >= boundary, int(middle), shard)"))
+        beside_cuts = _along(units, cuts, "left", "boundary", "middle")
+        halved = derive(beside_cuts, shard="IF(position >= boundary, int(middle), shard)")
+        units = materialise(halved.select(*units.columns))
         nodes = {first: end for cut in cuts for first, end in ((cut.first, cut.middle), (cut.middle, cut.end))}
     return units
 
@@ -142,7 +147,7 @@ def _narrow_all(units: DataFrame, cuts: list[Cut]) -> None:
 
 
 def _along(units: DataFrame, cuts: list[Cut], how: str, *fields: str) -> DataFrame:
-    """Add each unit's ``position`` along its node's axis, and these fields of its cut. There are fewer cuts than shards."""
+    """Add each unit's ``position`` on its node's axis, and these fields of its cut. Cuts are fewer than shards."""
     columns = {name: pa.array([getattr(cut, name) for cut in cuts], pa.int64()) for name in ("first", "axis", *fields)}
     table = units.sparkSession.createDataFrame(pa.table(columns)).coalesce(1)
     position = f"shiftleft(axes[int(axis)], {TIE_BITS}) | shiftrightunsigned(unit, {64 - TIE_BITS})"

@@ -43,6 +43,7 @@ from rxledger.sources.files import Location
 
 MANIFEST = "manifest"
 ARCHIVE_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A package's index is sorted in memory, which bounds its records.
 PACKAGE_RECORDS = 200_000
@@ -107,7 +108,8 @@ def read_records(entries: DataFrame) -> DataFrame:
     stripes = entries.select("package", "member", "offset", "length", "deflated").dropna()
     stripes = stripes.repartition(tasks, "package", F.expr(f"offset div {STRIPE_BYTES}"))
     ordered = stripes.sortWithinPartitions("package", "offset")
-    return map_stream(ordered, lambda batches: _in_batches(records(batches), RECORDS), from_arrow_schema(RECORDS).toDDL())
+    schema = from_arrow_schema(RECORDS).toDDL()
+    return map_stream(ordered, lambda batches: _in_batches(records(batches), RECORDS), schema)
 
 
 def write_packages(
@@ -132,8 +134,8 @@ def write_packages(
     payloads = project(pages, "page_id", url="make_valid_utf8(url)", payload="CAST(coalesce(html, '') AS binary)")
     payloads = payloads.withColumn("digest", F.sha1("payload"))
     large = payloads.where(F.length("payload") >= revisit_from_bytes)
-    originals = summarise(large, ["digest"], original="max(struct(page_id, url))", copies="count(*)").where("copies > 1")
-    captures = payloads.join(materialise(originals.drop("copies")), "digest", "left")
+    originals = summarise(large, ["digest"], original="max(struct(page_id, url))", copies="count(*)")
+    captures = payloads.join(materialise(originals.where("copies > 1").drop("copies")), "digest", "left")
 
     def write(batches: Batches) -> Batches:
         waiting = _rows(batches)
@@ -197,9 +199,10 @@ def _write_package(package: str, captures: Iterator[dict], date: str, package_by
                     break
         index = "".join(sorted(lines)).encode()
         archive.writestr(INDEX_MEMBER, index, zipfile.ZIP_DEFLATED, compresslevel=1)
+        members = (ARCHIVE_MEMBER, written, checksum), (INDEX_MEMBER, len(index), hashlib.sha256(index))
         resources = [
             {"name": posixpath.basename(name), "path": name, "bytes": size, "hash": f"sha256:{digest.hexdigest()}"}
-            for name, size, digest in ((ARCHIVE_MEMBER, written, checksum), (INDEX_MEMBER, len(index), hashlib.sha256(index)))
+            for name, size, digest in members
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
         archive.writestr("datapackage.json", json.dumps(description))
@@ -211,7 +214,7 @@ def _capture_record(capture: dict, uri: str, date: str) -> bytes:
         return f"<{uuid5(NAMESPACE_URL, f'{page_id}/' + capture['digest']).urn}>"
 
     payload, original = capture["payload"], capture["original"]
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    head = HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id(capture["page_id"]),

@@ -54,7 +54,8 @@ def list_members(file: pa.NativeFile) -> Iterator[Member]:
         flags, method, stored, original, *lengths, header_offset = _fields(ENTRY, directory, at)
         name_end = at + ENTRY[1].size + lengths[0]
         name = directory[at + ENTRY[1].size : name_end].decode("utf-8" if flags & UTF8_FLAG else "cp437")
-        _, stored, header_offset = _widened(directory[name_end : name_end + lengths[1]], original, stored, header_offset)
+        extra = directory[name_end : name_end + lengths[1]]
+        _, stored, header_offset = _widened(extra, original, stored, header_offset)
         yield Member(name, method, stored, header_offset, bool(flags & ENCRYPTED_FLAG))
         at += ENTRY[1].size + sum(lengths)
 

@@ -30,8 +30,8 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], key: str = "doc_id") -> DataFrame:
     rows = list(rows)
-    columns = {key: pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    return spark.createDataFrame(pa.table(columns)).coalesce(3)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table({key: ids, "text": texts})).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

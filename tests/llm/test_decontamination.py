@@ -36,7 +36,8 @@ def test_tiles_equal_the_plain_version(shortest):
     draw = np.random.default_rng(shortest)
     for _ in range(60):
         item, words = (draw.integers(draw.integers(1, 4), size=draw.integers(25)) for _ in range(2))
-        assert greedy_tiles(mix(item), mix(words), np.arange(len(words)), shortest) == plain_tiles(item, words, shortest)
+        tiles = greedy_tiles(mix(item), mix(words), np.arange(len(words)), shortest)
+        assert tiles == plain_tiles(item, words, shortest)
 
 
 def test_overlaps_equal_tiling_every_pair(spark):

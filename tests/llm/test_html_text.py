@@ -23,10 +23,10 @@ SMALL_PRINT = "<div><span>©</span> <b>2020</b> <i>Some site</i></div>"
 
 LAYOUTS = {
     "semantic": f"<header>Site{MENU}</header><main><article>{BODY}</article><aside>{CHATTER}</aside></main><footer>x",
-    "no hints": f"<body><div>{MENU}</div><div><div>{BODY}</div><div><h3>More</h3>{MENU}</div></div>{SMALL_PRINT}</body>",
+    "no hints": f"<body><div>{MENU}</div><div><div>{BODY}</div><div><h3>More</h3>{MENU}</div></div>{SMALL_PRINT}",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>{SMALL_PRINT}",
     "flat": f"<html><head><title>Tab</title></head><body>{MENU}{BODY}{MENU}{SMALL_PRINT}",
-    "long comments": f'<div class="post has-sidebar">{BODY}</div><div id="userComments"><article>{CHATTER}</article></div>',
+    "long comments": f'<div class="post has-sidebar">{BODY}</div><div id="userComments"><article>{CHATTER}',
     "unmarked comments": f"<main><div>{BODY}</div><div><h3>Readers say</h3>{CHATTER[:4000]}</div></main>",
     "comments as articles": f"<article>{BODY}<article>{CHATTER}</article></article>",
     "page in a form": f"<form><label>Search</label>{MENU}<article>{BODY}<form>Sign up</form></article></form>",
@@ -37,7 +37,7 @@ LAYOUTS = {
     "teasers": f"<article>{BODY}</article><article><h2><a href=/x>Next</a></h2><p>A few words on it.</p></article>",
     "paragraphs as divs": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div>{MENU}{SMALL_PRINT}",
     "title beside the text": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div>{SMALL_PRINT}",
-    "wrapped paragraphs": f"{MENU}<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</p></section>')}</div>{MENU}",
+    "wrapped paragraphs": f"{MENU}<div>{BODY.replace('<p>', '<section><p>').replace('</p>', '</p></section>')}",
 }
 
 

@@ -41,7 +41,8 @@ def tangled_corpus(seed):
         for _ in range(12):
             chain = edited(draw, chain, 1 + length // 80)
             texts += [chain, edited(draw, base, draw.randrange(2 + length // 40))]
-            texts += [base + prose(draw, draw.randrange(length // 2)), boilerplate + prose(draw, draw.randrange(10, 25))]
+            texts += [base + prose(draw, draw.randrange(length // 2))]
+            texts += [boilerplate + prose(draw, draw.randrange(10, 25))]
     return list(zip(draw.sample(range(-500, 10_000), len(texts)), map(" ".join, texts)))
 
 
@@ -50,14 +51,17 @@ def tangled_corpus(seed):
 )
 def test_groups_equal_brute_force(spark, join):
     rows = tangled_corpus(join.percent)
-    assert sorted(join.groups(documents(spark, rows)).collect()) == brute_force(rows, join.shingle_words, join.percent)[1]
+    _, expected = brute_force(rows, join.shingle_words, join.percent)
+    assert sorted(join.groups(documents(spark, rows)).collect()) == expected
 
 
 def test_pairs_and_membership_lose_no_link(spark):
     rows = tangled_corpus(1)
     pairs, members = JaccardJoin(cell_side=16).pairs(documents(spark, rows))
     stands_for, links = dict(members.collect()), brute_force(rows)[0]
-    expected = {(*sorted(map(stands_for.get, pair)), similarity) for pair, similarity in links.items() if similarity < 1}
+    expected = {
+        (*sorted(map(stands_for.get, pair)), similarity) for pair, similarity in links.items() if similarity < 1
+    }
     assert sorted(pairs.collect()) == sorted(expected)
     assert all(stands_for[one] == stands_for[other] for (one, other), similarity in links.items() if similarity == 1)
 

@@ -52,7 +52,8 @@ def textbook_entropy(training, text, order):
 @pytest.mark.parametrize("order", [1, 4])
 def test_cross_entropies_equal_the_textbook_formula(spark, order):
     corpora = {name: [f"12 {written_in(name, 9).title()}!" for _ in range(6)] + ["a", ""] for name in ("aa", "cc")}
-    rows = spark.createDataFrame([(name, text) for name in corpora for text in corpora[name]], "corpus string, text string")
+    labelled = [(name, text) for name in corpora for text in corpora[name]]
+    rows = spark.createDataFrame(labelled, "corpus string, text string")
     models = estimate(count_grams(rows, order), order, 10**6)
     texts = [written_in("aa", 8), "", "a", "?", f"ЖИЛО, {written_in('bb', 4)}", "日本"]
     entropies, _ = cross_entropies(pa.array(texts), [models[name] for name in corpora], order)
@@ -62,7 +63,7 @@ def test_cross_entropies_equal_the_textbook_formula(spark, order):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    rows = [(language, written_in(language, DRAW.randint(3, 60))) for language in ("aa", "bb", "cc") for _ in range(300)]
+    rows = [(name, written_in(name, DRAW.randint(3, 60))) for name in ("aa", "bb", "cc") for _ in range(300)]
     rows += [(None, written_in("unseen", 500)), ("aa", None), ("no letters", "123"), rows[0]]
     return with_clashing_columns(spark.createDataFrame(rows, "lang string, text string"))
 

@@ -28,7 +28,8 @@ def levenshtein(one, other):
 
 def brute_force(rows, dedup, split):
     def repeats(units, earlier):
-        editable = min(len(units), len(earlier)) >= dedup.min_units and abs(len(units) - len(earlier)) <= dedup.max_edits
+        shorter, longer = sorted([len(units), len(earlier)])
+        editable = shorter >= dedup.min_units and longer - shorter <= dedup.max_edits
         return units == earlier or (editable and levenshtein(units, earlier) <= dedup.max_edits)
 
     seen, cleaned = [], []

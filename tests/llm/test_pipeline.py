@@ -44,8 +44,14 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialise(stage(spark, docs, source))
         assert docs.dtypes == original.dtypes
-        removed[name] = sorted(doc_id for (doc_id,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
-    assert removed == {"toxicity": list(TOXIC), "line_dedup": [200], "near_duplicates": [3, 202], "decontamination": [203]}
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        removed[name] = sorted(row.doc_id for row in gone.collect())
+    assert removed == {
+        "toxicity": list(TOXIC),
+        "line_dedup": [200],
+        "near_duplicates": [3, 202],
+        "decontamination": [203],
+    }
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, source)
     decoded = encoded.select("doc_id", open_tokenizer(spark).decode("token_ids").cast("string"), "n_chars").collect()

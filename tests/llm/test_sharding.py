@@ -34,7 +34,10 @@ def test_cut_is_the_exact_weighted_median(spark):
 
 def test_widest_dimension_is_cut_until_the_target_is_reached(spark):
     grid = spark.range(1024).selectExpr(
-        "id AS doc_id", "lpad(string(id), 4) AS text", "id % 32 AS x", "date_add(DATE'2020-01-01', int(id div 32)) AS day"
+        "id AS doc_id",
+        "lpad(string(id), 4) AS text",
+        "id % 32 AS x",
+        "date_add(DATE'2020-01-01', int(id div 32)) AS day",
     )
     plan = plan_shards(grid, ["x", "day"], target_bytes=256 * 20).collect()
     assert all(row.shard == 2 * (row.doc_id % 32 >= 16) + (row.doc_id >= 512) for row in plan)
@@ -42,7 +45,9 @@ def test_widest_dimension_is_cut_until_the_target_is_reached(spark):
 
 def test_hot_source_and_hot_text_are_cut_evenly_and_alike_in_every_run(spark):
     rows = spark.range(12_000).selectExpr(
-        "id AS doc_id", "IF(id % 3 = 0, 'copy', 'pair ' || id div 3) AS text", "IF(id < 11000, 'hot', string(id)) AS source"
+        "id AS doc_id",
+        "IF(id % 3 = 0, 'copy', 'pair ' || id div 3) AS text",
+        "IF(id < 11000, 'hot', string(id)) AS source",
     )
     plan = plan_shards(rows, ["source"], shards=5).collect()
     sizes = shard_sizes(plan)

@@ -21,7 +21,9 @@ def examples(seed, count):
     draw, rows = random.Random(seed), []
     for _ in range(count):
         insult, threat = draw.random() < 0.2, draw.random() < 0.1
-        words = prose(draw, draw.randint(5, 80), 300) + draw.choices(["Blorf", "snérk!"], k=2 * insult) + ["zugg"] * threat
+        words = prose(draw, draw.randint(5, 80), 300) + draw.choices(["Blorf", "snérk!"], k=2 * insult) + [
+            "zugg"
+        ] * threat
         rows.append((" ".join(draw.sample(words, len(words))), int(insult), int(threat), int(insult or threat)))
     return rows
 
@@ -70,7 +72,8 @@ def test_fitted_weights_leave_no_gradient():
 def test_odd_rows_and_an_empty_table(spark, chain):
     filler = "harmless " * 300_000
     kept = [(1, None), (2, ""), (3, "?!"), (None, "w1 w2 w3"), (4, "w1 w2 w3"), (4, "w1 w2 w3"), (5, filler)]
-    rows = with_clashing_columns(documents(spark, [*kept, (6, "w1 BLORF blorf"), (7, filler + "snérk blorf zugg " * 3)]))
+    rejected = [(6, "w1 BLORF blorf"), (7, filler + "snérk blorf zugg " * 3)]
+    rows = with_clashing_columns(documents(spark, kept + rejected))
     assert chain.keep_below(rows, "toxic").select("doc_id", "text").collect() == kept
     assert has_clashing_columns(chain.keep_below(rows, "toxic"))
     assert chain.keep_below(documents(spark, []), "toxic").collect() == []

@@ -110,7 +110,8 @@ def test_written_packages_are_plain_zip_files_of_bounded_size(spark, tmp_path):
 
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, "long " * 600_000
-    responses = [(9, "b", large), (9, "b", large), (2, "", small), (3, "c", small), (4, "d", None), (5, "e", ""), (7, "f", long)]
+    responses = [(9, "b", large), (9, "b", large), (2, "", small), (3, "c", small)]
+    responses += [(4, "d", None), (5, "e", ""), (7, "f", long)]
     revisits = {(1, "a\r\nWARC-Type: fake", large): 9, (None, None, large): 9, (6, "é é", long): 7}
     pages = with_clashing_columns(spark.createDataFrame([*responses, *revisits], PAGES))
     pages.write.parquet(str(tmp_path / "pages.parquet"))
