@@ -183,7 +183,7 @@ def _parser() -> ArgumentParser:
     command("seed", _seed, "--target").add_argument("csv", help="a CSV file or a folder of them")
     command("test", _test, *both)
     check = command("check", _check, "--target")
-    check.add_argument("--declared", type=Path, help="JSON list of tests, each a model, kind, column and maybe accepted")
+    check.add_argument("--declared", type=Path, help="JSON list of {model, kind, column, accepted} entries")
     command("refresh", _refresh, *both)
     command("rebuild-months", _rebuild_months, *both).add_argument("months", nargs="+", type=_month, metavar="yyyy-MM")
     command("merge-load", _merge_load, *both).add_argument("number", type=int, help="the load's number")

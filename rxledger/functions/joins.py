@@ -49,7 +49,8 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "le
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``. The others are mostly dropped before the shuffle."""
-    return sift(rows, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi").select(*map(quoted, rows.columns))
+    found = sift(rows, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi")
+    return found.select(*map(quoted, rows.columns))
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +92,9 @@ def totals_by(keys: Sequence[str], *entries: DataFrame) -> DataFrame:
     return summarise(stacked, keys, **{name: f"sum({name})" for name in stacked.columns if name not in keys})
 
 
-def attach_totals(rows: DataFrame, keys: Sequence[str], *entries: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def attach_totals(
+    rows: DataFrame, keys: Sequence[str], *entries: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
 
     The totals grow with the ledgers, so they are never broadcast, however small their compressed files

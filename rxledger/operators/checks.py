@@ -65,7 +65,9 @@ def unaccepted_values(table: DataFrame, column: str, accepted: DataFrame | Colle
     )
 
 
-def failures_of(check: Check, table: DataFrame, references: Ledgers, tolerance: Decimal | float = TOLERANCE) -> DataFrame:
+def failures_of(
+    check: Check, table: DataFrame, references: Ledgers, tolerance: Decimal | float = TOLERANCE
+) -> DataFrame:
     """The values or rows of ``table`` that fail a check. Lookups and the general ledger come from ``references``."""
     _require_runnable(check, table)
     match check.kind:

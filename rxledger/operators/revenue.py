@@ -70,7 +70,9 @@ _SOLD_ON = {"units_sellthrough": "coalesce(units_sellthrough, units_sold)"}
 _NET = {"net_revenue": NET_REVENUE, "net_revenue_margin_pct": NET_MARGIN}
 
 
-def brand_revenue(ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS, where: Column | str | None = None) -> DataFrame:
+def brand_revenue(
+    ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS, where: Column | str | None = None
+) -> DataFrame:
     """The fact, or some of its ``columns``, with exactly one row per row of the sales ledger.
 
     Only the ledgers behind those columns are read. All that refer to a sale share one aggregation and one

@@ -117,7 +117,8 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
     A month in which a brand no longer sells is included, up to the last month in which any brand does.
     """
     dated = filled(fact, "brand_id", "sale_month")
-    figures = {"sales": "1", "units": "IF(gross_revenue IS NULL, NULL, units_sold)", "gross": "gross_revenue", "net": "net_revenue"}
+    invoiced_units = "IF(gross_revenue IS NULL, NULL, units_sold)"
+    figures = {"sales": "1", "units": invoiced_units, "gross": "gross_revenue", "net": "net_revenue"}
     both_ends = dated.selectExpr("*", "explode(array(0, 12)) AS months_ago")
     cells = summarise(
         derive(both_ends, sale_month="add_months(sale_month, months_ago)"),

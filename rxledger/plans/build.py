@@ -103,7 +103,8 @@ def build(
         "dim_countries": lambda: dimensions.country_dimension(ledgers.sales, ledgers.countries),
         "dim_market_class": lambda: dimensions.market_dimension(ledgers.market),
     }
-    written = publish_missing((foundations, this_build), (described, this_build | {"refresh": notes[FACT].get("refresh")}))
+    since_refresh = this_build | {"refresh": notes[FACT].get("refresh")}
+    written = publish_missing((foundations, this_build), (described, since_refresh))
 
     fact = model_table(warehouse, FACT).read()
     reports = {

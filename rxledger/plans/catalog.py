@@ -81,7 +81,8 @@ def register_views(warehouse: Warehouse) -> None:
             query = f"SELECT {', '.join(staged_columns(model))} FROM {origins[ledger].in_sql(ledger)}"
         else:
             query = _select_from_folder(model_table(warehouse, model).path, published(warehouse, model))
-        spark.sql(f"CREATE OR REPLACE VIEW {OBJECTS[model]}.{model} COMMENT {text_literal(DESCRIPTIONS[model])} AS {query}")
+        comment = text_literal(DESCRIPTIONS[model])
+        spark.sql(f"CREATE OR REPLACE VIEW {OBJECTS[model]}.{model} COMMENT {comment} AS {query}")
 
     with _naming:
         for layer in set(OBJECTS.values()):
@@ -143,4 +144,5 @@ def _select_from_folder(path: str, rows: DataFrame) -> str:
     """Spark takes a folder's columns from its files, and a partitioned table without rows has none."""
     if not rows.inputFiles():
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in rows.dtypes)} WHERE false"
-    return f"SELECT {', '.join(f'CAST({name} AS {kind}) AS {name}' for name, kind in rows.dtypes)} FROM parquet.{quoted(path)}"
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in rows.dtypes)
+    return f"SELECT {columns} FROM parquet.{quoted(path)}"

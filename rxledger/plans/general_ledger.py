@@ -71,7 +71,8 @@ def follow_source(warehouse: Warehouse, gl: DataFrame) -> None:
     The source's ledger counts as the later one if its content has changed since this was last called.
     """
     table = _live_ledger(warehouse)
-    content = gl.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20))))").first()[0]
+    checksum = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20)))"
+    content = gl.selectExpr(f"concat_ws(':', count(*), {checksum})").first()[0]
     notes = table.state().notes
     if not notes.get("opened") or notes.get("source", content) != content:
         open_ledger(warehouse, gl, source=content)

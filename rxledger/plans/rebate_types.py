@@ -81,11 +81,12 @@ def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
         return f"({money_or_zero(f'new_{column}')} - {column if column in fact.columns else 0})"
 
     types = declared["rebate_type"]
+    built_in = [kind for kind in types if kind in BUILT_IN_TYPES]
     entries = project(ledger.read(), "sale_id", **{f"new_{name}": sql for name, sql in amounts.items()})
     restated = derive(
         attach_totals(fact, ["sale_id"], entries),
         total_deductions=" + ".join(["total_deductions", *map(change, types)]),
-        **{f"{kind}_rebate_amount": f"{kind}_rebate_amount + {change(kind)}" for kind in BUILT_IN_TYPES if kind in types},
+        **{f"{kind}_rebate_amount": f"{kind}_rebate_amount + {change(kind)}" for kind in built_in},
         **{name: money_or_zero(f"new_{name}") for name in amounts},
     )
     restated = derive(derive(restated, net_revenue=NET_REVENUE), net_revenue_margin_pct=NET_MARGIN)

@@ -26,7 +26,9 @@ EXAMPLE_SELECTION = ("Vorquelix", "D'Ulvaxen", "zéphrunol", "Vorquelix")
 SERVED_SELECTIONS = {"all": None, "chosen": ("Vorquelix", "D'Ulvaxen")}
 
 
-def serve_dashboard(spark: SparkSession, source: str, target: str | None = None, output: str | None = None) -> DataFrame:
+def serve_dashboard(
+    spark: SparkSession, source: str, target: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write every panel from the stored warehouse, for all brands and for a choice, and measure what was written."""
     warehouse, output = inputs.built(spark, source, target), output or new_folder(spark, "dashboard")
     measures = {name: name for name in ("column_name", "row_count", "value_count", "total")}
@@ -117,7 +119,9 @@ def brand_summary(spark: SparkSession, source: str, brands: Selection = None, ta
     return reports.brand_summary(_governed(spark, source, target, reports.SUMMARY_COLUMNS, brands), brands)
 
 
-def _scenario_detail(spark: SparkSession, source: str, target: str | None, scenario: str, brands: Selection) -> DataFrame:
+def _scenario_detail(
+    spark: SparkSession, source: str, target: str | None, scenario: str, brands: Selection
+) -> DataFrame:
     return reports.scenario_detail(_divergence(spark, source, target, scenario, brands), scenario, brands)
 
 

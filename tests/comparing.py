@@ -46,13 +46,22 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert [len(row) for row in actual] == [len(row) for row in expected]
 
 
+def columns_of(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """Each column's name and its type as Spark writes it."""
+    kinds = [str(kind).lower() for kind in relation.types]
+    return [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+
+
+def assert_same_result(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    """The same columns, types and rows."""
+    assert result.dtypes == columns_of(expected)
+    assert_same_rows(result.collect(), expected.fetchall())
+
+
 def assert_matches_sql(result: DataFrame, statement: str, source: str) -> None:
-    """The same columns, types and rows as the statement gives on the same input."""
+    """The same result as the statement gives on the same input."""
     with database(source) as connection:
-        expected = connection.sql(statement)
-        kinds = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_result(result, connection.sql(statement))
 
 
 def by_key(result: DataFrame, key: str, *columns: str) -> dict:

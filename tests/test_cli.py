@@ -42,7 +42,9 @@ def test_build_test_and_query(faultless, warehouse, tmp_path, capsys):
     output_of("dashboard", "--output", str(tmp_path / "panels"), *target)
     assert pq.read_table(tmp_path / "panels" / "detail_sellthrough")["ship_in_units"].to_pylist() == [10]
     declared = tmp_path / "checks.json"
-    declared.write_text('[{"model": "dim_countries", "kind": "accepted_values", "column": "region", "accepted": ["East"]}]')
+    declared.write_text(
+        '[{"model": "dim_countries", "kind": "accepted_values", "column": "region", "accepted": ["East"]}]'
+    )
     assert "1 failures" in output_of("check", "--declared", str(declared), *target, status=DATA_TESTS_FAILED)
 
     ledger = tmp_path / "gl.csv"

@@ -127,12 +127,16 @@ def test_every_reader_has_one_net_revenue_after_a_migration(spark, warehouse, tm
     )
     ledgers, target = Ledgers.in_folder(spark, source), warehouse.root
     build(ledgers, warehouse)
-    delivery = rebates(spark, (10, "'govt', 'public plan'"), (7, "'copay', 'other'"), columns="rebate_type, payer_category")
+    delivery = rebates(
+        spark, (10, "'govt', 'public plan'"), (7, "'copay', 'other'"), columns="rebate_type, payer_category"
+    )
     rebate_types.record_rebates(warehouse, "first", delivery, ["govt", "copay"], ["public plan"])
 
-    columns, expected = ["govt_rebate_amount", "rebates_to_public_plan", "net_revenue"], {"s": (30, 10, 163), "other": (20, 0, 30)}
+    columns = ["govt_rebate_amount", "rebates_to_public_plan", "net_revenue"]
+    expected = {"s": (30, 10, 163), "other": (20, 0, 30)}
     assert by_key(migrate(ledgers, warehouse), "sale_id", *columns) == expected
-    report, divergence = (model_table(warehouse, name).read() for name in ("rpt_governed_revenue", "rpt_metric_divergence"))
+    report = model_table(warehouse, "rpt_governed_revenue").read()
+    divergence = model_table(warehouse, "rpt_metric_divergence").read()
     assert by_key(report, "sale_id", "copay_rebate_deduction", "net_revenue") == {"s": (7, 163), "other": (0, 30)}
     assert by_key(divergence, "sale_id", "s1_team_d_all_deductions", "governed_net_revenue")["s"] == (163, 163)
     assert metrics.metric_net_revenue(spark, source, target=target).first().net_revenue == 193
@@ -144,7 +148,9 @@ def test_every_reader_has_one_net_revenue_after_a_migration(spark, warehouse, tm
 
 def test_typed_rebates_are_taken_in_once_and_unknown_types_set_aside(spark, warehouse, awkward):
     take_in_typed_rebates(spark, awkward, warehouse.root)
-    assert_matches_sql(take_in_typed_rebates(spark, awkward, warehouse.root), EXPECTED["take_in_typed_rebates"], awkward)
+    assert_matches_sql(
+        take_in_typed_rebates(spark, awkward, warehouse.root), EXPECTED["take_in_typed_rebates"], awkward
+    )
     unknown = [row for row in awkward_tables(seed=1)["raw_rebates_typed"] if row["rebate_type"] not in REBATE_TYPES]
     assert warehouse.table("quarantine", "rebates").read().count() == len(unknown) > 0
 

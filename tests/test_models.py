@@ -96,7 +96,9 @@ def test_margin_effects_with_countries_that_share_no_brand(ledgers_of):
 def test_margin_effects_with_over_a_thousand_countries(ledgers_of):
     places = [(brand_id, f"C{number}") for number in range(1001) for brand_id in ("AB" if number < 20 else "A")]
     ledgers = ledgers_of(
-        raw_sales=[{"sale_id": str(n), "brand_id": b, "country_id": c, "gross_revenue": 100} for n, (b, c) in enumerate(places)],
+        raw_sales=[
+            {"sale_id": str(n), "brand_id": b, "country_id": c, "gross_revenue": 100} for n, (b, c) in enumerate(places)
+        ],
         raw_returns=[{"return_id": "r", "sale_id": str(n), "return_value": n * n % 37} for n in range(len(places))],
         brand_lookup=map(brand, "AB"),
         country_lookup=[country(f"C{number}") for number in range(1200)],

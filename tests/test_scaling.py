@@ -24,7 +24,7 @@ from tests.samples import change, write_tables
 
 @pytest.fixture
 def cluster(spark):
-    """A session in which small inputs are shuffled like large ones. Skew handling and compression are Spark's defaults."""
+    """A session that shuffles small inputs like large ones, with Spark's default skew handling and compression."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -71,7 +71,9 @@ def test_no_task_of_a_lookup_holds_a_hot_or_null_key(cluster, hot, how):
 
 
 def test_keys_may_be_hot_on_either_side_of_a_pairing(cluster):
-    left, right = (cluster.range(30_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", f"id AS id_{hot}") for hot in (1, 2))
+    left, right = (
+        cluster.range(30_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", f"id AS id_{hot}") for hot in (1, 2)
+    )
     paired, order = pair_up(left, right, ["key"]), [("id_1", "ascending"), ("id_2", "ascending")]
     assert largest_share(paired) < 0.15
     assert paired.toArrow().sort_by(order) == left.join(right, "key").toArrow().sort_by(order)

@@ -20,7 +20,7 @@ from rxledger.queries import dashboard, general_ledger, metrics, quality
 from rxledger.queries.catalogue import catalogue
 from rxledger.queries.sql import statements
 from rxledger.queries.warehouse import describe_warehouse
-from tests.comparing import SPARK_TYPES, assert_matches_sql, assert_same_rows, by_key, database
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, columns_of, database
 from tests.samples import awkward_tables, month, write_tables
 
 EXPECTED = statements()
@@ -36,8 +36,8 @@ def built(spark, awkward, tmp_path_factory):
 def measured(source, name):
     """Each column of a statement's result, with its type and its values."""
     result = database(source).sql(EXPECTED[name])
-    kinds, rows = [str(kind).lower() for kind in result.types], result.fetchall()
-    return [(name, SPARK_TYPES.get(kinds[at], kinds[at]), [row[at] for row in rows]) for at, name in enumerate(result.columns)]
+    rows = result.fetchall()
+    return [(column, kind, [row[at] for row in rows]) for at, (column, kind) in enumerate(columns_of(result))]
 
 
 def test_sql_and_plain_readers_follow_rebuilds_and_refreshes(spark, warehouse, small, awkward):
@@ -48,7 +48,8 @@ def test_sql_and_plain_readers_follow_rebuilds_and_refreshes(spark, warehouse, s
     assert_matches_sql(reader.table(f"facts.{FACT}"), EXPECTED[FACT], small)
 
     build(ledgers.replacing(raw_sales=ledgers.sales.where("NOT sale_month <=> '2024-01-01'")), warehouse)
-    assert catalog.published(Warehouse(reader, warehouse.root), "stg_sales").where("sale_month = '2024-01-01'").isEmpty()
+    staged = catalog.published(Warehouse(reader, warehouse.root), "stg_sales")
+    assert staged.where("sale_month = '2024-01-01'").isEmpty()
     refresh_fact_months(ledgers, warehouse, [month(1)])
     build(ledgers, warehouse, resume=True)
     assert_matches_sql(reader.table(f"facts.{FACT}"), EXPECTED[FACT], awkward)
@@ -60,7 +61,9 @@ def test_sql_and_plain_readers_follow_rebuilds_and_refreshes(spark, warehouse, s
 
 
 def test_queries_with_a_target_read_no_ledger(spark, built, awkward, tmp_path):
-    lookups_only = write_tables(tmp_path, **{name: awkward_tables(1)[name] for name in ("brand_lookup", "country_lookup")})
+    lookups_only = write_tables(
+        tmp_path, **{name: awkward_tables(1)[name] for name in ("brand_lookup", "country_lookup")}
+    )
     queries = catalogue([dashboard, metrics, general_ledger]) | {"check_summary": quality.check_summary}
     del queries["gl_version_history"]
 
@@ -83,7 +86,9 @@ def test_dictionary_describes_every_column(spark, built, awkward):
     ]
     assert_same_rows(dictionary.select(dictionary.columns[:6]).collect(), expected)
     assert len(by_key(dictionary.select("description", "model").distinct(), "description", "model")) == 15
-    labelled = by_key(dictionary.where("metric_label IS NOT NULL"), "metric_name", "model", "column_name", "metric_label")
+    labelled = by_key(
+        dictionary.where("metric_label IS NOT NULL"), "metric_name", "model", "column_name", "metric_label"
+    )
     assert set(labelled) == set(metrics.SUMMED_METRICS)
     assert labelled["revenue_gross"] == (FACT, "gross_revenue", "Gross Revenue")
 
@@ -102,14 +107,17 @@ def test_dashboard_panels_are_written_whole(spark, built, awkward, tmp_path):
     assert len({row.panel for row in served}) == 10
 
     panels = serve(built, str(tmp_path / "all"), ["rebate_netting"], ["Zéphrunol"])
-    assert {row.brand_name for row in spark.read.parquet(str(tmp_path / "all/detail_rebate_netting")).collect()} == {"Zéphrunol"}
+    rewritten = spark.read.parquet(str(tmp_path / "all" / "detail_rebate_netting"))
+    assert {row.brand_name for row in rewritten.collect()} == {"Zéphrunol"}
     assert [panels[name].count() for name in ("brand_list", "divergence_kpis", "detail_sellthrough")] == [4, 1, 0]
     assert stored == {file: file.stat().st_mtime_ns for file in Path(built.root).rglob("*")}
 
 
 def test_failures_of_the_last_run_are_kept(built):
     run_checks(built, [Check("stg_returns", "not_null", "return_month")])
-    declared = [Check("dim_countries", "accepted_values", "region", ["South"]), Check("time_spine", "unique", "date_day")]
+    declared = [
+        Check("dim_countries", "accepted_values", "region", ["South"]), Check("time_spine", "unique", "date_day")
+    ]
     verdicts = by_key(run_checks(built, declared), "model", "failures", "failing_rows", "passed")
     assert verdicts == {"dim_countries": (1, 2, False), "time_spine": (0, 0, True)}
     (kept,) = built.table("audit", "check_failures").read().collect()

@@ -46,7 +46,9 @@ def test_plain_readers_see_only_the_current_rows(spark, table):
 
 @pytest.mark.parametrize("whole", [True, False], ids=["whole table", "two months"])
 def test_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, warehouse, whole):
-    old, new = (spark.range(first, first + 2).selectExpr("id", "make_date(2024, id % 2 + 1, 1) AS m") for first in (0, 2))
+    old, new = (
+        spark.range(first, first + 2).selectExpr("id", "make_date(2024, id % 2 + 1, 1) AS m") for first in (0, 2)
+    )
     move = Location.move_to
     for allowed in count():
         table, moves = warehouse.table("facts", f"stopped_after_{allowed}"), count()
@@ -59,7 +61,10 @@ def test_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, warehouse, wh
 
         try:
             with patch.object(Location, "move_to", move_or_stop):
-                table.replace(new, "m", load="new") if whole else table.replace_months(new, [month(1), month(2)], load="new")
+                if whole:
+                    table.replace(new, "m", load="new")
+                else:
+                    table.replace_months(new, [month(1), month(2)], load="new")
             break
         except Stop:
             assert (table.state().notes["load"], ids(table.read())) in [("old", [0, 1]), ("new", [2, 3])]
@@ -112,7 +117,9 @@ def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
 
 def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
     def merge_in(*rows):
-        upsert(table, spark.createDataFrame(rows, "id long, load int"), ["id"], lambda both: newest(both, ["id"], "load"))
+        upsert(
+            table, spark.createDataFrame(rows, "id long, load int"), ["id"], lambda both: newest(both, ["id"], "load")
+        )
 
     table.replace(spark.range(0, 8, 1, 4).selectExpr("id", "1 AS load"))
     files = set(Path(table.path).glob("*.parquet"))

@@ -30,7 +30,10 @@ def sale(sale_id, gross, booked=JAN, units=None, **others):
 @pytest.fixture
 def run(spark, tmp_path):
     def query_on(name, *rows):
-        tables = {"brand_lookup": [brand("A"), brand("B", sub_class="K2")], "country_lookup": [country("XA"), country("XB")]}
+        tables = {
+            "brand_lookup": [brand("A"), brand("B", sub_class="K2")],
+            "country_lookup": [country("XA"), country("XB")],
+        }
         for table, row in rows:
             tables.setdefault(table, []).append(row)
         return QUERIES[name](spark, write_tables(tmp_path, **tables))
@@ -49,16 +52,19 @@ def test_units_at_the_standard_price_of_ten(run):
 
 
 def test_net_revenue_per_unit_is_a_ratio_of_yearly_sums(run):
-    rows = sale("s", 60, units=150), sale("t", 150, MAR, 50), entry(RETURNS, "s", 9, return_units=70), sale("u", 5, month(13), 0)
-    prices = run("metric_net_revenue_per_unit", *rows)
+    sales = sale("s", 60, units=150), sale("t", 150, MAR, 50), sale("u", 5, month(13), 0)
+    prices = run("metric_net_revenue_per_unit", *sales, entry(RETURNS, "s", 9, return_units=70))
     assert by_key(prices, "year_start", "net_revenue_per_unit") == {JAN: Decimal("1.01"), month(13): None}
 
 
 def test_returns_develop_as_earlier_months_did(run):
-    arrivals = [(22, 22, 10), (22, 23, 10), (22, 24, 5), (23, 23, 30), (23, 24, 10), (24, 24, 8), (24, 25, 99), (23, 22, 99)]
+    arrivals = [(22, 22, 10), (22, 23, 10), (22, 24, 5), (23, 23, 30), (23, 24, 10), (24, 24, 8)]
+    too_late, misdated = (24, 25, 99), (23, 22, 99)
+    arrivals += [too_late, misdated]
     rows = [entry(RETURNS, "s", value, month(back), original_sale_month=month(sold)) for sold, back, value in arrivals]
     # The first month adds (20 + 40) / (10 + 30) = 1.5 and the second 25 / 20 = 1.25.
-    assert by_key(run("returns_reserve", *rows), "original_sale_month", "known_value", "development_factor", "ultimate_value") == {
+    reserve = run("returns_reserve", *rows)
+    assert by_key(reserve, "original_sale_month", "known_value", "development_factor", "ultimate_value") == {
         month(22): (25, 1, 25),
         month(23): (40, pytest.approx(1.25), pytest.approx(50)),
         month(24): (8, pytest.approx(1.875), pytest.approx(15)),
@@ -74,7 +80,9 @@ def test_oldest_stock_is_sold_first_and_overselling_is_forgotten(run):
 
 def test_break_is_explained_by_the_closest_deduction(run):
     rows = sale("s", 1000), entry(GOVT, "s", 100), entry(COMMERCIAL, "s", 100), entry(ACCRUALS, "s", 50)
-    booked = [{"brand_id": "A", "country_id": "XA", "gl_month": JAN, "gl_net_revenue": net} for net in (755, 803, 850, 500)]
+    booked = [
+        {"brand_id": "A", "country_id": "XA", "gl_month": JAN, "gl_net_revenue": net} for net in (755, 803, 850, 500)
+    ]
     explained = run("explain_gl_breaks", *rows, *(("finance_gl", row) for row in booked))
     assert by_key(explained, "gl_net_revenue", "gap", "likely_cause", "residual") == {
         803: (53, "chargeback", 3),
@@ -84,8 +92,9 @@ def test_break_is_explained_by_the_closest_deduction(run):
 
 
 def test_liability_is_carried_across_a_month_without_entries(run):
-    rows = entry(ACCRUALS, "s", 100), entry(ACCRUALS, "t", 40, FEB), entry(RECEIPTS, "s", 30, FEB), entry(RECEIPTS, "s", 120, APR)
-    balances = run("chargeback_liability", *rows, entry(RECEIPTS, "s", 5, None))
+    accruals = entry(ACCRUALS, "s", 100), entry(ACCRUALS, "t", 40, FEB)
+    receipts = entry(RECEIPTS, "s", 30, FEB), entry(RECEIPTS, "s", 120, APR), entry(RECEIPTS, "s", 5, None)
+    balances = run("chargeback_liability", *accruals, *receipts)
     assert by_key(balances, "month", "opening_balance", "accrued", "received", "closing_balance") == {
         JAN: (0, 100, 0, 100),
         FEB: (100, 40, 30, 110),
@@ -95,7 +104,8 @@ def test_liability_is_carried_across_a_month_without_entries(run):
 
 def test_lag_triangle_counts_a_misdated_claim_first(run):
     claims = [(JAN, 10), (MAR, 20), (MAR, 20), (month(14), 10), (APR, None)]
-    triangle = run("deduction_lag_triangle", *(entry(RECEIPTS, "s", value, at, original_sale_month=FEB) for at, value in claims))
+    receipts = [entry(RECEIPTS, "s", value, arrived, original_sale_month=FEB) for arrived, value in claims]
+    triangle = run("deduction_lag_triangle", *receipts)
     assert by_key(triangle, "lag_months", "entries", "amount", "cumulative_amount", "cumulative_pct") == {
         -1: (1, 10, 10, 16.67),
         1: (2, 40, 50, 83.33),
@@ -104,10 +114,13 @@ def test_lag_triangle_counts_a_misdated_claim_first(run):
 
 
 def test_rollup_weighs_margins_and_tells_subtotals_from_nulls(run):
-    rows = sale("s", 100), sale("t", 300, brand_id="B", country_id="XB"), sale("u", 400, brand_id="Z"), entry(GOVT, "s", 50)
-    levels = run("metrics_rollup", *rows).collect()
-    margins = {(row.product_level, row.therapeutic_class, row.sub_class): row.margin_pct for row in levels if not row.geo_level}
-    assert [margins[key] for key in [(0, None, None), (1, None, None), (1, "K", None), (2, "K", "K1")]] == [93.75, 100, 87.5, 50]
+    rows = sale("s", 100), sale("t", 300, brand_id="B", country_id="XB"), sale("u", 400, brand_id="Z")
+    levels = run("metrics_rollup", *rows, entry(GOVT, "s", 50)).collect()
+    margins = {
+        (row.product_level, row.therapeutic_class, row.sub_class): row.margin_pct for row in levels if not row.geo_level
+    }
+    groups = (0, None, None), (1, None, None), (1, "K", None), (2, "K", "K1")
+    assert [margins[group] for group in groups] == [93.75, 100, 87.5, 50]
     assert sum(row.net_revenue for row in levels) == 12 * 750
 
 
@@ -122,7 +135,8 @@ def test_growth_needs_exactly_the_earlier_month(run):
 
 
 def test_waterfall_leaves_out_a_sale_without_gross(run):
-    rows = sale("s", 200), sale("t", 100, MAR), sale("u", None), entry(GOVT, "s", 50), entry(GOVT, "u", 99), entry(RETURNS, "t", 1)
+    rows = [sale("s", 200), sale("t", 100, MAR), sale("u", None)]
+    rows += [entry(GOVT, "s", 50), entry(GOVT, "u", 99), entry(RETURNS, "t", 1)]
     assert by_key(run("gross_to_net_waterfall", *rows), "step", "step_no", "amount", "remaining", "pct_of_gross") == {
         "gross": (1, 300, 300, 100),
         "govt_rebate": (2, -50, 250, -16.67),
@@ -153,7 +167,8 @@ def test_bridge_runs_between_the_figures_of_period_growth(spark, source):
 
 def test_rebate_timing_keeps_an_unknown_net_unknown(run):
     rows = sale("s", 100), entry(GOVT, "s", 20, FEB), sale("t", None, MAR), entry(GOVT, "t", 20, MAR)
-    assert by_key(run("divergence_rebate_timing", *rows), "month", "sale_month_net", "booking_month_net", "variance_pct") == {
+    cells = run("divergence_rebate_timing", *rows)
+    assert by_key(cells, "month", "sale_month_net", "booking_month_net", "variance_pct") == {
         JAN: (80, 100, 25),
         FEB: (0, -20, None),
         MAR: (None, None, None),
@@ -166,7 +181,8 @@ def test_crowded_cell(run):
 
 
 def test_only_exact_copies_overstate(run):
-    copies, reused = [entry(GOVT, "s", 10)] * 3 + [entry(GOVT, "t", 4)], [entry(RETURNS, "s", 1), entry(RETURNS, "s", 2)]
+    copies = [entry(GOVT, "s", 10)] * 3 + [entry(GOVT, "t", 4)]
+    reused = [entry(RETURNS, "s", 1), entry(RETURNS, "s", 2)]
     repeated = run("check_repeated_entries", *copies, *reused, entry(ACCRUALS, "s", 10))
     assert_same_rows(repeated.collect(), [(GOVT, "e", 4, 2, 20), (RETURNS, "e", 2, 2, 0)])
 
@@ -179,14 +195,17 @@ def test_stray_entry_gets_its_first_fault(run):
         "before_sale": {"sale_id": "s"},
     }
     stray = [entry(RECEIPTS, amount=1, own_id=fault, **columns) for fault, columns in faults.items()]
-    found = run("check_ledger_references", sale("s", 1, FEB), sale("s", 1, APR), entry(GOVT, "s", 1, FEB), entry(GOVT, "s", 1, None), *stray)
+    fitting = entry(GOVT, "s", 1, FEB), entry(GOVT, "s", 1, None)
+    found = run("check_ledger_references", sale("s", 1, FEB), sale("s", 1, APR), *fitting, *stray)
     assert by_key(found, "entry_id", "fault") == {fault: fault for fault in faults}
 
 
 def test_rebate_exactly_at_the_edge_of_its_band_passes(run):
     rows = [sale(name, 1000) for name in "st"]
     rows += [entry(GOVT, name, amount, govt_rebate_pct_applied=0.1) for name, amount in [("s", 108), ("t", 108.01)]]
-    rows += [entry(COMMERCIAL, name, amount, commercial_rebate_pct_applied=0.2) for name, amount in [("s", 175), ("t", 176)]]
+    rows += [
+        entry(COMMERCIAL, name, amount, commercial_rebate_pct_applied=0.2) for name, amount in [("s", 175), ("t", 176)]
+    ]
     assert by_key(run("check_rebate_rates", *rows), "sale_id", "rebate_type", "expected_amount", "booked_amount") == {
         "t": ("govt", 100, Decimal("108.01")),
         "s": ("commercial", 200, 175),
@@ -195,8 +214,11 @@ def test_rebate_exactly_at_the_edge_of_its_band_passes(run):
 
 def test_missing_share_gets_its_first_cause(run):
     market = {"therapeutic_class": "K", "sub_class": "K1", "country_id": "XA"}
-    rows = [("raw_market_units", market | {"month": at, "total_units": units}) for at, units in [(JAN, 10), (FEB, None)]]
+    rows = [
+        ("raw_market_units", market | {"month": at, "total_units": units}) for at, units in [(JAN, 10), (FEB, None)]
+    ]
     rows += [sale("unknown_brand", 1, brand_id="Z"), sale("no_market", 1, MAR, 1), sale("zero_market", 1, FEB)]
     rows += [sale("no_units", 1), sale("exceeds_market", 1, units=11), sale("whole market", 1, units=10)]
     causes = by_key(run("check_market_coverage", *rows), "sale_id", "cause")
-    assert causes == {cause: cause for cause in ("unknown_brand", "no_market", "zero_market", "no_units", "exceeds_market")}
+    expected = "unknown_brand", "no_market", "zero_market", "no_units", "exceeds_market"
+    assert causes == dict(zip(expected, expected))
