@@ -30,12 +30,15 @@ from rxledger.llm.tasks import map_column, readable
 
 # The GPT-2 rule for cutting a text into the pieces that no token may span.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Under this rule and its successors, no piece goes on past a letter that is followed by a space.
+PIECE_END = regex.compile(r"\p{L}(?= )")
 
 # How many results a worker remembers, about 170 MB in all, and how long their inputs may be.
 CACHED_PIECES = 1 << 19
 CACHED_PARTS = 1 << 18
 CACHED_LENGTH = 32
-DECODE_LEAF = 4096
+ENCODE_LEAF = 1 << 14
+DECODE_LEAF = 1 << 12
 UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 Ids = tuple[int, ...]
@@ -84,6 +87,9 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, text: str) -> np.ndarray:
+        """A long text is halved where a piece is sure to end, so that its halves join without any change."""
+        if len(text) > ENCODE_LEAF and (seam := PIECE_END.search(text, len(text) // 2)):
+            return np.concatenate([self.encode(text[: seam.end()]), self.encode(text[seam.end() :])])
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -27,22 +27,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     factor each time. The links of a hub are cut into ranges like any others.
     """
     links = materialise(links.toDF("one", "other"))
-    count = links.count()
+    if not (count := links.count()):
+        return links.toDF("node", "component")
 
     def solve(batches: Batches) -> Batches:
         ends = ((batch["one"].to_numpy(), batch["other"].to_numpy()) for batch in batches)
         for ones, others in in_blocks(ends, 2 * links_per_task):
             yield pa.record_batch(list(smallest_connected(ones, others)), ["node", "root"])
 
-    if count <= links_per_task:
-        return materialise(map_stream(links.coalesce(1), solve, "node long, root long").toDF("node", "component"))
-
     chosen_end = F.least(F.xxhash64("one", F.lit(count)), F.xxhash64("other", F.lit(count)))
-    shares = links.repartitionByRange(math.ceil(count / links_per_task), chosen_end, "one", "other")
+    shares = links.repartitionByRange(chosen_end, "one", "other").coalesce(math.ceil(count / links_per_task))
     roots = materialise(map_stream(shares, solve, "node long, root long"))
-    parents = materialise(summarise(roots, ["node"], parent="min(root)"))
-    ties = roots.join(parents, "node").where("root != parent").select("root", "parent").distinct()
-    merged = connected_components(ties, links_per_task).toDF("parent", "component")
+    parents = materialise(summarise(roots, ["node"], parent="min(root)", is_disputed="min(root) < max(root)"))
+    ties = roots.join(parents.where("is_disputed"), "node").where("root != parent").select("root", "parent")
+    merged = connected_components(ties.distinct(), links_per_task).toDF("parent", "component")
     resolved = lookup(parents, merged, ["parent"])
     return materialise(resolved.selectExpr("node", "coalesce(component, parent) AS component"))
 

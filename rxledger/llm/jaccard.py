@@ -81,7 +81,8 @@ class JaccardJoin:
         entries = self._tiles(sets)
         first = connected_components(self._intersect(self._with_anchors(entries, sets), sets).select("one", "other"))
         entries = entries.join(first.toDF("doc_id", "component"), "doc_id", "left")
-        missed = self._intersect(self._across_groups(derive(entries, group="coalesce(component, doc_id)"), sets), sets)
+        entries = materialise(derive(entries, group="coalesce(component, doc_id)").drop("anchor", "component"))
+        missed = self._intersect(self._across_groups(entries, sets), sets)
         components = connected_components(first.union(missed.select("one", "other")))
         grouped = lookup(members, components.toDF("representative", "component"), ["representative"])
         return derive(grouped, component_id="coalesce(component, representative)")
@@ -116,7 +117,8 @@ class JaccardJoin:
         postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         shared = materialise(summarise(postings, ["shingle"], holders="count(*)").where("holders > 1"))
         from_common_end = "CAST(row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle) AS long)"
-        ranked = project(postings.join(shared, "shingle"), "doc_id", "size", "shingle", remaining=from_common_end)
+        counted = lookup(postings, shared, ["shingle"], "inner")
+        ranked = project(counted, "doc_id", "size", "shingle", remaining=from_common_end)
         rarest = materialise(ranked.where(f"100 * remaining >= {self.percent} * size"))
 
         # A band is a little wider than the sizes of a pair can differ, so rounding never puts them two bands apart.
@@ -126,7 +128,7 @@ class JaccardJoin:
         tiles = summarise(laid, TILE, anchor=most_typical, smallest="min(size)", members="count(*)")
         tiles = tiles.where("members > 1 AND anchor.at_home")
         tiles = project(tiles, *TILE, "smallest", anchor="struct(anchor.doc_id, anchor.size, anchor.remaining)")
-        entries = laid.join(materialise(tiles), TILE).where(self._reaches("remaining", "size + smallest"))
+        entries = lookup(laid, materialise(tiles), TILE, "inner").where(self._reaches("remaining", "size + smallest"))
         return materialise(entries.drop("smallest"))
 
     def _with_anchors(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ class JaccardJoin:
             width=f"ceil(members / {self.cell_side})",
         )
         tiles = materialise(tiles)
-        entries = sift(entries, tiles, TILE).join(tiles, TILE).join(sets.select("doc_id", "signature"), "doc_id")
+        entries = lookup(sift(entries, tiles, TILE), tiles, TILE, "inner")
+        entries = entries.join(sets.select("doc_id", "signature"), "doc_id")
         entry = "struct(doc_id, `group`, at_home, size, remaining, signature)"
         entries = materialise(project(entries, *TILE, "main", "height", "width", entry=entry))
 

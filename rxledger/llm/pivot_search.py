@@ -32,6 +32,7 @@ from rxledger.functions.scratch import materialise, new_folder
 from rxledger.functions.windows import over
 from rxledger.llm.arrays import spread
 from rxledger.llm.parcels import Batches
+from rxledger.llm.sampling import hash_sample
 from rxledger.llm.tasks import map_batches, map_stream
 
 ENTRIES = "pivot int, distance double, squared_length double, vec_id long, vector array<long>"
@@ -69,7 +70,7 @@ class PivotIndex:
         """
         rows = materialise(_usable(vectors))
         count, width = summarise(rows, [], rows="count(*)", width="coalesce(max(size(vector)), 0)").first()
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
+        sample = hash_sample(rows, "vec_id", sample_size, count).toArrow()["vector"].combine_chunks()
         centres = _k_means(_matrix(sample, width), pivots or min(math.isqrt(count) // 4 + 1, MOST_PIVOTS))
         # The id is part of the range, so that any number of equal vectors is still spread over tasks.
         key = ["pivot", "distance", "vec_id"]

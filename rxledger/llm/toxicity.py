@@ -24,6 +24,7 @@ from rxledger.functions.frames import quoted, summarise
 from rxledger.functions.scratch import materialise
 from rxledger.llm.arrays import bounds_of, find_sorted, spread, sums, to_lists
 from rxledger.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from rxledger.llm.sampling import hash_sample
 from rxledger.llm.tasks import map_batches, map_column, readable
 from rxledger.llm.text import end_to_end, plain_words
 
@@ -178,7 +179,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
     labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array(*flags).alias("labels"))
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     usable = labels.where("exists(labels, label -> label IS NOT NULL)").join(texts, "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(size)
+    usable = materialise(usable)
+    chosen = hash_sample(usable, "doc_id", size, usable.count())
     sample = summarise(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "labels"], text="max(text)")
     # Otherwise every word of one much copied text would pass for a cue.
     return materialise(summarise(sample, ["text", "labels"], doc_id="min(doc_id)"))

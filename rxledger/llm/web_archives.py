@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rxledger.functions.frames import project, summarise
+from rxledger.functions.joins import lookup
 from rxledger.functions.scratch import materialise
 from rxledger.llm.parcels import Batches
 from rxledger.llm.tasks import BATCH_BYTES, map_stream
@@ -133,9 +134,9 @@ def write_packages(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = project(pages, "page_id", url="make_valid_utf8(url)", payload="CAST(coalesce(html, '') AS binary)")
     payloads = payloads.withColumn("digest", F.sha1("payload"))
-    large = payloads.where(F.length("payload") >= revisit_from_bytes)
+    large = materialise(payloads.where(F.length("payload") >= revisit_from_bytes).drop("payload"))
     originals = summarise(large, ["digest"], original="max(struct(page_id, url))", copies="count(*)")
-    captures = payloads.join(materialise(originals.where("copies > 1").drop("copies")), "digest", "left")
+    captures = lookup(payloads, materialise(originals.where("copies > 1").drop("copies")), ["digest"], like=large)
 
     def write(batches: Batches) -> Batches:
         waiting = _rows(batches)
