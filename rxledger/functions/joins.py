@@ -66,10 +66,11 @@ def lookup(
 
     The rows of each hot key, null included, are salted over many tasks, and the table's row for it is
     repeated in each. Hot keys are found by a small job that samples the key columns at once. Where ``rows``
-    is costly to compute, pass as ``like`` a cheaper DataFrame with about the same keys. Without
-    a hot key this is a plain join, and a table that was just grouped by the keys is not shuffled again.
+    is costly to compute, pass as ``like`` a cheaper DataFrame with about the same keys. Without a hot key
+    this is a plain join, and a table that was just grouped by the keys is not shuffled again. So it is where
+    Spark will broadcast the table, as the rows then stay where they are.
     """
-    if not (pieces := _pieces(rows if like is None else like, keys)):
+    if _is_broadcast(table) or not (pieces := _pieces(rows if like is None else like, keys)):
         return rows.join(table, list(keys), how)
     return _scattered(rows, pieces, "salt").join(_repeated(table, pieces, "salt"), [*keys, "salt"], how).drop("salt")
 
@@ -109,6 +110,14 @@ def attach_totals(
     return lookup(hashed(rows), totals, led, like=None if like is None else hashed(like)).drop("key_hash")
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size check lets a join broadcast this table, and no hint stands in the way."""
+    plans, settings = table._jdf.queryExecution(), table.sparkSession._jsparkSession.sessionState().conf()
+    if plans.analyzed().nodeName() == "ResolvedHint":
+        return False
+    return plans.optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold()
+
+
 def _pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """SQL for the number of tasks over which a row's key should be spread, or None if no key is hot."""
     spark, types = rows.sparkSession, dict(rows.dtypes)

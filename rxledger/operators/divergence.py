@@ -123,7 +123,7 @@ def returns_allocation(fact: DataFrame) -> DataFrame:
     )
 
 
-def market_share_denominator(fact: DataFrame, market: DataFrame) -> DataFrame:
+def market_share_denominator(fact: DataFrame, market: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Share of the sub-class, of the class's branded molecules, or of the whole class.
 
     The gap is the spread of the rounded shares in percentage points, 0 if there is no share at all.
@@ -131,7 +131,7 @@ def market_share_denominator(fact: DataFrame, market: DataFrame) -> DataFrame:
     shares = ", ".join(SCENARIOS["market_share_denominator"].figures)
     spread = f"{money(f'greatest({shares})')} - {money(f'least({shares})')}"
     compared = derive(
-        with_market_size(fact, class_totals(market), CLASS_MARKET),
+        with_market_size(fact, class_totals(market), CLASS_MARKET, like),
         branded_only_market_units="coalesce(branded_class_units, 0)",
         total_class_market_units="coalesce(total_class_units, 0)",
         s5_market_share_sub_class="market_share_pct_sub_class",
@@ -149,7 +149,7 @@ def divergence_report(fact: DataFrame, receipts: DataFrame, returns: DataFrame,
     The fact already holds everything that is keyed by sale, which leaves two joins.
     """
     compared = (
-        with_arrivals(market_share_denominator(fact, market), receipts, returns)
+        market_share_denominator(with_arrivals(fact, receipts, returns), market, like=fact)
         .transform(rebate_netting)
         .transform(chargeback_timing)
         .transform(sellthrough_vs_shipin)

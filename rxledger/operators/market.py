@@ -62,10 +62,12 @@ def denominators(market: DataFrame) -> DataFrame:
     )
 
 
-def with_market_size(sales: DataFrame, totals: DataFrame, market_keys: Sequence[str]) -> DataFrame:
+def with_market_size(
+    sales: DataFrame, totals: DataFrame, market_keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add the totals of the market that each sale was made in, null if the panel has no row for it."""
     keys = ["sale_month" if key == "month" else key for key in market_keys]
-    return lookup(sales, totals.withColumnRenamed("month", "sale_month"), keys)
+    return lookup(sales, totals.withColumnRenamed("month", "sale_month"), keys, like=like)
 
 
 def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
