@@ -40,6 +40,8 @@ Tile = tuple[int, int, int]
 class Decontamination:
     """Flags documents in which tiles of ``min_match`` words or more cover ``min_coverage`` of some item.
 
+    A single tile of ``long_tile`` words is no accident either, however small a share of a long item it is.
+
     Words are runs of letters and digits, so case, punctuation and spacing hide nothing. Texts of any
     length are read whole. A null or empty document is clean, as is every document against an empty
     benchmark, and no documents give no rows. An item of fewer than ``min_match`` words is never found.
@@ -49,10 +51,11 @@ class Decontamination:
 
     min_match: int = 4
     min_coverage: float = 0.5
+    long_tile: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
-            raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+        if not 0 < self.min_match <= self.long_tile or not 0 < self.min_coverage <= 1:
+            raise ValueError("min_match must lie in 1 to long_tile, and min_coverage above 0 and at most 1")
 
     def overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each ``doc_id`` and ``item_id`` that reach the threshold, with their ``coverage`` and ``tiles``."""
@@ -83,7 +86,8 @@ class Decontamination:
         item_seeds = materialise(summarise(item_seeds, ["item", "length", "seed"], places="count(*)"))
         shared = project(excerpts, "row", seed="explode(array_distinct(seeds))").join(item_seeds, "seed")
         shared = summarise(shared, ["row", "item", "length"], places="sum(places)")
-        hopeful = materialise(shared.where(F.col("places") * self.min_match / F.col("length") >= self.min_coverage))
+        places = F.col("places")
+        hopeful = materialise(shared.where(self._is_enough(places * self.min_match, places + self.min_match - 1)))
         item_words = project(items, "item", item_words="words")
         pairs = lookup(hopeful.join(excerpts.drop("seeds"), "row"), item_words, ["item"], "inner", like=hopeful)
 
@@ -94,8 +98,11 @@ class Decontamination:
 
         tiles_type = "tiles array<struct<item_word: int, document_word: int, words: int>>"
         tiled = map_batches(pairs, tile, f"{_types(pairs, 'row', 'item', 'length')}, {tiles_type}")
-        tiled = derive(tiled, coverage="aggregate(tiles, 0, (covered, tile) -> covered + tile.words) / length")
-        return tiled.where(F.col("coverage") >= self.min_coverage)
+        tiled = derive(tiled, covered="aggregate(tiles.words, 0, (a, b) -> a + b)", coverage="covered / length")
+        return tiled.where(self._is_enough(F.col("covered"), F.array_max("tiles.words")))
+
+    def _is_enough(self, covered: Column, longest: Column) -> Column:
+        return (covered / F.col("length") >= self.min_coverage) | (longest >= self.long_tile)
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         def describe(batch: pa.RecordBatch) -> dict:

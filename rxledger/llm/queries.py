@@ -80,7 +80,7 @@ def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """Say of every document whether it holds half or more of a benchmark item, in any order."""
+    """Say of every document whether it holds half of a benchmark item in any order, or 13 of its words in a row."""
     return Decontamination().verdicts(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
 
 

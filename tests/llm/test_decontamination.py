@@ -63,13 +63,14 @@ def test_disguised_items_are_found(spark):
         2: " ".join(item[30:] + prose(draw, 50) + item[:10] + item[20:30] + item[10:20]),
         3: "“" + ",\n ".join(item).upper() + "”",
         4: " ".join("changed" if at % 10 == 9 else word for at, word in enumerate(item)),
-        5: " ".join(item[:20]),
-        6: " ".join(item[:19] * 5),
-        7: " ".join(reversed(item)),
+        5: " ".join(item[:10] + item[30:]),
+        6: " ".join(item[:13]),
+        7: " ".join((item[:12] + item[33:]) * 5),
+        8: " ".join(reversed(item)),
     }
     benchmark = documents(spark, [(7, " ".join(item))], "item_id")
     verdicts = Decontamination().verdicts(documents(spark, texts.items()), benchmark)
-    assert by_key(verdicts, "doc_id", "coverage") == {1: 1, 2: 1, 3: 1, 4: 0.9, 5: 0.5, 6: None, 7: None}
+    assert by_key(verdicts, "doc_id", "coverage") == {1: 1, 2: 1, 3: 1, 4: 0.9, 5: 0.5, 6: 0.325, 7: None, 8: None}
 
 
 def test_odd_rows(spark):
