@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold half of a benchmark item, or a long run of it. Null and empty texts stay."""
     return Decontamination().keep_clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
