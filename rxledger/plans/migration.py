@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.plans.build import FACT, build, fact_rows, model_table, publish
-from rxledger.plans.rebate_types import record_rebates, recorded_deliveries, with_recorded_rebates
+from rxledger.plans.rebate_types import ledger_notes, record_rebates, with_recorded_rebates
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.tables import Warehouse
 
@@ -28,16 +28,19 @@ def take_in_typed_rebates(
 ) -> DataFrame:
     """Record the typed rebate ledger's new deliveries and :func:`migrate`.
 
-    An entry whose type is not exactly one of ``types`` is not deducted but goes to ``quarantine/rebates``.
+    An entry whose type has never been declared, to the letter, is not deducted but listed in
+    ``quarantine/rebates``. Declaring its type later takes it in after all.
     """
-    entries, quarantine = ledgers.typed_rebates, warehouse.table("quarantine", "rebates")
-    is_accepted = F.col("rebate_type").isin(list(types)).eqNullSafe(True)
+    entries, noted = ledgers.typed_rebates, ledger_notes(warehouse)
+    recorded, known = noted.get("deliveries", []), noted.get("rebate_type", [])
+    delivery, kind = F.concat(F.lit("typed "), "delivery_no"), F.col("rebate_type")
+    is_accepted = kind.isin([*known, *types]).eqNullSafe(True)
+
+    held_back = entries.where(delivery.isin(recorded) & is_accepted & ~kind.isin(known))
+    declaration = f"declared {sorted(types)} {sorted(payer_categories)}"
+    record_rebates(warehouse, declaration, held_back, types, payer_categories)
     # A delivery is a whole batch of entries, so there are few of them.
-    for (number,) in sorted(entries.select("delivery_no").distinct().collect()):
-        name, delivered = f"typed-{number}", entries.where(F.col("delivery_no") == number)
-        if name in recorded_deliveries(warehouse):
-            continue
-        if name not in (screened := quarantine.state().notes.get("deliveries", [])):
-            quarantine.append(delivered.where(~is_accepted), deliveries=[*screened, name])
-        record_rebates(warehouse, name, delivered.where(is_accepted), types, payer_categories)
+    for (name,) in sorted(entries.select(delivery).distinct().collect()):
+        record_rebates(warehouse, name, entries.where((delivery == name) & is_accepted))
+    warehouse.table("quarantine", "rebates").replace(entries.where(~is_accepted))
     return migrate(ledgers, warehouse)

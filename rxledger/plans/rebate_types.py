@@ -60,8 +60,9 @@ def record_rebates(
     ledger.append(checked, deliveries=[*deliveries, delivery], **declared)
 
 
-def recorded_deliveries(warehouse: Warehouse) -> list[str]:
-    return _ledger(warehouse).state().notes.get("deliveries", [])
+def ledger_notes(warehouse: Warehouse) -> dict[str, list[str]]:
+    """The ``deliveries`` recorded so far, and each ``rebate_type`` and ``payer_category`` declared with them."""
+    return _ledger(warehouse).state().notes
 
 
 def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -147,6 +147,7 @@ def test_every_reader_has_one_net_revenue_after_a_migration(spark, warehouse, tm
 
 
 def test_typed_rebates_are_taken_in_once_and_unknown_types_set_aside(spark, warehouse, awkward):
+    take_in_typed_rebates(spark, awkward, warehouse.root, REBATE_TYPES[:2], [])
     take_in_typed_rebates(spark, awkward, warehouse.root)
     assert_matches_sql(
         take_in_typed_rebates(spark, awkward, warehouse.root), EXPECTED["take_in_typed_rebates"], awkward
