@@ -63,9 +63,9 @@ class Element:
     """An open or closed element, with what it inherits from those around it."""
 
     tag: str
-    style: str = ""
-    # The nearest block element, which may be this one, and the nearest container around that block.
+    # The tag and class of the nearest block, which may be this element, and the nearest container around it.
     block: str = ""
+    style: str = ""
     container: Element | None = None
     article: Element | None = None
     unseen: bool = False
@@ -95,6 +95,11 @@ class Line:
     def is_links(self) -> bool:
         return 2 * self.link_chars > len(self.text)
 
+    @property
+    def box(self) -> str:
+        """The class of the ``div`` that holds this text without a paragraph around it, if any."""
+        return self.element.style if self.element.block == "div" else ""
+
 
 @lru_cache(maxsize=4096)
 def _furniture_words(names: str) -> frozenset[str]:
@@ -117,6 +122,8 @@ class LineReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._tags = self._link_chars = 0
+        # Two line breaks in a row part paragraphs.
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -126,7 +133,10 @@ class LineReader(HTMLParser):
                 self._close(block)
         self._tags += 1
         if tag == "br":
+            if self._after_break:
+                self._end_line()
             self._texts.append(" ")
+            self._after_break = True
         elif tag not in VOID:
             self._open.append(self._child(tag, dict(attrs)))
             self._open_tags[tag] += 1
@@ -142,6 +152,7 @@ class LineReader(HTMLParser):
         element = self._open[-1]
         if not element.unseen:
             self._texts.append(data)
+            self._after_break = self._after_break and data.isspace()
             self._link_chars += len(data.strip()) if element.in_link else 0
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -162,15 +173,16 @@ class LineReader(HTMLParser):
             # An article's own header holds its title.
             words -= {"header"}
 
-        child = Element(tag, attributes.get("class") or "", parent.block, parent.container, parent.article)
-        child.first_line = len(self.lines)
-        child.unseen = parent.unseen or hidden or tag in UNSEEN
+        child = Element(tag, parent.block, parent.style, parent.container, parent.article, first_line=len(self.lines))
+        # Furniture inside a line cannot be a line of its own. In code, such names only say how to colour it.
+        is_inset = bool(words) and tag not in BLOCKS and parent.block != "pre"
+        child.unseen = parent.unseen or hidden or is_inset or tag in UNSEEN
         child.furniture = bool(words) or (parent.furniture and tag != "main")
         # Some sites wrap the whole page in a form.
         child.in_form = tag == "form" or (parent.in_form and tag not in ("article", "main"))
         child.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         if tag in BLOCKS:
-            child.block = tag
+            child.block, child.style = tag, attributes.get("class") or ""
             if parent.block in CONTAINERS:
                 child.container = next(element for element in reversed(self._open) if element.tag == parent.block)
         if tag == "article":
@@ -259,7 +271,14 @@ def content_lines(lines: list[Line], sigma: float) -> list[Line]:
             selected[_with_adjoining_prose(lines, numbers[0], numbers[-1] + 1)] = True
         else:
             selected[whole_of(region).lines] = True
-    return [line for line, chosen in zip(lines, selected) if chosen and _belongs(line)]
+
+    # Boxes set among the paragraphs are bylines, buttons and the like, unless their class holds much of the text.
+    boxes: Counter[str] = Counter()
+    for line, weight in zip(lines, (dense * selected).tolist()):
+        boxes[line.box] += weight
+    least = REGION_SHARE * max(boxes.values(), default=0)
+    chosen = (line for line, is_selected in zip(lines, selected) if is_selected and _belongs(line))
+    return [line for line in chosen if not line.box or boxes[line.box] >= least]
 
 
 def _widener(lines: list[Line]) -> Callable[[Element], Element]:

@@ -33,6 +33,8 @@ LAYOUTS = {
     "unclosed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}</span></article>x",
     "own header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "interrupted": "<div>" + BODY.replace("</p>", '</p><div class="ad-slot">Buy</div><p hidden>Secret</p>'),
+    "unnamed boxes": "<div>" + BODY.replace("</p>", '</p><div class="x7">Buy this today, it is very cheap</div>'),
+    "double breaks": f'<div><div class="a">We use cookies</div>{MENU}<div class="b">{"<br> <br>".join(BLOCKS)}</div>',
     "scripted": f"<style>p{{}}</style><div>{BODY}<script>x = '</p><p>{BLOCKS[3]}'</script><!-- {CHATTER} --></div>",
     "teasers": f"<article>{BODY}</article><article><h2><a href=/x>Next</a></h2><p>A few words on it.</p></article>",
     "paragraphs as divs": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div>{MENU}{SMALL_PRINT}",
@@ -49,6 +51,8 @@ def test_article_is_found_in_any_layout(layout):
 def test_text_inside_a_block():
     page = "<article><p> A&nbsp;&amp;\n\t<i>b</i>c<br>d &#233; &lt;p&gt; <a href=/>link</a> </p><ul><li>e<li>f</ul>"
     assert extract(page) == "A & bc d é <p> link\n\ne\n\nf"
+    page = '<article><p>a <span class="ad">Buy</span> b</p><pre><span class="comment"># c</span></pre>'
+    assert extract(page) == "a b\n\n# c"
 
 
 @pytest.mark.parametrize("page", ["", " ", "<p></p>", f"<nav>{CHATTER}</nav>", MENU, "<![odd[ x ]]>", "<script>open"])
