@@ -28,11 +28,12 @@ from rxledger.functions.windows import BEFORE, over
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD = 16
-# Copies of a text are kept together up to this share of a shard.
+# A cut goes around the copies of a text, and not through them, if they are at most this share of a shard.
 GROUP_SHARE = 0.05
 # A position along a dimension is a coordinate followed by a hash that breaks ties.
 COORDINATE_BITS = 20
 TIE_BITS = 42
+GROUP_BITS = 14
 HISTOGRAM_BINS = 1 << 15
 LEAST_BINS_PER_NODE = 16
 # Slots are numbered in runs of about this many rows, so that no task holds a whole shard.
@@ -81,10 +82,11 @@ def plan_shards(
     ``dimensions`` are cut in their order, and other values in the order of their hash. Null comes first.
     Slots count from 0 without gaps, in a shuffled order that is the same in every run.
 
-    Equal texts stay together, unless they outweigh both the largest document and a twentieth of a shard.
-    A shard is off the mean by less than the heaviest thing kept together, so some stay empty where
-    there are too few rows. A null text counts as empty. Every row is placed, also with a null or repeated id,
-    and an empty table gives an empty plan. Columns that are not named here may have any names.
+    Equal texts stay together, unless a median falls among them and they outweigh both the largest
+    document and a twentieth of a shard. A shard is off the mean by about the larger of those two at most, so
+    some stay empty beside a very long text or where there are too few rows. A null text counts as empty.
+    Every row is placed, also with a null or repeated id, and an empty table gives an empty plan. Columns
+    that are not named here may have any names.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Name at least one dimension, and either a positive number of shards or their target bytes")
@@ -96,12 +98,13 @@ def plan_shards(
     whole = summarise(rows, [], rows="count(*)", bytes="sum(size)", largest="max(size)", **ranges).fillna(0).first()
     shards = shards or max(math.ceil(whole.bytes / target_bytes), 1)
 
-    heaviest_unit = max(whole.largest, int(GROUP_SHARE * whole.bytes / shards))
-    heavy = summarise(rows, ["content"], bytes="sum(size)").where(f"bytes > {heaviest_unit}")
-    rows = derive(lookup(rows, heavy, ["content"]), unit="IF(bytes IS NULL, content, xxhash64(content, doc_id))")
-    scaled = [_scaled(axis, whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes]
-    rows = materialise(rows.select("doc_id", "size", "checksum", "unit", *scaled))
-    units = summarise(rows, ["unit"], size="sum(size)", axes=f"min(array({', '.join(axes)}))")
+    scaled = F.array(*(_scaled(axis, whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes))
+    groups = rows.groupBy("content").agg(F.sum("size").alias("bytes"), F.min(scaled).alias("axes"))
+    # The rows of a heavy group are units of their own, which lie side by side as they share their leading bits.
+    is_heavy = f"bytes > {max(whole.largest, int(GROUP_SHARE * whole.bytes / shards))}"
+    unit = f"IF({is_heavy}, content ^ shiftrightunsigned(xxhash64(doc_id), {GROUP_BITS}), content)"
+    rows = materialise(project(lookup(rows, groups, ["content"]), "doc_id", "size", "checksum", "axes", unit=unit))
+    units = summarise(rows, ["unit"], size="sum(size)", axes="min(axes)")
     placed = rows.join(_grow_tree(units, len(axes), shards).select("unit", "shard"), "unit")
     return _with_slots(placed.select("doc_id", "size", "checksum", "shard"), math.ceil(whole.rows / shards / RUN_ROWS))
 
@@ -181,4 +184,4 @@ def _coordinate(documents: DataFrame, dimension: str) -> Column:
 def _scaled(axis: str, low: float, high: float) -> Column:
     """The coordinate on a scale that all dimensions share, from 1 up, with 0 for null. Halving avoids overflow."""
     share = (F.col(axis) / 2 - low / 2) / (high / 2 - low / 2 or 1.0)
-    return F.coalesce(1 + F.floor(share * ((1 << COORDINATE_BITS) - 2)), F.lit(0)).alias(axis)
+    return F.coalesce(1 + F.floor(share * ((1 << COORDINATE_BITS) - 2)), F.lit(0))
