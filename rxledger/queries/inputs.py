@@ -29,8 +29,9 @@ def fact(
 
 def general_ledger(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The published general ledger if there is one, or else the one among the ledgers."""
-    seed = model_table(Warehouse(spark, target), GL_SEED)
-    return seed.read() if seed.exists() else Ledgers.in_folder(spark, source).gl
+    if target and (seed := model_table(Warehouse(spark, target), GL_SEED)).exists():
+        return seed.read()
+    return Ledgers.in_folder(spark, source).gl
 
 
 def stored(spark: SparkSession, target: str, model: str) -> DataFrame:
