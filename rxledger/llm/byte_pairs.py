@@ -33,9 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Under this rule and its successors, no piece goes on past a letter that is followed by a space.
 PIECE_END = regex.compile(r"\p{L}(?= )")
 
-# How many results a worker remembers, about 170 MB in all, and how long their inputs may be.
-CACHED_PIECES = 1 << 19
-CACHED_PARTS = 1 << 18
+# How many results a worker remembers, about 120 MB in all, and how long their inputs may be.
+CACHED_PIECES = 300_000
+CACHED_PARTS = 150_000
 CACHED_LENGTH = 32
 ENCODE_LEAF = 1 << 14
 DECODE_LEAF = 1 << 12
@@ -45,7 +45,10 @@ Ids = tuple[int, ...]
 
 
 class Memo(dict):
-    """The results of a function for short inputs. A hit costs only a dictionary lookup; when full, it starts over."""
+    """The results of a function for short inputs. A hit costs only a dictionary lookup.
+
+    When it is full the newest quarter goes, since frequent inputs tend to be met early.
+    """
 
     def __init__(self, compute, capacity: int):
         super().__init__()
@@ -55,7 +58,8 @@ class Memo(dict):
         result = self._compute(key)
         if len(key) <= CACHED_LENGTH:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4 + 1):
+                    self.popitem()
             self[key] = result
         return result
 
@@ -136,7 +140,8 @@ class Vocabulary:
                 seams[at - 1] = rank_of(parts[at - 1] + parts[at], never)
             if at < len(seams):
                 seams[at] = rank_of(parts[at] + parts[at + 1], never)
-        return tuple(map(rank_of, parts))
+        # Most windows come out as they went in, and the cache then holds them once.
+        return window if (merged := tuple(map(rank_of, parts))) == window else merged
 
 
 class Tokenizer:

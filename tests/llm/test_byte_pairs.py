@@ -58,7 +58,7 @@ def test_join_is_right_at_every_seam_whatever_the_ranks(seed):
 def test_cache_stays_within_its_capacity():
     memo = Memo(str.upper, 2)
     assert [memo[key] for key in ("a", "b", "c", "a", "z" * 99)] == ["A", "B", "C", "A", "Z" * 99]
-    assert set(memo) == {"c", "a"}
+    assert set(memo) == {"a", "c"}
 
 
 def test_vocabulary_without_every_byte_is_refused():
