@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Mapping
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -128,20 +129,22 @@ class Vocabulary:
 
     def _merge_anew(self, window: Ids) -> Ids:
         """Take tokens apart into bytes, then keep merging the neighbours of lowest rank, leftmost first."""
-        rank_of, never = self.ranks.get, len(self._spellings)
-        data = b"".join([self._tokens[token] for token in window])
-        parts = [data[at : at + 1] for at in range(len(data))]
-        seams = [rank_of(data[at : at + 2], never) for at in range(len(data) - 1)]
-        while seams and (lowest := min(seams)) != never:
-            at = seams.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del seams[at]
-            if at > 0:
-                seams[at - 1] = rank_of(parts[at - 1] + parts[at], never)
-            if at < len(seams):
-                seams[at] = rank_of(parts[at] + parts[at + 1], never)
+        rank_of, data = self.ranks.get, b"".join([self._tokens[token] for token in window])
+        # For the part that starts at each byte: its end, or 0 if there is none, and the start of the one before.
+        ends, before = [*range(1, len(data) + 1), 0], list(range(-1, len(data)))
+        seams = [(rank, at, at + 2) for at in range(len(data) - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        heapify(seams)
+        while seams:
+            _, start, end = heappop(seams)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], before[end] = end, 0, start
+                if start and (rank := rank_of(data[before[start] : end])) is not None:
+                    heappush(seams, (rank, before[start], end))
+                if ends[end] and (rank := rank_of(data[start : ends[end]])) is not None:
+                    heappush(seams, (rank, start, ends[end]))
+        merged = tuple([rank_of(data[start:end]) for start, end in enumerate(ends) if end])
         # Most windows come out as they went in, and the cache then holds them once.
-        return window if (merged := tuple(map(rank_of, parts))) == window else merged
+        return window if merged == window else merged
 
 
 class Tokenizer:

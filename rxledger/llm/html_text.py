@@ -68,6 +68,8 @@ class Element:
     style: str = ""
     container: Element | None = None
     article: Element | None = None
+    # For an inline element, the block that it lies in.
+    holder: Element | None = None
     unseen: bool = False
     furniture: bool = False
     in_form: bool = False
@@ -184,7 +186,9 @@ class LineReader(HTMLParser):
         if tag in BLOCKS:
             child.block, child.style = tag, attributes.get("class") or ""
             if parent.block in CONTAINERS:
-                child.container = next(element for element in reversed(self._open) if element.tag == parent.block)
+                child.container = parent.holder or parent
+        else:
+            child.holder = parent.holder or parent
         if tag == "article":
             # By the HTML standard, an article inside an article is a comment on it or the like.
             child.article, child.furniture = child, child.furniture or parent.article is not None

@@ -42,6 +42,11 @@ def test_one_very_long_piece(unit):
     assert VOCABULARY.decode(VOCABULARY.encode(text)) == text.encode()
 
 
+def test_seam_that_shifts_every_later_token_is_no_hang():
+    text = "a" * 300_001
+    assert VOCABULARY.decode(VOCABULARY.encode(text)) == text.encode()
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_join_is_right_at_every_seam_whatever_the_ranks(seed):
     """Two letters and ranks in no sensible order make one merge disturb others far away."""

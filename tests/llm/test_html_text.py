@@ -65,6 +65,7 @@ def test_tag_soup_and_deep_nesting():
     for _ in range(300):
         assert isinstance(extract("".join(DRAW.choices(pieces, k=40))), str)
     assert extract("<div><span>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
+    assert extract("<div>" + "<font><hr><p></p>" * 20_000 + "deep") == "deep"
 
 
 def test_smoothing_and_clustering():
