@@ -13,10 +13,10 @@ from rxledger.functions.frames import derive, project, quoted, stack, summarise
 # A sieve has at most 2^20 words of 64 bits, however many keys go into it.
 SIEVE_ADDRESS_BITS = 20
 
-# A key is hot from about this many rows, which a sample of one row in 256 shows reliably.
-HOT_KEY_ROWS = 4096
-SAMPLE_ONE_IN = 256
-ROWS_PER_PIECE = 1024
+# A key is hot from about this many rows, which a sample of one row in 64 shows reliably.
+HOT_KEY_ROWS = 1024
+SAMPLE_ONE_IN = 64
+ROWS_PER_PIECE = 256
 # Only the hottest keys are salted. Any further one holds under 1 / 128 of the rows, and is left to adaptive execution.
 SALTED_KEYS = 128
 REMEMBERED_SAMPLES = 512
@@ -67,8 +67,8 @@ def lookup(
     The rows of each hot key, null included, are salted over many tasks, and the table's row for it is
     repeated in each. Hot keys are found by a small job that samples the key columns at once. Where ``rows``
     is costly to compute, pass as ``like`` a cheaper DataFrame with about the same keys. Without a hot key
-    this is a plain join, and a table that was just grouped by the keys is not shuffled again. So it is where
-    Spark will broadcast the table, as the rows then stay where they are.
+    this is a plain join, and a table that was just grouped by the keys is not shuffled again. Nor is anything
+    salted if Spark will broadcast the table, as the rows then stay where they are.
     """
     if _is_broadcast(table) or not (pieces := _pieces(rows if like is None else like, keys)):
         return rows.join(table, list(keys), how)
