@@ -71,7 +71,7 @@ class JaccardJoin:
         return links, members.select("doc_id", "representative")
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
-        """The rows of ``documents``, unchanged, that lead their group. Rows without an id all stay."""
+        """The rows of ``documents``, unchanged, that lead their group, one per id. Rows without an id stay."""
         groups = materialise(self._grouped(documents).where("doc_id != component_id OR deliveries > 1"))
         repeated = matching(documents, groups.where("doc_id = component_id"), ["doc_id"]).dropDuplicates(["doc_id"])
         return without(documents, groups, ["doc_id"]).union(repeated)
