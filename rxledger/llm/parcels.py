@@ -21,6 +21,8 @@ from rxledger.llm.arrays import run_starts
 from rxledger.llm.tasks import map_stream
 
 BUCKET_ENTRIES = 1_000_000
+# A task packs this many entries at a time, into at most so many parcels.
+BLOCK_ENTRIES = 400_000
 FAN_OUT = 2048
 PARCELS = "bucket long, entries int, columns array<binary>"
 
@@ -33,7 +35,7 @@ def joined(parts: Iterable[Entries]) -> Entries:
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def in_blocks(parts: Iterable[Entries], entries: int = BUCKET_ENTRIES) -> Iterator[Entries]:
+def in_blocks(parts: Iterable[Entries], entries: int = BLOCK_ENTRIES) -> Iterator[Entries]:
     """Gather small parts into blocks of about this many entries. No block is empty."""
     waiting, count = [], 0
     for part in parts:
