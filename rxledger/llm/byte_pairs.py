@@ -17,9 +17,11 @@ cached parts, and a piece of a million bytes does not take the quadratic time of
 from __future__ import annotations
 
 import base64
+import weakref
 from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from types import MethodType
 
 import numpy as np
 import pyarrow as pa
@@ -46,17 +48,18 @@ Ids = tuple[int, ...]
 
 
 class Memo(dict):
-    """The results of a function for short inputs. A hit costs only a dictionary lookup.
+    """The results of a method for short inputs. A hit costs only a dictionary lookup.
 
     When it is full the newest quarter goes, since frequent inputs tend to be met early.
     """
 
-    def __init__(self, compute, capacity: int):
+    def __init__(self, method: MethodType, capacity: int):
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        # A strong reference would form a cycle, and a worker would hold the caches long after their job.
+        self._compute, self._owner, self._capacity = method.__func__, weakref.ref(method.__self__), capacity
 
     def __missing__(self, key):
-        result = self._compute(key)
+        result = self._compute(self._owner(), key)
         if len(key) <= CACHED_LENGTH:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):

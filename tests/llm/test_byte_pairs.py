@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import struct
+import weakref
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -61,9 +62,17 @@ def test_join_is_right_at_every_seam_whatever_the_ranks(seed):
 
 
 def test_cache_stays_within_its_capacity():
-    memo = Memo(str.upper, 2)
-    assert [memo[key] for key in ("a", "b", "c", "a", "z" * 99)] == ["A", "B", "C", "A", "Z" * 99]
-    assert set(memo) == {"a", "c"}
+    memo, keys = Memo(VOCABULARY.encode_bytes, 2), [b"a", b"b", b"c", b"a", b"z" * 99]
+    assert [memo[key] for key in keys] == [VOCABULARY.encode_bytes(key) for key in keys]
+    assert set(memo) == {b"a", b"c"}
+
+
+def test_caches_go_at_once_with_their_vocabulary():
+    vocabulary = Vocabulary(VOCABULARY.ranks)
+    vocabulary.encode("something to remember")
+    alive = weakref.ref(vocabulary)
+    del vocabulary
+    assert alive() is None
 
 
 def test_vocabulary_without_every_byte_is_refused():
