@@ -3,15 +3,18 @@
 1. The standard library's parser streams a page's events, which are cut into lines at block elements.
    Line breaks in the source mean nothing, as many pages have none.
 2. Each line gets the ratio of its text to its tags. Link text does not count as text, and neither does
-   anything that the markup itself calls a menu, advert, comment or the like.
+   anything that the markup itself calls a menu, advert, comment or the like. A mere hint of that, as in
+   the class "sidebar-left", is overruled where the element holds the page's title and its text.
 3. A Gaussian kernel smooths the ratios, so that a line is judged along with its neighbours.
-4. A threshold splits the smoothed ratios into the two tightest clusters. The upper one is dense text.
+4. A threshold splits the smoothed ratios into the two tightest clusters. The upper one is dense text,
+   and so is the lower one if it hardly differs.
 5. Dense lines select the elements that contain them, which brings in the headings and short
    paragraphs that stand beside them.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable
@@ -32,7 +35,8 @@ UNSEEN = frozenset(
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset("article body center div html main section td".split())
-PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary th".split())
 GROUPS = frozenset("address details dl fieldset figure hgroup hr ol table tbody tfoot thead tr ul".split())
 BLOCKS = FURNITURE | CONTAINERS | PROSE | GROUPS
 WHOLE_PAGE = frozenset("html body".split())
@@ -48,6 +52,7 @@ FURNITURE_WORDS = frozenset(
 )
 # What follows one of these in a class name, as in "has-sidebar", describes the layout and not the element.
 QUALIFIERS = frozenset("and category has no tag with without".split())
+HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Text counts for this much outside a declared article, or, where there is none, away from the page's title.
 OUTSIDE_ARTICLE = 0.01
@@ -56,6 +61,10 @@ AWAY_FROM_TITLE = 0.1
 REGION_SHARE = 0.3
 # How many wrappers may lie between a part of an article and the whole.
 WRAPPER_DEPTH = 4
+# Under a title, fewer characters than these may be a site's motto, and overrule no hint of furniture.
+CONVINCING_CHARS = 200
+# Clusters are told apart only if their ratios differ by a factor of two.
+LEAST_CONTRAST = math.log(2)
 
 
 @dataclass(slots=True, eq=False)
@@ -73,6 +82,10 @@ class Element:
     unseen: bool = False
     furniture: bool = False
     in_form: bool = False
+    # Furniture is declared by a tag or a whole name. Forms and parts of names only make an element a suspect.
+    declared: bool = False
+    suspect: Element | None = None
+    outer_suspect: Element | None = None
     in_link: bool = False
     first_line: int = 0
     end_line: int | None = None
@@ -88,10 +101,7 @@ class Line:
     tags: int
     link_chars: int
     element: Element
-
-    @property
-    def is_furniture(self) -> bool:
-        return self.element.furniture or self.element.in_form
+    is_furniture: bool
 
     @property
     def is_links(self) -> bool:
@@ -104,14 +114,15 @@ class Line:
 
 
 @lru_cache(maxsize=4096)
-def _furniture_words(names: str) -> frozenset[str]:
+def _furniture_words(names: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The words for furniture in these names, and those of them that are a whole name."""
     found = set()
     for name in names.split():
         for word in re.findall("[a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()):
             if word in QUALIFIERS:
                 break
             found.add(word)
-    return FURNITURE_WORDS & found
+    return FURNITURE_WORDS & found, FURNITURE_WORDS & found & set(names.lower().split())
 
 
 class LineReader(HTMLParser):
@@ -167,13 +178,19 @@ class LineReader(HTMLParser):
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
-        words, hidden = {tag} & FURNITURE - {"form"}, False
+        words = outright = {tag} & FURNITURE - {"form"}
+        hidden = False
         if attributes and tag not in WHOLE_PAGE and tag != "main":
-            words |= _furniture_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+            names = {name: attributes.get(name) or "" for name in ("class", "id", "role")}
+            if tag in HEADINGS and names["id"] not in FURNITURE_WORDS:
+                # A heading's id is an anchor made from its own words, such as "related-work".
+                del names["id"]
+            named, whole_names = _furniture_words(" ".join(names.values()))
+            words, outright = words | named, outright | whole_names
+            hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "") is not None
         if parent.article or self._open_tags["main"] or tag in PROSE:
             # An article's own header holds its title.
-            words -= {"header"}
+            words, outright = words - {"header"}, outright - {"header"}
 
         child = Element(tag, parent.block, parent.style, parent.container, parent.article, first_line=len(self.lines))
         # Furniture inside a line cannot be a line of its own. In code, such names only say how to colour it.
@@ -182,6 +199,8 @@ class LineReader(HTMLParser):
         child.furniture = bool(words) or (parent.furniture and tag != "main")
         # Some sites wrap the whole page in a form.
         child.in_form = tag == "form" or (parent.in_form and tag not in ("article", "main"))
+        child.declared = bool(outright) or (parent.declared and tag != "main")
+        child.suspect, child.outer_suspect = child if words or tag == "form" else parent.suspect, parent.suspect
         child.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         if tag in BLOCKS:
             child.block, child.style = tag, attributes.get("class") or ""
@@ -190,8 +209,10 @@ class LineReader(HTMLParser):
         else:
             child.holder = parent.holder or parent
         if tag == "article":
-            # By the HTML standard, an article inside an article is a comment on it or the like.
-            child.article, child.furniture = child, child.furniture or parent.article is not None
+            child.article = child
+            if parent.article:
+                # By the HTML standard, an article inside an article is a comment on it or the like.
+                child.furniture = child.declared = True
         return child
 
     def _close(self, tag: str) -> None:
@@ -205,11 +226,31 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._open[-1]))
+            element = self._open[-1]
+            self.lines.append(Line(text, self._tags, self._link_chars, element, element.furniture or element.in_form))
             self._tags = 0
         self._texts, self._link_chars = [], 0
 
 
+def clear_wrappers(lines: list[Line]) -> None:
+    """Where every title seems to be furniture, clear the suspects around the one that heads the page's text."""
+    undecided = [line for line in lines if not line.element.declared]
+    titles = [line for line in undecided if line.element.block == "h1"]
+    if not titles or not all(title.is_furniture for title in titles):
+        return
+    chars: Counter[Element | None] = Counter()
+    for line in undecided:
+        chars[line.element.suspect if line.is_furniture else None] += max(len(line.text) - line.link_chars, 0)
+    wrapper, wrappers = max((title.element.suspect for title in titles), key=chars.get), set()
+    if chars[wrapper] < max(chars[None], CONVINCING_CHARS):
+        return
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.outer_suspect
+    for line in undecided:
+        line.is_furniture = line.is_furniture and line.element.suspect not in wrappers
+
+
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Each value's Gaussian-weighted mean with its neighbours."""
     radius = int(np.ceil(3 * sigma))
@@ -218,12 +259,16 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Marks the values above the threshold that leaves the least variance within the two clusters."""
+    """Marks the values above the threshold that leaves the least variance within the two clusters.
+
+    If the means of the clusters lie close together, they are one and all values are marked.
+    """
     if len(values) < 2:
         return np.ones(len(values), bool)
     ordered, below = np.sort(values), np.arange(1, len(values))
     excess = np.cumsum(ordered - ordered.mean())[:-1]
-    return values >= ordered[1 + np.argmax(excess**2 / (below * below[::-1]))]
+    cut = 1 + np.argmax(excess**2 / (below * below[::-1]))
+    return values >= ordered[cut if ordered[cut:].mean() - ordered[:cut].mean() >= LEAST_CONTRAST else 0]
 
 
 def dense_text(lines: list[Line], sigma: float) -> np.ndarray:
@@ -340,6 +385,7 @@ def extract(html: str, sigma: float = 1.0) -> str:
     reader = LineReader()
     reader.feed(html)
     reader.close()
+    clear_wrappers(reader.lines)
     return "\n\n".join(line.text for line in content_lines(reader.lines, sigma))
 
 

@@ -30,6 +30,12 @@ LAYOUTS = {
     "unmarked comments": f"<main><div>{BODY}</div><div><h3>Readers say</h3>{CHATTER[:4000]}</div></main>",
     "comments as articles": f"<article>{BODY}<article>{CHATTER}</article></article>",
     "page in a form": f"<form><label>Search</label>{MENU}<article>{BODY}<form>Sign up</form></article></form>",
+    "plain page in a form": f"<form>{MENU}<div>{BODY}<form>Sign up</form></div></form>{SMALL_PRINT}",
+    "misnamed article": f'<article class="post comments-open">{BODY}<div class="comment-list">{CHATTER}</div>',
+    "misnamed wrappers": f'<div id="nav-left"><div class="sidebar-wrap"><div>{BODY}</div><aside>{CHATTER}</aside>',
+    "site name as a title": f'<div class="site-header"><h1>Site</h1></div><div class="sidebar-left">{BODY}</div>',
+    "titled comments": f'<div>{BODY}</div><div class="comment-list"><h1>Readers say</h1>{CHATTER}</div>',
+    "hidden by style": f'<article>{BODY}<p style="DISPLAY: None">a</p><p style="top:0; visibility : hidden">b</p>',
     "unclosed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '').replace('<p>', '<p><b>')}</span></article>x",
     "own header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "interrupted": "<div>" + BODY.replace("</p>", '</p><div class="ad-slot">Buy</div><p hidden>Secret</p>'),
@@ -60,6 +66,22 @@ def test_page_without_an_article(page):
     assert extract(page) == ""
 
 
+def test_titled_furniture_is_no_article():
+    assert extract('<div class="site-header"><h1>Site</h1><p>All the news</p></div>') == ""
+    assert extract(f'<div class="comments"><h1>Readers say</h1>{CHATTER}</div>') == ""
+
+
+def test_anchor_of_a_heading_is_no_name():
+    page = f'<article>{BODY}<h2 id="related-work">Related work</h2><p>More.</p><h2 id="comments">Comments</h2>'
+    assert extract(page).split("\n\n") == [*BLOCKS, "Related work", "More."]
+
+
+def test_page_that_is_all_content_is_kept_whole():
+    texts = [" ".join(prose(random.Random(number), 40 + number // 2)) for number in range(40)]
+    page = "".join(f'<div class="part{number}"><p>{text}</p></div>' for number, text in enumerate(texts))
+    assert extract(page).split("\n\n") == texts
+
+
 def test_tag_soup_and_deep_nesting():
     pieces = "<p> </p> <div> </div> <li> <td> </b> <b> <a href> < > &# <!-- --> <svg> </svg> <br/> <main> text".split()
     for _ in range(300):
