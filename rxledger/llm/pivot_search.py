@@ -9,7 +9,7 @@ as far from anything in an annulus as its own distance from the pivot is from th
 turns that into the highest score the annulus can hold. A query starts at the annulus of its own distance
 and works outwards and inwards until that bound falls below its k-th best score so far.
 
-Queries are answered in blocks of bounded size, each broadcast to the tasks that hold the index. A block
+Queries are answered in blocks of bounded size, each broadcast only while the index is scanned for it. A block
 first searches around its queries' own pivots. The scores found there let it skip other pivots at the scan.
 How much is skipped depends on the data: vectors without any clusters are all scored. The result is exact
 either way.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
@@ -97,11 +98,13 @@ class PivotIndex:
             ids, homes = (np.array([row[name] for row in rows]) for name in ("vec_id", "pivot"))
             vectors = _matrix(pa.array([row.vector for row in rows], pa.list_(pa.int64())), self.pivots.shape[1])
             block = QueryBlock(ids, vectors, homes, np.full(len(ids), NO_SCORE), self.pivots, k, annulus_size)
-            self._search_block(block).write.parquet(folder, mode="append")
+            self._answer(block, folder)
         return spark.read.schema(RESULT).parquet(folder)
 
-    def _search_block(self, block: QueryBlock) -> DataFrame:
-        near = materialise(_best(self._scan(block, np.unique(block.homes).tolist(), at_home=True), block.k))
+    def _answer(self, block: QueryBlock, folder: str) -> None:
+        """Add the block's best matches to those in ``folder``."""
+        with self._scan(block, np.unique(block.homes).tolist(), at_home=True) as matches:
+            near = materialise(_best(matches, block.k))
         floors = dict(near.where(F.col("rank") == block.k).select("query_id", "score").collect())
         block.floors = np.array([floors.get(query, NO_SCORE) for query in block.ids.tolist()])
 
@@ -110,11 +113,15 @@ class PivotIndex:
             bounds = block.highest_scores(distances, 0, self.radii[pivot], self.squared_lengths[pivot])
             return ((bounds >= block.floors) & (block.homes != pivot)).any()
 
-        far = self._scan(block, list(filter(in_reach, range(len(self.pivots)))), at_home=False)
-        return _best(near.drop("rank").union(far), block.k)
+        with self._scan(block, list(filter(in_reach, range(len(self.pivots)))), at_home=False) as far:
+            _best(near.drop("rank").union(far), block.k).write.parquet(folder, mode="append")
 
-    def _scan(self, block: QueryBlock, pivots: list[int], at_home: bool) -> DataFrame:
-        """Each task's best matches around these pivots, for the queries at home there or else for the others."""
+    @contextmanager
+    def _scan(self, block: QueryBlock, pivots: list[int], at_home: bool) -> Iterator[DataFrame]:
+        """Each task's best matches around these pivots, for the queries at home there or else for the others.
+
+        Store them before leaving. The block is then released, or copies of all queries would pile up.
+        """
         shared = self.entries.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Batches) -> Batches:
@@ -125,7 +132,10 @@ class PivotIndex:
             yield leaders.to_batch()
 
         around_pivots = self.entries.where(F.col("pivot").isin(pivots))
-        return map_stream(around_pivots, scan, "query_id long, vec_id long, score long")
+        try:
+            yield map_stream(around_pivots, scan, "query_id long, vec_id long, score long")
+        finally:
+            shared.destroy()
 
 
 @dataclass

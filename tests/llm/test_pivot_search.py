@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
 
 from rxledger.llm.pivot_search import NO_SCORE, Leaders, PivotIndex, QueryBlock, quantise
 from rxledger.llm.queries import best_matching_vectors
@@ -64,6 +65,20 @@ def test_bounds_spare_most_of_a_clustered_index(spark):
     assert leaders.pairs_scored < 0.2 * 50 * 4000
 
 
+def test_each_block_of_queries_is_released_after_its_scans(spark, monkeypatch):
+    vectors, released, destroy = dict(enumerate(clustered(6).tolist())), [], Broadcast.destroy
+
+    def noting(broadcast):
+        released.append(broadcast)
+        destroy(broadcast)
+
+    monkeypatch.setattr(Broadcast, "destroy", noting)
+    rows = table(spark, vectors.items())
+    found = PivotIndex.build(rows).search(rows, 2, block_size=3)
+    assert len(released) == 2 * 2
+    assert sorted(found.collect()) == brute_force(vectors, vectors, 2)
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.0001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [0.1, 0.1]), (4, [-1.0, 0.25, 9.0])]
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [3e38])]
