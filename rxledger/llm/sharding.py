@@ -105,7 +105,7 @@ def plan_shards(
     unit = f"IF({is_heavy}, content ^ shiftrightunsigned(xxhash64(doc_id), {GROUP_BITS}), content)"
     rows = materialise(project(lookup(rows, groups, ["content"]), "doc_id", "size", "checksum", "axes", unit=unit))
     units = summarise(rows, ["unit"], size="sum(size)", axes="min(axes)")
-    placed = rows.join(_grow_tree(units, len(axes), shards).select("unit", "shard"), "unit")
+    placed = lookup(rows, _grow_tree(units, len(axes), shards).select("unit", "shard"), ["unit"], "inner")
     return _with_slots(placed.select("doc_id", "size", "checksum", "shard"), math.ceil(whole.rows / shards / RUN_ROWS))
 
 
