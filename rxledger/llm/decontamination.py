@@ -7,7 +7,8 @@ shuffled, pulled apart or lightly edited. The share of the item under tiles is i
 Every tile starts with a *seed* of ``min_match`` words. A Bloom filter of the benchmark's seeds, of
 fixed size, cuts each document down to the stretches that could matter before anything is shuffled.
 Those are joined to the items by seed, and only pairs with enough seeds to reach the threshold are
-tiled. The benchmark itself is never collected, so it can be of any size.
+tiled. Stock phrases that many items share stay out of that join as far as they could flag nothing by
+themselves. The benchmark itself is never collected, so it can be of any size.
 """
 
 from __future__ import annotations
@@ -23,14 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.frames import derive, project, summarise
-from rxledger.functions.joins import lookup, without
+from rxledger.functions.joins import lookup, pair_up, without
 from rxledger.functions.scratch import materialise
+from rxledger.functions.windows import over
 from rxledger.llm.arrays import RollingHash, bounds_of, from_lists, mix, spread, to_lists
 from rxledger.llm.tasks import map_batches, readable
 from rxledger.llm.text import Tokens, plain_words
 
 # The filter has 2^20 words of 64 bits.
 FILTER_ADDRESS_BITS = 20
+# A seed in this many items is a stock phrase, such as "which of the following".
+STOCK_PHRASE_ITEMS = 16
 TILES = pa.list_(pa.struct([("item_word", pa.int32()), ("document_word", pa.int32()), ("words", pa.int32())]))
 
 Tile = tuple[int, int, int]
@@ -83,11 +87,10 @@ class Decontamination:
         item_seeds = project(items, "item", "length", seed="explode(seeds)")
         excerpts = self._excerpts(documents, item_seeds)
 
-        item_seeds = materialise(summarise(item_seeds, ["item", "length", "seed"], places="count(*)"))
-        shared = project(excerpts, "row", seed="explode(array_distinct(seeds))").join(item_seeds, "seed")
-        shared = summarise(shared, ["row", "item", "length"], places="sum(places)")
-        places = F.col("places")
-        hopeful = materialise(shared.where(self._is_enough(places * self.min_match, places + self.min_match - 1)))
+        document_seeds = project(excerpts, "row", seed="explode(array_distinct(seeds))")
+        shared = pair_up(document_seeds, self._telling_seeds(item_seeds), ["seed"])
+        shared = summarise(shared, ["row", "item", "length"], places="sum(places) + max(presumed)")
+        hopeful = materialise(shared.where(self._could_be_enough(F.col("places"))))
         item_words = project(items, "item", item_words="words")
         pairs = lookup(hopeful.join(excerpts.drop("seeds"), "row"), item_words, ["item"], "inner", like=hopeful)
 
@@ -104,6 +107,25 @@ class Decontamination:
     def _is_enough(self, covered: Column, longest: Column) -> Column:
         return (covered / F.col("length") >= self.min_coverage) | (longest >= self.long_tile)
 
+    def _could_be_enough(self, places: Column) -> Column:
+        """Whether seeds at this many places of an item, lying apart or in a row, could reach a threshold."""
+        return self._is_enough(places * self.min_match, places + self.min_match - 1)
+
+    def _telling_seeds(self, item_seeds: DataFrame) -> DataFrame:
+        """The seeds to join on, each with its number of ``places`` in its item.
+
+        A stock phrase would pair every document that uses it with every such item. So an item leaves out its
+        commonest ones for as long as they could not be enough together, and they are ``presumed`` to be in
+        every document. Any pair that reaches a threshold then still shares one of the other seeds.
+        """
+        seeds = materialise(summarise(item_seeds, ["item", "length", "seed"], places="count(*)"))
+        stock = summarise(seeds, ["seed"], items="count(*)").where(f"items >= {STOCK_PHRASE_ITEMS}")
+        so_far = F.expr(f"sum(places) {over(['item'], 'items DESC NULLS LAST, seed')}")
+        is_left_out = F.col("items").isNotNull() & ~self._could_be_enough(so_far)
+        seeds = lookup(seeds, stock, ["seed"]).withColumn("is_left_out", is_left_out)
+        seeds = derive(seeds, presumed=f"sum(IF(is_left_out, places, 0)) {over(['item'])}")
+        return materialise(seeds.where("NOT is_left_out").drop("items", "is_left_out"))
+
     def _items(self, benchmark: DataFrame) -> DataFrame:
         def describe(batch: pa.RecordBatch) -> dict:
             words = plain_words(batch["text"])

@@ -7,10 +7,12 @@ import random
 import pytest
 
 from rxledger.functions import joins
+from rxledger.llm import decontamination
 from rxledger.llm.decontamination import Decontamination
 from rxledger.llm.jaccard import JaccardJoin
 from rxledger.llm.line_dedup import LineDedup
 from rxledger.llm.queries import archived_pages
+from rxledger.llm.sharding import plan_shards
 from tests.llm.corpus import documents, prose
 
 DRAW = random.Random(1)
@@ -47,6 +49,31 @@ def test_benchmark_leaks(salting):
     assert ids(Decontamination().overlaps(documents(salting, ROWS), benchmark)) == IN_THE_GROUP
 
 
+def test_stock_phrase_pairs_nothing_but_still_counts(salting, monkeypatch):
+    joined = []
+
+    def noting(*sides):
+        joined.append(joins.pair_up(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "pair_up", noting)
+    phrase, draw = "which of the following is true", random.Random(2)
+    items = [[*phrase.split(), *prose(draw, 40)] for _ in range(30)]
+    innocent = [(n, " ".join([*prose(draw, 9), phrase, "then"])) for n in range(100)]
+    quoting = [(100, " ".join(items[7][:12])), (101, " ".join(items[8][:13]))]
+    benchmark = documents(salting, enumerate(map(" ".join, items)), "item_id")
+    found = Decontamination().overlaps(documents(salting, innocent + quoting), benchmark)
+    assert [(row.doc_id, row.item_id, row.tiles) for row in found.collect()] == [(101, 8, [(0, 0, 13)])]
+    assert ids(joined[0].select("row.doc_id").distinct()) == [100, 101]
+
+
+def test_light_copies_in_shards(salting):
+    rows = [(n, None if n in IN_THE_GROUP else text) for n, text in ROWS] + [(150, COMMON)]
+    plan = plan_shards(documents(salting, rows), ["doc_id"], shards=2).collect()
+    assert sorted(row.doc_id for row in plan) == list(range(151))
+    assert len({row.shard for row in plan if row.doc_id in IN_THE_GROUP}) == 1
+
+
 def test_revisits(salting, tmp_path):
     pages = documents(salting, ROWS, "page_id").selectExpr("page_id", "'u' AS url", "text AS html")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
