@@ -43,6 +43,8 @@ NO_SCORE = np.iinfo(np.int64).min
 LONGEST_SQUARED = 2.0**62
 MOST_PIVOTS = 2048
 REFINEMENTS = 5
+# A block holds at most this many numbers, 32 MB, in its queries and their best matches.
+BLOCK_CELLS = 1 << 22
 
 
 def quantise(embedding: Column | str, scale: int) -> Column:
@@ -86,10 +88,12 @@ class PivotIndex:
 
         Queries have the form of the indexed rows, and follow the same rules. A query never matches the
         row with its own id. Ties go to the smaller id. An empty index or no queries give no rows.
+        They are answered ``block_size`` at a time, or fewer where vectors are wide or ``k`` is large.
         """
         if min(k, block_size, annulus_size) < 1:
             raise ValueError("k and the sizes must be positive")
         spark = queries.sparkSession
+        block_size = min(block_size, max(BLOCK_CELLS // (self.pivots.shape[1] + 2 * k), 1))
         folder = new_folder(spark, "matches")
         spark.createDataFrame([], RESULT).limit(0).write.parquet(folder)
         # Queries of one pivot go into one block, as they can skip the same parts of the index.

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import Broadcast
 
+from rxledger.llm import pivot_search
 from rxledger.llm.pivot_search import NO_SCORE, Leaders, PivotIndex, QueryBlock, quantise
 from rxledger.llm.queries import best_matching_vectors
 from tests.llm.corpus import with_clashing_columns
@@ -65,7 +66,8 @@ def test_bounds_spare_most_of_a_clustered_index(spark):
     assert leaders.pairs_scored < 0.2 * 50 * 4000
 
 
-def test_each_block_of_queries_is_released_after_its_scans(spark, monkeypatch):
+@pytest.mark.parametrize(("block_size", "cells"), [(3, 1000), (1000, 3 * (8 + 2 * 2))])
+def test_blocks_of_queries_are_bounded_and_released_after_their_scans(spark, monkeypatch, block_size, cells):
     vectors, released, destroy = dict(enumerate(clustered(6).tolist())), [], Broadcast.destroy
 
     def noting(broadcast):
@@ -73,8 +75,9 @@ def test_each_block_of_queries_is_released_after_its_scans(spark, monkeypatch):
         destroy(broadcast)
 
     monkeypatch.setattr(Broadcast, "destroy", noting)
+    monkeypatch.setattr(pivot_search, "BLOCK_CELLS", cells)
     rows = table(spark, vectors.items())
-    found = PivotIndex.build(rows).search(rows, 2, block_size=3)
+    found = PivotIndex.build(rows).search(rows, 2, block_size)
     assert len(released) == 2 * 2
     assert sorted(found.collect()) == brute_force(vectors, vectors, 2)
 
