@@ -26,6 +26,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.functions.frames import quoted
 from rxledger.functions.periods import in_months
 from rxledger.functions.scratch import new_folder
 from rxledger.sources.files import Location
@@ -130,6 +131,7 @@ class Table:
         rows.write.parquet(folder, partitionBy=month_column)
 
     def _scan(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
+        columns = {quoted(name): kind for name, kind in columns.items()}
         return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
 

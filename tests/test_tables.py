@@ -138,3 +138,9 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "step")
+
+
+def test_column_names_that_need_quoting(spark, warehouse):
+    rows = spark.createDataFrame([(1, 2, 3)], "`a.b` long, `two words` long, `null` long")
+    stored = warehouse.table("facts", "oddly_named").replace(rows)
+    assert (stored.columns, stored.collect()) == (["a.b", "two words", "null"], [(1, 2, 3)])
