@@ -2,20 +2,28 @@
 
 Each stage takes the session, all documents that the stage before kept, and the folder of the tables.
 Its result is stored in the cluster's shared folder before the next stage starts, so a lost executor
-costs part of one stage at most.
+costs part of one stage at most. Given a target folder, a job that was stopped goes on from the last
+stage it finished::
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <source> <target>
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.functions.scratch import materialise
+from rxledger import Warehouse, open_session
 from rxledger.llm.decontamination import Decontamination
 from rxledger.llm.jaccard import JaccardJoin
 from rxledger.llm.line_dedup import LineDedup
 from rxledger.llm.queries import fit_toxicity, open_tokenizer, read_table
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty texts stay.
@@ -60,9 +68,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Further columns pass through, and no rows give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Further columns pass through, and no rows give no rows.
+
+    Each result is published as plain Parquet in ``<target>/corpus/<stage>``, or else in scratch space. A stage is
+    skipped if its result there was made from the same input files. Other settings or vocabularies need a new target.
+    """
+    warehouse, docs, version = Warehouse(spark, target), read_table(spark, sf_dir, "documents"), _version(spark, sf_dir)
+    for name, stage in STAGES:
+        table = warehouse.table("corpus", name)
+        if table.state().notes.get("made_from") != version:
+            table.replace(stage(spark, docs, sf_dir), made_from=version)
+        docs, version = table.read(), table.state().stamp
     return docs
+
+
+def _version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of all input files. None of them is opened."""
+    paths = [f"{sf_dir}/{name}.parquet" for name in INPUTS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("source", help=f"folder of the Parquet tables {', '.join(INPUTS)}")
+    parser.add_argument("target", help="folder for the result of each stage; an unfinished run there is resumed")
+    options = parser.parse_args(arguments)
+    encoded = run(open_session(), options.source, options.target)
+    encoded.selectExpr("count(*) AS documents", "coalesce(sum(n_tokens), 0) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

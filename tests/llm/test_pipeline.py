@@ -65,3 +65,27 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
 def test_nothing_to_work_on(spark, tmp_path, rows):
     encoded = corpus_pipeline.run(spark, write_source(spark, tmp_path, rows))
     assert encoded.select("doc_id", "token_ids", "n_tokens").collect() == [(doc_id, [], 0) for doc_id, _ in rows]
+
+
+def test_stopped_run_is_resumed_and_new_input_starts_it_over(spark, tmp_path, monkeypatch):
+    source, target, started = write_source(spark, tmp_path, [(1, "a"), (2, "b")]), str(tmp_path / "out"), []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id = 2")
+
+    def last(spark, docs, sf_dir):
+        started.append("last")
+        return docs.withColumn("n_tokens", F.raise_error("stopped").cast("int") if len(started) == 2 else F.lit(1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", last)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source, target)
+    for _ in range(2):
+        corpus_pipeline.main([source, target])
+        assert started == ["first", "last", "last"]
+
+    documents(spark, [(1, "A new item")], "item_id").write.parquet(f"{source}/benchmark.parquet", mode="append")
+    corpus_pipeline.run(spark, source, target)
+    assert started[3:] == ["first", "last"]
+    assert spark.read.parquet(f"{target}/corpus/last").select("doc_id", "n_tokens").collect() == [(2, 1)]
