@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from rxledger.functions.frames import derive, project, stack, summarise
 from rxledger.functions.scratch import materialise
 from rxledger.functions.windows import over
-from rxledger.llm.arrays import bounds_of, find_sorted, mix, sums
+from rxledger.llm.arrays import bounds_of, mix, sums
+from rxledger.llm.hash_arrays import SHARD_ENTRIES, ShardedHashArray, store_arrays
 from rxledger.llm.parcels import Batches, Entries, in_blocks
-from rxledger.llm.tasks import map_stream
+from rxledger.llm.tasks import map_batches, map_stream
 from rxledger.llm.text import code_points, end_to_end
 
 # Every letter and mark lies in the first four planes of Unicode, apart from some invisible selectors.
@@ -59,31 +60,12 @@ def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray
     return grams, bounds
 
 
-class SortedHashArray:
-    """Numbers by 64-bit hash, in two flat arrays that are searched by bisection."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, default: float):
-        order = np.argsort(hashes)
-        self._hashes, self._values = hashes[order], np.append(values[order], default).astype(np.float32)
-
-    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
-        places, found = find_sorted(self._hashes, hashes)
-        return self._values[np.where(found, places, -1)]
-
-
 @dataclass(frozen=True)
 class CharacterModel:
     """P(symbol | context) = own[n-gram] + passed_down[context] * P(symbol | shorter context)."""
 
-    own: SortedHashArray
-    passed_down: SortedHashArray
-
-    @classmethod
-    def from_grams(cls, grams: np.ndarray, lengths: np.ndarray, own: np.ndarray, order: int) -> CharacterModel:
-        """A context passes down whatever its n-grams do not keep, so a pruned model still sums to one."""
-        contexts, which = np.unique(_hashed(grams >> symbol_bits(order), lengths), return_inverse=True)
-        passed_down = np.maximum(1 - np.bincount(which, own), 1e-12)
-        return cls(SortedHashArray(_hashed(grams, lengths), own, 0), SortedHashArray(contexts, passed_down, 1))
+    own: ShardedHashArray
+    passed_down: ShardedHashArray
 
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +87,7 @@ def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: in
     for column, model in enumerate(models):
         chances = np.full(1, 2.0**-bits)
         for hashes, contexts, context_of, shorter_of in levels:
-            chances = model.own[hashes] + model.passed_down[contexts][context_of] * chances[shorter_of]
+            chances = model.own.get(hashes, 0) + model.passed_down.get(contexts, 1)[context_of] * chances[shorter_of]
         entropies[:, column] = sums((-np.log2(chances)).take(occurrences), bounds) / np.maximum(lengths, 1)
     return entropies, lengths
 
@@ -132,11 +114,11 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return map_stream(texts, count, "corpus string, gram long, n long")
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def estimate(counts: DataFrame, order: int, shard_entries: int = SHARD_ENTRIES) -> dict[str, CharacterModel]:
     """A model for each ``corpus`` in partial counts of its longest n-grams.
 
-    All counts, continuation counts and discounts are exact. Then each model keeps, for every length,
-    its most frequent n-grams, within an equal share of ``max_grams``. Only those are collected.
+    All counts, continuation counts and discounts are exact, and every n-gram is kept. The models lie in
+    the shared folder, in shards of about ``shard_entries``, a size that has no effect on any probability.
     """
     bits, part = symbol_bits(order), ["corpus", "length"]
     tables = [materialise(summarise(counts, ["corpus", "gram"], n="sum(n)"))]
@@ -145,20 +127,30 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
         shortened = project(tables[-1], "corpus", gram=f"gram & {(1 << length * bits) - 1}L")
         tables.append(summarise(shortened, ["corpus", "gram"], n="count(*)"))
     grams = stack(table.withColumn("length", F.lit(order - step)) for step, table in enumerate(tables))
-    in_context = f"sum(n) {over([*part, f'shiftright(gram, {bits})'])}"
-    grams = materialise(derive(grams, in_context=in_context, tier="floor(8 * log2(n))"))
-
-    tiers = summarise(grams, [*part, "tier"], grams="count(*)", once="count_if(n = 1)", twice="count_if(n = 2)")
-    discount = f"(1 + sum(once) {over(part)}) / (2 + sum(once + 2 * twice) {over(part)})"
-    tiers = materialise(derive(tiers, discount=discount, so_far=f"sum(grams) {over(part, 'tier DESC')}"))
-    tiers = tiers.where(F.col("so_far") <= max_grams // max(tiers.select(*part).distinct().count(), 1))
-    kept = project(grams.join(tiers, [*part, "tier"]), *part, "gram", own="(n - discount) / in_context").toArrow()
-
-    models = {}
-    for corpus in pc.unique(kept["corpus"]).to_pylist():
-        own = kept.filter(pc.field("corpus") == corpus)
-        models[corpus] = CharacterModel.from_grams(*(own[name].to_numpy() for name in ("gram", "length", "own")), order)
-    return models
+    grams = materialise(derive(grams, context=f"shiftright(gram, {bits})"))
+
+    discount = "(1 + count_if(n = 1)) / (2 + count_if(n = 1) + 2 * count_if(n = 2))"
+    discounted = grams.join(F.broadcast(summarise(grams, part, discount=discount)), part)
+    # A context has at most one n-gram for each symbol, and the first of them speaks for it.
+    in_context = over([*part, "context"])
+    weighted = derive(
+        discounted,
+        own=f"(n - discount) / sum(n) {in_context}",
+        passed_down=f"discount * count(*) {in_context} / sum(n) {in_context}",
+        is_first=f"gram = min(gram) {in_context}",
+    )
+    both = "stack(2, 'own ', gram, own, 'passed down ', context, passed_down) AS (kind, key, value)"
+    weights = weighted.selectExpr(*part, "is_first", both).where("kind = 'own ' OR is_first")
+    weights = project(weights, "length", "key", name="kind || corpus", value="float(value)")
+
+    def hash_keys(batch: pa.RecordBatch) -> dict:
+        hashes = _hashed(batch["key"].to_numpy(), batch["length"].to_numpy())
+        return {"name": batch["name"], "hash": hashes.view(np.int64), "value": batch["value"]}
+
+    entries = materialise(map_batches(weights, hash_keys, "name string, hash long, value float"))
+    arrays = store_arrays(entries, shard_entries)
+    corpora = [name.removeprefix("own ") for name in arrays if name.startswith("own ")]
+    return {corpus: CharacterModel(arrays[f"own {corpus}"], arrays[f"passed down {corpus}"]) for corpus in corpora}
 
 
 def _hashed(grams: np.ndarray, length: np.ndarray | int) -> np.ndarray:

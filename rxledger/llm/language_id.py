@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.frames import project, summarise
 from rxledger.llm.arrays import to_lists
+from rxledger.llm.hash_arrays import SHARD_ENTRIES
 from rxledger.llm.kneser_ney import CharacterModel, count_grams, cross_entropies, estimate
 from rxledger.llm.tasks import map_batches, map_column, readable
 
@@ -44,11 +45,12 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejections: float = 0.01
+        cls, documents: DataFrame, order: int = 4, shard_entries: int = SHARD_ENTRIES, false_rejections: float = 0.01
     ) -> LanguageIdentifier:
         """Learn from the whole ``text`` of every row with a ``lang``. A repeated row counts each time.
 
-        ``max_grams`` bounds the n-grams of all models together. At most about ``false_rejections`` of
+        The models keep every n-gram, in files of about ``shard_entries`` in the shared folder, and can be
+        used for as long as those files are there. At most about ``false_rejections`` of
         a learned language's texts will be rejected. A language whose texts have no letters is not learned,
         and one with too few texts to calibrate is never rejected. From an empty table nothing is learned.
         Other columns may have any names.
@@ -61,7 +63,7 @@ class LanguageIdentifier:
         part = F.concat(F.when(is_reserved, "spare ").otherwise("trial "), "lang")
         counts = count_grams(labelled.select(part.alias("corpus"), "text"), order)
         users = "filter(array('final ' || substr(corpus, 7), corpus), name -> NOT startswith(name, 'spare '))"
-        models = estimate(project(counts, "gram", "n", corpus=f"explode({users})"), order, max_grams)
+        models = estimate(project(counts, "gram", "n", corpus=f"explode({users})"), order, shard_entries)
 
         def stage(prefix: str) -> dict[str, CharacterModel]:
             return {name.removeprefix(prefix): models[name] for name in sorted(models) if name.startswith(prefix)}

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -81,9 +83,41 @@ def test_new_texts_are_identified_and_an_unknown_language_is_rejected(identifier
         assert all((verdict["score"] > 0.9) == (language != "unseen") for verdict in verdicts)
 
 
-def test_pruned_models_still_tell_the_languages_apart(training):
-    verdicts = LanguageIdentifier.fit(training, max_grams=24 * 40).predict(pa.array([written_in("bb", 20)] * 2))
-    assert verdicts.field("nearest").to_pylist() == ["bb", "bb"]
+def test_rare_grams_are_kept_however_small_the_shards(spark):
+    training = [written_in("aa", 40), written_in("cc", 3)]
+    rows = spark.createDataFrame([("mixed", text) for text in training], "corpus string, text string")
+    model = estimate(count_grams(rows, 4), 4, 40)["mixed"]
+    entropies, _ = cross_entropies(pa.array(training), [model], 4)
+    expected = [textbook_entropy(training, text, 4) for text in training]
+    assert entropies.ravel().tolist() == pytest.approx(expected, rel=1e-5)
+    assert len(model.own.files) > 1
+
+
+def test_varied_language_is_learned_whole_beside_many_others(spark):
+    # Made up for the test: random letters, so that nearly every 4-gram is seen once.
+    varied = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    rows = [("varied", varied), *((f"other {number}", "жило " * (number + 1)) for number in range(49))]
+    alone, among_others = (
+        LanguageIdentifier.fit(spark.createDataFrame(known, "lang string, text string")).predict(pa.array([varied]))
+        for known in (rows[:1], rows)
+    )
+    assert among_others.field("cross_entropy") == alone.field("cross_entropy")
+
+
+def test_small_shards_give_the_same_verdicts(training, identifier):
+    texts = pa.array([written_in("bb", 20)] * 2 + [written_in(name, 20) for name in SYLLABLES])
+    verdicts = LanguageIdentifier.fit(training, shard_entries=40).predict(texts)
+    assert verdicts.field("nearest").to_pylist()[:2] == ["bb", "bb"]
+    assert verdicts == identifier.predict(texts)
+
+
+def test_models_travel_as_file_names_and_can_be_read_from_a_remote_store(identifier, monkeypatch):
+    texts = pa.array([written_in("aa", 20)])
+    expected, _ = cross_entropies(texts, identifier.models, identifier.order)
+    sent = pickle.dumps(identifier.models)
+    assert b"numpy" not in sent
+    monkeypatch.setattr("rxledger.llm.hash_arrays.LocalFileSystem", type(None))
+    assert np.array_equal(cross_entropies(texts, pickle.loads(sent), identifier.order)[0], expected)
 
 
 def test_odd_rows_and_an_empty_table(spark, identifier):
