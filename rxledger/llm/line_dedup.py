@@ -5,15 +5,17 @@ unit or none, so that they become equal. Every such variant of a line is hashed
 equal keys are joined, their edit distance is verified, and the earliest stays. A key records where its
 gaps are, so all its holders are close to each other, and each is paired with the earliest one only.
 
-A line has about twice as many variants as units, so two cheap steps come first, and neither loses a
-match. Exact copies are paired by a digest of the whole line. And of ``k + 1`` segments of a line,
+Each gap has about twice as many choices as the line has units, so three cheap steps come first, and none
+loses a match. Exact copies are paired by a digest of the whole line. Of ``k + 1`` segments of a line,
 ``k`` edits leave one intact, so only lines that share a segment with a different line need variants.
+And two lines need no gap in their common start or end, so the first and last of several gaps are cut
+only at *forks*: where a line parts from another, read from the start or from the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -51,7 +53,7 @@ class LineDedup:
     read and may have any names.
     """
 
-    max_edits: int = 1
+    max_edits: int = 2
     min_units: int = 6
     units: Callable[[pa.Array], Tokens] = spaced_words
 
@@ -105,13 +107,17 @@ class LineDedup:
 
         editable = (lengths >= self.min_units) & (self.max_edits > 0)
         segments = segment_keys(rolling, bounds[:-1][editable], lengths[editable], self.max_edits)
+        segments.sort(axis=1)
+        distinct = np.diff(segments, axis=1, prepend=~segments[:, :1]) != 0
+        counts = np.zeros(len(lengths), np.int64)
+        counts[editable] = distinct.sum(axis=1)
         digest = digests(mix(units.hashes ^ mix(spread(lengths)[1])), bounds)
         return {
             "place": _places(batch["doc_id"].to_numpy()[rows], batch["version"].to_numpy()[rows], numbers),
             "length": lengths,
             "digest": digest,
             "mark": np.frombuffer(digest.buffers()[2] or b"", np.int64, 2 * len(digest))[::2],
-            "segments": to_lists(segments.ravel(), bounds_of(editable * segments.shape[1])),
+            "segments": to_lists(segments[distinct], bounds_of(counts)),
         }
 
     def _sharing_a_segment(self, lines: DataFrame) -> DataFrame:
@@ -124,11 +130,34 @@ class LineDedup:
 
     def _with_text(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """These lines as ``place``, ``length`` and ``text``."""
-        row = ["doc_id", "version"]
-        by_row = summarise(lines, row, wanted="collect_list(struct(line, length))")
-        wanted = sift(texts, lines, row).dropDuplicates(row).join(by_row, row)
-        line = "struct(struct(doc_id, version, w.line) AS place, w.length, lines[int(w.line)] AS text)"
-        return materialise(wanted.select(F.inline(F.expr(_over_lines(f"transform(wanted, w -> {line})")))))
+        row, place = ["doc_id", "version"], ["doc_id", "version", "line"]
+        split = sift(texts, lines, row).select(*row, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        wanted = sift(project(split, *row, "text", line="bigint(line)"), lines, place).dropDuplicates(place)
+        return materialise(project(wanted.join(lines, place), "length", "text", place="struct(doc_id, version, line)"))
+
+    def _with_forks(self, lines: DataFrame) -> DataFrame:
+        """Add where a start shared with another line stops, as ``heads``, and where a shared end begins, ``tails``."""
+
+        def describe(batch: pa.RecordBatch) -> dict:
+            units = self.units(batch["text"])
+            stretch, beyond = (to_lists(part.ravel(), 2 * units.bounds) for part in starts_and_ends(units))
+            return {"place": batch["place"], "stretch": stretch, "beyond": beyond}
+
+        described = map_batches(lines, describe, f"place {PLACE_TYPE}, stretch array<long>, beyond array<long>")
+        continued = described.select(F.inline(F.arrays_zip("stretch", "beyond")))
+        forks = summarise(continued, ["stretch"], is_fork="min(beyond) != max(beyond)").where("is_fork")
+        forks = materialise(forks.select("stretch"))
+        held = described.select("place", F.posexplode("stretch").alias("number", "stretch"))
+        held = materialise(sift(held, forks, ["stretch"]))
+        found = summarise(
+            lookup(held, forks, ["stretch"], "left_semi", like=held),
+            ["place"],
+            heads="collect_list(number div 2 + 1) FILTER (WHERE number % 2 = 0)",
+            tails="collect_list(number div 2) FILTER (WHERE number % 2 = 1)",
+        )
+        # All lines share the empty end.
+        listed = {"heads": "coalesce(heads, array())", "tails": "coalesce(tails, array()) || array(length)"}
+        return project(lines.join(found, "place", "left"), "place", "length", "text", **listed)
 
     def _join_variants(self, lines: DataFrame) -> DataFrame:
         """Pair each line with the earliest holder of each of its variants.
@@ -136,14 +165,19 @@ class LineDedup:
         A block of lines sends only its own earliest holder to a variant's bucket. The others are paired
         on the spot and travel under a key of their own, so a variant of a billion lines crowds no task.
         """
-        per_line = f"power(2 * length + 1, {self.max_edits}) / {math.factorial(self.max_edits)}"
+        per_line, forks = "2 * length + 1", ()
+        if (between := self.max_edits - 2) >= 0:
+            lines, forks = materialise(self._with_forks(lines)), ("heads", "tails")
+            outer = "4D * (size(heads) + 1) * (size(tails) + 1)"
+            per_line = f"{outer} * power({per_line}, {between}) / {math.factorial(between)}"
         total = summarise(lines, [], variants=f"coalesce(sum({per_line}), 0)").first().variants
         exchange = Exchange(total, np.uint64, np.int64, np.int64, np.int64)
 
         def variants(batches: Batches) -> Iterator[Entries]:
             for batch in batches:
                 units, places = self.units(batch["text"]), [part.to_numpy() for part in batch["place"].flatten()]
-                for keys, rows in variant_keys(RollingHash(units.hashes), units.bounds, self.max_edits):
+                listed = [batch[name] for name in forks]
+                for keys, rows in variant_keys(RollingHash(units.hashes), units.bounds, self.max_edits, listed):
                     yield keys, *(part[rows] for part in places)
 
         def thinned(batches: Batches) -> Iterator[Entries]:
@@ -179,21 +213,40 @@ def segment_keys(rolling: RollingHash, starts: np.ndarray, lengths: np.ndarray,
     """A row of keys for each line, such that lines at most ``edits`` apart have a key in common.
 
     For each length that a partner no longer than the line could have, these are the stretches to which
-    that partner's intact segment could have shifted (Li, Deng, Wang and Feng, 2011).
+    that partner's intact segment could have shifted (Li, Deng, Wang and Feng, 2011). Segments are laid
+    out for the length rounded down to its three leading bits, the last one from the line's end, so that
+    neighbouring lengths mostly repeat the same keys.
     """
-    keys = []
+    keys, ends = [], starts + lengths
     for surplus in range(edits + 1):
-        shorter = lengths - surplus
+        spare_bits = np.maximum(np.frexp(lengths - surplus)[1] - 3, 0)
+        rounded = (lengths - surplus) >> spare_bits << spare_bits
         for segment in range(edits + 1):
-            first, end = (starts + shorter * edge // (edits + 1) for edge in (segment, segment + 1))
-            label, after = mix(shorter * (edits + 1) + segment), edits - segment
-            for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
-                keys.append(mix(rolling.of(first + shift, end + shift) + label))
+            edges = [starts + rounded * edge // (edits + 1) for edge in (segment, segment + 1)]
+            label = mix(rounded * (edits + 1) + segment)
+            for shift in range(-segment, segment + 1) if segment < edits else [lengths - rounded]:
+                keys.append(mix(rolling.of(*(np.clip(edge + shift, starts, ends) for edge in edges)) + label))
     return np.stack(keys, axis=1)
 
 
-def variant_keys(rolling: RollingHash, bounds: np.ndarray, gaps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of all ways to cut ``gaps`` gaps into each line, with the lines' numbers, in bounded portions."""
+def starts_and_ends(units: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit, the keys of its line up to it and from it on, and the unit beyond each of the two, or 0."""
+    rolling, bounds, at = RollingHash(units.hashes), units.bounds, np.arange(len(units.hashes))
+    starts, ends = (np.repeat(edges, np.diff(bounds)) for edges in (bounds[:-1], bounds[1:]))
+    keys = rolling.of(starts, at + 1), mix(rolling.of(at, ends))
+    beyond = np.roll(units.hashes, -1) * (at + 1 < ends), np.roll(units.hashes, 1) * (at > starts)
+    return np.stack(keys, axis=1), np.stack(beyond, axis=1)
+
+
+def variant_keys(
+    rolling: RollingHash, bounds: np.ndarray, gaps: int, forks: Sequence[pa.ListArray] = ()
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of all ways to cut ``gaps`` gaps into each line, with the lines' numbers, in bounded portions.
+
+    For two or more gaps, ``forks`` can list for each line where the first may begin and where the last may end.
+    Besides, the first may always open the line, and the last may directly follow the one before it.
+    """
+    forks_by_gaps_left = dict(zip((gaps, 1), forks))
 
     def cut(keys: np.ndarray, lines: np.ndarray, starts: np.ndarray, gaps: int) -> Iterator:
         ends = bounds[lines + 1]
@@ -201,14 +254,22 @@ def variant_keys(rolling: RollingHash, bounds: np.ndarray, gaps: int) -> Iterato
             yield mix(keys + rolling.of(starts, ends)), lines
             return
         # The next gap lies before a unit, on it, or after the last one.
-        choices = 2 * (ends - starts) + 1
+        listed = forks_by_gaps_left.get(gaps)
+        choices = 2 * (ends - starts) + 1 if listed is None else 2 * listed.value_lengths().to_numpy()[lines] + 2
         portions = np.flatnonzero(run_starts(np.cumsum(choices) // VARIANTS_AT_ONCE))[1:]
         for portion in np.split(np.arange(len(lines)), portions):
             owners, choice = spread(choices[portion])
-            owners = portion[owners]
-            gap = starts[owners] + choice // 2
+            owners, (step, deleted) = portion[owners], np.divmod(choice, 2)
+            gap = starts[owners] + step
+            if listed is not None:
+                moved = step > 0
+                line = lines[owners[moved]]
+                fork = listed.values.to_numpy()[listed.offsets.to_numpy()[line] + step[moved] - 1]
+                gap[moved] = bounds[line] + fork - deleted[moved] * (gaps == 1)
+                fits = (starts[owners] <= gap) & (gap + deleted <= ends[owners])
+                owners, gap, deleted = owners[fits], gap[fits], deleted[fits]
             so_far = mix(keys[owners] + rolling.of(starts[owners], gap))
-            yield from cut(so_far, lines[owners], gap + choice % 2, gaps - 1)
+            yield from cut(so_far, lines[owners], gap + deleted, gaps - 1)
 
     count = len(bounds) - 1
     return cut(np.zeros(count, np.uint64), np.arange(count), bounds[:-1], gaps)

@@ -75,7 +75,7 @@ def best_matching_vectors(spark: SparkSession, source: str, k: int = 10) -> Data
 
 
 def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Cut from every document the lines that repeat an earlier line of the corpus, give or take one word."""
+    """Cut from every document the lines that repeat an earlier line of the corpus, give or take two words."""
     return LineDedup().clean(read_table(spark, source, "documents").select("doc_id", "text"), count_as="lines_removed")
 
 

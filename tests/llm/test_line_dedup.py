@@ -63,8 +63,13 @@ def test_keys_of_all_short_strings(edits, monkeypatch):
 
 @pytest.mark.parametrize(
     ("dedup", "split"),
-    [(LineDedup(), str.split), (LineDedup(0, 1), str.split), (LineDedup(2, 12, characters), list)],
-    ids=["one word", "exact", "two characters"],
+    [
+        (LineDedup(1), str.split),
+        (LineDedup(), str.split),
+        (LineDedup(0, 1), str.split),
+        (LineDedup(2, 12, characters), list),
+    ],
+    ids=["one word", "two words", "exact", "two characters"],
 )
 def test_cleaned_texts_equal_brute_force(spark, dedup, split):
     draw = random.Random(dedup.max_edits)
@@ -76,6 +81,19 @@ def test_cleaned_texts_equal_brute_force(spark, dedup, split):
     assert sorted(dedup.clean(documents(spark, rows), count_as="cut").collect()) == brute_force(rows, dedup, split)
 
 
+def test_paragraph_goes_with_any_two_edits_and_stays_with_three(spark):
+    rows, expected = [], []
+    for places in [*combinations((99, 98, 50, 49, 32, 1, 0), 2), (50, 50), (99, 50, 0)]:
+        for edits in product([(1, ["new"]), (0, ["new"]), (1, [])], repeat=len(places)):
+            words = [f"w{len(rows)}x{number}" for number in range(100)]
+            original = " ".join(words)
+            for at, (removed, added) in zip(places, edits):
+                words[at : at + removed] = added
+            rows.append((len(rows), f"{original}\n{' '.join(words)}"))
+            expected.append((len(expected), original) if len(places) == 2 else rows[-1])
+    assert sorted(LineDedup().clean(documents(spark, rows)).collect()) == expected
+
+
 def test_line_in_every_document_is_paired_with_the_first_only(spark):
     rows = [(number, f"you are visitor {number} of this site\nShare") for number in range(3000)]
     repeats = LineDedup().repeats(documents(spark, rows))
