@@ -1,30 +1,28 @@
 """Shuffling one entry per word of a corpus, at a few bytes each.
 
 A Spark row for every shingle would cost several times the text it came from. Here a task packs the
-entries that are bound for one bucket into a single row of compressed arrays. There are as many
-buckets as keep each of them small enough for memory. When that is more than a task can fill with
-parcels of a useful size, the entries travel in several hops, as in a radix sort.
+entries that are bound for one bucket into a single row of plain arrays, which Spark routes and
+compresses. There are as many buckets as keep each of them small enough for memory.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rxledger.llm.arrays import run_starts
+from rxledger.llm.arrays import run_starts, to_lists
 from rxledger.llm.tasks import map_stream
 
 BUCKET_ENTRIES = 1_000_000
-# A task packs this many entries at a time, into at most so many parcels.
+# A task packs this many entries at a time.
 BLOCK_ENTRIES = 400_000
-FAN_OUT = 2048
-PARCELS = "bucket long, entries int, columns array<binary>"
+# By width in bytes. Spark has no unsigned types, so such integers keep their bits as signed ones.
+ARRAY_TYPES = {4: "array<int>", 8: "array<long>"}
 
 # Arrays of equal length, which together describe that many entries.
 Entries = tuple[np.ndarray, ...]
@@ -51,61 +49,34 @@ def in_blocks(parts: Iterable[Entries], entries: int = BLOCK_ENTRIES) -> Iterato
 class Exchange:
     """Brings together the entries with equal hashes. Senders must thin out any hash that is very frequent."""
 
-    def __init__(self, entries: float, *types: type, bucket_entries: int = BUCKET_ENTRIES, fan_out: int = FAN_OUT):
+    def __init__(self, entries: float, *types: type, bucket_entries: int = BUCKET_ENTRIES):
         self.buckets = max(math.ceil(entries / bucket_entries), 1)
-        self._types = (np.uint32, *types)
-        # How many final buckets one parcel may serve, hop by hop.
-        self._spans = [1]
-        while self._spans[0] * fan_out < self.buckets:
-            self._spans.insert(0, self._spans[0] * fan_out)
+        self._types = {f"column_{number}": np.dtype(kind) for number, kind in enumerate(types)}
 
     def send(self, rows: DataFrame, emit: Callable[[Batches], Iterable[Entries]]) -> DataFrame:
         """Shuffle what ``emit`` makes of each partition: 64-bit hashes, followed by one array for each type."""
-
-        def first_hop(batches: Batches) -> Batches:
-            parts = (((hashes % np.uint64(self.buckets)), *columns) for hashes, *columns in emit(batches))
-            return self._pack(parts, self._spans[0])
-
-        parcels = map_stream(rows, first_hop, PARCELS)
-        for span in self._spans[1:]:
-            arrived = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-            parcels = map_stream(arrived, partial(self._next_hop, span), PARCELS)
+        arrays = ", ".join(f"{name} {ARRAY_TYPES[kind.itemsize]}" for name, kind in self._types.items())
+        parcels = map_stream(rows, lambda batches: map(self._pack, in_blocks(emit(batches))), f"bucket long, {arrays}")
         return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
     def receive(self, batches: Batches) -> Iterator[Entries]:
         """Read a partition of what :meth:`send` returned, one whole bucket at a time, without the hashes."""
-        for _, parcels in groupby(self._unpack(batches), key=lambda parcel: parcel[0][0]):
-            yield joined(parcel[1:] for parcel in parcels)
-
-    def _next_hop(self, span: int, batches: Batches) -> Batches:
-        return self._pack(self._unpack(batches), span)
-
-    def _pack(self, parts: Iterable[Entries], span: int) -> Batches:
-        """Neighbouring entries tend to have close ids, so each column is stored as its differences."""
-        codec = pa.Codec("zstd", 1)
-        for block in in_blocks(parts):
-            targets = block[0] // span
-            order = np.argsort(targets.astype(np.min_scalar_type(self.buckets)), kind="stable")
-            columns = [column[order].astype(kind, copy=False) for column, kind in zip(block, self._types)]
-            starts = np.flatnonzero(run_starts(targets[order]))
-            for column in columns:
-                firsts = column[starts]
-                column[1:] -= column[:-1].copy()
-                column[starts] = firsts
-            parcels = zip(*(np.split(column, starts[1:]) for column in columns))
-            yield pa.record_batch(
-                {
-                    "bucket": targets[order[starts]].astype(np.int64),
-                    "entries": np.diff(starts, append=len(order)).astype(np.int32),
-                    "columns": [[codec.compress(column, asbytes=True) for column in parcel] for parcel in parcels],
-                }
-            )
-
-    def _unpack(self, batches: Batches) -> Iterator[Entries]:
-        codec = pa.Codec("zstd")
+        for _, parts in groupby(self._unpack(batches), key=lambda part: part[0]):
+            yield joined(entries for _, entries in parts)
+
+    def _pack(self, block: Entries) -> pa.RecordBatch:
+        hashes, *columns = block
+        buckets = (hashes % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(run_starts(buckets[order]))
+        arrays = {
+            name: to_lists(column[order].astype(f"i{kind.itemsize}", copy=False), np.append(starts, len(order)))
+            for column, (name, kind) in zip(columns, self._types.items())
+        }
+        return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **arrays})
+
+    def _unpack(self, batches: Batches) -> Iterator[tuple[int, Entries]]:
         for batch in batches:
-            for entries, columns in zip(batch["entries"].to_pylist(), batch["columns"].to_pylist()):
-                yield tuple(
-                    np.frombuffer(codec.decompress(column, entries * np.dtype(kind).itemsize), kind).cumsum(dtype=kind)
-                    for column, kind in zip(columns, self._types)
-                )
+            for bucket, start, count in zip(*np.unique(batch["bucket"], return_index=True, return_counts=True)):
+                run = batch.slice(start, count)
+                yield bucket, tuple(run[name].flatten().to_numpy().view(kind) for name, kind in self._types.items())

@@ -39,9 +39,15 @@ def test_broken_utf8_is_made_readable(spark):
     assert spark.sql("SELECT CAST(X'61FF' AS string) AS text").select(readable("text")).first()[0] == "a�"
 
 
-@pytest.mark.parametrize("fan_out", [1000, 4])
-def test_exchange_delivers_each_hash_whole_to_one_small_bucket(spark, fan_out):
-    exchange = Exchange(5000, np.int64, np.int64, bucket_entries=100, fan_out=fan_out)
+def test_exchange_is_one_shuffle_of_plain_arrays_however_many_entries(spark):
+    sent = Exchange(10**13, np.uint32, np.uint64).send(spark.range(1), lambda batches: [])
+    assert [kind for _, kind in sent.dtypes] == ["bigint", "array<int>", "array<bigint>"]
+    assert sent._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.mark.parametrize("bucket_entries", [100, 1])
+def test_exchange_delivers_each_hash_whole_to_one_small_bucket(spark, bucket_entries):
+    exchange = Exchange(5000, np.int64, np.int64, bucket_entries=bucket_entries)
 
     def emit(batches):
         for batch in batches:
