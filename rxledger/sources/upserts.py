@@ -1,7 +1,8 @@
-"""Changing a few rows of a published table by rewriting only the files that hold them.
+"""Changing a few rows of a published table by rewriting only the parts that hold them.
 
-The files are found by a scan of the key columns. Their other rows are copied without a shuffle, so
-what is shuffled follows the size of the change and not that of the table.
+A part is a month's folder, or a file if the table has no partitions. The parts are found by a scan of
+the key columns. Their other rows are copied without a shuffle, so what is shuffled follows the size of
+the change and not that of the table.
 """
 
 from __future__ import annotations
@@ -35,9 +36,12 @@ def rewrite(
 
     A few other rows may be handed to ``change`` along with them, and it must give those back unchanged.
     """
-    depth = 2 if table.state().month_column else 1
-    placed = table.read().selectExpr(*keys, f"substring_index(_metadata.file_path, '/', -{depth}) AS stored_in")
-    files = [file for (file,) in sift(placed, touched, keys).select("stored_in").distinct().collect()]
-    stored = table.read(files)
+    if column := table.state().month_column:
+        months = sift(table.read(), touched, keys).select(column).distinct().collect()
+        parts = table.month_folders([month for (month,) in months])
+    else:
+        placed = table.read().selectExpr(*keys, "substring_index(_metadata.file_path, '/', -1) AS stored_in")
+        parts = [file for (file,) in sift(placed, touched, keys).select("stored_in").distinct().collect()]
+    stored = table.read(parts)
     rows = sift(stored, touched, keys, "left_anti").unionByName(change(sift(stored, touched, keys)))
-    table.replace_files(rows, files, **notes)
+    table.replace_files(rows, parts, **notes)

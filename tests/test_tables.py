@@ -129,6 +129,20 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert sum(file.exists() for file in files) == 3
 
 
+def test_upsert_swaps_touched_months_as_whole_folders(spark, table):
+    dated = "IF(id % 3 = 0, NULL, make_date(2024, id % 3, 1)) AS m"
+    for first in (0, 3):
+        table.append(spark.range(first, first + 3).selectExpr("id", "1 AS load", dated), "m")
+    untouched = set(Path(table.path).glob("m=2024-02-01/*.parquet"))
+    changes = spark.range(6).where("id IN (0, 1, 4)").selectExpr("id", "2 AS load", dated)
+    with patch.object(Location, "move_to", autospec=True, side_effect=Location.move_to) as moves:
+        upsert(table, changes, ["id"], lambda both: newest(both, ["id"], "load"))
+    assert by_key(table.read(), "id", "load") == {0: 2, 1: 2, 2: 1, 3: 1, 4: 2, 5: 1}
+    assert ids(table.read()) == list(range(6))
+    assert not any(str(call.args[0]).endswith(".parquet") for call in moves.call_args_list)
+    assert untouched and all(file.exists() for file in untouched)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in materialise(spark.range(3)).inputFiles())
