@@ -24,6 +24,21 @@ def whole_money(amount: str) -> str:
     return f"CAST({amount} AS decimal(38,0))"
 
 
+def cent_parts(amount: str) -> tuple[str, str]:
+    """A ledger amount as two integers: its billions of cents, and the cents left over.
+
+    Spark keeps a sum of decimals as bytes that it decodes for every row, and adds integers in place.
+    One integer could overflow after ten amounts. These two hold the sum of any nine billion.
+    """
+    cents = f"bigint({amount} * 100)"
+    return f"{cents} div 1000000000", f"{cents} % 1000000000"
+
+
+def from_cent_parts(high: str, low: str) -> str:
+    """The amount that the sums of two :func:`cent_parts` stand for, in the type of a sum of ledger amounts."""
+    return f"CAST({high} * 10000000BD + {low} * 0.01BD AS decimal(28,2))"
+
+
 def exceeds(amount: str, base: str, fraction: Decimal | float, or_equals: bool = False) -> str:
     """Whether ``amount`` is more than ``fraction`` of ``base``, exactly.
 
@@ -45,8 +60,15 @@ def quotient(dividend: str, divisor: str, places: int) -> str:
 
 
 def percent(part: str, whole: str, places: int) -> str:
-    """``part`` as a percentage of ``whole``, rounded like :func:`quotient` and only then made a double."""
-    return f"double({quotient(part, whole, places + 2)} * 100)"
+    """``part`` as a percentage of ``whole``, rounded like :func:`quotient` and only then made a double.
+
+    A quotient of doubles is off by less than 1e-15 of itself, so it rounds as the true one does unless it
+    is about that close to a half. Only those rows, and huge quotients, pay for a division of decimals.
+    """
+    steps = f"try_divide(double({money(part)}) * {10 ** (places + 2)}, double({money(whole)}))"
+    is_doubtful = f"abs({steps} - rint({steps})) + abs({steps}) * 1e-14 >= 0.5D"
+    exact = f"double({quotient(part, whole, places + 2)} * 100)"
+    return f"IF({is_doubtful}, {exact}, bigint(rint({steps})) / {10**places}D)"
 
 
 def repeatable_sum(value: str) -> str:

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions.exact import cent_parts, from_cent_parts
 from rxledger.functions.frames import derive, project, quoted, stack, summarise
 
 # A sieve has at most 2^20 words of 64 bits, however many keys go into it.
@@ -20,9 +21,11 @@ ROWS_PER_PIECE = 256
 # Only the hottest keys are salted. Any further one holds under 1 / 128 of the rows, and is left to adaptive execution.
 SALTED_KEYS = 128
 REMEMBERED_SAMPLES = 512
+# Salting a summary shuffles all of it again, which pays only for a key that holds this much of an average task's rows.
+HOT_TASK_SHARE = 0.5
 
-# The hot keys by application and plan. They only balance a join, so an outdated sample changes no result.
-_samples: dict[tuple[str, int], dict[int, int]] = {}
+# The hot keys by application, plan and threshold. They only balance a join, so an outdated sample changes no result.
+_samples: dict[tuple[str, int, float], dict[int, int]] = {}
 
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -70,9 +73,8 @@ def lookup(
     this is a plain join, and a table that was just grouped by the keys is not shuffled again. Nor is anything
     salted if Spark will broadcast the table, as the rows then stay where they are.
     """
-    if _is_broadcast(table) or not (pieces := _pieces(rows if like is None else like, keys)):
-        return rows.join(table, list(keys), how)
-    return _scattered(rows, pieces, "salt").join(_repeated(table, pieces, "salt"), [*keys, "salt"], how).drop("salt")
+    pieces = None if _is_broadcast(table) else _pieces(rows if like is None else like, keys)
+    return _joined(rows, table, keys, how, pieces)
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,16 +100,45 @@ def attach_totals(
 ) -> DataFrame:
     """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
 
-    The totals grow with the ledgers, so they are never broadcast, however small their compressed files
+    Amounts are summed and shuffled as their :func:`cent_parts`, and become decimals again only as totals.
+    """
+    stacked, sums, totals = stack(entries), {}, {}
+    for name, kind in stacked.drop(*keys).dtypes:
+        if kind == "decimal(18,2)":
+            high, low = cent_parts(name)
+            sums |= {f"{name}_high": f"sum({high})", f"{name}_low": f"sum({low})"}
+            totals[name] = from_cent_parts(f"{name}_high", f"{name}_low")
+        else:
+            sums[name], totals[name] = f"sum({name})", name
+    summary = project(hashed_summary(stacked, keys, **sums), "key_hash", *keys, **totals)
+    return attach_summary(rows, summary, keys, like)
+
+
+def hashed_summary(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Named SQL aggregates per key and ``key_hash``, grouped so that :func:`attach_summary` need not shuffle them."""
+    return summarise(_hashed(rows, keys), ["key_hash", *keys], **measures)
+
+
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` in a :func:`hashed_summary` by the same keys, in the same order.
+
+    The summary grows with the ledgers, so it is never broadcast, however small their compressed files
     look. A hash leads the keys, so that sorting compares one integer and not ids that share a long prefix.
     """
+    pieces = _pieces(rows if like is None else like, keys, HOT_TASK_SHARE)
+    return _joined(_hashed(rows, keys), summary.hint("merge"), ["key_hash", *keys], "left", pieces).drop("key_hash")
 
-    def hashed(frame: DataFrame) -> DataFrame:
-        return derive(frame, key_hash=f"xxhash64({', '.join(keys)})")
 
-    led = ["key_hash", *keys]
-    totals = totals_by(led, hashed(stack(entries))).hint("merge")
-    return lookup(hashed(rows), totals, led, like=None if like is None else hashed(like)).drop("key_hash")
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return derive(rows, key_hash=f"xxhash64({', '.join(keys)})")
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, pieces: str | None) -> DataFrame:
+    if not pieces:
+        return rows.join(table, list(keys), how)
+    return _scattered(rows, pieces, "salt").join(_repeated(table, pieces, "salt"), [*keys, "salt"], how).drop("salt")
 
 
 def _is_broadcast(table: DataFrame) -> bool:
@@ -118,19 +149,24 @@ def _is_broadcast(table: DataFrame) -> bool:
     return plans.optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold()
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL for the number of tasks over which a row's key should be spread, or None if no key is hot."""
+def _pieces(rows: DataFrame, keys: Sequence[str], task_share: float = 0) -> str | None:
+    """SQL for the number of tasks over which a row's key should be spread, or None if no key is hot.
+
+    A key with less than ``task_share`` of an average task's rows is not hot, however many rows that is.
+    """
     spark, types = rows.sparkSession, dict(rows.dtypes)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hashed = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     hashes = project(rows, key_hash=hashed)
-    plan = spark.sparkContext.applicationId, hashes.semanticHash()
+    plan = spark.sparkContext.applicationId, hashes.semanticHash(), task_share / most
     if (hot := _samples.get(plan)) is None:
         sample = hashes.sample(1 / SAMPLE_ONE_IN, seed=0)
         sizes = summarise(sample, ["key_hash"], size=f"count(*) * {SAMPLE_ONE_IN}").where(f"size >= {HOT_KEY_ROWS}")
         if len(_samples) >= REMEMBERED_SAMPLES:
             _samples.clear()
-        hot = _samples[plan] = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS))
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS))
+        least = sample.count() * SAMPLE_ONE_IN * task_share / most if hot and task_share else 0
+        hot = _samples[plan] = {key_hash: size for key_hash, size in hot.items() if size >= least}
     entries = ", ".join(f"{key_hash}L, {min(size // ROWS_PER_PIECE, most)}" for key_hash, size in hot.items())
     return f"coalesce(try_element_at(map({entries}), {hashed}), 1)" if hot else None
 

@@ -15,7 +15,7 @@ from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import attach_totals, totals_by
 from rxledger.functions.periods import period_start
 from rxledger.functions.windows import over
-from rxledger.operators.market import CLASS_MARKET, class_totals, with_market_size
+from rxledger.operators.market import with_class_size
 from rxledger.operators.revenue import MONEY_COLUMNS, SALE_IDENTITY, brand_revenue
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import CELL, PAIR
@@ -131,7 +131,7 @@ def market_share_denominator(fact: DataFrame, market: DataFrame, like: DataFrame
     shares = ", ".join(SCENARIOS["market_share_denominator"].figures)
     spread = f"{money(f'greatest({shares})')} - {money(f'least({shares})')}"
     compared = derive(
-        with_market_size(fact, class_totals(market), CLASS_MARKET, like),
+        with_class_size(fact, market, like),
         branded_only_market_units="coalesce(branded_class_units, 0)",
         total_class_market_units="coalesce(total_class_units, 0)",
         s5_market_share_sub_class="market_share_pct_sub_class",

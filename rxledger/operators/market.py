@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import percent
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.functions.joins import lookup
+from rxledger.functions.joins import attach_summary, hashed_summary, lookup
 from rxledger.functions.periods import period_start
 from rxledger.operators.dimensions import with_brands
 
@@ -31,6 +31,7 @@ _SEGMENT = "'=' || sub_class"
 _SEGMENT_MARKET = (*CLASS_MARKET, "segment")
 _ALL_UNITS = "coalesce(sum(total_units), 0)"
 _BRANDED_UNITS = "coalesce(sum(IF(is_branded, total_units, 0)), 0)"
+_CLASS_UNITS = {"total_class_units": _ALL_UNITS, "branded_class_units": _BRANDED_UNITS}
 
 
 def sub_class_totals(market: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def sub_class_totals(market: DataFrame) -> DataFrame:
 
 def class_totals(market: DataFrame) -> DataFrame:
     """All units and branded units of each class, per country and month. Rows without a sub-class count too."""
-    sums = {"total_class_units": "sum(units[0])", "branded_class_units": "sum(units[1])"}
-    return summarise(_segment_totals(market), CLASS_MARKET, **sums)
+    return summarise(filled(market, *CLASS_MARKET), CLASS_MARKET, **_CLASS_UNITS)
 
 
 def _segment_totals(market: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _segment_totals(market: DataFrame) -> DataFrame:
     stay equal because the segment is never null and the two sums travel as one value.
     """
     known = derive(filled(market, *CLASS_MARKET), segment=f"concat_ws('', {_SEGMENT})")
-    return summarise(known, _SEGMENT_MARKET, units=f"array({_ALL_UNITS}, {_BRANDED_UNITS})")
+    return hashed_summary(known, _SEGMENT_MARKET, units=f"array({_ALL_UNITS}, {_BRANDED_UNITS})")
 
 
 def denominators(market: DataFrame) -> DataFrame:
@@ -66,8 +66,14 @@ def with_market_size(
     sales: DataFrame, totals: DataFrame, market_keys: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
     """Add the totals of the market that each sale was made in, null if the panel has no row for it."""
-    keys = ["sale_month" if key == "month" else key for key in market_keys]
-    return lookup(sales, totals.withColumnRenamed("month", "sale_month"), keys, like=like)
+    return lookup(sales, _by_sale_month(totals), _sale_keys(market_keys), like=like)
+
+
+def with_class_size(sales: DataFrame, market: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add the :func:`class_totals` of the market that each sale was made in, null if the panel has no row for it."""
+    sums = {"total_class_units": "sum(units[0])", "branded_class_units": "sum(units[1])"}
+    totals = hashed_summary(_segment_totals(market), CLASS_MARKET, **sums)
+    return attach_summary(sales, _by_sale_month(totals), _sale_keys(CLASS_MARKET), like)
 
 
 def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
 
     The panel is independent of the sales ledger, so a share can pass 100.
     """
-    sized = with_market_size(derive(sales, segment=_SEGMENT), _segment_totals(market), _SEGMENT_MARKET)
+    totals = _by_sale_month(_segment_totals(market))
+    sized = attach_summary(derive(sales, segment=_SEGMENT), totals, _sale_keys(_SEGMENT_MARKET))
     return derive(sized, **SHARE_COLUMNS).drop("segment", "units")
 
 
@@ -104,3 +111,11 @@ def portfolio_penetration(sales: DataFrame, brands: DataFrame, market: DataFrame
         market_units="market_units",
         penetration_pct=percent("coalesce(units, 0)", "market_units", 2),
     )
+
+
+def _by_sale_month(totals: DataFrame) -> DataFrame:
+    return totals.withColumnRenamed("month", "sale_month")
+
+
+def _sale_keys(market_keys: Sequence[str]) -> list[str]:
+    return ["sale_month" if key == "month" else key for key in market_keys]

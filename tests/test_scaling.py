@@ -8,8 +8,9 @@ import pytest
 
 from rxledger import Ledgers
 from rxledger.functions.frames import derive
-from rxledger.functions.joins import lookup, matching, pair_up, sift, without
+from rxledger.functions.joins import attach_totals, lookup, matching, pair_up, sift, without
 from rxledger.functions.windows import in_slices, rank_descending
+from rxledger.operators.divergence import all_scenarios
 from rxledger.operators.gl_changes import version_history
 from rxledger.operators.metrics import query_metrics
 from rxledger.operators.reports import in_reading_order, select_brands
@@ -83,6 +84,30 @@ def test_totals_are_shuffled_once_where_no_key_is_hot(cluster, small):
     assert plan_of(gross_to_net(Ledgers.in_folder(cluster, small))).count("Exchange hashpartitioning") == 2
 
 
+def test_key_that_is_small_beside_a_task_does_not_shuffle_the_totals_again(cluster):
+    rows = cluster.range(0, 1_000_000, 1, 4).selectExpr("IF(id % 250 = 0, NULL, id) AS key")
+    entries = cluster.range(1_000).selectExpr("id % 500 AS key", "id AS units")
+    assert plan_of(attach_totals(rows, ["key"], entries)).count("Exchange hashpartitioning") == 2
+
+
+def test_amounts_are_summed_as_integers_without_loss_or_overflow(cluster):
+    largest = "9999999999999999.99"
+    amounts = [[largest] * 30, [f"-{largest}"] * 30, [largest, "-0.01", None], ["10000000", "-9999999.99"], [None], []]
+    entries = cluster.createDataFrame(
+        [(key, amount) for key, some in enumerate(amounts) for amount in some], "id bigint, amount string"
+    ).selectExpr("id", "CAST(amount AS decimal(18,2)) AS amount")
+    rows = cluster.range(len(amounts))
+    totals = attach_totals(rows, ["id"], entries)
+    expected = rows.join(entries.groupBy("id").sum("amount").toDF("id", "amount"), "id", "left")
+    assert "sum(amount" not in plan_of(totals)
+    assert (totals.dtypes, dict(totals.collect())) == (expected.dtypes, dict(expected.collect()))
+
+
+def test_market_and_ledger_totals_are_sorted_by_a_hash_and_never_broadcast(spark, awkward):
+    plan = plan_of(all_scenarios(Ledgers.in_folder(spark, awkward)))
+    assert re.findall(r"SortMergeJoin \[(\w+)", plan) == ["key_hash"] * 4
+
+
 def test_sieve_loses_no_wanted_row_and_needs_no_shuffle_of_the_rest(cluster):
     rows, wanted = cluster.range(200_000), cluster.range(0, 200_000, 20).selectExpr("int(id) AS id")
     assert 10_000 <= sift(rows, wanted, ["id"]).count() < 10_100
