@@ -58,7 +58,9 @@ def _gap(base: str, other: str) -> str:
     return percent(f"abs({base} - {other})", base, 1)
 
 
-def with_arrivals(fact: DataFrame, receipts: DataFrame | None = None, returns: DataFrame | None = None) -> DataFrame:
+def with_arrivals(
+    fact: DataFrame, receipts: DataFrame | None = None, returns: DataFrame | None = None, like: DataFrame | None = None
+) -> DataFrame:
     """Add what arrived for each sale's brand and country in its month, whichever sale it was for.
 
     Receipts give ``chargeback_cash`` and returns give ``returns_on_return_month``. Every sale of a
@@ -70,7 +72,8 @@ def with_arrivals(fact: DataFrame, receipts: DataFrame | None = None, returns: D
     if returns is not None:
         arrivals["returns_on_return_month"] = project(returns, *PAIR, sale_month="return_month", amount="return_value")
     entries = [rows.withColumnRenamed("amount", column) for column, rows in arrivals.items()]
-    return derive(attach_totals(fact, CELL, *entries), **{column: money_or_zero(column) for column in arrivals})
+    arrived = attach_totals(fact, CELL, *entries, like=like)
+    return derive(arrived, **{column: money_or_zero(column) for column in arrivals})
 
 
 def rebate_netting(fact: DataFrame) -> DataFrame:
@@ -123,7 +126,9 @@ def returns_allocation(fact: DataFrame) -> DataFrame:
     )
 
 
-def market_share_denominator(fact: DataFrame, market: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def market_share_denominator(
+    fact: DataFrame, market: DataFrame, like: DataFrame | None = None, roll_up: bool = False
+) -> DataFrame:
     """Share of the sub-class, of the class's branded molecules, or of the whole class.
 
     The gap is the spread of the rounded shares in percentage points, 0 if there is no share at all.
@@ -131,7 +136,7 @@ def market_share_denominator(fact: DataFrame, market: DataFrame, like: DataFrame
     shares = ", ".join(SCENARIOS["market_share_denominator"].figures)
     spread = f"{money(f'greatest({shares})')} - {money(f'least({shares})')}"
     compared = derive(
-        with_class_size(fact, market, like),
+        with_class_size(fact, market, like, roll_up),
         branded_only_market_units="coalesce(branded_class_units, 0)",
         total_class_market_units="coalesce(total_class_units, 0)",
         s5_market_share_sub_class="market_share_pct_sub_class",
@@ -143,13 +148,22 @@ def market_share_denominator(fact: DataFrame, market: DataFrame, like: DataFrame
     return compared.drop("branded_class_units", "total_class_units")
 
 
-def divergence_report(fact: DataFrame, receipts: DataFrame, returns: DataFrame, market: DataFrame) -> DataFrame:
+def join_keys(ledgers: Ledgers) -> DataFrame:
+    """Each sale's cell and class, in which hot keys can be found without computing the fact."""
+    return brand_revenue(ledgers, [*CELL, "therapeutic_class"])
+
+
+def divergence_report(
+    fact: DataFrame, receipts: DataFrame, returns: DataFrame, market: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """All five scenarios side by side for every sale, with their ingredients and the governed figures.
 
-    The fact already holds everything that is keyed by sale, which leaves two joins.
+    The fact already holds everything that is keyed by sale, which leaves two joins. Unless it is stored,
+    pass its :func:`join_keys` as ``keys``, or each join computes it once more just to look for hot keys.
     """
+    like = fact if keys is None else keys
     compared = (
-        market_share_denominator(with_arrivals(fact, receipts, returns), market, like=fact)
+        market_share_denominator(with_arrivals(fact, receipts, returns, like), market, like, roll_up=keys is not None)
         .transform(rebate_netting)
         .transform(chargeback_timing)
         .transform(sellthrough_vs_shipin)
@@ -186,7 +200,8 @@ def divergence_report(fact: DataFrame, receipts: DataFrame, returns: DataFrame,
 
 def all_scenarios(ledgers: Ledgers) -> DataFrame:
     """The :func:`divergence_report` straight from the ledgers."""
-    return divergence_report(brand_revenue(ledgers), ledgers.receipts, ledgers.returns, ledgers.market)
+    fact = brand_revenue(ledgers)
+    return divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market, join_keys(ledgers))
 
 
 def one_scenario(ledgers: Ledgers, scenario: str, *fact_columns: str) -> DataFrame:
@@ -199,14 +214,14 @@ def one_scenario(ledgers: Ledgers, scenario: str, *fact_columns: str) -> DataFra
         case "rebate_netting":
             return rebate_netting(fact(*MONEY_COLUMNS))
         case "chargeback_timing":
-            return chargeback_timing(with_arrivals(fact(*MONEY_COLUMNS), receipts=ledgers.receipts))
+            return chargeback_timing(with_arrivals(fact(*MONEY_COLUMNS), receipts=ledgers.receipts, like=ledgers.sales))
         case "sellthrough_vs_shipin":
             return sellthrough_vs_shipin(fact("units_sold", "units_sellthrough"))
         case "returns_allocation":
-            return returns_allocation(with_arrivals(fact(*MONEY_COLUMNS), returns=ledgers.returns))
+            return returns_allocation(with_arrivals(fact(*MONEY_COLUMNS), returns=ledgers.returns, like=ledgers.sales))
         case _:
             shares = fact("therapeutic_class", "units_sold", "market_share_pct_sub_class")
-            return market_share_denominator(shares, ledgers.market)
+            return market_share_denominator(shares, ledgers.market, join_keys(ledgers), roll_up=True)
 
 
 def rebate_timing(fact: DataFrame, govt_rebates: DataFrame, commercial_rebates: DataFrame) -> DataFrame:

@@ -69,10 +69,18 @@ def with_market_size(
     return lookup(sales, _by_sale_month(totals), _sale_keys(market_keys), like=like)
 
 
-def with_class_size(sales: DataFrame, market: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add the :func:`class_totals` of the market that each sale was made in, null if the panel has no row for it."""
-    sums = {"total_class_units": "sum(units[0])", "branded_class_units": "sum(units[1])"}
-    totals = hashed_summary(_segment_totals(market), CLASS_MARKET, **sums)
+def with_class_size(
+    sales: DataFrame, market: DataFrame, like: DataFrame | None = None, roll_up: bool = False
+) -> DataFrame:
+    """Add the :func:`class_totals` of the market that each sale was made in, null if the panel has no row for it.
+
+    A job that runs :func:`with_market_share` too can ``roll_up`` its totals instead of scanning the panel again.
+    """
+    if roll_up:
+        sums = {"total_class_units": "sum(units[0])", "branded_class_units": "sum(units[1])"}
+        totals = hashed_summary(_segment_totals(market), CLASS_MARKET, **sums)
+    else:
+        totals = hashed_summary(filled(market, *CLASS_MARKET), CLASS_MARKET, **_CLASS_UNITS)
     return attach_summary(sales, _by_sale_month(totals), _sale_keys(CLASS_MARKET), like)
 
 

@@ -7,10 +7,11 @@ import re
 import pytest
 
 from rxledger import Ledgers
+from rxledger.functions import joins
 from rxledger.functions.frames import derive
 from rxledger.functions.joins import attach_totals, lookup, matching, pair_up, sift, without
 from rxledger.functions.windows import in_slices, rank_descending
-from rxledger.operators.divergence import all_scenarios
+from rxledger.operators.divergence import SCENARIOS, all_scenarios
 from rxledger.operators.gl_changes import version_history
 from rxledger.operators.metrics import query_metrics
 from rxledger.operators.reports import in_reading_order, select_brands
@@ -33,6 +34,19 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture
+def sampled(monkeypatch):
+    """The tables that are read in the search for hot keys."""
+    tables, pieces = set(), joins._pieces
+
+    def noting(rows, *others):
+        tables.update(tables_read(rows))
+        return pieces(rows, *others)
+
+    monkeypatch.setattr(joins, "_pieces", noting)
+    return tables
+
+
 def tables_read(result):
     return {file.rsplit("/", 1)[1].removesuffix(".parquet") for file in result.inputFiles()}
 
@@ -121,6 +135,12 @@ def test_market_is_scanned_once_for_both_of_its_levels(cluster, small):
     assert len(re.findall(r"FileScan parquet \[[^\]]*total_units", plan_of(headlines))) == 1
 
 
+@pytest.mark.parametrize("scenario", [None, *SCENARIOS])
+def test_headlines_find_hot_keys_without_computing_the_fact(cluster, awkward, sampled, scenario):
+    dashboard.divergence_kpis(cluster, awkward, scenario)
+    assert sampled - {"brand_lookup"} == {"raw_sales"}
+
+
 def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
     plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
