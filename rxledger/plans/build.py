@@ -52,7 +52,7 @@ def publish(warehouse: Warehouse, model: str, rows: DataFrame, **notes: Any) ->
 
 def fact_rows(ledgers: Ledgers, warehouse: Warehouse, where: str | None = None) -> DataFrame:
     """The governed fact for this warehouse, which includes any further rebates that it has taken in."""
-    return with_recorded_rebates(brand_revenue(ledgers, where=where), warehouse)
+    return with_recorded_rebates(brand_revenue(ledgers, where=where), warehouse, like=ledgers.sales)
 
 
 def governed_fact(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:

@@ -65,7 +65,7 @@ def ledger_notes(warehouse: Warehouse) -> dict[str, list[str]]:
     return _ledger(warehouse).state().notes
 
 
-def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse, like: DataFrame | None = None) -> DataFrame:
     """Bring fact rows in line with the ledger. Doing so twice changes nothing more.
 
     Each type has a column for what the ledger has delivered, and only the change in that column is
@@ -85,7 +85,7 @@ def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     built_in = [kind for kind in types if kind in BUILT_IN_TYPES]
     entries = project(ledger.read(), "sale_id", **{f"new_{name}": sql for name, sql in amounts.items()})
     restated = derive(
-        attach_totals(fact, ["sale_id"], entries),
+        attach_totals(fact, ["sale_id"], entries, like=like),
         total_deductions=" + ".join(["total_deductions", *map(change, types)]),
         **{f"{kind}_rebate_amount": f"{kind}_rebate_amount + {change(kind)}" for kind in built_in},
         **{name: money_or_zero(f"new_{name}") for name in amounts},

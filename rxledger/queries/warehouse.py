@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.frames import stack
 from rxledger.operators import dimensions
-from rxledger.operators.divergence import divergence_report
+from rxledger.operators.divergence import divergence_report, join_keys
 from rxledger.operators.reports import governed_report, in_reading_order
 from rxledger.plans import daily, general_ledger, migration
-from rxledger.plans.build import FACT, build, fact_rows, governed_fact, publish
+from rxledger.plans.build import FACT, build, fact_rows, governed_fact, model_table, publish
 from rxledger.plans.catalog import contents, publish_dictionary
 from rxledger.plans.sales_intake import load_sales
 from rxledger.queries import inputs
@@ -88,7 +88,9 @@ def rpt_governed_revenue(spark: SparkSession, source: str, target: str | None =
 def rpt_metric_divergence(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish every sale's figures under the competing definitions, with the gap in each of five scenarios."""
     ledgers, warehouse = Ledgers.in_folder(spark, source), Warehouse(spark, target)
-    report = divergence_report(governed_fact(ledgers, warehouse), ledgers.receipts, ledgers.returns, ledgers.market)
+    fact = governed_fact(ledgers, warehouse)
+    keys = None if model_table(warehouse, FACT).exists() else join_keys(ledgers)
+    report = divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market, keys)
     return publish(warehouse, "rpt_metric_divergence", report)
 
 

@@ -16,9 +16,11 @@ from rxledger.operators.gl_changes import version_history
 from rxledger.operators.metrics import query_metrics
 from rxledger.operators.reports import in_reading_order, select_brands
 from rxledger.operators.revenue import brand_revenue, gross_to_net
-from rxledger.plans.build import FACT, publish
+from rxledger.plans.build import FACT, fact_rows, publish
+from rxledger.plans.rebate_types import record_rebates
 from rxledger.queries import dashboard, divergence, metrics
 from rxledger.queries.sql import statements
+from rxledger.queries.warehouse import rpt_metric_divergence
 from rxledger.sources.gl_records import parse_changes, valid_changes
 from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import change, write_tables
@@ -141,6 +143,21 @@ def test_headlines_find_hot_keys_without_computing_the_fact(cluster, awkward, sa
     assert sampled - {"brand_lookup"} == {"raw_sales"}
 
 
+@pytest.mark.parametrize(
+    "query", [divergence.approx_divergence_quantiles, divergence.top_divergent_sales, rpt_metric_divergence]
+)
+def test_reports_of_all_gaps_find_hot_keys_without_computing_the_fact(spark, awkward, sampled, query):
+    query(spark, awkward)
+    assert sampled == {"raw_sales", "brand_lookup"}
+
+
+def test_recorded_rebates_find_hot_keys_without_computing_the_fact(spark, awkward, warehouse, sampled):
+    ledgers = Ledgers.in_folder(spark, awkward)
+    record_rebates(warehouse, "first", ledgers.typed_rebates.where("rebate_type = 'copay'"), ["copay"])
+    assert "copay_rebate_amount" in fact_rows(ledgers, warehouse).columns
+    assert sampled == {"raw_sales", "brand_lookup"}
+
+
 def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
     plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
