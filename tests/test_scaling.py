@@ -158,6 +158,12 @@ def test_recorded_rebates_find_hot_keys_without_computing_the_fact(spark, awkwar
     assert sampled == {"raw_sales", "brand_lookup"}
 
 
+def test_yearly_gaps_compute_the_fact_once_and_leave_the_market_out(cluster, awkward, sampled):
+    yearly = divergence.divergence_by_year(cluster, awkward)
+    assert sampled == {"raw_sales", "brand_lookup"}
+    assert "raw_market_units" not in tables_read(yearly)
+
+
 def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
     plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
