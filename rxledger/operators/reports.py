@@ -214,7 +214,10 @@ def brand_summary(report: DataFrame, names: Selection = None) -> DataFrame:
     """
 
     def mean(column: str) -> str:
-        return f"double({quotient(f'sum(rint({column} * 100))', f'count({column}) * 100', 1)})"
+        # Summed as doubles, huge percentages would give a total that depends on the order of the rows.
+        hundredths = f"rint({column} * 100)"
+        total = f"sum(coalesce(try_cast({hundredths} AS bigint), {money(hundredths)}))"
+        return f"double({quotient(total, f'count({column}) * 100', 1)})"
 
     summary = summarise(
         select_brands(report, names),
