@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ ROWS_PER_PIECE = 256
 # Only the hottest keys are salted. Any further one holds under 1 / 128 of the rows, and is left to adaptive execution.
 SALTED_KEYS = 128
 REMEMBERED_SAMPLES = 512
-# Salting a summary shuffles all of it again, which pays only for a key that holds this much of an average task's rows.
+# Summing hot keys apart takes a second scan, which pays only for a key that holds this much of an average task's rows.
 HOT_TASK_SHARE = 0.5
 
 # The hot keys by application, plan and threshold. They only balance a join, so an outdated sample changes no result.
@@ -96,7 +96,11 @@ def totals_by(keys: Sequence[str], *entries: DataFrame) -> DataFrame:
 
 
 def attach_totals(
-    rows: DataFrame, keys: Sequence[str], *entries: DataFrame, like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *entries: DataFrame,
+    like: DataFrame | None = None,
+    spread_by: Collection[str] | None = None,
 ) -> DataFrame:
     """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
 
@@ -111,7 +115,7 @@ def attach_totals(
         else:
             sums[name], totals[name] = f"sum({name})", name
     summary = project(hashed_summary(stacked, keys, **sums), "key_hash", *keys, **totals)
-    return attach_summary(rows, summary, keys, like)
+    return attach_summary(rows, summary, keys, like, spread_by)
 
 
 def hashed_summary(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -120,15 +124,36 @@ def hashed_summary(rows: DataFrame, keys: Sequence[str], /, **measures: str) ->
 
 
 def attach_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame | None = None,
+    spread_by: Collection[str] | None = None,
 ) -> DataFrame:
     """A :func:`lookup` in a :func:`hashed_summary` by the same keys, in the same order.
 
     The summary grows with the ledgers, so it is never broadcast, however small their compressed files
     look. A hash leads the keys, so that sorting compares one integer and not ids that share a long prefix.
+
+    The summary stays where it was grouped even if keys are hot. Their rows are salted over many tasks, and
+    get their totals from a broadcast of those few keys alone. The salt is drawn from all columns, or from those
+    among ``spread_by``. Name some if ``rows`` has costly ones, or Spark computes them even where nothing reads them.
     """
     pieces = _pieces(rows if like is None else like, keys, HOT_TASK_SHARE)
-    return _joined(_hashed(rows, keys), summary.hint("merge"), ["key_hash", *keys], "left", pieces).drop("key_hash")
+    if not pieces:
+        return _hashed(rows, keys).join(summary.hint("merge"), ["key_hash", *keys], "left").drop("key_hash")
+
+    drawn_from = [quoted(column) for column in rows.columns if spread_by is None or column in spread_by]
+    salted = derive(_scattered(_hashed(rows, keys), pieces, "salt", drawn_from), salted_hash="key_hash ^ salt")
+    spares = {name: f"{name}_if_hot" for name in summary.drop("key_hash", *keys).columns}
+    joined = (
+        salted.drop("key_hash", "salt")
+        .join(summary.withColumnRenamed("key_hash", "salted_hash").hint("merge"), ["salted_hash", *keys], "left")
+        .transform(_hashed, keys)
+        .join(F.broadcast(summary.where(f"{pieces} > 1").withColumnsRenamed(spares)), ["key_hash", *keys], "left")
+    )
+    totals = {name: f"coalesce({name}, {spare})" for name, spare in spares.items()}
+    return derive(joined, **totals).drop("key_hash", "salted_hash", *spares.values())
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -160,20 +185,21 @@ def _pieces(rows: DataFrame, keys: Sequence[str], task_share: float = 0) -> str
     hashes = project(rows, key_hash=hashed)
     plan = spark.sparkContext.applicationId, hashes.semanticHash(), task_share / most
     if (hot := _samples.get(plan)) is None:
-        sample = hashes.sample(1 / SAMPLE_ONE_IN, seed=0)
-        sizes = summarise(sample, ["key_hash"], size=f"count(*) * {SAMPLE_ONE_IN}").where(f"size >= {HOT_KEY_ROWS}")
+        # The roll-up counts all rows too, under a null hash, so that they are computed only once.
+        counts = hashes.sample(1 / SAMPLE_ONE_IN, seed=0).rollup("key_hash").count()
+        sizes = project(counts, "key_hash", size=f"count * {SAMPLE_ONE_IN}").where(f"size >= {HOT_KEY_ROWS}")
         if len(_samples) >= REMEMBERED_SAMPLES:
             _samples.clear()
-        hot = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS))
-        least = sample.count() * SAMPLE_ONE_IN * task_share / most if hot and task_share else 0
+        hot = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS + 1))
+        least = hot.pop(None, 0) * task_share / most
         hot = _samples[plan] = {key_hash: size for key_hash, size in hot.items() if size >= least}
     entries = ", ".join(f"{key_hash}L, {min(size // ROWS_PER_PIECE, most)}" for key_hash, size in hot.items())
     return f"coalesce(try_element_at(map({entries}), {hashed}), 1)" if hot else None
 
 
-def _scattered(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
+def _scattered(rows: DataFrame, pieces: str, salt: str, drawn_from: Sequence[str] = ("*",)) -> DataFrame:
     """A salt does not depend on the order of the rows, so a task that is run again deals them out alike."""
-    return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {pieces}) AS {salt}")
+    return rows.selectExpr("*", f"pmod(hash({', '.join(['spark_partition_id()', *drawn_from])}), {pieces}) AS {salt}")
 
 
 def _repeated(rows: DataFrame, pieces: str, salt: str) -> DataFrame:

@@ -18,7 +18,7 @@ from rxledger.functions.windows import over
 from rxledger.operators.market import with_class_size
 from rxledger.operators.revenue import MONEY_COLUMNS, SALE_IDENTITY, brand_revenue
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import CELL, PAIR
+from rxledger.sources.schemas import CELL, PAIR, SALE_TRAITS
 
 
 class Scenario(NamedTuple):
@@ -72,7 +72,7 @@ def with_arrivals(
     if returns is not None:
         arrivals["returns_on_return_month"] = project(returns, *PAIR, sale_month="return_month", amount="return_value")
     entries = [rows.withColumnRenamed("amount", column) for column, rows in arrivals.items()]
-    arrived = attach_totals(fact, CELL, *entries, like=like)
+    arrived = attach_totals(fact, CELL, *entries, like=like, spread_by=SALE_TRAITS)
     return derive(arrived, **{column: money_or_zero(column) for column in arrivals})
 
 

@@ -15,6 +15,7 @@ from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import attach_summary, hashed_summary, lookup
 from rxledger.functions.periods import period_start
 from rxledger.operators.dimensions import with_brands
+from rxledger.sources.schemas import SALE_TRAITS
 
 SUB_CLASS_MARKET = ("therapeutic_class", "sub_class", "country_id", "month")
 CLASS_MARKET = ("therapeutic_class", "country_id", "month")
@@ -81,7 +82,7 @@ def with_class_size(
         totals = hashed_summary(_segment_totals(market), CLASS_MARKET, **sums)
     else:
         totals = hashed_summary(filled(market, *CLASS_MARKET), CLASS_MARKET, **_CLASS_UNITS)
-    return attach_summary(sales, _by_sale_month(totals), _sale_keys(CLASS_MARKET), like)
+    return attach_summary(sales, _by_sale_month(totals), _sale_keys(CLASS_MARKET), like, spread_by=SALE_TRAITS)
 
 
 def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
     The panel is independent of the sales ledger, so a share can pass 100.
     """
     totals = _by_sale_month(_segment_totals(market))
-    sized = attach_summary(derive(sales, segment=_SEGMENT), totals, _sale_keys(_SEGMENT_MARKET))
+    sized = attach_summary(derive(sales, segment=_SEGMENT), totals, _sale_keys(_SEGMENT_MARKET), spread_by=SALE_TRAITS)
     return derive(sized, **SHARE_COLUMNS).drop("segment", "units")
 
 

@@ -20,7 +20,7 @@ from rxledger.functions.joins import attach_totals, lookup, sift
 from rxledger.operators.dimensions import BRAND_COLUMNS, brand_attributes
 from rxledger.operators.market import SHARE_COLUMNS, with_market_share
 from rxledger.sources.ledgers import Ledgers
-from rxledger.sources.schemas import CELL, ENTRY_COLUMNS
+from rxledger.sources.schemas import CELL, ENTRY_COLUMNS, SALE_TRAITS
 
 
 class Deduction(NamedTuple):
@@ -97,7 +97,7 @@ def brand_revenue(
         steps += [_SOLD_ON]
     if entries:
         entries = entries if where is None else [sift(stack(entries), sales, ["sale_id"])]
-        fact = attach_totals(fact, ["sale_id"], *entries, like=ledgers.sales)
+        fact = attach_totals(fact, ["sale_id"], *entries, like=ledgers.sales, spread_by=SALE_TRAITS)
     for step in steps:
         fact = derive(fact, **step)
     return fact.selectExpr(*wanted)

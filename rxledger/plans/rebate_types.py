@@ -18,7 +18,7 @@ from rxledger.functions.exact import money_or_zero
 from rxledger.functions.frames import derive, project, text_literal
 from rxledger.functions.joins import attach_totals
 from rxledger.operators.revenue import NET_MARGIN, NET_REVENUE
-from rxledger.sources.schemas import MONEY, require_columns
+from rxledger.sources.schemas import MONEY, SALE_TRAITS, require_columns
 from rxledger.sources.tables import Table, Warehouse
 
 # What every delivery must have. It may add ``payer_category`` or any other column.
@@ -85,7 +85,7 @@ def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse, like: DataFrame
     built_in = [kind for kind in types if kind in BUILT_IN_TYPES]
     entries = project(ledger.read(), "sale_id", **{f"new_{name}": sql for name, sql in amounts.items()})
     restated = derive(
-        attach_totals(fact, ["sale_id"], entries, like=like),
+        attach_totals(fact, ["sale_id"], entries, like=like, spread_by=SALE_TRAITS),
         total_deductions=" + ".join(["total_deductions", *map(change, types)]),
         **{f"{kind}_rebate_amount": f"{kind}_rebate_amount + {change(kind)}" for kind in built_in},
         **{name: money_or_zero(f"new_{name}") for name in amounts},

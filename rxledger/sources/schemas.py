@@ -11,6 +11,8 @@ RATE = "decimal(5,4)"
 # A brand in one country, and one month of that: the grain at which revenue is reported and booked.
 PAIR = ("brand_id", "country_id")
 CELL = (*PAIR, "sale_month")
+# The columns of the fact that tell sales with the same key apart, and take no join to compute.
+SALE_TRAITS = ("sale_id", *CELL, "units_sold", "gross_revenue")
 
 _SALE_KEYS = {"sale_id": "string", "brand_id": "string", "country_id": "string"}
 

@@ -23,7 +23,7 @@ from rxledger.queries.sql import statements
 from rxledger.queries.warehouse import rpt_metric_divergence
 from rxledger.sources.gl_records import parse_changes, valid_changes
 from tests.comparing import assert_matches_sql, plan_of
-from tests.samples import change, write_tables
+from tests.samples import awkward_tables, change, month, write_tables
 
 
 @pytest.fixture
@@ -49,6 +49,18 @@ def sampled(monkeypatch):
     return tables
 
 
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """Made-up ledgers in which one sale id, the null id, one cell and its markets are all hot."""
+    tables = awkward_tables(seed=1)
+    hot = {"brand_id": "A", "country_id": "XA", "sale_month": month(1)}
+    tables["raw_sales"] += [
+        hot | {"sale_id": sale_id, "paid_units_shipped": number, "gross_revenue": number}
+        for number, sale_id in enumerate(["S1", None] * 3_000)
+    ]
+    return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
+
+
 def tables_read(result):
     return {file.rsplit("/", 1)[1].removesuffix(".parquet") for file in result.inputFiles()}
 
@@ -106,6 +118,30 @@ def test_key_that_is_small_beside_a_task_does_not_shuffle_the_totals_again(clust
     assert plan_of(attach_totals(rows, ["key"], entries)).count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("hot", ["7", "-7", "NULL"])
+def test_hot_key_is_spread_without_shuffling_the_totals_again(cluster, hot):
+    rows = cluster.range(0, 60_000, 1, 1).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", "id")
+    entries = cluster.range(60_000).selectExpr("id % 30000 AS key", "id AS units")
+    totals = attach_totals(rows, ["key"], entries)
+    expected = rows.join(entries.groupBy("key").sum("units").toDF("key", "units"), "key", "left")
+    assert totals.toArrow().sort_by("id") == expected.toArrow().sort_by("id")
+    assert largest_share(totals.where("units IS NULL OR units >= 0")) < 0.15
+    assert len(re.findall(r"Exchange hashpartitioning\(.*salt", plan_of(totals))) == 1
+
+
+def test_search_for_hot_keys_computes_the_rows_once(cluster):
+    computed = cluster.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = cluster.range(10_000).selectExpr("id % 2 AS key").mapInArrow(counting, "key bigint")
+    attach_totals(rows, ["key"], cluster.range(2).selectExpr("id AS key", "id AS units"))
+    assert computed.value == 10_000
+
+
 def test_amounts_are_summed_as_integers_without_loss_or_overflow(cluster):
     largest = "9999999999999999.99"
     amounts = [[largest] * 30, [f"-{largest}"] * 30, [largest, "-0.01", None], ["10000000", "-9999999.99"], [None], []]
@@ -164,6 +200,19 @@ def test_yearly_gaps_compute_the_fact_once_and_leave_the_market_out(cluster, awk
     assert "raw_market_units" not in tables_read(yearly)
 
 
+def test_hot_keys_bring_no_unused_figure_into_the_yearly_gaps(cluster, lopsided):
+    yearly = divergence.divergence_by_year(cluster, lopsided)
+    assert_matches_sql(yearly, statements()["divergence_by_year"], lopsided)
+    assert ["salt" in keys for keys in re.findall(r"SortMergeJoin\S* (\[.*?\])", plan_of(yearly))] == [True] * 3
+    assert "raw_market_units" not in tables_read(yearly)
+    assert "return_units" not in plan_of(yearly, "formatted")
+
+
+def test_sales_with_hot_keys_get_all_their_totals(cluster, lopsided):
+    report = all_scenarios(Ledgers.in_folder(cluster, lopsided))
+    assert_matches_sql(report, statements()["rpt_metric_divergence"], lopsided)
+
+
 def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
     plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
