@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.frames import derive, filled, project, quoted, stack, summarise
+from rxledger.functions.frames import derive, filled, project, quoted, stack, summarise, text_literal
 from rxledger.functions.joins import lookup
 from rxledger.operators.reconciliation import TOLERANCE, find_breaks
 from rxledger.operators.revenue import FACT, SALE_IDENTITY
@@ -21,6 +21,8 @@ REQUIRED_IN_SALES = (*SALE_IDENTITY, "paid_units_shipped", "gross_revenue")
 # The table that lists the accepted values of each id.
 LOOKUPS = {"brand_id": "brand_lookup", "country_id": "country_lookup"}
 KINDS = ("unique", "not_null", "accepted_values", "gl_reconciliation")
+# The kinds that need to know only how often each value of their column occurs.
+VALUE_KINDS = ("unique", "accepted_values")
 
 
 class Check(NamedTuple):
@@ -40,9 +42,28 @@ FACT_CHECKS = (
 )
 
 
-def repeated_values(table: DataFrame, column: str) -> DataFrame:
+def tally_texts(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Count the values of all checked text columns in one pass: ``column_name, value, n_records``.
+
+    A column that only has to be unique keeps just its repeated values.
+    """
+    columns = list(dict.fromkeys(check.column for check in checks))
+    # Ids are nearly all distinct, and a short prefix takes less memory per id than a second grouping column.
+    prefixes = {column: f"'{place}:'" for place, column in enumerate(columns)}
+    texts = ", ".join(f"{prefix} || {quoted(column)}" for column, prefix in prefixes.items())
+    counts = _value_counts(project(table, text=f"explode(array({texts}))"), "text")
+    looked_up = [f"startswith(text, {prefixes[check.column]})" for check in checks if check.kind == "accepted_values"]
+    return project(
+        counts.where(" OR ".join(["n_records > 1", *looked_up])),
+        column_name=f"array({', '.join(map(text_literal, columns))})[int(substring_index(text, ':', 1))]",
+        value="substring(text, instr(text, ':') + 1)",
+        n_records="n_records",
+    )
+
+
+def repeated_values(table: DataFrame, column: str, tallied: bool = False) -> DataFrame:
     """The values that occur on more than one row, with their ``n_records``. Nulls are not values."""
-    return _value_counts(table, column).where("n_records > 1")
+    return (table if tallied else _value_counts(table, column)).where("n_records > 1")
 
 
 def missing_values(table: DataFrame, columns: Sequence[str], shown: Sequence[str]) -> DataFrame:
@@ -53,31 +74,38 @@ def missing_values(table: DataFrame, columns: Sequence[str], shown: Sequence[str
     return filled(incomplete.select(F.explode(gaps).alias("column_name"), *shown), "column_name")
 
 
-def unaccepted_values(table: DataFrame, column: str, accepted: DataFrame | Collection[object]) -> DataFrame:
+def unaccepted_values(
+    table: DataFrame, column: str, accepted: DataFrame | Collection[object], tallied: bool = False
+) -> DataFrame:
     """The values outside an accepted list, or absent from the same column of a lookup table. Null passes."""
-    values = _value_counts(table, column)
+    values = table if tallied else _value_counts(table, column)
+    labels = [name for name in table.columns if name not in (column, "n_records")] if tallied else []
     if isinstance(accepted, DataFrame):
         values = values.join(accepted, column, "left_anti")
     else:
         values = values.where(~F.col(column).isin([value for value in accepted if value is not None]))
     return values.select(
-        F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value_field"), "n_records"
+        *labels, F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value_field"), "n_records"
     )
 
 
 def failures_of(
-    check: Check, table: DataFrame, references: Ledgers, tolerance: Decimal | float = TOLERANCE
+    check: Check, table: DataFrame, references: Ledgers, tolerance: Decimal | float = TOLERANCE, tallied: bool = False
 ) -> DataFrame:
-    """The values or rows of ``table`` that fail a check. Lookups and the general ledger come from ``references``."""
-    _require_runnable(check, table)
+    """The values or rows of ``table`` that fail a check. Lookups and the general ledger come from ``references``.
+
+    For the :data:`VALUE_KINDS` the table may be ``tallied`` already: it then holds the column's values with
+    their ``n_records``, and any other column is a label that the failures keep.
+    """
+    require_runnable(check, table)
     match check.kind:
         case "unique":
-            return repeated_values(table, check.column)
+            return repeated_values(table, check.column, tallied)
         case "not_null":
             return table.where(f"{quoted(check.column)} IS NULL")
         case "accepted_values":
             accepted = references[check.accepted] if isinstance(check.accepted, str) else check.accepted
-            return unaccepted_values(table, check.column, accepted)
+            return unaccepted_values(table, check.column, accepted, tallied)
         case _:
             return find_breaks(table, references.gl, tolerance)
 
@@ -125,7 +153,8 @@ def screen_sales(sales: DataFrame, brands: DataFrame, countries: DataFrame) -> D
     )
 
 
-def _require_runnable(check: Check, table: DataFrame) -> None:
+def require_runnable(check: Check, table: DataFrame) -> None:
+    """Raise unless the check is of a known kind and fits the table's columns. No row is read."""
     if check.kind not in KINDS:
         raise ValueError(f"Unknown test kind {check.kind!r}; choose from {', '.join(KINDS)}")
     if check.column not in table.columns:

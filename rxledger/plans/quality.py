@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
-from rxledger.functions.frames import derive, project, stack, summarise, text_literal
-from rxledger.operators.checks import FACT_CHECKS, LOOKUPS, Check, failures_of
+from rxledger.functions.frames import derive, project, quoted, stack, summarise, text_literal
+from rxledger.functions.scratch import materialise
+from rxledger.operators.checks import (
+    FACT_CHECKS,
+    LOOKUPS,
+    VALUE_KINDS,
+    Check,
+    failures_of,
+    missing_values,
+    require_runnable,
+    tally_texts,
+)
 from rxledger.operators.staging import STAGING_VIEWS
 from rxledger.plans.build import GL_SEED, source_ledgers
 from rxledger.plans.catalog import published
@@ -25,6 +36,8 @@ WAREHOUSE_CHECKS = (
 )
 _NAME = ("model", "test_kind", "column_name")
 
+RowsOf = Callable[[str], DataFrame]
+
 
 def run_checks(warehouse: Warehouse, checks: Iterable[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """Run every check, whichever fail, and give each one's ``failures``, ``failing_rows`` and whether it ``passed``.
@@ -38,15 +51,64 @@ def run_checks(warehouse: Warehouse, checks: Iterable[Check] = WAREHOUSE_CHECKS)
         raise ValueError("Declare at least one check, and each only once")
     rows_of = cache(partial(published, warehouse))
     references = source_ledgers(warehouse).replacing(finance_gl=rows_of(GL_SEED))
+    for check in checks:
+        require_runnable(check, rows_of(check.model))
 
-    def evidence(check: Check, name: list[str]) -> DataFrame:
-        failing = failures_of(check, rows_of(check.model), references)
-        records = "n_records" if check.kind in ("unique", "accepted_values") else "1L"
-        failure = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-        return project(failing, **dict(zip(_NAME, name)), failure=failure, n_records=records)
-
-    stored = warehouse.table("audit", "check_failures").replace(stack(map(evidence, checks, names)))
+    stored = warehouse.table("audit", "check_failures").replace(stack(_failures(checks, rows_of, references)))
     counted = summarise(stored, _NAME, failures="count(*)", failing_rows="sum(n_records)")
     listed = ", ".join(f"({', '.join(name)})" for name in names)
     declared = warehouse.spark.sql(f"VALUES {listed} AS declared ({', '.join(_NAME)})")
     return derive(declared.join(counted, list(_NAME), "left").fillna(0), passed="failures = 0")
+
+
+def _failures(checks: Sequence[Check], rows_of: RowsOf, references: Ledgers) -> Iterator[DataFrame]:
+    """A model's checks for nulls share one pass, and its checks of text values another.
+
+    The two stay apart because the first needs whole rows, but only from files whose statistics show a null.
+    """
+    of_nulls, of_texts = [], []
+    for check in checks:
+        rows = rows_of(check.model)
+        if check.kind == "not_null":
+            of_nulls.append(check)
+        elif check.kind in VALUE_KINDS and dict(rows.dtypes)[check.column] == "string":
+            of_texts.append(check)
+        else:
+            yield _evidence(failures_of(check, rows, references), check)
+    for model, own in _grouped(of_nulls, lambda check: check.model).items():
+        rows = rows_of(model)
+        yield _evidence(missing_values(rows, [check.column for check in own], rows.columns), own[0], "column_name")
+    if of_texts:
+        yield from _failing_texts(of_texts, rows_of, references)
+
+
+def _failing_texts(checks: Sequence[Check], rows_of: RowsOf, references: Ledgers) -> Iterator[DataFrame]:
+    """Tally each model once, then apply each rule once to the tallies of all models that declare it."""
+
+    def rule(check: Check) -> Hashable:
+        return check.kind, check.column, check.accepted if isinstance(check.accepted, str) else id(check.accepted)
+
+    by_model = _grouped(checks, lambda check: check.model)
+    tallies = materialise(
+        stack(derive(tally_texts(rows_of(model), own), model=text_literal(model)) for model, own in by_model.items())
+    )
+    for alike in _grouped(checks, rule).values():
+        column, models = alike[0].column, [check.model for check in alike]
+        values = tallies.where((tallies.column_name == column) & tallies.model.isin(models))
+        values = values.select("model", values.value.alias(column), "n_records")
+        yield _evidence(failures_of(alike[0], values, references, tallied=True), alike[0], "model")
+
+
+def _evidence(failing: DataFrame, check: Check, *labels: str) -> DataFrame:
+    """Failures as they are stored. The ``labels`` are parts of the check's name that each row has for itself."""
+    name = {part: part if part in labels else text_literal(text) for part, text in zip(_NAME, check)}
+    shown = ", ".join(quoted(column) for column in failing.columns if column not in labels)
+    failure = f"to_json(struct({shown}), map('ignoreNullFields', 'false'))"
+    return project(failing, **name, failure=failure, n_records="n_records" if check.kind in VALUE_KINDS else "1L")
+
+
+def _grouped(checks: Iterable[Check], key: Callable[[Check], Hashable]) -> dict[Hashable, list[Check]]:
+    groups = defaultdict(list)
+    for check in checks:
+        groups[key(check)].append(check)
+    return groups
