@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.exact import money, quotient, whole_money
 from rxledger.functions.frames import derive, filled, project, summarise
 from rxledger.functions.joins import sift
-from rxledger.functions.scratch import materialise
+from rxledger.functions.scratch import checkpointed, materialise
 from rxledger.operators.dimensions import with_countries
 from rxledger.operators.divergence import SCENARIOS, require_scenario
 from rxledger.operators.revenue import DEDUCTIONS, MONEY_COLUMNS, brand_revenue, further_rebates
@@ -55,6 +55,8 @@ _ROUNDED = {
     "net_revenue_margin_pct": f"double(round({money('net_revenue_margin_pct')}, 1))",
 }
 
+_DETAIL_ORDER = ("sale_month", "brand_name", "country_id")
+
 # The columns of the governed report that each of its views reads.
 _HEADING = ("brand_name", "country_id", "sale_month")
 SHARE_DETAIL_COLUMNS = (*_HEADING, "units_sold_ship_in", "market_denominator_units", "market_share_pct")
@@ -67,6 +69,9 @@ REVENUE_DETAIL_COLUMNS = (
 )
 SUMMARY_COLUMNS = (*REVENUE_DETAIL_COLUMNS, "units_sold_ship_in", "market_share_pct")
 
+# The columns of the divergence report that its detail views show beside a scenario's own.
+_GOVERNED_FIGURES = ("governed_net_revenue", "governed_units_sold", "governed_market_share_pct")
+
 # What each detail view shows after brand, country and month, in terms of its report's columns.
 SCENARIO_DETAILS = {
     "rebate_netting": {
@@ -119,9 +124,13 @@ def governed_figures(ledgers: Ledgers, columns: Collection[str]) -> DataFrame:
     return _as_reported(brand_revenue(ledgers, [GOVERNED_COLUMNS[column] for column in columns]), columns)
 
 
-def in_reading_order(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort ascending with nulls last. Ties go by the partition they come from, so a huge tie can span many tasks."""
-    return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
+def in_reading_order(rows: DataFrame, *columns: str, in_ranges: bool = False) -> DataFrame:
+    """Sort ascending with nulls last. Ties go by the partition they come from, so a huge tie can span many tasks.
+
+    Rows that are already partitioned ``in_ranges`` of that order are sorted where they are.
+    """
+    order = [F.asc_nulls_last(column) for column in columns]
+    return rows.sortWithinPartitions(*order) if in_ranges else rows.orderBy(*order, F.spark_partition_id())
 
 
 def brand_names(rows: DataFrame) -> DataFrame:
@@ -191,9 +200,29 @@ def scenario_kpis(
     return overall.selectExpr("inline(headlines)", "brand_count", "country_count")
 
 
-def scenario_detail(divergence: DataFrame, scenario: str, names: Selection = None) -> DataFrame:
-    """One scenario sale by sale: the competing figures, the governed one and the gap."""
-    return _detail(project(divergence, *_HEADING, **SCENARIO_DETAILS[require_scenario(scenario)]), names)
+def scenario_columns(scenarios: Sequence[str]) -> list[str]:
+    """The columns of the divergence report that these scenarios' detail views read."""
+    chosen = [SCENARIOS[require_scenario(name)] for name in dict.fromkeys(scenarios)]
+    return [*_HEADING, *_GOVERNED_FIGURES, *(column for figures, gap in chosen for column in (*figures, gap))]
+
+
+def scenario_ranges(divergence: DataFrame, scenarios: Sequence[str], names: Selection = None) -> DataFrame:
+    """The rows behind these scenarios' detail views, stored in consecutive ranges of the order that all views have.
+
+    The ranges are left unsorted, so that each view holds only its own columns in memory while it sorts.
+    """
+    rows = _with_month_as_text(select_brands(divergence, names).select(*scenario_columns(scenarios)))
+    return checkpointed(rows.repartitionByRange(*map(F.asc_nulls_last, _DETAIL_ORDER), F.spark_partition_id()))
+
+
+def scenario_detail(
+    divergence: DataFrame, scenario: str, names: Selection = None, in_ranges: bool = False
+) -> DataFrame:
+    """One scenario sale by sale: the competing figures, the governed one and the gap.
+
+    Several of these views share one shuffle if they are given the :func:`scenario_ranges` and ``in_ranges``.
+    """
+    return _detail(project(divergence, *_HEADING, **SCENARIO_DETAILS[require_scenario(scenario)]), names, in_ranges)
 
 
 def share_detail(report: DataFrame, names: Selection = None) -> DataFrame:
@@ -236,6 +265,10 @@ def _as_reported(fact: DataFrame, columns: Collection[str], **further: str) -> D
     return project(fact, **{column: _ROUNDED.get(source, source) for column, source in sources.items()}, **further)
 
 
-def _detail(figures: DataFrame, names: Selection) -> DataFrame:
-    rows = derive(select_brands(figures, names), sale_month="date_format(sale_month, 'yyyy-MM')")
-    return in_reading_order(rows.withColumnRenamed("sale_month", "month"), "month", "brand_name", "country_id")
+def _detail(figures: DataFrame, names: Selection, in_ranges: bool = False) -> DataFrame:
+    rows = select_brands(figures if in_ranges else _with_month_as_text(figures), names)
+    return in_reading_order(rows, *_DETAIL_ORDER, in_ranges=in_ranges).withColumnRenamed("sale_month", "month")
+
+
+def _with_month_as_text(rows: DataFrame) -> DataFrame:
+    return derive(rows, sale_month="date_format(sale_month, 'yyyy-MM')")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
+from rxledger.functions.scratch import materialise
 from rxledger.operators import reports
 from rxledger.operators.divergence import SCENARIOS
 from rxledger.operators.reports import Selection
@@ -22,6 +23,9 @@ DETAIL_PANELS = {
     "returns_allocation": "detail_returns_allocation",
     "market_share_denominator": "detail_market_denominator",
 }
+# What the panels read of each report.
+_DIVERGENCE_COLUMNS = ("brand_id", *reports.scenario_columns(tuple(SCENARIOS)))
+_GOVERNED_COLUMNS = tuple(dict.fromkeys([*reports.SUMMARY_COLUMNS, *reports.SHARE_DETAIL_COLUMNS]))
 
 
 class ScenarioPage(NamedTuple):
@@ -54,18 +58,36 @@ def serve(
     A rerun replaces every panel, so the detail of a scenario that was not asked for is written empty.
     The brand list ignores the selection. The warehouse is only read.
     """
-    divergence = model_table(warehouse, "rpt_metric_divergence").read()
-    governed = model_table(warehouse, "rpt_governed_revenue").read()
+    divergence, governed = side_by_side(
+        warehouse.spark,
+        partial(_selected, warehouse, "rpt_metric_divergence", _DIVERGENCE_COLUMNS, brands),
+        partial(_selected, warehouse, "rpt_governed_revenue", _GOVERNED_COLUMNS, brands),
+    )
     panels = {
         "brand_list": reports.brand_names(model_table(warehouse, FACT).read()),
         "divergence_kpis": reports.scenario_kpis(divergence, scenarios, brands),
-        **{
-            panel: reports.scenario_detail(divergence, scenario, brands if scenario in scenarios else [])
-            for scenario, panel in DETAIL_PANELS.items()
-        },
+        **_detail_panels(divergence, scenarios, brands),
         "governed_share_detail": reports.share_detail(governed, brands),
         "governed_revenue_detail": reports.revenue_detail(governed, brands),
         "brand_summary": reports.brand_summary(governed, brands),
     }
     steps = [partial(Table(warehouse.spark, f"{output}/{panel}").replace, rows) for panel, rows in panels.items()]
     return dict(zip(panels, side_by_side(warehouse.spark, *steps)))
+
+
+def _selected(warehouse: Warehouse, model: str, columns: Sequence[str], brands: Selection) -> DataFrame:
+    """A report for several panels to read. The rows of chosen brands are stored, so that it is searched only once."""
+    report = model_table(warehouse, model).read()
+    return report if brands is None else materialise(reports.select_brands(report, brands).select(*columns))
+
+
+def _detail_panels(divergence: DataFrame, scenarios: Sequence[str], brands: Selection) -> dict[str, DataFrame]:
+    """A panel sorted alone takes two passes. Shared ranges take two and one per panel, which pays from three panels."""
+    ranges = reports.scenario_ranges(divergence, scenarios, brands) if len(set(scenarios)) >= 3 else None
+
+    def detail(scenario: str) -> DataFrame:
+        if ranges is not None and scenario in scenarios:
+            return reports.scenario_detail(ranges, scenario, brands, in_ranges=True)
+        return reports.scenario_detail(divergence, scenario, brands if scenario in scenarios else [])
+
+    return {panel: detail(scenario) for scenario, panel in DETAIL_PANELS.items()}
