@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.exact import cent_parts, from_cent_parts
 from rxledger.functions.frames import derive, project, quoted, stack, summarise
+from rxledger.functions.windows import over
 
 # A sieve has at most 2^20 words of 64 bits, however many keys go into it.
 SIEVE_ADDRESS_BITS = 20
@@ -27,6 +29,36 @@ HOT_TASK_SHARE = 0.5
 # The hot keys by application, plan and threshold. They only balance a join, so an outdated sample changes no result.
 _samples: dict[tuple[str, int, float], dict[int, int]] = {}
 
+# The estimated rows of the commonest keys by their hash, and under None those of all keys.
+KeySizes = dict[int | None, int]
+
+
+class KeySample(NamedTuple):
+    """What one sample shows of the keys of several joins. Given as ``like``, it spares each a pass of its own."""
+
+    rows: DataFrame
+    sizes: dict[tuple[str, ...], KeySizes]
+
+
+Like = DataFrame | KeySample | None
+
+
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """The rows among which hot keys are looked for."""
+    return rows.sample(1 / SAMPLE_ONE_IN, seed=0)
+
+
+def count_keys(sample: DataFrame, joins: Sequence[Sequence[str]]) -> KeySample:
+    """Size the keys of several joins in one pass over a :func:`draw_sample`, to which columns may have been added."""
+    hashes = ", ".join(_key_hash(sample, keys) for keys in joins)
+    hashed = sample.selectExpr(f"posexplode(array({hashes})) AS (place, key_hash)")
+    counts = hashed.groupingSets([["place", "key_hash"], ["place"]], "place", "key_hash").count()
+    ranked = derive(_large_sizes(counts), position=f"row_number() {over(['place'], 'size DESC, key_hash')}")
+    sizes = {tuple(keys): {} for keys in joins}
+    for row in ranked.where(f"position <= {SALTED_KEYS + 1}").collect():
+        sizes[tuple(joins[row.place])][row.key_hash] = row.size
+    return KeySample(sample, sizes)
+
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. No wanted row is lost.
@@ -62,9 +94,7 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
     return sift(rows, unwanted, keys, "left_anti").union(doubtful.select(*map(quoted, rows.columns)))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: Like = None) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
 
     The rows of each hot key, null included, are salted over many tasks, and the table's row for it is
@@ -99,7 +129,7 @@ def attach_totals(
     rows: DataFrame,
     keys: Sequence[str],
     *entries: DataFrame,
-    like: DataFrame | None = None,
+    like: Like = None,
     spread_by: Collection[str] | None = None,
 ) -> DataFrame:
     """Give each row the totals of the entries with its key. Summing first means no row is ever multiplied.
@@ -127,7 +157,7 @@ def attach_summary(
     rows: DataFrame,
     summary: DataFrame,
     keys: Sequence[str],
-    like: DataFrame | None = None,
+    like: Like = None,
     spread_by: Collection[str] | None = None,
 ) -> DataFrame:
     """A :func:`lookup` in a :func:`hashed_summary` by the same keys, in the same order.
@@ -174,27 +204,43 @@ def _is_broadcast(table: DataFrame) -> bool:
     return plans.optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold()
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], task_share: float = 0) -> str | None:
+def _pieces(like: DataFrame | KeySample, keys: Sequence[str], task_share: float = 0) -> str | None:
     """SQL for the number of tasks over which a row's key should be spread, or None if no key is hot.
 
     A key with less than ``task_share`` of an average task's rows is not hot, however many rows that is.
     """
-    spark, types = rows.sparkSession, dict(rows.dtypes)
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashed = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hashes = project(rows, key_hash=hashed)
-    plan = spark.sparkContext.applicationId, hashes.semanticHash(), task_share / most
+    rows = like.rows if isinstance(like, KeySample) else like
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = task_share / most
+    hot = _hot(like.sizes[tuple(keys)], share) if isinstance(like, KeySample) else _find_hot(rows, keys, share)
+    entries = ", ".join(f"{key_hash}L, {min(size // ROWS_PER_PIECE, most)}" for key_hash, size in hot.items())
+    return f"coalesce(try_element_at(map({entries}), {_key_hash(rows, keys)}), 1)" if hot else None
+
+
+def _find_hot(rows: DataFrame, keys: Sequence[str], share: float) -> dict[int, int]:
+    hashes = project(rows, key_hash=_key_hash(rows, keys))
+    plan = rows.sparkSession.sparkContext.applicationId, hashes.semanticHash(), share
     if (hot := _samples.get(plan)) is None:
         # The roll-up counts all rows too, under a null hash, so that they are computed only once.
-        counts = hashes.sample(1 / SAMPLE_ONE_IN, seed=0).rollup("key_hash").count()
-        sizes = project(counts, "key_hash", size=f"count * {SAMPLE_ONE_IN}").where(f"size >= {HOT_KEY_ROWS}")
+        counts = draw_sample(hashes).rollup("key_hash").count()
         if len(_samples) >= REMEMBERED_SAMPLES:
             _samples.clear()
-        hot = dict(sizes.orderBy(F.desc("size")).take(SALTED_KEYS + 1))
-        least = hot.pop(None, 0) * task_share / most
-        hot = _samples[plan] = {key_hash: size for key_hash, size in hot.items() if size >= least}
-    entries = ", ".join(f"{key_hash}L, {min(size // ROWS_PER_PIECE, most)}" for key_hash, size in hot.items())
-    return f"coalesce(try_element_at(map({entries}), {hashed}), 1)" if hot else None
+        hot = _samples[plan] = _hot(dict(_large_sizes(counts).orderBy(F.desc("size")).take(SALTED_KEYS + 1)), share)
+    return hot
+
+
+def _hot(sizes: KeySizes, share: float) -> dict[int, int]:
+    least = sizes.get(None, 0) * share
+    return {key_hash: size for key_hash, size in sizes.items() if key_hash is not None and size >= least}
+
+
+def _large_sizes(counts: DataFrame) -> DataFrame:
+    return derive(counts, size=f"count * {SAMPLE_ONE_IN}").drop("count").where(f"size >= {HOT_KEY_ROWS}")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
 
 
 def _scattered(rows: DataFrame, pieces: str, salt: str, drawn_from: Sequence[str] = ("*",)) -> DataFrame:

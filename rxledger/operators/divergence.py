@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.functions.joins import attach_totals, totals_by
+from rxledger.functions.joins import KeySample, Like, attach_totals, count_keys, draw_sample, totals_by
 from rxledger.functions.periods import period_start
 from rxledger.functions.windows import over
-from rxledger.operators.market import with_class_size
+from rxledger.operators.dimensions import with_brands
+from rxledger.operators.market import market_joins, with_class_size, with_segment
 from rxledger.operators.revenue import MONEY_COLUMNS, SALE_IDENTITY, brand_revenue
 from rxledger.sources.ledgers import Ledgers
 from rxledger.sources.schemas import CELL, PAIR, SALE_TRAITS
@@ -59,7 +60,7 @@ def _gap(base: str, other: str) -> str:
 
 
 def with_arrivals(
-    fact: DataFrame, receipts: DataFrame | None = None, returns: DataFrame | None = None, like: DataFrame | None = None
+    fact: DataFrame, receipts: DataFrame | None = None, returns: DataFrame | None = None, like: Like = None
 ) -> DataFrame:
     """Add what arrived for each sale's brand and country in its month, whichever sale it was for.
 
@@ -126,9 +127,7 @@ def returns_allocation(fact: DataFrame) -> DataFrame:
     )
 
 
-def market_share_denominator(
-    fact: DataFrame, market: DataFrame, like: DataFrame | None = None, roll_up: bool = False
-) -> DataFrame:
+def market_share_denominator(fact: DataFrame, market: DataFrame, like: Like = None, roll_up: bool = False) -> DataFrame:
     """Share of the sub-class, of the class's branded molecules, or of the whole class.
 
     The gap is the spread of the rounded shares in percentage points, 0 if there is no share at all.
@@ -153,15 +152,30 @@ def join_keys(ledgers: Ledgers) -> DataFrame:
     return brand_revenue(ledgers, [*CELL, "therapeutic_class"])
 
 
+def sample_join_keys(ledgers: Ledgers) -> KeySample:
+    """The hot keys of every join of the fact and of the :func:`divergence_report`, from one pass over the sales.
+
+    Only the sampled sales are joined to their brands.
+    """
+    sample = with_segment(with_brands(draw_sample(ledgers.sales), ledgers.brands))
+    return count_keys(sample, [["brand_id"], ["sale_id"], CELL, *market_joins()])
+
+
 def divergence_report(
-    fact: DataFrame, receipts: DataFrame, returns: DataFrame, market: DataFrame, keys: DataFrame | None = None
+    fact: DataFrame,
+    receipts: DataFrame,
+    returns: DataFrame,
+    market: DataFrame,
+    keys: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """All five scenarios side by side for every sale, with their ingredients and the governed figures.
 
     The fact already holds everything that is keyed by sale, which leaves two joins. Unless it is stored,
     pass its :func:`join_keys` as ``keys``, or each join computes it once more just to look for hot keys.
+    With the ``sample`` that the fact was built with, they are not looked for again.
     """
-    like = fact if keys is None else keys
+    like = sample or (fact if keys is None else keys)
     compared = (
         market_share_denominator(with_arrivals(fact, receipts, returns, like), market, like, roll_up=keys is not None)
         .transform(rebate_netting)

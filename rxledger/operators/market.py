@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import percent
 from rxledger.functions.frames import derive, filled, project, summarise
-from rxledger.functions.joins import attach_summary, hashed_summary, lookup
+from rxledger.functions.joins import Like, attach_summary, hashed_summary, lookup
 from rxledger.functions.periods import period_start
 from rxledger.operators.dimensions import with_brands
 from rxledger.sources.schemas import SALE_TRAITS
@@ -70,9 +70,7 @@ def with_market_size(
     return lookup(sales, _by_sale_month(totals), _sale_keys(market_keys), like=like)
 
 
-def with_class_size(
-    sales: DataFrame, market: DataFrame, like: DataFrame | None = None, roll_up: bool = False
-) -> DataFrame:
+def with_class_size(sales: DataFrame, market: DataFrame, like: Like = None, roll_up: bool = False) -> DataFrame:
     """Add the :func:`class_totals` of the market that each sale was made in, null if the panel has no row for it.
 
     A job that runs :func:`with_market_share` too can ``roll_up`` its totals instead of scanning the panel again.
@@ -85,16 +83,26 @@ def with_class_size(
     return attach_summary(sales, _by_sale_month(totals), _sale_keys(CLASS_MARKET), like, spread_by=SALE_TRAITS)
 
 
-def with_market_share(sales: DataFrame, market: DataFrame) -> DataFrame:
+def with_market_share(sales: DataFrame, market: DataFrame, like: Like = None) -> DataFrame:
     """Add the governed share, paid units over all units of the brand's sub-class, and its branded-only variant.
 
     The panel is independent of the sales ledger, so a share can pass 100.
     """
     totals = _by_sale_month(_segment_totals(market))
-    sized = attach_summary(derive(sales, segment=_SEGMENT), totals, _sale_keys(_SEGMENT_MARKET), spread_by=SALE_TRAITS)
+    sized = attach_summary(with_segment(sales), totals, _sale_keys(_SEGMENT_MARKET), like, spread_by=SALE_TRAITS)
     return derive(sized, **SHARE_COLUMNS).drop("segment", "units")
 
 
+def with_segment(sales: DataFrame) -> DataFrame:
+    """Add the ``segment`` by which a sale meets the totals of its sub-class."""
+    return derive(sales, segment=_SEGMENT)
+
+
+def market_joins() -> list[list[str]]:
+    """The keys by which :func:`with_market_share` and :func:`with_class_size` join sales :func:`with_segment`."""
+    return [_sale_keys(_SEGMENT_MARKET), _sale_keys(CLASS_MARKET)]
+
+
 def portfolio_penetration(sales: DataFrame, brands: DataFrame, market: DataFrame) -> DataFrame:
     """The paid units of all own brands as a share of their class, per country and quarter.
 

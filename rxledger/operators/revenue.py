@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from rxledger.functions.exact import money, money_or_zero, percent
 from rxledger.functions.frames import derive, project, stack
-from rxledger.functions.joins import attach_totals, lookup, sift
+from rxledger.functions.joins import KeySample, attach_totals, lookup, sift
 from rxledger.operators.dimensions import BRAND_COLUMNS, brand_attributes
 from rxledger.operators.market import SHARE_COLUMNS, with_market_share
 from rxledger.sources.ledgers import Ledgers
@@ -71,22 +71,25 @@ _NET = {"net_revenue": NET_REVENUE, "net_revenue_margin_pct": NET_MARGIN}
 
 
 def brand_revenue(
-    ledgers: Ledgers, columns: Iterable[str] = FACT_COLUMNS, where: Column | str | None = None
+    ledgers: Ledgers,
+    columns: Iterable[str] = FACT_COLUMNS,
+    where: Column | str | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """The fact, or some of its ``columns``, with exactly one row per row of the sales ledger.
 
     Only the ledgers behind those columns are read. All that refer to a sale share one aggregation and one
     join. ``where`` picks sales by their own or their brand's ``columns``, and the entries of other sales
-    are then dropped before the shuffle.
+    are then dropped before the shuffle. Without a ``sample`` of the sales, each join looks for its own hot keys.
     """
     wanted = dict.fromkeys(columns).keys()
     renamed = {"paid_units_shipped": "units_sold", "free_sample_units_shipped": "free_sample_units"}
     sales = ledgers.sales.withColumnsRenamed(renamed)
     if wanted & {*BRAND_COLUMNS, *SHARE_COLUMNS}:
-        sales = lookup(sales, brand_attributes(ledgers.brands), ["brand_id"])
+        sales = lookup(sales, brand_attributes(ledgers.brands), ["brand_id"], like=sample)
     if where is not None:
         sales = sales.where(where)
-    fact = with_market_share(sales, ledgers.market) if wanted & SHARE_COLUMNS else sales
+    fact = with_market_share(sales, ledgers.market, sample) if wanted & SHARE_COLUMNS else sales
 
     entries, steps = [], []
     if wanted & {*_DEDUCTED, *_NET}:
@@ -97,7 +100,7 @@ def brand_revenue(
         steps += [_SOLD_ON]
     if entries:
         entries = entries if where is None else [sift(stack(entries), sales, ["sale_id"])]
-        fact = attach_totals(fact, ["sale_id"], *entries, like=ledgers.sales, spread_by=SALE_TRAITS)
+        fact = attach_totals(fact, ["sale_id"], *entries, like=sample or ledgers.sales, spread_by=SALE_TRAITS)
     for step in steps:
         fact = derive(fact, **step)
     return fact.selectExpr(*wanted)

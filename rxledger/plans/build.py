@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from rxledger.functions.concurrency import side_by_side
+from rxledger.functions.joins import KeySample
 from rxledger.functions.periods import in_months
 from rxledger.operators import dimensions
 from rxledger.operators.checks import LOOKUPS
-from rxledger.operators.divergence import divergence_report
+from rxledger.operators.divergence import divergence_report, sample_join_keys
 from rxledger.operators.reports import governed_report
 from rxledger.operators.revenue import FACT, brand_revenue
 from rxledger.operators.staging import STAGING_VIEWS, publish_view
@@ -50,9 +51,12 @@ def publish(warehouse: Warehouse, model: str, rows: DataFrame, **notes: Any) ->
     return model_table(warehouse, model).replace(rows, "sale_month" if model == FACT else None, **notes)
 
 
-def fact_rows(ledgers: Ledgers, warehouse: Warehouse, where: str | None = None) -> DataFrame:
+def fact_rows(
+    ledgers: Ledgers, warehouse: Warehouse, where: str | None = None, sample: KeySample | None = None
+) -> DataFrame:
     """The governed fact for this warehouse, which includes any further rebates that it has taken in."""
-    return with_recorded_rebates(brand_revenue(ledgers, where=where), warehouse, like=ledgers.sales)
+    fact = brand_revenue(ledgers, where=where, sample=sample)
+    return with_recorded_rebates(fact, warehouse, like=sample or ledgers.sales)
 
 
 def governed_fact(ledgers: Ledgers, warehouse: Warehouse) -> DataFrame:
@@ -93,8 +97,9 @@ def build(
         return list(steps)
 
     side_by_side(warehouse.spark, *(partial(publish_view, ledgers, view) for view in STAGING_VIEWS))
+    sales_sample = cache(partial(sample_join_keys, ledgers))
     foundations = {
-        FACT: lambda: fact_rows(ledgers, warehouse),
+        FACT: lambda: fact_rows(ledgers, warehouse, sample=sales_sample()),
         GL_SEED: lambda: ledgers.gl,
         "time_spine": lambda: dimensions.time_spine(warehouse.spark, *calendar),
     }
@@ -107,8 +112,12 @@ def build(
     written = publish_missing((foundations, this_build), (described, since_refresh))
 
     fact = model_table(warehouse, FACT).read()
+    # A fact that an earlier call wrote may hold other sales than these ledgers.
+    sample = sales_sample() if FACT in written else None
     reports = {
-        "rpt_metric_divergence": lambda: divergence_report(fact, ledgers.receipts, ledgers.returns, ledgers.market),
+        "rpt_metric_divergence": lambda: divergence_report(
+            fact, ledgers.receipts, ledgers.returns, ledgers.market, sample=sample
+        ),
         "rpt_governed_revenue": lambda: governed_report(fact, ledgers.countries),
     }
     return written + publish_missing((reports, this_build | {"fact": model_table(warehouse, FACT).state().stamp}))

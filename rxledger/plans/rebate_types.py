@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.functions.exact import money_or_zero
 from rxledger.functions.frames import derive, project, text_literal
-from rxledger.functions.joins import attach_totals
+from rxledger.functions.joins import Like, attach_totals
 from rxledger.operators.revenue import NET_MARGIN, NET_REVENUE
 from rxledger.sources.schemas import MONEY, SALE_TRAITS, require_columns
 from rxledger.sources.tables import Table, Warehouse
@@ -65,7 +65,7 @@ def ledger_notes(warehouse: Warehouse) -> dict[str, list[str]]:
     return _ledger(warehouse).state().notes
 
 
-def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse, like: DataFrame | None = None) -> DataFrame:
+def with_recorded_rebates(fact: DataFrame, warehouse: Warehouse, like: Like = None) -> DataFrame:
     """Bring fact rows in line with the ledger. Doing so twice changes nothing more.
 
     Each type has a column for what the ledger has delivered, and only the change in that column is

@@ -9,19 +9,20 @@ import pytest
 from rxledger import Ledgers
 from rxledger.functions import joins
 from rxledger.functions.frames import derive
-from rxledger.functions.joins import attach_totals, lookup, matching, pair_up, sift, without
+from rxledger.functions.joins import attach_totals, count_keys, draw_sample, lookup, matching, pair_up, sift, without
 from rxledger.functions.windows import in_slices, rank_descending
 from rxledger.operators.divergence import SCENARIOS, all_scenarios
 from rxledger.operators.gl_changes import version_history
 from rxledger.operators.metrics import query_metrics
 from rxledger.operators.reports import in_reading_order, select_brands
 from rxledger.operators.revenue import brand_revenue, gross_to_net
-from rxledger.plans.build import FACT, fact_rows, publish
+from rxledger.plans.build import FACT, build, fact_rows, model_table, publish
 from rxledger.plans.rebate_types import record_rebates
 from rxledger.queries import dashboard, divergence, metrics
 from rxledger.queries.sql import statements
 from rxledger.queries.warehouse import rpt_metric_divergence
 from rxledger.sources.gl_records import parse_changes, valid_changes
+from rxledger.sources.tables import Table, Warehouse
 from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import awkward_tables, change, month, write_tables
 
@@ -213,6 +214,36 @@ def test_sales_with_hot_keys_get_all_their_totals(cluster, lopsided):
     assert_matches_sql(report, statements()["rpt_metric_divergence"], lopsided)
 
 
+def test_build_samples_the_sales_once_and_still_spreads_every_hot_key(cluster, lopsided, tmp_path, monkeypatch):
+    ledgers, warehouse = Ledgers.in_folder(cluster, lopsided), Warehouse(cluster, str(tmp_path))
+    samples, salted, sample, write = [], {}, type(ledgers.sales).sample, Table._write
+
+    def noting_sample(rows, *arguments, **options):
+        samples.append(tables_read(rows))
+        return sample(rows, *arguments, **options)
+
+    def noting_write(table, rows, *others):
+        salted[table.path] = ["salt" in keys for keys in re.findall(r"SortMergeJoin\S* (\[.*?\])", plan_of(rows))]
+        write(table, rows, *others)
+
+    monkeypatch.setattr(type(ledgers.sales), "sample", noting_sample)
+    monkeypatch.setattr(Table, "_write", noting_write)
+    build(ledgers, warehouse)
+    build(ledgers, warehouse, resume=True)
+    assert samples == [{"raw_sales"}]
+    for model, join_count in ((FACT, 3), ("rpt_metric_divergence", 2)):
+        table = model_table(warehouse, model)
+        assert salted[table.path] == [True] * join_count
+        assert_matches_sql(table.read(), statements()[model], lopsided)
+
+
+def test_hot_keys_of_one_join_do_not_crowd_out_those_of_another(cluster):
+    rows = cluster.range(0, 2_000_000, 1, 4).selectExpr("id % 300 AS common", "IF(id % 600 = 0, NULL, id) AS rare")
+    sizes = count_keys(draw_sample(rows), [["common"], ["rare"]]).sizes
+    assert [len(found.keys() - {None}) for found in sizes.values()] == [joins.SALTED_KEYS, 1]
+    assert count_keys(draw_sample(rows.where("false")), [["rare"]]).sizes == {("rare",): {}}
+
+
 def test_entries_of_other_months_are_dropped_before_they_are_summed(cluster, small):
     plan = plan_of(brand_revenue(Ledgers.in_folder(cluster, small), where="sale_month = '2025-01-01'"))
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == 5
